@@ -25,6 +25,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def clamp(value: ColumnOrName, lowest: Column | float, highest: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in alphabetical order and separated by commas; empty if none."""
     return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmill.functions.columns import clamp
 from wardmill.functions.money import MONEY
 from wardmill.models.registry import DOUBLE, record_model
 from wardmill.models.regression import band, category, error_against_median, fit_linear
@@ -65,7 +66,7 @@ def fit_cost_model(examples: DataFrame) -> PipelineModel:
 
 def estimate_costs(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The examples with an ``estimated_cost`` each."""
-    log_cost = F.least(F.greatest("prediction", F.lit(_LOWEST_LOG_COST)), F.lit(_HIGHEST_LOG_COST))
+    log_cost = clamp("prediction", _LOWEST_LOG_COST, _HIGHEST_LOG_COST)
     return model.transform(examples).select(*examples.columns, F.exp(log_cost).alias("estimated_cost"))
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.labels import diagnosis_category
@@ -14,6 +14,7 @@ from wardmill.functions.money import or_zero
 from wardmill.models.registry import DOUBLE, record_model
 from wardmill.models.regression import age_decade, band, category, fit_logistic, predicted_chance
 from wardmill.operators.lookup import lookup
+from wardmill.operators.temporal import by_day, with_day_number
 from wardmill.plans.encounters import labelled
 from wardmill.plans.readmissions import READMISSION_DAYS, is_readmitted, latest_admission, with_next_admission
 from wardmill.sources.inputs import Sources
@@ -73,12 +74,12 @@ def _earlier_admissions(events: DataFrame) -> DataFrame:
     """Per patient and history day, banded counts of the admissions in the month and the year before it."""
     marks = events.select("patient_id", F.posexplode(F.array(_history_day(), "admit_date")).alias("admitted", "day"))
     daily = marks.groupBy("patient_id", "day").agg(F.sum("admitted").alias("admissions"))
-    by_day = Window.partitionBy("patient_id").orderBy("day_number")
 
     def admissions_in(days: int) -> Column:
-        return category(band(or_zero(F.sum("admissions").over(by_day.rangeBetween(-days, -1))), per_doubling=2))
+        count = F.sum("admissions").over(by_day("patient_id").rangeBetween(-days, -1))
+        return category(band(or_zero(count), per_doubling=2))
 
-    return daily.withColumn("day_number", F.unix_date("day")).select(
+    return with_day_number(daily).select(
         "patient_id", "day", admissions_in(30).alias("past_month"), admissions_in(365).alias("past_year")
     )
 

@@ -100,4 +100,9 @@ def _fit(
         tol=TOLERANCE,
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    model = Pipeline(stages=[hasher, regression]).fit(training)
+
+    # The training summary holds the session, which Spark 4.1 fails to send to tasks once it has observed a
+    # write. Scoring does not need the summary.
+    model.stages[-1]._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return model

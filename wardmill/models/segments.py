@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wardmill.functions.columns import clamp
 from wardmill.functions.dates import nights
 from wardmill.functions.money import cost_total
 from wardmill.models.registry import DOUBLE
@@ -65,7 +66,7 @@ def patient_use(events: DataFrame, admission_types: DataFrame) -> DataFrame:
 def segment_patients(use: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Add each patient's ``segment``, numbered from lightest to heaviest use, and a score per measure."""
     points = _with_scores(materialize(use))
-    cell = [F.least(F.greatest(F.round(F.col(axis) / _CELL_WIDTH), F.lit(-_OUTERMOST_CELL)), F.lit(_OUTERMOST_CELL)) for axis in _AXES]
+    cell = [clamp(F.rint(F.col(axis) / _CELL_WIDTH), -_OUTERMOST_CELL, _OUTERMOST_CELL) for axis in _AXES]
     cell_means, cell_sizes = _group_means(points, cell)
     if not len(cell_sizes):
         return points.withColumn("segment", F.lit(0))

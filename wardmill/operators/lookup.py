@@ -8,10 +8,23 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.operators.skew import fits_broadcast, heavy_keys
+from wardmill.operators.skew import fits_in_memory, heavy_keys
 from wardmill.session import shuffle_partitions
 
 
+def build_side(table: DataFrame) -> DataFrame:
+    """Mark the right side of a join, which must have no heavy key, for the cheapest join that its size allows.
+
+    That is a broadcast, else a hash join per shuffle partition, which spares sorting the larger side, else
+    Spark's sort-merge join, which can spill.
+    """
+    if fits_in_memory(table):
+        return F.broadcast(table)
+    if fits_in_memory(table, parts=shuffle_partitions(table.sparkSession)):
+        return table.hint("shuffle_hash")
+    return table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,15 +43,17 @@ def lookup(
     these are costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if spread_by not in rows.columns:
+        raise ValueError(f"spread_by must name a column that tells a key's rows apart, and {spread_by} is not there")
+    if fits_in_memory(table):
         return rows.join(F.broadcast(table), keys, how)
     heavy = heavy_keys(rows if keys_like is None else keys_like, keys)
     if not heavy:
-        return rows.join(table, keys, how)
+        return rows.join(build_side(table), keys, how)
 
     # Hashes depend on types, and both sides must agree on which keys are heavy.
     table = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in keys})
     salts = F.when(heavy.contain(keys), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(build_side(copies), [*keys, "_salt"], how).drop("_salt")

@@ -102,9 +102,12 @@ class _Scan:
         return ends.select("_run", "_slice", carried.alias("_carried"))
 
 
-def numbered(rows: DataFrame, name: str, order_by: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 without gaps, in one shuffle. The number becomes the first column."""
-    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+def numbered(rows: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1 without gaps, in a new first column.
+
+    Following ``order_by`` takes one shuffle. Without it, rows are numbered where they lie and none is needed.
+    """
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else rows
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     slice_index = F.shiftright("_place", _POSITION_BITS).cast("int")
     position = F.col("_place").bitwiseAND(2**_POSITION_BITS - 1)

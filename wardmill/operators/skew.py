@@ -31,6 +31,8 @@ class HeavyKeys:
 
     def contain(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is heavy; never null."""
+        if not self:
+            return F.lit(False)
         columns = ", ".join(f"`{name}`" for name in keys)
         return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
@@ -47,10 +49,10 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None
     return HeavyKeys(tuple(row["hash"] for row in heaviest.take(MAX_HEAVY_KEYS)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_in_memory(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether each of so many equal parts is within ``spark.sql.autoBroadcastJoinThreshold``, by estimate."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= limit * parts
 
 
 def input_bytes(rows: DataFrame) -> int:

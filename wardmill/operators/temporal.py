@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardmill.functions.columns import ColumnOrName, as_column
+from wardmill.operators.lookup import build_side
 from wardmill.operators.ordered import running
-from wardmill.operators.skew import heavy_keys
+from wardmill.operators.skew import HeavyKeys, heavy_keys
 
 # A key with this many rows is matched day by day, as comparing within wider bins would be quadratic.
 CROWDED_KEY_ROWS = 2000
@@ -59,6 +60,10 @@ def nearest(
     return found.where(~F.col("_is_candidate")).drop(*order)
 
 
+def crowded_keys(rows: DataFrame, key: str) -> HeavyKeys:
+    return heavy_keys(rows, [key], CROWDED_KEY_ROWS)
+
+
 def points_in_ranges(
     ranges: DataFrame,
     points: DataFrame,
@@ -68,18 +73,15 @@ def points_in_ranges(
     last_day: ColumnOrName,
     point_day: str,
     bin_days: int,
-    keys_like: DataFrame | None = None,
+    crowded: HeavyKeys,
 ) -> DataFrame:
     """Range join: pair each range with every point of its key from ``first_day`` through ``last_day``.
 
     Time is cut into bins that become part of the join key, so a range only meets points near it. The bins
-    of a crowded key are single days: its rows spread over many tasks, and every comparison yields a pair.
+    of the ``crowded_keys`` are single days: their rows spread over many tasks, and each comparison is a hit.
     Apart from ``key``, the two sides must not share column names.
     """
-    if keys_like is None:
-        keys_like = ranges.select(key).union(points.select(key))
-    crowded = heavy_keys(keys_like, [key], CROWDED_KEY_ROWS)
-    width = F.when(crowded.contain([key]), 1).otherwise(bin_days) if crowded else F.lit(bin_days)
+    width = F.when(crowded.contain([key]), 1).otherwise(bin_days)
 
     def bin_of(day: ColumnOrName) -> Column:
         return F.floor(F.unix_date(day) / width).cast("int")
@@ -88,7 +90,7 @@ def points_in_ranges(
     bins = F.explode(F.sequence(bin_of(first_day), bin_of(last_day)))
     binned_ranges = ranges.where(first_day <= last_day).withColumn("_bin", bins)
     binned_points = points.withColumn("_bin", bin_of(point_day))
-    near = binned_ranges.join(binned_points, [key, "_bin"])
+    near = binned_ranges.join(binned_points if crowded else build_side(binned_points), [key, "_bin"])
     return near.where(F.col(point_day).between(first_day, last_day)).drop("_bin")
 
 
@@ -105,5 +107,14 @@ def daily_turnover(rows: DataFrame, key: str, arrival: ColumnOrName, departure:
         .groupBy(key, "day")
         .agg((F.count("*") - departures).alias("arrivals"), departures.alias("departures"))
     )
-    so_far = Window.partitionBy(key).orderBy("day")
-    return daily.withColumn("present", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+    present = F.sum(F.col("arrivals") - F.col("departures")).over(by_day(key))
+    return with_day_number(daily).withColumn("present", present)
+
+
+def with_day_number(daily: DataFrame, day: str = "day") -> DataFrame:
+    return daily.withColumn("day_number", F.unix_date(day))
+
+
+def by_day(key: str) -> WindowSpec:
+    """A window over a key's rows ``with_day_number``, one per day. All its frames share a single sort."""
+    return Window.partitionBy(key).orderBy("day_number")

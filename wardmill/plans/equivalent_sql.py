@@ -146,11 +146,6 @@ SELECT row_number() OVER (ORDER BY summary_period, admission_type, specialty) AS
 FROM ({COST_SUMMARY})
 """
 
-NUMBERED_READMISSIONS = f"""
-SELECT row_number() OVER (ORDER BY initial_discharge, initial_event_id, readmit_event_id) AS readmission_id, *
-FROM ({READMISSIONS})
-"""
-
 # Leaves out file_count, which depends on how the table was written.
 ENCOUNTER_MONTHS = f"""
 SELECT {month_of("admit_date")} AS admit_month, count(*) AS row_count,

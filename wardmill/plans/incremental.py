@@ -12,17 +12,22 @@ from wardmill.operators.ordered import numbered
 from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import encounters
 from wardmill.plans.journal import ChangeFollower, Delta, Update, journal_table
-from wardmill.plans.readmissions import readmissions
+from wardmill.plans.readmissions import readmissions, with_diagnoses
 from wardmill.plans.refresh import (
     SURROGATE_IDS,
     control_totals,
     load_cost_summary,
-    load_first_visits,
     load_readmissions,
     refreshed,
 )
 from wardmill.plans.source_layer import seed_source_table
-from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts, with_summary_labels
+from wardmill.plans.summaries import (
+    cost_summary,
+    diagnosed_first_visits,
+    first_visits,
+    specialty_counts,
+    with_summary_labels,
+)
 from wardmill.sources.inputs import Sources
 from wardmill.sources.loads import Load
 from wardmill.sources.schemas import (
@@ -74,7 +79,8 @@ def analytics_follower(
     def update_readmissions(load: Load, delta: Delta) -> None:
         coded = sources.medical_events.select("event_id", "patient_id", "diagnosis_code")
         diagnoses = delta.of_touched_patients(current_events(coded, warehouse.read(ANALYTICS_JOURNAL)))
-        replace_patients(load, delta, readmissions(delta.of_touched_patients(fact.read()), diagnoses))
+        stays = materialize(with_diagnoses(delta.of_touched_patients(fact.read()), diagnoses))
+        replace_patients(load, delta, readmissions(stays))
 
     reports: dict[TableSpec, Update] = {
         COST_SUMMARY: update_cost_summary,
@@ -99,42 +105,48 @@ def cost_summary_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollo
         touched = events.where(in_months("admit_date", delta.months))
         replace_months(load, delta, cost_summary(with_summary_labels(touched, sources)))
 
-    return _report_follower(sources, warehouse, COST_SUMMARY, update)
+    columns = ("discharge_date", "physician_id", "admission_type_id", "total_cost")
+    return _report_follower(sources, warehouse, COST_SUMMARY, columns, update)
 
 
 def first_visit_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollower:
     """Keeps first visits, with their diagnosis, current without a fact table."""
 
     def update(load: Load, delta: Delta, events: DataFrame) -> None:
-        history = materialize(delta.of_touched_patients(events))
-        replace_patients(load, delta, first_visits(with_summary_labels(history, sources), history))
+        history = delta.of_touched_patients(events)
+        replace_patients(load, delta, diagnosed_first_visits(history, sources.physicians, sources.admission_types))
 
-    return _report_follower(sources, warehouse, FIRST_VISITS, update)
+    columns = ("discharge_date", "physician_id", "admission_type_id", "diagnosis_code")
+    return _report_follower(sources, warehouse, FIRST_VISITS, columns, update)
 
 
 def readmission_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollower:
     """Keeps the readmission pairs current without a fact table."""
 
     def update(load: Load, delta: Delta, events: DataFrame) -> None:
-        stays = events.select("event_id", "patient_id", "admit_date", "discharge_date", "diagnosis_code")
-        replace_patients(load, delta, readmissions(materialize(delta.of_touched_patients(stays))))
+        replace_patients(load, delta, readmissions(materialize(delta.of_touched_patients(events))))
 
-    return _report_follower(sources, warehouse, READMISSION_ANALYSIS, update)
+    return _report_follower(sources, warehouse, READMISSION_ANALYSIS, ("discharge_date", "diagnosis_code"), update)
 
 
 def _report_follower(
-    sources: Sources, warehouse: Warehouse, spec: TableSpec, update: Callable[[Load, Delta, DataFrame], None]
+    sources: Sources,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    columns: Collection[str],
+    update: Callable[[Load, Delta, DataFrame], None],
 ) -> ChangeFollower:
-    """Reads the current events as the journal laid over the source events, so these are never copied.
+    """Gives ``update`` the current events as the journal laid over the source events, which are never copied.
 
     The source events must therefore stay as they were when the report was first loaded.
     """
     journal = journal_table(spec.name)
 
-    def events() -> DataFrame:
-        return current_events(sources.medical_events, warehouse.read(journal))
+    def events(*further_columns: str) -> DataFrame:
+        loaded = sources.medical_events.select("event_id", "patient_id", "admit_date", *further_columns)
+        return current_events(loaded, warehouse.read(journal))
 
-    return ChangeFollower(warehouse, journal, events, spec, lambda load, delta: update(load, delta, events()))
+    return ChangeFollower(warehouse, journal, events, spec, lambda load, delta: update(load, delta, events(*columns)))
 
 
 def replace_events(load: Load, delta: Delta, fresh: DataFrame) -> None:
@@ -157,7 +169,7 @@ def replace_patients(load: Load, delta: Delta, fresh: DataFrame) -> None:
     Most of a patient's history comes out as it was. Those rows keep their ids and load times, and only the
     partitions in which a row really comes or goes are rewritten.
     """
-    stored = delta.of_touched_patients(load.table.read()).select(fresh.columns)
+    stored = delta.of_touched_patients(load.table.read(), spread_by=load.spec.key[0]).select(fresh.columns)
     both = stored.withColumn("balance", F.lit(-1)).union(fresh.withColumn("balance", F.lit(1)))
     balances = both.groupBy(fresh.columns).agg(F.sum("balance").alias("balance"))
     moves = materialize(balances.where(F.col("balance") != 0))
@@ -222,7 +234,8 @@ def run_incremental_first_visits(
     """Load the first visits with their diagnosis, apply the change log and return the stored rows."""
     sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
     with warehouse.start_run().loading(FIRST_VISITS, position=0) as load:
-        load_first_visits(load, with_summary_labels(sources.medical_events, sources), sources.medical_events)
+        visits = diagnosed_first_visits(sources.medical_events, sources.physicians, sources.admission_types)
+        load.overwrite(visits, keyed=True)
     first_visit_follower(sources, warehouse).apply_backlog(sources.event_changes)
     return warehouse.read(FIRST_VISITS)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import month_of
-from wardmill.operators.lookup import lookup
+from wardmill.operators.lookup import build_side, lookup
 from wardmill.plans.changes import arrival_batches, latest_changes
 from wardmill.session import concurrently
 from wardmill.sources.loads import Load
@@ -69,12 +69,12 @@ class Delta:
         return self.rows.where(~F.col("is_deleted")).select(MEDICAL_EVENTS.columns)
 
     def without_changed_events(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.rows.select("event_id"), "event_id", "left_anti")
+        return rows.join(build_side(self.rows.select("event_id")), "event_id", "left_anti")
 
-    def of_touched_patients(self, rows: DataFrame) -> DataFrame:
+    def of_touched_patients(self, rows: DataFrame, spread_by: str = "event_id") -> DataFrame:
         """The rows of the patients that a changed event belongs or belonged to."""
-        patients = F.explode(F.array("patient_id", "previous_patient_id")).alias("patient_id")
-        return lookup(rows, self.rows.select(patients).distinct(), "patient_id", how="left_semi")
+        patients = self.rows.select(F.explode(F.array("patient_id", "previous_patient_id")).alias("patient_id"))
+        return lookup(rows, patients.distinct(), "patient_id", how="left_semi", spread_by=spread_by)
 
 
 Update = Callable[[Load, Delta], None]
@@ -128,8 +128,8 @@ class ChangeFollower:
 
     def _entry(self, run: Run, winners: DataFrame, changes: DataFrame) -> DataFrame:
         # The semi join lets Spark send a small batch to the stored events instead of shuffling these.
-        named = self.known_events().join(changes.select("event_id").distinct(), "event_id", "left_semi")
-        before = named.select(
+        changed_ids = build_side(changes.select("event_id").distinct())
+        before = self.known_events().join(changed_ids, "event_id", "left_semi").select(
             "event_id",
             F.col("patient_id").alias("previous_patient_id"),
             F.col("admit_date").alias("previous_admit_date"),
@@ -143,7 +143,10 @@ class ChangeFollower:
         newest = journal.version().number
         updates = {self.table: self.update, **(self.reports or {})}
         behind = {spec: position for spec in updates if (position := self._position(spec)) < newest}
-        deltas = {seen: Delta.of(journal.read().where(F.col("entry") > seen)) for seen in set(behind.values())}
+        deltas = {
+            position: Delta.of(journal.read_written_since(position).where(F.col("entry") > position))
+            for position in set(behind.values())
+        }
 
         def advance(spec: TableSpec) -> None:
             delta = deltas[behind[spec]]

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import days_between, within_days
-from wardmill.operators.temporal import nearest, points_in_ranges
+from wardmill.operators.lookup import build_side
+from wardmill.operators.skew import HeavyKeys
+from wardmill.operators.temporal import crowded_keys, nearest, points_in_ranges
 from wardmill.sources.inputs import Sources
 
 # The window that payers penalize, and the shorter one that triggers an internal quality review.
@@ -44,14 +46,18 @@ def readmissions(
     The fact table holds no diagnoses, so they come from ``events``. Leave that out when passing the events
     themselves as ``encounters``.
     """
-    stays = encounters
-    if events is not None:
-        stays = encounters.join(events.select("event_id", "diagnosis_code"), "event_id", "left")
-    pairs = followups(as_initial(stays), as_readmit(stays), window_days, keys_like=encounters)
+    stays = encounters if events is None else with_diagnoses(encounters, events)
+    pairs = followups(as_initial(stays), as_readmit(stays), window_days, crowded_patients(encounters))
     flags = {f"is_{days}_day_readmit": within_days("days_to_readmit", days) for days in flag_days}
     return pairs.withColumns(flags)
 
 
+def with_diagnoses(encounters: DataFrame, events: DataFrame) -> DataFrame:
+    """All that a pair tells of a stay."""
+    stays = encounters.join(build_side(events.select("event_id", "diagnosis_code")), "event_id", "left")
+    return stays.select("patient_id", *_INITIAL_COLUMNS)
+
+
 def as_initial(stays: DataFrame) -> DataFrame:
     """The stays under the column names of a pair's first stay."""
     return _renamed(stays, _INITIAL_COLUMNS)
@@ -67,9 +73,11 @@ def _renamed(stays: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return stays.select("patient_id", *present)
 
 
-def followups(
-    discharges: DataFrame, admissions: DataFrame, window_days: int, keys_like: DataFrame | None = None
-) -> DataFrame:
+def crowded_patients(stays: DataFrame) -> HeavyKeys:
+    return crowded_keys(stays, "patient_id")
+
+
+def followups(discharges: DataFrame, admissions: DataFrame, window_days: int, crowded: HeavyKeys) -> DataFrame:
     """Pair each ``initial_discharge`` with its patient's every ``readmit_date`` 1 to ``window_days`` on."""
     pairs = points_in_ranges(
         discharges,
@@ -79,7 +87,7 @@ def followups(
         last_day=F.date_add("initial_discharge", window_days),
         point_day="readmit_date",
         bin_days=4 * window_days,
-        keys_like=keys_like,
+        crowded=crowded,
     )
     return pairs.withColumn("days_to_readmit", days_between("initial_discharge", "readmit_date"))
 

@@ -33,10 +33,11 @@ from wardmill.sources.schemas import (
 from wardmill.sources.spec import TableSpec, timestamp_literal
 from wardmill.sources.warehouse import Run, Warehouse
 
-# The tables that have a surrogate id: its column, and the order in which rows are numbered.
+# The tables that have a surrogate id: its column, and the order in which rows are numbered. Pairs can far
+# outnumber the events, so they are not shuffled for the sake of an order.
 SURROGATE_IDS = {
     COST_SUMMARY: ("summary_id", COST_SUMMARY.key),
-    READMISSION_ANALYSIS: ("readmission_id", ("initial_discharge", *READMISSION_ANALYSIS.key)),
+    READMISSION_ANALYSIS: ("readmission_id", ()),
 }
 
 
@@ -90,8 +91,8 @@ def load_cost_summary(load: Load, encounters: DataFrame) -> None:
     load.overwrite(numbered(cost_summary(encounters), *SURROGATE_IDS[COST_SUMMARY]), keyed=True)
 
 
-def load_first_visits(load: Load, encounters: DataFrame, events: DataFrame | None = None) -> None:
-    load.overwrite(first_visits(encounters, events), keyed=True)
+def load_first_visits(load: Load, encounters: DataFrame) -> None:
+    load.overwrite(first_visits(encounters), keyed=True)
 
 
 def load_readmissions(load: Load, encounters: DataFrame, events: DataFrame | None = None) -> None:

@@ -49,19 +49,30 @@ def cost_summary(encounters: DataFrame, total_type: DataType = _TOTAL_TYPE) -> D
     )
 
 
-def first_visits(encounters: DataFrame, events: DataFrame | None = None) -> DataFrame:
+def first_visits(encounters: DataFrame) -> DataFrame:
     """Each patient's earliest encounter; of several on that day, the one with the lowest ``event_id``.
 
-    ``first_diagnosis`` stays null unless the ``events`` are given to look it up in.
+    The fact table holds no diagnoses, so ``first_diagnosis`` stays null. ``diagnosed_first_visits`` fills it.
     """
-    described = [name for name in _FIRST_VISIT_COLUMNS if name != "diagnosis_code"]
-    candidates = encounters.select("patient_id", "event_id", *described)
-    first = first_per_key(candidates, "patient_id", ["admit_date", "event_id"])
-    if events is None:
-        first = first.withColumn("diagnosis_code", F.lit(None).cast(TEXT))
-    else:
-        first = first.join(events.select("event_id", "diagnosis_code"), "event_id", "left")
-    return first.select("patient_id", *[F.col(old).alias(new) for old, new in _FIRST_VISIT_COLUMNS.items()])
+    first = _earliest(encounters, "physician_name", "specialty", "admission_type")
+    return _as_first_visits(first.withColumn("diagnosis_code", F.lit(None).cast(TEXT)))
+
+
+def diagnosed_first_visits(events: DataFrame, physicians: DataFrame, admission_types: DataFrame) -> DataFrame:
+    """The first visits with their diagnosis, straight from the events. Only the chosen ones are labelled."""
+    first = _earliest(events, "discharge_date", "admission_type_id", "diagnosis_code")
+    return _as_first_visits(
+        labelled(first, physicians=physicians, admission_types=admission_types, keys_like=events)
+    )
+
+
+def _earliest(stays: DataFrame, *carried: str) -> DataFrame:
+    candidates = stays.select("patient_id", "event_id", "admit_date", "physician_id", *carried)
+    return first_per_key(candidates, "patient_id", ["admit_date", "event_id"])
+
+
+def _as_first_visits(stays: DataFrame) -> DataFrame:
+    return stays.select("patient_id", *[F.col(old).alias(new) for old, new in _FIRST_VISIT_COLUMNS.items()])
 
 
 def specialty_counts(encounters: DataFrame) -> DataFrame:
@@ -84,7 +95,7 @@ def run_cost_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_first_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's first visit with its diagnosis, computed without storing it."""
     sources = Sources.in_folder(spark, source_dir)
-    return first_visits(with_summary_labels(sources.medical_events, sources), sources.medical_events)
+    return diagnosed_first_visits(sources.medical_events, sources.physicians, sources.admission_types)
 
 
 def run_specialty_counts(spark: SparkSession, source_dir: str) -> DataFrame:

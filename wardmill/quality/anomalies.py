@@ -9,7 +9,7 @@ from wardmill.functions.dates import days_between, is_reversed, nights
 from wardmill.functions.labels import DIED
 from wardmill.operators.groups import with_group_totals
 from wardmill.operators.lookup import lookup
-from wardmill.operators.temporal import points_in_ranges
+from wardmill.operators.temporal import crowded_keys, points_in_ranges
 from wardmill.plans.readmissions import latest_admission
 from wardmill.sources.inputs import Sources
 
@@ -48,7 +48,7 @@ def overlapping_stays(events: DataFrame) -> DataFrame:
         last_day="last_night",
         point_day="overlap_start",
         bin_days=_OVERLAP_BIN_DAYS,
-        keys_like=stays,
+        crowded=crowded_keys(stays, "patient_id"),
     )
     is_later = (F.col("overlap_start") > F.col("admit_date")) | (F.col("later_id") > F.col("event_id"))
     return pairs.where(is_later).select(

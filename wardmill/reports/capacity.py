@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import is_reversed, length_of_stay
 from wardmill.functions.labels import diagnosis_category, or_unknown
 from wardmill.operators.lookup import lookup
 from wardmill.operators.quantiles import exact_percentiles
-from wardmill.operators.temporal import daily_turnover
+from wardmill.operators.temporal import by_day, daily_turnover
 from wardmill.plans.readmissions import latest_admission
 from wardmill.sources.inputs import Sources
 from wardmill.sources.scratch import materialize
@@ -27,7 +27,7 @@ def daily_census(events: DataFrame) -> DataFrame:
     turnover = daily_turnover(stays, "department", "admit_date", "discharge_date")
     busy_days = turnover.withColumn("as_of", latest_admission(events)).where(F.col("day") <= F.col("as_of"))
 
-    next_busy_day = F.lead("day").over(Window.partitionBy("department").orderBy("day"))
+    next_busy_day = F.lead("day").over(by_day("department"))
     unchanged_until = F.coalesce(F.date_sub(next_busy_day, 1), "as_of")
     spans = busy_days.withColumn("until", F.when(F.col("present") > 0, unchanged_until).otherwise(F.col("day")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardmill.functions.columns import clamp
 from wardmill.functions.dates import days_between, month_number, month_of, nights
 from wardmill.functions.labels import diagnosis_category
 from wardmill.functions.money import (
@@ -96,7 +97,7 @@ def cost_accrual(events: DataFrame, physicians: DataFrame) -> DataFrame:
     )
 
     def nights_before(day: Column) -> Column:
-        return F.least(F.greatest(days_between("admit_date", day), F.lit(0)), "nights")
+        return clamp(days_between("admit_date", day), 0, F.col("nights"))
 
     def cents_after(elapsed: str) -> Column:
         return rounded_quotient(F.col("cents") * F.col(elapsed), F.col("nights"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.dates import days_between, nights
 from wardmill.functions.money import as_total, cost_total, or_zero
 from wardmill.operators.ordered import running
+from wardmill.operators.temporal import by_day, with_day_number
 from wardmill.plans.encounters import labelled
 from wardmill.plans.readmissions import is_readmitted, with_next_admission
 from wardmill.sources.inputs import Sources
@@ -74,10 +75,11 @@ def frequent_emergency_patients(
     """The patients who reach ``min_visits`` emergency admissions within any span of ``window_days``."""
     emergencies = labelled(events, admission_types=admission_types).where("is_emergency")
     daily = emergencies.groupBy("patient_id", "admit_date").agg(F.count("*").alias("visits"))
-    span = Window.partitionBy("patient_id").orderBy(F.unix_date("admit_date")).rangeBetween(1 - window_days, 0)
+    span = by_day("patient_id").rangeBetween(1 - window_days, 0)
     qualifies = F.col("recent_visits") >= min_visits
     return (
-        daily.withColumn("recent_visits", F.sum("visits").over(span))
+        with_day_number(daily, "admit_date")
+        .withColumn("recent_visits", F.sum("visits").over(span))
         .groupBy("patient_id")
         .agg(
             F.min(F.when(qualifies, F.col("admit_date"))).alias("first_qualifying_date"),
@@ -100,12 +102,12 @@ def care_episodes(events: DataFrame) -> DataFrame:
         F.sum("total_cost").alias("total_cost"),
         F.bool_or(F.isnull("discharge_date")).alias("has_open_stay"),
     )
-    by_day = Window.partitionBy("patient_id").orderBy("admit_date")
-    covered_before = F.max("covered_until").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = Window.partitionBy("patient_id").orderBy("admit_date")
+    covered_before = F.max("covered_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(F.col("admit_date") <= covered_before, F.lit(False))
     return (
         daily.withColumn("starts_episode", F.when(~continues, F.col("admit_date")))
-        .withColumn("episode_start", F.max("starts_episode").over(by_day))
+        .withColumn("episode_start", F.max("starts_episode").over(in_order))
         .groupBy("patient_id", "episode_start")
         .agg(
             F.max("covered_until").alias("episode_end"),

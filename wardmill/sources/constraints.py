@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.functions.columns import all_of
+from wardmill.session import concurrently
 from wardmill.sources.spec import TableSpec
 
 REPEATED_KEY = "repeated key"
 MISSING_VALUE = "null in required column"
 TOO_LONG = "text too long for column"
 
+# One of these three kinds, and the column that it applies to.
+Rule = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Violation:
@@ -38,35 +42,36 @@ class LoadRejected(Exception):
         super().__init__("; ".join(map(str, self.violations)))
 
 
-def row_rules(spec: TableSpec) -> dict[tuple[str, str], Column]:
-    """For each rule and column that can be judged row by row, the condition that a row breaks it."""
-    rules = {(MISSING_VALUE, name): F.isnull(name) for name in spec.required}
+def row_rules(spec: TableSpec) -> dict[Rule, str]:
+    """For each rule that can be judged row by row, the SQL condition that a row breaks it."""
+    rules = {(MISSING_VALUE, name): f"{name} IS NULL" for name in spec.required}
     for field in spec.fields:
-        if field.max_length is not None:
+        if (most := field.max_length) is not None:
             # Counting characters walks the text, so the byte length rules most values out first.
-            may_overflow = F.octet_length(field.name) > field.max_length
-            rules[TOO_LONG, field.name] = may_overflow & (F.length(field.name) > field.max_length)
+            rules[TOO_LONG, field.name] = f"octet_length({field.name}) > {most} AND length({field.name}) > {most}"
     return rules
 
 
 def require_keyed(tables: Mapping[TableSpec, DataFrame]) -> None:
-    """Raise ``LoadRejected`` if a table repeats a key or lacks a required value. One job checks them all."""
-    counts = reduce(DataFrame.union, (_violation_counts(spec, rows) for spec, rows in tables.items()))
-    if violations := [Violation(*row) for row in counts.where(F.col("found") > 0).collect()]:
-        raise LoadRejected(violations)
+    """Raise ``LoadRejected`` if any of the tables repeats a key or lacks a required value."""
+    spark = next(iter(tables.values())).sparkSession
+    found = concurrently(spark, [partial(_key_violations, spec, rows) for spec, rows in tables.items()])
+    if any(found):
+        raise LoadRejected(chain.from_iterable(found))
 
 
-def _violation_counts(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """One row for the key and one for each required column among those of ``rows``."""
+def _key_violations(spec: TableSpec, rows: DataFrame) -> list[Violation]:
+    """Checks the key and, in the same pass, those of the required columns that ``rows`` has."""
     required = [name for name in spec.required if name in rows.columns]
     per_key = rows.groupBy(*spec.key).agg(
-        F.count("*").alias("copies"), *[F.count(name).alias(f"{name}_filled") for name in required]
+        F.count("*").alias("copies"), *[F.expr(f"count_if({name} IS NULL) AS no_{name}") for name in required]
     )
-    is_repeated = (F.col("copies") > 1) & all_of(F.isnotnull(name) for name in spec.key)
-    found = {(REPEATED_KEY, ", ".join(spec.key)): F.count_if(is_repeated)}
-    found |= {(MISSING_VALUE, name): F.sum("copies") - F.sum(f"{name}_filled") for name in required}
-    results = [
-        F.struct(F.lit(spec.name), F.lit(rule), F.lit(column), count.alias("found"))
-        for (rule, column), count in found.items()
-    ]
-    return per_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in spec.key)
+    counts = {(REPEATED_KEY, ", ".join(spec.key)): f"count_if(copies > 1 AND {has_key})"}
+    counts |= {(MISSING_VALUE, name): f"sum(no_{name})" for name in required}
+    return violations(spec, counts, per_key.selectExpr(*counts.values()).first())
+
+
+def violations(spec: TableSpec, rules: Iterable[Rule], counts: Iterable[int | None]) -> list[Violation]:
+    """The rules whose count is above 0."""
+    return [Violation(spec.name, *rule, count) for rule, count in zip(rules, counts, strict=True) if count]

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardmill.sources.constraints import LoadRejected, Violation, require_keyed, row_rules
+from wardmill.sources.constraints import LoadRejected, require_keyed, row_rules, violations
 from wardmill.sources.files import OwnFolder
 from wardmill.sources.scratch import materialize
 from wardmill.sources.tables import StoredTable, Version, partition_of
@@ -91,26 +91,17 @@ class Load:
             # The order ends in the key, so the ranges also split a huge month or patient evenly.
             rows = rows.repartitionByRange(*order)
 
-        rules = row_rules(self.spec)
-        seen = Observation()
-        rows = rows.observe(
-            seen,
-            F.count("*").alias("rows"),
-            *[F.count_if(broken).alias(f"rule_{index}") for index, broken in enumerate(rules.values())],
-        )
+        rules, seen = row_rules(self.spec), Observation()
+        breaches = (f"count_if({broken})" for broken in rules.values())
+        rows = rows.observe(seen, F.expr(f"array({', '.join(['count(*)', *breaches])}) AS counts"))
         if order:
             rows = rows.sortWithinPartitions(*order)
         rows.write.mode("append").partitionBy(*partition_by).parquet(location)
 
-        measured = seen.get
-        violations = [
-            Violation(self.spec.name, rule, column, count)
-            for index, (rule, column) in enumerate(rules)
-            if (count := measured[f"rule_{index}"])
-        ]
-        if violations:
-            raise LoadRejected(violations)
-        return measured["rows"]
+        row_count, *breach_counts = seen.get["counts"]
+        if broken_rules := violations(self.spec, rules, breach_counts):
+            raise LoadRejected(broken_rules)
+        return row_count
 
     def _publish(self, folders: Sequence[str]) -> None:
         self.table.publish(Version(self._base.number + 1, tuple(folders), self._run_id, self._position))

@@ -55,8 +55,7 @@ class StoredTable:
         if self._newest.number and not self._pointers.has(_pointer_name(self._newest.number + 1)):
             return self._newest
         if names := self._pointers.names():
-            pointer = json.loads(self._pointers.read_text(names[-1]))["version"]
-            self._newest = Version(**pointer | {"folders": tuple(pointer["folders"])})
+            self._newest = self._read_pointer(names[-1])
         return self._newest
 
     def publish(self, version: Version) -> None:
@@ -93,6 +92,11 @@ class StoredTable:
         periods = [period for period in self.partitions() if layout.period_of(first) <= period <= last]
         return self.read_partitions(periods).where(F.col(layout.column).between(first, last))
 
+    def read_written_since(self, number: int) -> DataFrame:
+        """The rows in files that the version of this number did not have."""
+        old = set(self._read_pointer(_pointer_name(number)).folders) if number else set()
+        return self.read_folders(name for name in self.version().folders if name not in old)
+
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.data_location}/{folder}" for folder in folders]
         if not paths:
@@ -114,6 +118,10 @@ class StoredTable:
         live = set(self.version().folders)
         return [f"{self.data_location}/{folder}" for folder in folders if folder not in live]
 
+    def _read_pointer(self, name: str) -> Version:
+        fields = json.loads(self._pointers.read_text(name))["version"]
+        return Version(**fields | {"folders": tuple(fields["folders"])})
+
 
 def _pointer_name(number: int) -> str:
     return f"{number:012d}.json"

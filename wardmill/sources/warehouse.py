@@ -44,6 +44,11 @@ class Warehouse:
         for spec in specs:
             self.table(spec).create()
 
+    def register_views(self, specs: Iterable[TableSpec]) -> None:
+        """Let ``spark.sql`` query the tables, as they are now, under their names."""
+        for spec in specs:
+            self.table(spec).read().createOrReplaceTempView(spec.name)
+
     def start_run(self, run_id: str | None = None) -> Run:
         return Run(self, run_id or uuid.uuid4().hex)
 

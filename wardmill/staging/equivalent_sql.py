@@ -7,7 +7,15 @@ from wardmill.plans.equivalent_sql import cost_summary
 _DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP_PATTERN = _DATE_PATTERN + " ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _AMOUNT_PATTERN = r"-?[0-9]{1,10}(\.[0-9]{1,2})?"
-_TEXT_COLUMNS = ("admit_date", "discharge_date", "admission_code", "discharge_code", "total_cost", "diagnosis_code", "department")
+_TEXT_COLUMNS = (
+    "admit_date",
+    "discharge_date",
+    "admission_code",
+    "discharge_code",
+    "total_cost",
+    "diagnosis_code",
+    "department",
+)
 _PATIENT_LENGTHS = {"mrn": 20, "first_name": 50, "last_name": 50, "gender": 1, "zip_code": 10}
 _DEMOGRAPHICS = ("mrn", "first_name", "last_name", "date_of_birth", "gender", "zip_code")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmill.operators.lookup import lookup
-from wardmill.plans.readmissions import REVIEW_DAYS, as_initial, as_readmit, followups
+from wardmill.plans.readmissions import REVIEW_DAYS, as_initial, as_readmit, crowded_patients, followups
 from wardmill.sources.schemas import LOAD_TIMESTAMP, MEDICAL_EVENTS, READMISSION_ANALYSIS
 from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec
@@ -47,9 +47,9 @@ def new_readmissions(arrived: DataFrame, seen: DataFrame, window_days: int = REV
     stays = materialize(
         arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     )
-    new, old = stays.where("is_new"), stays.where(~F.col("is_new"))
-    from_new = followups(as_initial(new), as_readmit(stays), window_days, keys_like=stays)
-    from_old = followups(as_initial(old), as_readmit(new), window_days, keys_like=stays)
+    new, old, crowded = stays.where("is_new"), stays.where(~F.col("is_new")), crowded_patients(stays)
+    from_new = followups(as_initial(new), as_readmit(stays), window_days, crowded)
+    from_old = followups(as_initial(old), as_readmit(new), window_days, crowded)
     return from_new.unionByName(from_old)
 
 
