@@ -13,9 +13,10 @@ from wardmill.reports.estimates import heavy_ids, run_cost_and_stay_quantiles, r
 from wardmill.reports.readmissions import review_sample, run_review_sample
 
 
-@pytest.fixture
-def source_dir(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(params=["awkward", "sample"])
+def source_dir(request, awkward_dir, data_root):
+    """The sample is large enough for the sketches to stop being exact."""
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.1")
 
 
 def test_distinct_patients_are_within_three_percent(spark, source_dir):

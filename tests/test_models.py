@@ -13,16 +13,18 @@ from tests.support import day, event, frame, rows, run_sql, sources_of, values
 from wardmill.models import forecast, missing_costs, readmission_risk, segments, standardized_rates, stay_length
 from wardmill.models.registry import MODEL_RUNS, latest_model
 from wardmill.reports.equivalent_sql import STAYS, WAITS
+from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
 
-MODEL_JOBS = [
-    readmission_risk.run_readmission_risk,
-    standardized_rates.run_standardized_rates,
-    stay_length.run_stay_prediction,
-    missing_costs.run_missing_cost_estimate,
-    segments.run_patient_segments,
-    forecast.run_admission_forecast,
-]
+# Each model's job, and the column that holds what it predicts.
+PREDICTIONS = {
+    readmission_risk.run_readmission_risk: "risk",
+    standardized_rates.run_standardized_rates: "standardized_rate",
+    stay_length.run_stay_prediction: "predicted_stay",
+    missing_costs.run_missing_cost_estimate: "estimated_cost",
+    segments.run_patient_segments: "segment",
+    forecast.run_admission_forecast: "forecast_admissions",
+}
 
 
 @pytest.fixture
@@ -172,10 +174,26 @@ def test_standardized_rates_find_real_differences_and_doubt_small_caseloads(spar
 def test_the_case_mix_explains_readmissions_in_total(spark, source_dir):
     rates = standardized_rates.run_standardized_rates(spark, source_dir).toPandas()
     assert rates.physician_id.is_unique
+    assert (rates.upper_bound - rates.lower_bound > 0.005).all()
     assert rates.expected.sum() == pytest.approx(rates.observed.sum(), rel=0.02)
     assert rates.standardized_rate.std() < rates.observed_rate.std() / 2
 
 
-@pytest.mark.parametrize("job", MODEL_JOBS, ids=lambda job: job.__name__)
-def test_no_events_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).isEmpty()
+def results_of_all_models(spark, source_dir):
+    results = concurrently(spark, [lambda job=job: job(spark, source_dir).toPandas() for job in PREDICTIONS])
+    return dict(zip(PREDICTIONS.values(), results, strict=True))
+
+
+def test_no_events_give_no_rows(spark, empty_dir):
+    assert [name for name, result in results_of_all_models(spark, empty_dir).items() if len(result)] == []
+
+
+def test_awkward_rows_with_next_to_no_history_all_get_a_usable_prediction(spark, as_if_large, awkward_dir):
+    results = results_of_all_models(spark, awkward_dir)
+    for name, result in results.items():
+        assert len(result), name
+        assert result[name].between(0, 1e10).all(), name
+    _, [(admitted_since_cutoff, patients)] = run_sql(
+        "SELECT count(*) FILTER (year(admit_date) >= 2024), count(DISTINCT patient_id) FROM medical_events", awkward_dir
+    )
+    assert (len(results["predicted_stay"]), len(results["segment"])) == (admitted_since_cutoff, patients)

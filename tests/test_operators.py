@@ -16,8 +16,9 @@ from wardmill.operators.groups import first_per_key, last_per_key, with_group_to
 from wardmill.operators.lookup import lookup
 from wardmill.operators.ordered import numbered, running
 from wardmill.operators.quantiles import exact_percentiles
+from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.operators.skew import heavy_keys
-from wardmill.operators.temporal import crowded_keys, nearest, points_in_ranges
+from wardmill.operators.temporal import nearest
 from wardmill.session import HEAVY_KEY_ROWS
 
 Record = namedtuple("Record", "event_id key start end value")
@@ -183,15 +184,19 @@ class TestAThirdOfAllRowsOnOneKey:
         ranked = running(skewed, ["key"], ["event_id"], sums={"rank": F.lit(1)})
         assert largest_partition_share(ranked.where(F.col("rank") > 0)) < 0.1
 
-    def test_a_range_join_spreads_it(self, skewed):
-        pairs = points_in_ranges(
-            skewed,
-            skewed.select("key", F.col("start").alias("point")),
-            key="key",
-            first_day="start",
-            last_day=F.date_add("start", 1),
-            point_day="point",
-            bin_days=10_000,
-            crowded=crowded_keys(skewed, "key"),
-        )
+    @pytest.mark.parametrize("days", [1000, 1])
+    def test_a_range_join_spreads_it_even_within_one_day(self, spark, skewed, days):
+        stays = skewed.where("event_id < 3000").withColumn("start", F.date_from_unix_date(F.unix_date("start") % days))
+        with settings(spark, {HEAVY_KEY_ROWS: "50"}):
+            pairs = points_in_ranges(
+                stays,
+                stays.toDF("point_id", "key", "point"),
+                key="key",
+                first_day="start",
+                last_day="start",
+                point_day="point",
+                bin_days=10_000,
+                crowded=crowded_keys(stays, "key"),
+            )
+        assert pairs.count() == 2000 + 1000**2 // days
         assert largest_partition_share(pairs) < 0.1

@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,8 +86,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a report, check, model or end-to-end load on a folder of Parquet tables."""
-    stores = {"target": options.target} if "target" in options else {}
-    return options.job(spark, options.source, **stores)
+    settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.job)}
+    return options.job(spark, options.source, **settings)
+
+
+def _settings(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's optional parameters, such as its ``target`` warehouse or a cut-off date."""
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
 def _sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
@@ -140,10 +146,12 @@ def _parser() -> argparse.ArgumentParser:
 
     names = commands.add_parser("job", help=_summary(_job)).add_subparsers(required=True, metavar="NAME")
     for name, job in jobs().items():
-        added = names.add_parser(name, help=_summary(job), parents=[output])
+        added = names.add_parser(name, help=_summary(job), description=inspect.getdoc(job), parents=[output])
         added.add_argument("--source", required=True, help="a folder of input tables")
-        if "target" in inspect.signature(job).parameters:
-            added.add_argument("--target", help="the warehouse folder (default: a scratch folder)")
+        for setting in _settings(job):
+            parse = date.fromisoformat if isinstance(setting.default, date) else str
+            flag = f"--{setting.name.replace('_', '-')}"
+            added.add_argument(flag, type=parse, default=setting.default, help="default: %(default)s")
         added.set_defaults(action=_job, job=job)
     return parser
 

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmill.functions.columns import clamp
 from wardmill.functions.dates import days_between
 from wardmill.functions.money import or_zero
 from wardmill.models.registry import DOUBLE, record_model
@@ -45,6 +46,8 @@ _WEEKDAYS = range(7)
 _SEASONAL_HARMONICS = 3
 # Growth and season can only be told apart, and carried forward, with this many days of history.
 _DAYS_FOR_SEASONS = 500
+# Growth is followed from this many years before the last day of history to this many after it.
+_TREND_YEARS = (-10, 1)
 
 # The age in days at which a day counts half, for each of the three parts.
 _PATTERN_HALF_LIFE = 730
@@ -66,17 +69,15 @@ def daily_admissions(events: DataFrame, physicians: DataFrame) -> DataFrame:
 def forecast_admissions(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each specialty for the days from ``start``, using only the ``daily_admissions`` before it."""
     history = daily.where(F.col("day") < start)
-    first_day, busy_days = history.agg(F.min("day"), F.count_distinct("day")).first()
-    if not busy_days:
+    if history.isEmpty():
         return ADMISSION_FORECAST.empty(daily.sparkSession).drop("actual_admissions", LOAD_TIMESTAMP.name)
 
-    offsets = daily.sparkSession.range((first_day - start).days, days)
-    calendar = offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
-    pattern = _calendar_pattern(history, calendar, start, seasonal=busy_days >= _DAYS_FOR_SEASONS)
+    end = start + timedelta(days - 1)
+    pattern = _calendar_pattern(history, end)
     past_pattern = pattern.where(F.col("day") < start).agg(*_faded_sums("pattern", start)).first()
     weekday_shares = [part / sum(past_pattern["by_weekday"]) for part in past_pattern["by_weekday"]]
 
-    horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
+    horizon = F.explode(F.sequence(F.lit(start), F.lit(end)))
     specialties = history.groupBy("specialty").agg(*_faded_sums("admissions", start))
     weekday = F.weekday("day")
     usual = sum(F.col("by_weekday")[day] for day in _WEEKDAYS) * F.get(F.lit(weekday_shares), weekday)
@@ -89,8 +90,8 @@ def forecast_admissions(daily: DataFrame, start: date, days: int = HORIZON_DAYS)
     )
 
 
-def _faded(value: str, start: date, half_life: int) -> Column:
-    return F.col(value) * F.pow(F.lit(0.5), days_between("day", F.lit(start)) / half_life)
+def _faded(value: str, today: date, half_life: int) -> Column:
+    return F.col(value) * F.pow(F.lit(0.5), days_between("day", F.lit(today)) / half_life)
 
 
 def _faded_sums(value: str, start: date) -> list[Column]:
@@ -101,22 +102,27 @@ def _faded_sums(value: str, start: date) -> list[Column]:
     return [recent.alias("recent"), F.array(*by_weekday).alias("by_weekday")]
 
 
-def _calendar_pattern(history: DataFrame, calendar: DataFrame, start: date, seasonal: bool) -> DataFrame:
-    """The hospital's expected admissions, as ``pattern``, on each day of the calendar.
+def _calendar_pattern(history: DataFrame, end: date) -> DataFrame:
+    """The hospital's expected admissions, as ``pattern``, on each day from the first of history through ``end``.
 
     Days weigh by their admissions, so that a few mistyped into a distant year do not bend the trend.
     """
+    totals = history.groupBy("day").agg(F.sum("admissions").alias("admissions"))
+    first_day, last_day, busy_days = totals.agg(F.min("day"), F.max("day"), F.count("*")).first()
+
     terms = [(F.weekday("day") == day).cast(DOUBLE) for day in _WEEKDAYS[1:]]
-    if seasonal:
-        years = days_between(F.lit(start), "day") / _YEAR_DAYS
+    if busy_days >= _DAYS_FOR_SEASONS:
+        years = days_between(F.lit(last_day), "day") / _YEAR_DAYS
         angles = [years * (2 * math.pi * cycles) for cycles in range(1, _SEASONAL_HARMONICS + 1)]
-        terms += [years, *map(F.sin, angles), *map(F.cos, angles)]
+        terms += [clamp(years, *_TREND_YEARS), *map(F.sin, angles), *map(F.cos, angles)]
     features = array_to_vector(F.array(*terms)).alias("features")
 
-    totals = history.groupBy("day").agg(F.sum("admissions").alias("admissions"))
-    weight = _faded("admissions", start, _PATTERN_HALF_LIFE).alias("weight")
+    weight = _faded("admissions", last_day, _PATTERN_HALF_LIFE).alias("weight")
     examples = totals.select(features, F.log("admissions").alias("label"), weight)
     model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6).fit(examples)
+
+    offsets = history.sparkSession.range((end - first_day).days + 1)
+    calendar = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
     return model.transform(calendar.select("day", features)).select("day", F.exp("prediction").alias("pattern"))
 
 

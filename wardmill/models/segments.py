@@ -34,6 +34,7 @@ _RESTARTS = 20
 _MAX_PASSES = 100
 # Centres have settled when none moves further than this many standard deviations in a pass.
 _SETTLED = 0.01
+_ROUNDING_NOISE = 1e-12
 
 SEGMENT_PROFILES = TableSpec(
     "analytics",
@@ -93,7 +94,7 @@ def _with_scores(use: DataFrame) -> DataFrame:
     logs = [F.log1p(F.greatest(F.col(name).cast(DOUBLE), F.lit(0.0))) for name in MEASURES]
     moments = use.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     scores = [
-        (value - mean) / deviation if deviation else F.lit(0.0)
+        (value - mean) / deviation if (deviation or 0) > _ROUNDING_NOISE else F.lit(0.0)
         for value, (mean, deviation) in zip(logs, moments, strict=True)
     ]
     return use.withColumns(dict(zip(_AXES, scores, strict=True)))

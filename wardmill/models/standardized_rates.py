@@ -7,6 +7,7 @@ log odds, drawn from a normal distribution whose variance is estimated after Der
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from wardmill.sources.scratch import materialize
 CONFIDENCE = 0.95
 # Below this many discharges a physician's rate is reported but not classed.
 MIN_DISCHARGES = 25
+# The widest spread of log odds between physicians that is believed when the data says next to nothing.
+_MAX_VARIANCE = 1.0
 
 
 def expected_risks(
@@ -100,15 +103,24 @@ def standardized_rates(risks: DataFrame, confidence: float = CONFIDENCE) -> Data
 
 
 def _population(caseloads: DataFrame) -> tuple[float, float]:
-    """The overall rate, and the variance between physicians that chance alone does not explain."""
+    """The overall rate, and the variance between physicians that chance alone does not explain.
+
+    The plain estimate is often 0, which would claim with intervals of no width that all physicians are alike.
+    A weak prior keeps it about one standard error away, after Chung et al., "Avoiding zero between-study
+    variance estimates in random-effects meta-analysis", 2013.
+    """
     information = F.col("information")
-    scatter = F.sum(ratio((F.col("observed") - F.col("expected")) ** 2, information))
-    effective_information = F.sum(information) - ratio(F.sum(information**2), F.sum(information))
-    overall_rate, variance = caseloads.agg(
+    overall_rate, freedom, scatter, effective_information = caseloads.agg(
         ratio(F.sum("observed"), F.sum("discharges")),
-        F.when(F.count("*") > 1, ratio(scatter - (F.count("*") - 1), effective_information)),
+        F.count("*") - 1,
+        F.sum(ratio((F.col("observed") - F.col("expected")) ** 2, information)),
+        F.sum(information) - ratio(F.sum(information**2), F.sum(information)),
     ).first()
-    return overall_rate or 0.0, max(variance or 0.0, 0.0)
+    if freedom < 1 or not effective_information:
+        return overall_rate or 0.0, _MAX_VARIANCE
+    excess = scatter - freedom
+    variance = (excess + math.sqrt(excess**2 + 4 * freedom)) / (2 * effective_information)
+    return overall_rate, min(variance, _MAX_VARIANCE)
 
 
 def run_standardized_rates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.operators.ordered import running
+from wardmill.sources.scratch import materialize
 
 
 def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -16,15 +17,9 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
     That column holds the value at position n * p / 100, rounded up, of the sorted values.
     """
     filled = rows.where(F.isnotnull(key) & F.isnotnull(value))
-    histogram = filled.groupBy(key, value).agg(F.count("*").alias("copies"))
-    positions = running(
-        histogram,
-        [key],
-        [value],
-        sums={"last_position": F.col("copies")},
-        totals={"value_count": F.col("copies")},
-        keys_like=filled,
-    )
+    histogram = materialize(filled.groupBy(key, value).agg(F.count("*").alias("copies")))
+    copies = F.col("copies")
+    positions = running(histogram, [key], [value], sums={"last_position": copies}, totals={"value_count": copies})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("last_position") * 100 >= F.col("value_count") * percent, F.col(value)))

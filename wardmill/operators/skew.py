@@ -39,8 +39,7 @@ class HeavyKeys:
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HeavyKeys:
     """The keys, null included, with about ``min_rows`` rows or more, from a sample of the key columns."""
-    threshold = heavy_key_rows(rows.sparkSession)
-    min_rows = min(min_rows or threshold, threshold)
+    min_rows = min_rows or heavy_key_rows(rows.sparkSession)
     if rows.isStreaming or input_bytes(rows) < min_rows * _STORED_ROW_BYTES:
         return HeavyKeys()
     fraction = min(1.0, _SAMPLE_HITS / min_rows)

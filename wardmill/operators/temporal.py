@@ -1,4 +1,4 @@
-"""Matching and counting on a key and a day: nearest day, day within a range, and intervals open per day."""
+"""A key's rows along the calendar: the nearest one in time, and how many intervals are open on each day."""
 
 from __future__ import annotations
 
@@ -8,13 +8,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardmill.functions.columns import ColumnOrName, as_column
-from wardmill.operators.lookup import build_side
+from wardmill.functions.columns import ColumnOrName
 from wardmill.operators.ordered import running
-from wardmill.operators.skew import HeavyKeys, heavy_keys
-
-# A key with this many rows is matched day by day, as comparing within wider bins would be quadratic.
-CROWDED_KEY_ROWS = 2000
 
 
 def nearest(
@@ -60,40 +55,6 @@ def nearest(
     return found.where(~F.col("_is_candidate")).drop(*order)
 
 
-def crowded_keys(rows: DataFrame, key: str) -> HeavyKeys:
-    return heavy_keys(rows, [key], CROWDED_KEY_ROWS)
-
-
-def points_in_ranges(
-    ranges: DataFrame,
-    points: DataFrame,
-    *,
-    key: str,
-    first_day: ColumnOrName,
-    last_day: ColumnOrName,
-    point_day: str,
-    bin_days: int,
-    crowded: HeavyKeys,
-) -> DataFrame:
-    """Range join: pair each range with every point of its key from ``first_day`` through ``last_day``.
-
-    Time is cut into bins that become part of the join key, so a range only meets points near it. The bins
-    of the ``crowded_keys`` are single days: their rows spread over many tasks, and each comparison is a hit.
-    Apart from ``key``, the two sides must not share column names.
-    """
-    width = F.when(crowded.contain([key]), 1).otherwise(bin_days)
-
-    def bin_of(day: ColumnOrName) -> Column:
-        return F.floor(F.unix_date(day) / width).cast("int")
-
-    first_day, last_day = as_column(first_day), as_column(last_day)
-    bins = F.explode(F.sequence(bin_of(first_day), bin_of(last_day)))
-    binned_ranges = ranges.where(first_day <= last_day).withColumn("_bin", bins)
-    binned_points = points.withColumn("_bin", bin_of(point_day))
-    near = binned_ranges.join(binned_points if crowded else build_side(binned_points), [key, "_bin"])
-    return near.where(F.col(point_day).between(first_day, last_day)).drop("_bin")
-
-
 def daily_turnover(rows: DataFrame, key: str, arrival: ColumnOrName, departure: ColumnOrName) -> DataFrame:
     """Per key and ``day`` on which anything happens: ``arrivals``, ``departures`` and those then ``present``.
 

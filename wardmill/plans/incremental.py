@@ -61,8 +61,13 @@ def source_event_follower(warehouse: Warehouse) -> ChangeFollower:
 def analytics_follower(
     sources: Sources, warehouse: Warehouse, tables: Collection[TableSpec] = ANALYTICS_TABLES
 ) -> ChangeFollower:
-    """Keeps the fact table, and the reports among ``tables``, current after a full refresh."""
+    """Keeps the fact table, and the reports among ``tables``, current after a full refresh.
+
+    Events are labelled from the lookups as ``sources`` first read them.
+    """
     fact = warehouse.table(MEDICAL_ENCOUNTERS)
+    if not fact.was_loaded():
+        raise LookupError(f"{warehouse.root} needs a full refresh before it can take changes")
 
     def update_fact(load: Load, delta: Delta) -> None:
         replace_events(load, delta, encounters(delta.upserts(), **sources.lookups()))
@@ -79,7 +84,7 @@ def analytics_follower(
     def update_readmissions(load: Load, delta: Delta) -> None:
         coded = sources.medical_events.select("event_id", "patient_id", "diagnosis_code")
         diagnoses = delta.of_touched_patients(current_events(coded, warehouse.read(ANALYTICS_JOURNAL)))
-        stays = materialize(with_diagnoses(delta.of_touched_patients(fact.read()), diagnoses))
+        stays = with_diagnoses(delta.of_touched_patients(fact.read()), diagnoses)
         replace_patients(load, delta, readmissions(stays))
 
     reports: dict[TableSpec, Update] = {

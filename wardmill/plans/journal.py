@@ -112,7 +112,7 @@ class ChangeFollower:
 
     def _extend_journal(self, run: Run, changes: DataFrame) -> None:
         with run.loading(self.journal) as load:
-            seen = load.table.read().select(
+            seen = _of_changed_events(load.table.read(), changes).select(
                 F.col("event_id").alias("seen_event_id"), F.col("change_id").alias("seen_change_id")
             )
             same_event = F.col("event_id") == F.col("seen_event_id")
@@ -127,9 +127,7 @@ class ChangeFollower:
             load.overwrite(self._entry(run, latest_changes(changes, "event_id"), changes), keyed=True)
 
     def _entry(self, run: Run, winners: DataFrame, changes: DataFrame) -> DataFrame:
-        # The semi join lets Spark send a small batch to the stored events instead of shuffling these.
-        changed_ids = build_side(changes.select("event_id").distinct())
-        before = self.known_events().join(changed_ids, "event_id", "left_semi").select(
+        before = _of_changed_events(self.known_events(), changes).select(
             "event_id",
             F.col("patient_id").alias("previous_patient_id"),
             F.col("admit_date").alias("previous_admit_date"),
@@ -162,3 +160,8 @@ class ChangeFollower:
 
     def _position(self, spec: TableSpec) -> int:
         return self.warehouse.table(spec).version().position
+
+
+def _of_changed_events(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Sends the ids of a small batch to the stored rows, so that these need not be shuffled."""
+    return stored.join(build_side(changes.select("event_id").distinct()), "event_id", "left_semi")

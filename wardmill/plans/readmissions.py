@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.dates import days_between, within_days
 from wardmill.operators.lookup import build_side
+from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.operators.skew import HeavyKeys
-from wardmill.operators.temporal import crowded_keys, nearest, points_in_ranges
+from wardmill.operators.temporal import nearest
 from wardmill.sources.inputs import Sources
+from wardmill.sources.scratch import materialize
 
 # The window that payers penalize, and the shorter one that triggers an internal quality review.
 READMISSION_DAYS = 30
@@ -36,26 +38,21 @@ _READMIT_COLUMNS = {
 
 
 def readmissions(
-    encounters: DataFrame,
-    events: DataFrame | None = None,
-    window_days: int = READMISSION_DAYS,
-    flag_days: Sequence[int] = (READMISSION_DAYS, REVIEW_DAYS),
+    stays: DataFrame, window_days: int = READMISSION_DAYS, flag_days: Sequence[int] = (READMISSION_DAYS, REVIEW_DAYS)
 ) -> DataFrame:
     """Every pair of a discharge and a readmission, with both diagnoses and a flag per entry of ``flag_days``.
 
-    The fact table holds no diagnoses, so they come from ``events``. Leave that out when passing the events
-    themselves as ``encounters``.
+    ``stays`` are events, or encounters ``with_diagnoses``.
     """
-    stays = encounters if events is None else with_diagnoses(encounters, events)
-    pairs = followups(as_initial(stays), as_readmit(stays), window_days, crowded_patients(encounters))
+    pairs = followups(as_initial(stays), as_readmit(stays), window_days, crowded_patients(stays))
     flags = {f"is_{days}_day_readmit": within_days("days_to_readmit", days) for days in flag_days}
     return pairs.withColumns(flags)
 
 
 def with_diagnoses(encounters: DataFrame, events: DataFrame) -> DataFrame:
-    """All that a pair tells of a stay."""
+    """The encounters' stays with the diagnosis that only the events hold, joined once for both sides of a pair."""
     stays = encounters.join(build_side(events.select("event_id", "diagnosis_code")), "event_id", "left")
-    return stays.select("patient_id", *_INITIAL_COLUMNS)
+    return materialize(stays.select("patient_id", *_INITIAL_COLUMNS))
 
 
 def as_initial(stays: DataFrame) -> DataFrame:

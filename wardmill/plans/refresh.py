@@ -14,7 +14,7 @@ from wardmill.functions.money import as_total, cost_total
 from wardmill.operators.ordered import numbered
 from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import encounters, labelled
-from wardmill.plans.readmissions import readmissions
+from wardmill.plans.readmissions import readmissions, with_diagnoses
 from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
 from wardmill.session import concurrently
 from wardmill.sources.constraints import require_keyed
@@ -65,7 +65,7 @@ def refresh_all(
     report_loads: dict[TableSpec, Callable[[Load], None]] = {
         COST_SUMMARY: lambda load: load_cost_summary(load, stored),
         FIRST_VISITS: lambda load: load_first_visits(load, stored),
-        READMISSION_ANALYSIS: lambda load: load_readmissions(load, stored, sources.medical_events),
+        READMISSION_ANALYSIS: lambda load: load_readmissions(load, with_diagnoses(stored, sources.medical_events)),
         SPECIALTY_COUNTS: lambda load: load_specialty_counts(load, stored),
     }
 
@@ -95,9 +95,8 @@ def load_first_visits(load: Load, encounters: DataFrame) -> None:
     load.overwrite(first_visits(encounters), keyed=True)
 
 
-def load_readmissions(load: Load, encounters: DataFrame, events: DataFrame | None = None) -> None:
-    pairs = readmissions(encounters, events)
-    load.overwrite(numbered(pairs, *SURROGATE_IDS[READMISSION_ANALYSIS]), keyed=True)
+def load_readmissions(load: Load, stays: DataFrame) -> None:
+    load.overwrite(numbered(readmissions(stays), *SURROGATE_IDS[READMISSION_ANALYSIS]), keyed=True)
 
 
 def load_specialty_counts(load: Load, encounters: DataFrame) -> None:

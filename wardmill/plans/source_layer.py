@@ -34,7 +34,7 @@ def load_source_layer(
 
 def seed_source_table(sources: Sources, warehouse: Warehouse, spec: TableSpec) -> None:
     """Give a source table that has never held rows its starting state, for jobs that then amend it."""
-    if warehouse.table(spec).version().run_id is None:
+    if not warehouse.table(spec).was_loaded():
         with warehouse.start_run().loading(spec) as load:
             load.append(sources[spec])
 

@@ -9,7 +9,7 @@ from wardmill.functions.dates import days_between, is_reversed, nights
 from wardmill.functions.labels import DIED
 from wardmill.operators.groups import with_group_totals
 from wardmill.operators.lookup import lookup
-from wardmill.operators.temporal import crowded_keys, points_in_ranges
+from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.plans.readmissions import latest_admission
 from wardmill.sources.inputs import Sources
 

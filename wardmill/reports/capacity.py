@@ -12,7 +12,6 @@ from wardmill.operators.quantiles import exact_percentiles
 from wardmill.operators.temporal import by_day, daily_turnover
 from wardmill.plans.readmissions import latest_admission
 from wardmill.sources.inputs import Sources
-from wardmill.sources.scratch import materialize
 
 # Tukey's fence: a stay is an outlier this many interquartile ranges above the upper quartile.
 OUTLIER_FENCE = 1.5
@@ -49,7 +48,7 @@ def long_stay_outliers(events: DataFrame, fence: float = OUTLIER_FENCE) -> DataF
         "event_id", diagnosis_category().alias("category"), length_of_stay().alias("length_of_stay"), "total_cost"
     )
     percents = {"lower_quartile": 25, "upper_quartile": 75}
-    quartiles = materialize(exact_percentiles(stays, "category", "length_of_stay", percents))
+    quartiles = exact_percentiles(stays, "category", "length_of_stay", percents)
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     return (
         lookup(stays, quartiles, "category")

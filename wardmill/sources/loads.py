@@ -52,9 +52,12 @@ class Load:
         """Replace the stored rows that share a key with the given ones, and keep all others."""
         if self._base.folders:
             given = materialize(self.conform(rows))
+            kept = self.table.read().join(given, list(self.spec.key), "left_anti")
+            self.overwrite(kept.unionByName(given), keyed=True)
             self.counts["upserted"] = given.count()
-            rows = self.table.read().join(given, list(self.spec.key), "left_anti").unionByName(given)
-        self.overwrite(rows, keyed=True)
+        else:
+            self.overwrite(rows, keyed=True)
+            self.counts["upserted"] = self.rows_written
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[date]) -> None:
         """Put the rows in place of the named partitions. One that gets no rows disappears."""

@@ -64,12 +64,12 @@ class StoredTable:
         self._pointers.add_text(_pointer_name(version.number), json.dumps(pointer, indent=1))
         self._newest = version
 
-    def exists(self) -> bool:
-        return self.version().number > 0
+    def was_loaded(self) -> bool:
+        return self.version().run_id is not None
 
     def create(self) -> None:
         """Publish the table without rows, unless it exists."""
-        if not self.exists():
+        if not self.version().number:
             self.publish(Version(number=1))
 
     def partitions(self) -> list[date]:
