@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -141,6 +142,19 @@ def settings(spark, changed):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def side_by_side(request, parameter, work):
+    """For a fixture: starts ``work`` on the parameter of each selected test that uses it, several at a time.
+
+    One small Spark job alone leaves most cores idle. Gives a function that waits for the outcome of a value.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        outcomes = {value: pool.submit(work, value) for value in (test.callspec.params[parameter] for test in tests)}
+        yield lambda value: outcomes[value].result()
+        pool.shutdown(cancel_futures=True)
+
+
 class Outage(Exception):
     """Stands for the application dying."""
 

@@ -18,10 +18,12 @@ from tests.support import (
 )
 from wardmill.plans import equivalent_sql as sql
 from wardmill.plans.changes import arrival_batches
-from wardmill.plans.incremental import ANALYTICS_JOURNAL, analytics_follower
-from wardmill.plans.refresh import SURROGATE_IDS, refresh_all
+from wardmill.plans.incremental import ANALYTICS_JOURNAL, analytics_follower, cost_summary_follower
+from wardmill.plans.refresh import SURROGATE_IDS, load_cost_summary, refresh_all
 from wardmill.plans.restatement import STALE_MONTHS, restate_encounters, upsert_physicians
+from wardmill.plans.summaries import with_summary_labels
 from wardmill.sources import schemas
+from wardmill.sources.constraints import LoadRejected
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import EVENT_CHANGES, MEDICAL_ENCOUNTERS
 from wardmill.sources.warehouse import Warehouse
@@ -104,6 +106,26 @@ def test_an_interrupted_batch_can_be_applied_again(warehouse, apply, lost):
     assert rows(warehouse.read(MEDICAL_ENCOUNTERS).where("event_id = 1"), "admit_date") == [(day(70),)]
 
 
+def test_a_report_without_a_fact_table_survives_losing_its_first_batch(spark, warehouse):
+    sources = sources_of(spark, medical_events=[event(1, admit=0, cost=1)])
+    with warehouse.start_run().loading(schemas.COST_SUMMARY) as load:
+        load_cost_summary(load, with_summary_labels(sources.medical_events, sources))
+    follower = cost_summary_follower(sources, warehouse)
+    moved = table(spark, EVENT_CHANGES, [change(1, event(1, admit=70, cost=1))])
+    with outage_before_publishing(warehouse, schemas.COST_SUMMARY), pytest.raises(Outage):
+        follower.apply(moved)
+    follower.apply(moved)
+    assert values(warehouse.read(schemas.COST_SUMMARY), "summary_period") == [day(60)]
+
+
+def test_changes_need_a_loaded_table_and_sound_lookups(spark, warehouse):
+    with pytest.raises(LookupError, match="needs a full refresh"):
+        analytics_follower(sources_of(spark), warehouse)
+    refresh_all(sources_of(spark), warehouse.start_run(), [MEDICAL_ENCOUNTERS])
+    with pytest.raises(LoadRejected, match="physicians: repeated key"):
+        analytics_follower(sources_of(spark, physicians=[physician(1), physician(1)]), warehouse)
+
+
 def test_changes_still_win_after_a_full_reload(spark, warehouse, apply):
     apply(change(5, event(1, admit=70, cost=5)))
     reloaded = sources_of(spark, medical_events=[event(1, admit=40, cost=4)])

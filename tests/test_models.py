@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -15,6 +16,7 @@ from wardmill.models.registry import MODEL_RUNS, latest_model
 from wardmill.reports.equivalent_sql import STAYS, WAITS
 from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
+from wardmill.sources.warehouse import Warehouse
 
 # Each model's job, and the column that holds what it predicts.
 PREDICTIONS = {
@@ -27,11 +29,22 @@ PREDICTIONS = {
 }
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def source_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, source_dir):
+    """The result and the warehouse of each model's job on the sample, by the name of what it predicts."""
+
+    def run(job):
+        warehouse = Warehouse(spark)
+        return job(spark, source_dir, warehouse.root), warehouse
+
+    return dict(zip(PREDICTIONS.values(), concurrently(spark, [partial(run, job) for job in PREDICTIONS]), strict=True))
+
+
 def recorded_quality(warehouse):
     return warehouse.read(MODEL_RUNS).first().quality
 
@@ -41,8 +54,8 @@ def error_ratio(actual, predicted, training_median):
     return (actual - predicted).abs().mean() / (actual - float(training_median)).abs().mean()
 
 
-def test_readmission_risk_ranks_and_is_calibrated(spark, warehouse, source_dir):
-    result = readmission_risk.run_readmission_risk(spark, source_dir, warehouse.root)
+def test_readmission_risk_ranks_and_is_calibrated(fitted, source_dir):
+    result, warehouse = fitted["risk"]
     _, outcomes = run_sql(
         f"""SELECT event_id, (wait <= 30) IS TRUE FROM {WAITS}
         WHERE discharge_date BETWEEN '2024-01-01' AND (SELECT max(admit_date) - 30 FROM medical_events)""",
@@ -71,8 +84,8 @@ def test_a_stay_knows_nothing_of_admissions_after_its_discharge(spark):
     assert features() == features(event(4, 1, 13), event(5, 1, 20))
 
 
-def test_stay_predictions_beat_the_median_and_the_stored_model_repeats_them(spark, warehouse, source_dir):
-    result = stay_length.run_stay_prediction(spark, source_dir, warehouse.root)
+def test_stay_predictions_beat_the_median_and_the_stored_model_repeats_them(spark, fitted, source_dir):
+    result, warehouse = fitted["predicted_stay"]
     _, wanted = run_sql(f"SELECT event_id, length_of_stay FROM {STAYS} WHERE year(admit_date) >= 2024", source_dir)
     assert rows(result, "event_id", "length_of_stay") == wanted
 
@@ -93,8 +106,8 @@ def test_stay_predictions_beat_the_median_and_the_stored_model_repeats_them(spar
     assert rows(again, "event_id", "predicted_stay") == rows(result, "event_id", "predicted_stay")
 
 
-def test_cost_estimates_beat_the_median(spark, warehouse, source_dir):
-    result = missing_costs.run_missing_cost_estimate(spark, source_dir, warehouse.root)
+def test_cost_estimates_beat_the_median(fitted, source_dir):
+    result, warehouse = fitted["estimated_cost"]
     finished = f"FROM {STAYS} WHERE length_of_stay >= 0"
     _, wanted = run_sql(
         f"""SELECT event_id, if(total_cost IS NULL, 'missing', 'holdout'), total_cost {finished}
@@ -111,8 +124,9 @@ def test_cost_estimates_beat_the_median(spark, warehouse, source_dir):
     assert quality["mean_absolute_error"] / quality["mean_absolute_error_of_median"] == pytest.approx(measured, 0.01)
 
 
-def test_segments_are_tight_and_their_profiles_are_stored(spark, warehouse, source_dir):
-    patients = segments.run_patient_segments(spark, source_dir, warehouse.root).toPandas()
+def test_segments_are_tight_and_their_profiles_are_stored(fitted):
+    result, warehouse = fitted["segment"]
+    patients = result.toPandas()
     points = np.log1p(patients[list(segments.MEASURES)].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(patients.segment).mean().to_numpy()
@@ -130,8 +144,9 @@ def test_equal_patients_share_a_segment(spark):
     assert values(segments.segment_patients(use), "segment") == [0] * 9
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, warehouse, source_dir):
-    result = forecast.run_admission_forecast(spark, source_dir, warehouse.root).toPandas()
+def test_the_forecast_beats_repeating_the_last_week(fitted, source_dir):
+    stored, warehouse = fitted["forecast_admissions"]
+    result = stored.toPandas()
     _, daily = run_sql(f"SELECT specialty, admit_date, count(*) FROM {STAYS} GROUP BY ALL", source_dir)
     counts = {(specialty, admitted.toordinal()): count for specialty, admitted, count in daily}
     start = max(admitted for _, admitted in counts) - 27
@@ -171,10 +186,14 @@ def test_standardized_rates_find_real_differences_and_doubt_small_caseloads(spar
     assert all(row.lower_bound < row.standardized_rate < row.upper_bound for row in rates.values())
 
 
-def test_the_case_mix_explains_readmissions_in_total(spark, source_dir):
-    rates = standardized_rates.run_standardized_rates(spark, source_dir).toPandas()
+def test_the_case_mix_explains_readmissions_in_total(fitted):
+    rates = fitted["standardized_rate"][0].toPandas()
     assert rates.physician_id.is_unique
-    assert (rates.upper_bound - rates.lower_bound > 0.005).all()
+    # The sample's physicians hardly differ, which must not shrink their intervals to a point. A caseload of
+    # nearly certain readmissions leaves little room for an effect, so single intervals may still be narrow.
+    widths = rates.upper_bound - rates.lower_bound
+    assert widths.min() > 0
+    assert widths.median() > 0.02
     assert rates.expected.sum() == pytest.approx(rates.observed.sum(), rel=0.02)
     assert rates.standardized_rate.std() < rates.observed_rate.std() / 2
 

@@ -1,4 +1,4 @@
-"""Each stream takes half of its rows, is made to replay its last batch, and then gets the other half."""
+"""Each stream takes half of its rows, is made to replay that batch, and then gets the other half."""
 
 from __future__ import annotations
 
@@ -6,105 +6,104 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Outage, assert_matches_sql
+from tests.support import Outage, assert_matches_sql, side_by_side
 from wardmill.plans.equivalent_sql import CURRENT_ENCOUNTERS
 from wardmill.plans.incremental import analytics_follower, cost_summary_follower
 from wardmill.plans.refresh import refresh_all
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import (
-    COST_SUMMARY,
-    EVENT_CHANGES,
-    MEDICAL_ENCOUNTERS,
-    MEDICAL_EVENTS,
-    STAGED_EVENTS,
-)
+from wardmill.sources.schemas import COST_SUMMARY, EVENT_CHANGES, MEDICAL_ENCOUNTERS, MEDICAL_EVENTS, STAGED_EVENTS
 from wardmill.sources.warehouse import Warehouse
 from wardmill.streaming import alerts, changes, monitors
 from wardmill.streaming import equivalent_sql as sql
 from wardmill.streaming.runner import read_stream
 
 
-@pytest.fixture
-def sources(spark, awkward_dir):
-    return Sources.in_folder(spark, awkward_dir)
+def encounters(stream, sources, warehouse):
+    refresh_all(sources, warehouse.start_run("initial"), [MEDICAL_ENCOUNTERS])
+    return changes.follow_changes(stream, analytics_follower(sources, warehouse, [MEDICAL_ENCOUNTERS]))
 
 
-@pytest.fixture
-def drain(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
-    """Feeds a table to ``start(stream, warehouse)`` and returns what ends up in the ``result`` table."""
+def live_costs(stream, sources, warehouse):
+    from_nothing = sources.replacing(medical_events=MEDICAL_EVENTS.empty(warehouse.spark))
+    return changes.follow_changes(stream, cost_summary_follower(from_nothing, warehouse))
 
-    def run(feed, result, start):
-        inbox, records = tmp_path / "inbox", pq.read_table(f"{awkward_dir}/{feed.name}.parquet")
-        inbox.mkdir()
-        stream, half = read_stream(spark, feed, str(inbox), files_per_batch=1), len(records) // 2
-        publish = warehouse.table(result).publish
 
-        def publish_and_die(version):
-            publish(version)
-            raise Outage("lost the application before the batch was marked as done")
+def open_stays(stream, sources, warehouse):
+    if not warehouse.table(changes.OPEN_STAYS).was_loaded():
+        changes.load_open_stays(warehouse.start_run("initial"), sources.medical_events)
+    return changes.follow_changes(stream, changes.open_stay_follower(warehouse))
 
-        pq.write_table(records[:half], inbox / "first.parquet")
-        monkeypatch.setattr(warehouse.table(result), "publish", publish_and_die)
-        with pytest.raises(StreamingQueryException, match="lost the application"):
-            start(stream, warehouse).awaitTermination()
 
-        pq.write_table(records[half:], inbox / "second.parquet")
-        restarted = Warehouse(spark, warehouse.root)
-        query = start(stream, restarted)
-        query.awaitTermination()
-        assert [progress.batchId for progress in query.recentProgress] == [0, 1]
-        return restarted.read(result)
+def landing(stream, sources, warehouse):
+    return changes.land_changes(stream, warehouse)
 
-    return run
 
+def readmission_alerts(stream, sources, warehouse):
+    return alerts.raise_readmission_alerts(stream, warehouse)
 
-def test_encounters_follow_the_changes(drain, sources, warehouse, awkward_dir):
-    def start(stream, target):
-        return changes.follow_changes(stream, analytics_follower(sources, target, [MEDICAL_ENCOUNTERS]))
 
-    refresh_all(sources, warehouse.start_run(), [MEDICAL_ENCOUNTERS])
-    assert_matches_sql(drain(EVENT_CHANGES, MEDICAL_ENCOUNTERS, start), CURRENT_ENCOUNTERS, awkward_dir)
+def feed_quality(stream, sources, warehouse):
+    counts = monitors.feed_quality(stream, sources.code_spellings)
+    return monitors.keep_counts(counts, warehouse, monitors.FEED_QUALITY)
 
 
-def test_the_live_cost_summary_withdraws_corrected_costs(spark, drain, sources, awkward_dir):
-    def start(stream, target):
-        from_nothing = sources.replacing(medical_events=MEDICAL_EVENTS.empty(spark))
-        return changes.follow_changes(stream, cost_summary_follower(from_nothing, target))
+def emergency_volume(stream, sources, warehouse):
+    counts = monitors.emergency_volume(stream, sources.admission_types)
+    return monitors.keep_counts(counts, warehouse, monitors.EMERGENCY_VOLUME)
 
-    summary = drain(EVENT_CHANGES, COST_SUMMARY, start).drop("summary_id")
-    assert_matches_sql(summary, sql.CHANGED_EVENT_COST_SUMMARY, awkward_dir)
 
+# For each way to start a stream: the table that it reads, the table that it fills, and what that must hold.
+STREAMS = {
+    encounters: (EVENT_CHANGES, MEDICAL_ENCOUNTERS, CURRENT_ENCOUNTERS),
+    live_costs: (EVENT_CHANGES, COST_SUMMARY, sql.CHANGED_EVENT_COST_SUMMARY),
+    open_stays: (EVENT_CHANGES, changes.OPEN_STAYS, sql.OPEN_STAYS),
+    landing: (EVENT_CHANGES, changes.LANDED_CHANGES, sql.LANDED_CHANGES),
+    readmission_alerts: (MEDICAL_EVENTS, alerts.READMISSION_ALERTS, sql.READMISSION_ALERTS),
+    feed_quality: (STAGED_EVENTS, monitors.FEED_QUALITY, sql.FEED_QUALITY),
+    emergency_volume: (MEDICAL_EVENTS, monitors.EMERGENCY_VOLUME, sql.EMERGENCY_VOLUME),
+}
 
-def test_open_stays_follow_the_changes(drain, sources, warehouse, awkward_dir):
-    def start(stream, target):
-        return changes.follow_changes(stream, changes.open_stay_follower(target))
 
-    changes.load_open_stays(warehouse.start_run(), sources.medical_events)
-    assert_matches_sql(drain(EVENT_CHANGES, changes.OPEN_STAYS, start), sql.OPEN_STAYS, awkward_dir)
+def die_after_first_batch(table):
+    """The batch is stored, but the application ends before Spark notes that in the checkpoint."""
+    publish = table.publish
 
+    def publish_and_die(version):
+        publish(version)
+        if (version.run_id or "").endswith("stream-0"):
+            raise Outage("lost the application")
 
-def test_each_change_lands_once(drain, awkward_dir):
-    landed = drain(EVENT_CHANGES, changes.LANDED_CHANGES, changes.land_changes)
-    assert_matches_sql(landed, sql.LANDED_CHANGES, awkward_dir)
+    table.publish = publish_and_die
 
 
-def test_each_readmission_raises_one_alert(drain, any_plan, awkward_dir):
-    raised = drain(MEDICAL_EVENTS, alerts.READMISSION_ALERTS, alerts.raise_readmission_alerts)
-    assert_matches_sql(raised, sql.READMISSION_ALERTS, awkward_dir)
+@pytest.fixture(scope="module")
+def drained(request, spark, awkward_dir, tmp_path_factory):
+    sources, root = Sources.in_folder(spark, awkward_dir), tmp_path_factory.mktemp("streams")
 
+    def drain(start):
+        feed, result, _ = STREAMS[start]
+        inbox, records = root / f"{result.name}-inbox", pq.read_table(f"{awkward_dir}/{feed.name}.parquet")
+        inbox.mkdir()
+        stream, half = read_stream(spark, feed, str(inbox), files_per_batch=1), len(records) // 2
 
-def test_feed_quality_counts_each_line_once(drain, sources, awkward_dir):
-    def start(stream, target):
-        counts = monitors.feed_quality(stream, sources.code_spellings)
-        return monitors.keep_counts(counts, target, monitors.FEED_QUALITY)
+        pq.write_table(records[:half], inbox / "first.parquet")
+        doomed = Warehouse(spark, str(root / result.name))
+        die_after_first_batch(doomed.table(result))
+        with pytest.raises(StreamingQueryException, match="lost the application"):
+            start(stream, sources, doomed).awaitTermination()
 
-    assert_matches_sql(drain(STAGED_EVENTS, monitors.FEED_QUALITY, start), sql.FEED_QUALITY, awkward_dir)
+        pq.write_table(records[half:], inbox / "second.parquet")
+        restarted = Warehouse(spark, doomed.root)
+        query = start(stream, sources, restarted)
+        query.awaitTermination()
+        return [progress.batchId for progress in query.recentProgress], restarted.read(result)
 
+    with side_by_side(request, "start", drain) as outcome_of:
+        yield outcome_of
 
-def test_each_emergency_counts_in_seven_weeks(drain, as_if_large, sources, awkward_dir):
-    def start(stream, target):
-        counts = monitors.emergency_volume(stream, sources.admission_types)
-        return monitors.keep_counts(counts, target, monitors.EMERGENCY_VOLUME)
 
-    volume = drain(MEDICAL_EVENTS, monitors.EMERGENCY_VOLUME, start)
-    assert_matches_sql(volume, sql.EMERGENCY_VOLUME, awkward_dir)
+@pytest.mark.parametrize("start", STREAMS)
+def test_a_restart_neither_loses_nor_doubles_rows(drained, awkward_dir, start):
+    batches_after_restart, stored = drained(start)
+    assert batches_after_restart == [0, 1]
+    assert_matches_sql(stored.drop("summary_id"), STREAMS[start][-1], awkward_dir)

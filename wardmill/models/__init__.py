@@ -1 +1 @@
-"""Predictions and groupings learnt from the encounters. Each job records how well its model did."""
+"""Predictions and groupings learnt from the encounters."""

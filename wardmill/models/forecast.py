@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from wardmill.functions.columns import clamp
 from wardmill.functions.dates import days_between
 from wardmill.functions.money import or_zero
-from wardmill.models.registry import DOUBLE, record_model
+from wardmill.models.registry import record_model
 from wardmill.plans.encounters import labelled
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import BIGINT, DATE, LOAD_TIMESTAMP, TEXT
+from wardmill.sources.schemas import BIGINT, DATE, DOUBLE, LOAD_TIMESTAMP, TEXT
 from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse

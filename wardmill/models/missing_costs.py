@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import clamp
 from wardmill.functions.money import MONEY
-from wardmill.models.registry import DOUBLE, record_model
+from wardmill.models.registry import record_model
 from wardmill.models.regression import band, category, error_against_median, fit_linear
 from wardmill.models.stay_length import ADMISSION_FEATURES, admission_examples
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import LOAD_TIMESTAMP, MEDICAL_EVENTS, TEXT
+from wardmill.sources.schemas import DOUBLE, LOAD_TIMESTAMP, MEDICAL_EVENTS, TEXT
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse
 

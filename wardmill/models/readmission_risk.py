@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.labels import diagnosis_category
 from wardmill.functions.money import or_zero
-from wardmill.models.registry import DOUBLE, record_model
+from wardmill.models.registry import record_model
 from wardmill.models.regression import age_decade, band, category, fit_logistic, predicted_chance
 from wardmill.operators.lookup import lookup
 from wardmill.operators.temporal import by_day, with_day_number
 from wardmill.plans.encounters import labelled
 from wardmill.plans.readmissions import READMISSION_DAYS, is_readmitted, latest_admission, with_next_admission
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import FLAG, LOAD_TIMESTAMP, MEDICAL_EVENTS
+from wardmill.sources.schemas import DOUBLE, FLAG, LOAD_TIMESTAMP, MEDICAL_EVENTS
 from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse

@@ -7,16 +7,14 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType
+from pyspark.sql.types import MapType
 
-from wardmill.sources.schemas import LOAD_TIMESTAMP, TEXT
+from wardmill.sources.schemas import DOUBLE, LOAD_TIMESTAMP, TEXT
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Run, Warehouse
 
 logger = logging.getLogger(__name__)
 
-DOUBLE = DoubleType()
-
 MODEL_RUNS = TableSpec(
     "models",
     "model_runs",

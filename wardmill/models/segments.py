@@ -15,10 +15,9 @@ from pyspark.sql.types import ArrayType
 from wardmill.functions.columns import clamp
 from wardmill.functions.dates import nights
 from wardmill.functions.money import cost_total
-from wardmill.models.registry import DOUBLE
 from wardmill.plans.encounters import labelled
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import BIGINT, INT, LOAD_TIMESTAMP
+from wardmill.sources.schemas import BIGINT, DOUBLE, INT, LOAD_TIMESTAMP
 from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse

@@ -21,7 +21,10 @@ from wardmill.models.regression import fit_logistic, predicted_chance
 from wardmill.operators.lookup import lookup
 from wardmill.plans.encounters import physician_labels, with_physician_defaults
 from wardmill.sources.inputs import Sources
+from wardmill.sources.schemas import BIGINT, DOUBLE, LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS, TEXT
 from wardmill.sources.scratch import materialize
+from wardmill.sources.spec import Field, TableSpec
+from wardmill.sources.warehouse import Warehouse
 
 CONFIDENCE = 0.95
 # Below this many discharges a physician's rate is reported but not classed.
@@ -29,6 +32,25 @@ MIN_DISCHARGES = 25
 # The widest spread of log odds between physicians that is believed when the data says next to nothing.
 _MAX_VARIANCE = 1.0
 
+STANDARDIZED_RATES = TableSpec(
+    "analytics",
+    "standardized_readmission_rates",
+    (
+        *MEDICAL_ENCOUNTERS.pick("physician_id", "physician_name", "specialty"),
+        Field("discharges", BIGINT),
+        Field("observed", BIGINT),
+        Field("expected", DOUBLE),
+        Field("observed_rate", DOUBLE),
+        Field("overall_rate", DOUBLE),
+        Field("standardized_rate", DOUBLE),
+        Field("lower_bound", DOUBLE),
+        Field("upper_bound", DOUBLE),
+        Field("performance", TEXT),
+        LOAD_TIMESTAMP,
+    ),
+    key=("physician_id",),
+)
+
 
 def expected_risks(
     events: DataFrame, patients: DataFrame, admission_types: DataFrame, discharge_types: DataFrame
@@ -123,12 +145,13 @@ def _population(caseloads: DataFrame) -> tuple[float, float]:
     return overall_rate, min(variance, _MAX_VARIANCE)
 
 
-def run_standardized_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each physician's risk-standardized readmission rate with a 95% interval."""
-    sources = Sources.in_folder(spark, source_dir)
-    risks = expected_risks(
-        sources.medical_events, sources.patients, sources.admission_types, sources.discharge_types
-    )
-    rates = standardized_rates(risks)
-    named = with_physician_defaults(rates.join(physician_labels(sources.physicians), "physician_id", "left"))
-    return named.select("physician_id", "physician_name", "specialty", *rates.columns[1:])
+def run_standardized_rates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store and return each physician's risk-standardized readmission rate with a 95% interval."""
+    sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
+    with warehouse.start_run().loading(STANDARDIZED_RATES) as load:
+        rates = standardized_rates(
+            expected_risks(sources.medical_events, sources.patients, sources.admission_types, sources.discharge_types)
+        )
+        named = rates.join(physician_labels(sources.physicians), "physician_id", "left")
+        load.overwrite(with_physician_defaults(named), keyed=True)
+    return warehouse.read(STANDARDIZED_RATES)

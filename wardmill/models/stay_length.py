@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.labels import diagnosis_category
-from wardmill.models.registry import DOUBLE, record_model
+from wardmill.models.registry import record_model
 from wardmill.models.regression import age_decade, error_against_median, fit_linear
 from wardmill.plans.encounters import labelled
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS
+from wardmill.sources.schemas import DOUBLE, LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse
 

@@ -34,6 +34,7 @@ from wardmill.sources.schemas import (
     ANALYTICS_TABLES,
     COST_SUMMARY,
     FIRST_VISITS,
+    LOOKUP_TABLES,
     MEDICAL_ENCOUNTERS,
     MEDICAL_EVENTS,
     READMISSION_ANALYSIS,
@@ -68,6 +69,7 @@ def analytics_follower(
     fact = warehouse.table(MEDICAL_ENCOUNTERS)
     if not fact.was_loaded():
         raise LookupError(f"{warehouse.root} needs a full refresh before it can take changes")
+    sources.require_keyed(LOOKUP_TABLES)
 
     def update_fact(load: Load, delta: Delta) -> None:
         replace_events(load, delta, encounters(delta.upserts(), **sources.lookups()))
@@ -147,11 +149,17 @@ def _report_follower(
     """
     journal = journal_table(spec.name)
 
-    def events(*further_columns: str) -> DataFrame:
+    def events(changes: DataFrame, *further_columns: str) -> DataFrame:
         loaded = sources.medical_events.select("event_id", "patient_id", "admit_date", *further_columns)
-        return current_events(loaded, warehouse.read(journal))
+        return current_events(loaded, changes)
 
-    return ChangeFollower(warehouse, journal, events, spec, lambda load, delta: update(load, delta, events(*columns)))
+    def reported_events() -> DataFrame:
+        return events(warehouse.read(journal).where(F.col("entry") <= warehouse.table(spec).version().position))
+
+    def update_report(load: Load, delta: Delta) -> None:
+        update(load, delta, events(warehouse.read(journal), *columns))
+
+    return ChangeFollower(warehouse, journal, reported_events, spec, update_report)
 
 
 def replace_events(load: Load, delta: Delta, fresh: DataFrame) -> None:

@@ -17,7 +17,6 @@ from wardmill.plans.encounters import encounters, labelled
 from wardmill.plans.readmissions import readmissions, with_diagnoses
 from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
 from wardmill.session import concurrently
-from wardmill.sources.constraints import require_keyed
 from wardmill.sources.inputs import Sources
 from wardmill.sources.loads import Load
 from wardmill.sources.schemas import (
@@ -83,7 +82,7 @@ def refresh_all(
 
 def load_medical_encounters(load: Load, sources: Sources) -> None:
     """The sources are checked before any join, because a repeated lookup key would multiply events."""
-    require_keyed({spec: sources[spec] for spec in SOURCE_TABLES})
+    sources.require_keyed(SOURCE_TABLES)
     load.overwrite(encounters(sources.medical_events, **sources.lookups()), keyed=True)
 
 

@@ -17,7 +17,9 @@ from wardmill.plans.encounters import labelled, physician_labels
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import BIGINT, LOAD_TIMESTAMP, NAMED_SPECIALTIES, SPECIALTY_COUNTS, TEXT
 from wardmill.sources.spec import Field, TableSpec
-from wardmill.sources.warehouse import Warehouse
+from wardmill.sources.warehouse import Run, Warehouse
+
+_COUNT_PREFIX = "n_"
 
 
 def specialty_pivot(events: DataFrame, physicians: DataFrame) -> DataFrame:
@@ -30,13 +32,21 @@ def specialty_pivot(events: DataFrame, physicians: DataFrame) -> DataFrame:
         .groupBy(month_of("admit_date").alias("report_period"), "specialty")
         .count()
     )
-    named = counts.withColumn("name", F.concat(F.lit("n_"), identifier("specialty", fallback="unknown")))
+    named = counts.withColumn("name", F.concat(F.lit(_COUNT_PREFIX), identifier("specialty", fallback="unknown")))
     return dynamic_crosstab(named, "report_period", "name", weight="count")
 
 
-def specialty_pivot_table(count_columns: Iterable[str]) -> TableSpec:
-    """The declaration of a stored ``specialty_pivot``, whose columns depend on the data."""
-    counts = (Field(name, BIGINT, default=0) for name in count_columns)
+def store_specialty_pivot(run: Run, pivot: DataFrame) -> None:
+    run.overwrite(_pivot_table(pivot.columns), pivot)
+
+
+def read_specialty_pivot(warehouse: Warehouse) -> DataFrame:
+    """The stored ``specialty_pivot``, with whichever columns its last load found."""
+    return warehouse.read(_pivot_table(warehouse.table(_pivot_table([])).version().columns))
+
+
+def _pivot_table(columns: Iterable[str]) -> TableSpec:
+    counts = (Field(name, BIGINT, default=0) for name in columns if name.startswith(_COUNT_PREFIX))
     period = SPECIALTY_COUNTS.field("report_period")
     return TableSpec("analytics", "specialty_pivot", (period, *counts, LOAD_TIMESTAMP), key=(period.name,))
 
@@ -80,12 +90,11 @@ def specialty_distribution(events: DataFrame, physicians: DataFrame) -> DataFram
 def run_specialty_pivot(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store the crosstab with a column for every specialty, and return its stored cells one per row."""
     sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
-    wide = specialty_pivot(sources.medical_events, sources.physicians)
-    names = wide.columns[1:]
-    spec = specialty_pivot_table(names)
-    warehouse.start_run().overwrite(spec, wide)
-    cells = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*names)).cast(MapType(TEXT, BIGINT))
-    return warehouse.read(spec).select("report_period", F.explode(cells).alias("column_name", "encounter_count"))
+    store_specialty_pivot(warehouse.start_run(), specialty_pivot(sources.medical_events, sources.physicians))
+    stored = read_specialty_pivot(warehouse)
+    names = stored.columns[1:]
+    cells = F.map_from_arrays(F.lit(names), F.array(*names)).cast(MapType(TEXT, BIGINT))
+    return stored.select("report_period", F.explode(cells).alias("column_name", "encounter_count"))
 
 
 def run_patient_pivot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.sources import schemas
+from wardmill.sources.constraints import require_keyed
 from wardmill.sources.extracts import read_extract
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.warehouse import Warehouse
@@ -34,6 +35,7 @@ class Sources:
     def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._checked: set[TableSpec] = set()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Sources:
@@ -61,4 +63,10 @@ class Sources:
 
     def lookups(self) -> dict[str, DataFrame]:
         """The four tables that label an event, by name."""
-        return {spec.name: self[spec] for spec in schemas.SOURCE_TABLES if spec != schemas.MEDICAL_EVENTS}
+        return {spec.name: self[spec] for spec in schemas.LOOKUP_TABLES}
+
+    def require_keyed(self, specs: Iterable[TableSpec]) -> None:
+        """Raise ``LoadRejected`` if a table repeats a key or lacks a required value. Each is checked once."""
+        if unchecked := {spec: self[spec] for spec in specs if spec not in self._checked}:
+            require_keyed(unchecked)
+            self._checked.update(unchecked)

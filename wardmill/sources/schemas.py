@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -17,6 +18,7 @@ from wardmill.sources.spec import Default, Field, Partitioning, TableSpec
 
 BIGINT = LongType()
 INT = IntegerType()
+DOUBLE = DoubleType()
 TEXT = StringType()
 FLAG = BooleanType()
 DATE = DateType()
@@ -125,7 +127,8 @@ DISCHARGE_TYPES = TableSpec(
     key=("discharge_type_id",),
 )
 
-SOURCE_TABLES = (ADMISSION_TYPES, DISCHARGE_TYPES, PHYSICIANS, PATIENTS, MEDICAL_EVENTS)
+LOOKUP_TABLES = (ADMISSION_TYPES, DISCHARGE_TYPES, PHYSICIANS, PATIENTS)
+SOURCE_TABLES = (*LOOKUP_TABLES, MEDICAL_EVENTS)
 
 # Upstream feeds. Their keys are the intended ones: a feed may deliver a row more than once.
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ class Version:
     folders: tuple[str, ...] = ()
     run_id: str | None = None
     position: int = 0
+    columns: tuple[str, ...] = ()
 
 
 def partition_of(folder: str) -> date:
@@ -50,6 +52,7 @@ class StoredTable:
         self._pointers = Folder(spark, f"{location}/versions")
         self._newest = Version()
         self._listed: tuple[tuple[str, ...], DataFrame] | None = None
+        self._listing = Lock()
 
     def version(self) -> Version:
         if self._newest.number and not self._pointers.has(_pointer_name(self._newest.number + 1)):
@@ -60,8 +63,8 @@ class StoredTable:
 
     def publish(self, version: Version) -> None:
         """Raises ``FileExistsError`` if another job has published this version number meanwhile."""
-        pointer = {"version": asdict(version), "schema": self.spec.schema.simpleString()}
-        self._pointers.add_text(_pointer_name(version.number), json.dumps(pointer, indent=1))
+        version = replace(version, columns=tuple(self.spec.columns))
+        self._pointers.add_text(_pointer_name(version.number), json.dumps(asdict(version), indent=1))
         self._newest = version
 
     def was_loaded(self) -> bool:
@@ -77,10 +80,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. The result does not change when a later version is published."""
-        folders = self.version().folders
-        if self._listed is None or self._listed[0] != folders:
-            self._listed = (folders, self.read_folders(folders))
-        return self._listed[1]
+        with self._listing:
+            folders = self.version().folders
+            if self._listed is None or self._listed[0] != folders:
+                self._listed = (folders, self.read_folders(folders))
+            return self._listed[1]
 
     def read_partitions(self, partitions: Collection[date]) -> DataFrame:
         """Some months or years of a partitioned table. The others are not even listed."""
@@ -119,8 +123,8 @@ class StoredTable:
         return [f"{self.data_location}/{folder}" for folder in folders if folder not in live]
 
     def _read_pointer(self, name: str) -> Version:
-        fields = json.loads(self._pointers.read_text(name))["version"]
-        return Version(**fields | {"folders": tuple(fields["folders"])})
+        fields = json.loads(self._pointers.read_text(name))
+        return Version(**fields | {listed: tuple(fields[listed]) for listed in ("folders", "columns")})
 
 
 def _pointer_name(number: int) -> str:

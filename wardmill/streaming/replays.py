@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmill.operators.skew import input_bytes
 from wardmill.plans.incremental import analytics_follower, cost_summary_follower
 from wardmill.plans.refresh import control_totals, refresh_all
+from wardmill.session import shuffle_partitions
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import (
     ANALYTICS_TABLES,
@@ -27,7 +28,7 @@ REPLAY_BATCHES = 3
 
 # The column that rises as a table's rows arrive.
 _ARRIVAL_ORDER = {EVENT_CHANGES: "received_at", MEDICAL_EVENTS: "event_id", STAGED_EVENTS: "line_id"}
-_BYTES_PER_FILE = 32 * 2**20
+_SMALLEST_FILE_BYTES = 2 * 2**20
 
 
 def replay(
@@ -39,7 +40,8 @@ def replay(
     That folder must not exist yet, so history cannot be replayed into a stream twice.
     """
     rows, inbox = sources[feed], warehouse.location("inbox", table.name)
-    files_per_batch = input_bytes(rows) // (batches * _BYTES_PER_FILE) + 1
+    files_per_batch = input_bytes(rows) // (batches * _SMALLEST_FILE_BYTES)
+    files_per_batch = max(1, min(files_per_batch, shuffle_partitions(warehouse.spark)))
     rows.repartitionByRange(batches * files_per_batch, _ARRIVAL_ORDER[feed], *feed.key).write.parquet(inbox)
     return read_stream(warehouse.spark, feed, inbox, files_per_batch=files_per_batch)
 
