@@ -118,6 +118,22 @@ def test_a_report_without_a_fact_table_survives_losing_its_first_batch(spark, wa
     assert values(warehouse.read(schemas.COST_SUMMARY), "summary_period") == [day(60)]
 
 
+def test_a_report_that_missed_several_batches_catches_up_in_one_step(spark, warehouse):
+    weekly = [event(key, 1, 7 * key, 7 * key, diagnosis_code="old") for key in range(4)]
+    sources, tables = sources_of(spark, medical_events=weekly), [MEDICAL_ENCOUNTERS, schemas.READMISSION_ANALYSIS]
+    refresh_all(sources, warehouse.start_run(), tables)
+    pairs = warehouse.table(schemas.READMISSION_ANALYSIS)
+    untouched = rows(pairs.read().where("readmit_event_id = 1"))
+
+    first = [change(1, event(2, 1, 15, 15, diagnosis_code="passing")), change(2, event(3), deleted=True)]
+    analytics_follower(sources, warehouse, [MEDICAL_ENCOUNTERS]).apply(table(spark, EVENT_CHANGES, first))
+    second = [change(3, event(2, 1, 35, 35, diagnosis_code="new"))]
+    analytics_follower(sources, warehouse, tables).apply(table(spark, EVENT_CHANGES, second))
+
+    assert rows(pairs.read(), *pairs.spec.key, "readmit_diagnosis") == [(0, 1, "old"), (1, 2, "new")]
+    assert rows(pairs.read().where("readmit_event_id = 1")) == untouched
+
+
 def test_changes_need_a_loaded_table_and_sound_lookups(spark, warehouse):
     with pytest.raises(LookupError, match="needs a full refresh"):
         analytics_follower(sources_of(spark), warehouse)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import in_months
+from wardmill.operators.lookup import build_side, lookup
 from wardmill.operators.ordered import numbered
 from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import encounters
 from wardmill.plans.journal import ChangeFollower, Delta, Update, journal_table
-from wardmill.plans.readmissions import readmissions, with_diagnoses
+from wardmill.plans.readmissions import new_readmissions, with_diagnoses
 from wardmill.plans.refresh import (
     SURROGATE_IDS,
     control_totals,
@@ -81,13 +82,12 @@ def analytics_follower(
         replace_months(load, delta, specialty_counts(fact.read_partitions(delta.months)))
 
     def update_first_visits(load: Load, delta: Delta) -> None:
-        replace_patients(load, delta, first_visits(delta.of_touched_patients(fact.read())))
+        replace_first_visits(load, delta, first_visits(delta.of_touched_patients(fact.read())))
 
     def update_readmissions(load: Load, delta: Delta) -> None:
         coded = sources.medical_events.select("event_id", "patient_id", "diagnosis_code")
         diagnoses = delta.of_touched_patients(current_events(coded, warehouse.read(ANALYTICS_JOURNAL)))
-        stays = with_diagnoses(delta.of_touched_patients(fact.read()), diagnoses)
-        replace_patients(load, delta, readmissions(stays))
+        replace_pairs(load, delta, with_diagnoses(delta.of_touched_patients(fact.read()), diagnoses))
 
     reports: dict[TableSpec, Update] = {
         COST_SUMMARY: update_cost_summary,
@@ -121,7 +121,7 @@ def first_visit_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollow
 
     def update(load: Load, delta: Delta, events: DataFrame) -> None:
         history = delta.of_touched_patients(events)
-        replace_patients(load, delta, diagnosed_first_visits(history, sources.physicians, sources.admission_types))
+        replace_first_visits(load, delta, diagnosed_first_visits(history, sources.physicians, sources.admission_types))
 
     columns = ("discharge_date", "physician_id", "admission_type_id", "diagnosis_code")
     return _report_follower(sources, warehouse, FIRST_VISITS, columns, update)
@@ -131,7 +131,7 @@ def readmission_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollow
     """Keeps the readmission pairs current without a fact table."""
 
     def update(load: Load, delta: Delta, events: DataFrame) -> None:
-        replace_patients(load, delta, readmissions(materialize(delta.of_touched_patients(events))))
+        replace_pairs(load, delta, delta.of_touched_patients(events))
 
     return _report_follower(sources, warehouse, READMISSION_ANALYSIS, ("discharge_date", "diagnosis_code"), update)
 
@@ -176,25 +176,36 @@ def replace_months(load: Load, delta: Delta, fresh: DataFrame) -> None:
     load.overwrite(kept.unionByName(load.conform(_with_new_ids(load, fresh))), keyed=True)
 
 
-def replace_patients(load: Load, delta: Delta, fresh: DataFrame) -> None:
-    """Make the touched patients' rows in a partitioned report equal to ``fresh``.
+def replace_first_visits(load: Load, delta: Delta, fresh: DataFrame) -> None:
+    """Make the touched patients' rows equal to ``fresh``. Most come out as they were, and those are left alone."""
+    stored = delta.of_touched_patients(load.table.read(), spread_by="patient_id").select(fresh.columns)
+    both = stored.withColumn("balance", F.lit(-1)).union(fresh.withColumn("balance", F.lit(1)))
+    balance = F.col("balance")
+    moves = materialize(both.groupBy(fresh.columns).agg(F.sum(balance).alias("balance")).where(balance != 0))
+    _swap_rows(load, "patient_id", outdated=moves.where(balance < 0), fresh=moves.where(balance > 0))
+
 
-    Most of a patient's history comes out as it was. Those rows keep their ids and load times, and only the
-    partitions in which a row really comes or goes are rewritten.
+def replace_pairs(load: Load, delta: Delta, stays: DataFrame) -> None:
+    """Swap the readmission pairs that include a changed event; ``stays`` are the touched patients' current ones.
+
+    Their other pairs cannot have changed, which spares most of the work on a stand-in id that every batch touches.
     """
-    stored = delta.of_touched_patients(load.table.read(), spread_by=load.spec.key[0]).select(fresh.columns)
-    both = stored.withColumn("balance", F.lit(-1)).union(fresh.withColumn("balance", F.lit(1)))
-    balances = both.groupBy(fresh.columns).agg(F.sum("balance").alias("balance"))
-    moves = materialize(balances.where(F.col("balance") != 0))
-    comes = F.col("balance") > 0
-
-    partitions, added, removed = moves.agg(
-        F.collect_set(load.spec.partitioning.expression()), F.count_if(comes), F.count_if(~comes)
-    ).first()
-    kept = load.table.read_partitions(partitions).join(moves.where(~comes), list(load.spec.key), "left_anti")
-    arrivals = _with_new_ids(load, moves.where(comes))
-    load.replace_partitions(kept.unionByName(load.conform(arrivals)), partitions)
-    load.counts.update(inserted=added, deleted=removed)
+    stored = load.table.read().select("readmission_id", "initial_discharge", *load.spec.key)
+
+    def changed_as(role: str) -> DataFrame:
+        changed = delta.rows.select(F.col("event_id").alias(role))
+        return lookup(stored, changed, role, how="left_semi", spread_by="readmission_id")
+
+    outdated = materialize(changed_as("initial_event_id").unionByName(changed_as("readmit_event_id")))
+    fresh = new_readmissions(delta.upserts(), delta.without_changed_events(stays))
+    _swap_rows(load, "readmission_id", outdated, _with_new_ids(load, fresh))
+
+
+def _swap_rows(load: Load, id_column: str, outdated: DataFrame, fresh: DataFrame) -> None:
+    """Add the fresh rows, and rewrite only the partitions that hold an outdated one."""
+    partitions = outdated.agg(F.collect_set(load.spec.partitioning.expression())).first()[0]
+    kept = load.table.read_partitions(partitions).join(build_side(outdated.select(id_column)), id_column, "left_anti")
+    load.replace_partitions(kept.unionByName(load.conform(fresh)), partitions)
 
 
 def _with_new_ids(load: Load, rows: DataFrame) -> DataFrame:

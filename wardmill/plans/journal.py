@@ -48,6 +48,7 @@ class Delta:
     rows: DataFrame
     months: frozenset[date]
     counts: Mapping[str, int]
+    entries: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Delta:
@@ -57,16 +58,18 @@ class Delta:
             "updated": was_stored & is_stored,
             "deleted": was_stored & ~is_stored,
         }
-        old_months, new_months, *numbers = rows.agg(
+        entries, old_months, new_months, *numbers = rows.agg(
+            F.size(F.collect_set("entry")),
             F.collect_set(month_of("previous_admit_date")),
             F.collect_set(F.when(is_stored, month_of("admit_date"))),
             *[F.count_if(condition) for condition in counts.values()],
         ).first()
-        return cls(rows, frozenset(old_months + new_months), dict(zip(counts, numbers, strict=True)))
+        return cls(rows, frozenset(old_months + new_months), dict(zip(counts, numbers, strict=True)), entries)
 
     def upserts(self) -> DataFrame:
-        """The events that were inserted or replaced."""
-        return self.rows.where(~F.col("is_deleted")).select(MEDICAL_EVENTS.columns)
+        """The events that were inserted or replaced, as they now stand. One entry names an event only once."""
+        standing = self.rows if self.entries == 1 else latest_changes(self.rows, "event_id")
+        return standing.where(~F.col("is_deleted")).select(MEDICAL_EVENTS.columns)
 
     def without_changed_events(self, rows: DataFrame) -> DataFrame:
         return rows.join(build_side(self.rows.select("event_id")), "event_id", "left_anti")
@@ -85,7 +88,7 @@ class ChangeFollower:
     """Applies batches of event changes to one table, and then to any reports that are derived from it.
 
     ``known_events`` gives ``event_id``, ``patient_id`` and ``admit_date`` of the events as the tables hold
-    them now. ``update`` gets a delta with one row per event; the updates of ``reports`` may get more.
+    them now.
     """
 
     warehouse: Warehouse

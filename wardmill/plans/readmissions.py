@@ -22,6 +22,7 @@ from wardmill.sources.scratch import materialize
 # The window that payers penalize, and the shorter one that triggers an internal quality review.
 READMISSION_DAYS = 30
 REVIEW_DAYS = 7
+FLAG_DAYS = (READMISSION_DAYS, REVIEW_DAYS)
 
 # How a pair names the columns of its two stays.
 _INITIAL_COLUMNS = {
@@ -38,31 +39,37 @@ _READMIT_COLUMNS = {
 
 
 def readmissions(
-    stays: DataFrame, window_days: int = READMISSION_DAYS, flag_days: Sequence[int] = (READMISSION_DAYS, REVIEW_DAYS)
+    stays: DataFrame, window_days: int = READMISSION_DAYS, flag_days: Sequence[int] = FLAG_DAYS
 ) -> DataFrame:
     """Every pair of a discharge and a readmission, with both diagnoses and a flag per entry of ``flag_days``.
 
     ``stays`` are events, or encounters ``with_diagnoses``.
     """
-    pairs = followups(as_initial(stays), as_readmit(stays), window_days, crowded_patients(stays))
-    flags = {f"is_{days}_day_readmit": within_days("days_to_readmit", days) for days in flag_days}
-    return pairs.withColumns(flags)
+    return _pairs(stays, stays, window_days, flag_days, crowded_patients(stays))
 
 
-def with_diagnoses(encounters: DataFrame, events: DataFrame) -> DataFrame:
-    """The encounters' stays with the diagnosis that only the events hold, joined once for both sides of a pair."""
-    stays = encounters.join(build_side(events.select("event_id", "diagnosis_code")), "event_id", "left")
-    return materialize(stays.select("patient_id", *_INITIAL_COLUMNS))
+def new_readmissions(
+    new: DataFrame, others: DataFrame, window_days: int = READMISSION_DAYS, flag_days: Sequence[int] = FLAG_DAYS
+) -> DataFrame:
+    """Only the ``readmissions`` whose first or second stay is ``new``. Pairs among the ``others`` are not formed."""
+    marked = new.select(others.columns).withColumn("is_new", F.lit(True))
+    stays = materialize(marked.union(others.withColumn("is_new", F.lit(False))))
+    new, others, crowded = stays.where("is_new"), stays.where(~F.col("is_new")), crowded_patients(stays)
+    from_new = _pairs(new, stays, window_days, flag_days, crowded)
+    return from_new.union(_pairs(others, new, window_days, flag_days, crowded))
 
 
-def as_initial(stays: DataFrame) -> DataFrame:
-    """The stays under the column names of a pair's first stay."""
-    return _renamed(stays, _INITIAL_COLUMNS)
+def with_diagnoses(encounters: DataFrame, events: DataFrame) -> DataFrame:
+    """The encounters' stays with the diagnosis that only the events hold."""
+    stays = encounters.join(build_side(events.select("event_id", "diagnosis_code")), "event_id", "left")
+    return stays.select("patient_id", *_INITIAL_COLUMNS)
 
 
-def as_readmit(stays: DataFrame) -> DataFrame:
-    """The stays under the column names of a pair's second stay."""
-    return _renamed(stays, _READMIT_COLUMNS)
+def _pairs(
+    first: DataFrame, second: DataFrame, window_days: int, flag_days: Sequence[int], crowded: HeavyKeys
+) -> DataFrame:
+    pairs = followups(_renamed(first, _INITIAL_COLUMNS), _renamed(second, _READMIT_COLUMNS), window_days, crowded)
+    return pairs.withColumns({f"is_{days}_day_readmit": within_days("days_to_readmit", days) for days in flag_days})
 
 
 def _renamed(stays: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -110,7 +117,7 @@ def with_next_admission(events: DataFrame, **take: Column) -> DataFrame:
 
 
 def is_readmitted(days: int = READMISSION_DAYS) -> Column:
-    """For rows of ``with_next_admission``; never null."""
+    """For rows that have ``days_to_readmit``; never null."""
     return within_days("days_to_readmit", days)
 
 

@@ -29,6 +29,7 @@ from wardmill.sources.schemas import (
     SOURCE_TABLES,
     SPECIALTY_COUNTS,
 )
+from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec, timestamp_literal
 from wardmill.sources.warehouse import Run, Warehouse
 
@@ -64,7 +65,7 @@ def refresh_all(
     report_loads: dict[TableSpec, Callable[[Load], None]] = {
         COST_SUMMARY: lambda load: load_cost_summary(load, stored),
         FIRST_VISITS: lambda load: load_first_visits(load, stored),
-        READMISSION_ANALYSIS: lambda load: load_readmissions(load, with_diagnoses(stored, sources.medical_events)),
+        READMISSION_ANALYSIS: lambda load: load_readmissions(load, stored, sources.medical_events),
         SPECIALTY_COUNTS: lambda load: load_specialty_counts(load, stored),
     }
 
@@ -94,7 +95,10 @@ def load_first_visits(load: Load, encounters: DataFrame) -> None:
     load.overwrite(first_visits(encounters), keyed=True)
 
 
-def load_readmissions(load: Load, stays: DataFrame) -> None:
+def load_readmissions(load: Load, stays: DataFrame, diagnoses_from: DataFrame | None = None) -> None:
+    """Encounters get their diagnoses before they are paired, and once for both sides, as pairs can be far more."""
+    if diagnoses_from is not None:
+        stays = materialize(with_diagnoses(stays, diagnoses_from))
     load.overwrite(numbered(readmissions(stays), *SURROGATE_IDS[READMISSION_ANALYSIS]), keyed=True)
 
 

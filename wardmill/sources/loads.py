@@ -60,7 +60,7 @@ class Load:
             self.counts["upserted"] = self.rows_written
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[date]) -> None:
-        """Put the rows in place of the named partitions. One that gets no rows disappears."""
+        """Drop the named partitions and add the rows, in one step. A partition that gets no rows disappears."""
         kept = [folder for folder in self._base.folders if partition_of(folder) not in partitions]
         self._store(rows, kept=kept, check_key=False)
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmill.operators.lookup import lookup
-from wardmill.plans.readmissions import REVIEW_DAYS, as_initial, as_readmit, crowded_patients, followups
+from wardmill.plans.readmissions import REVIEW_DAYS, new_readmissions
 from wardmill.sources.schemas import LOAD_TIMESTAMP, MEDICAL_EVENTS, READMISSION_ANALYSIS
-from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.warehouse import Warehouse
 from wardmill.streaming.runner import start_stream
@@ -35,22 +34,13 @@ READMISSION_ALERTS = TableSpec(
 )
 
 
-def new_readmissions(arrived: DataFrame, seen: DataFrame, window_days: int = REVIEW_DAYS) -> DataFrame:
-    """The readmission pairs that have at least one stay, the first or the second, among those that arrived."""
-    first_day, last_day = F.least("admit_date", "discharge_date"), F.greatest("admit_date", "discharge_date")
-    reach = arrived.agg(F.date_sub(F.min(first_day), window_days), F.date_add(F.max(last_day), window_days))
-    since, until = map(F.lit, reach.first())
+def _possible_partners(seen: DataFrame, arrived: DataFrame, window_days: int) -> DataFrame:
+    """The seen stays that are near the arrived ones in time, which lets Parquet skip the rest, and share a patient."""
+    days = ("admit_date", "discharge_date")
+    first_day, last_day = arrived.agg(F.min(F.least(*days)), F.max(F.greatest(*days))).first()
+    since, until = F.date_sub(F.lit(first_day), window_days), F.date_add(F.lit(last_day), window_days)
     is_near = F.col("admit_date").between(since, until) | F.col("discharge_date").between(since, until)
-    patients = arrived.select("patient_id").distinct()
-    earlier = lookup(seen.where(is_near), patients, "patient_id", how="left_semi")
-
-    stays = materialize(
-        arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    )
-    new, old, crowded = stays.where("is_new"), stays.where(~F.col("is_new")), crowded_patients(stays)
-    from_new = followups(as_initial(new), as_readmit(stays), window_days, crowded)
-    from_old = followups(as_initial(old), as_readmit(new), window_days, crowded)
-    return from_new.unionByName(from_old)
+    return lookup(seen.where(is_near), arrived.select("patient_id").distinct(), "patient_id", how="left_semi")
 
 
 def raise_readmission_alerts(
@@ -66,7 +56,8 @@ def raise_readmission_alerts(
         arrived, position = batch.select(SEEN_STAYS.columns), batch_id + 1
         if warehouse.table(READMISSION_ALERTS).version().position < position:
             with run.loading(READMISSION_ALERTS, position) as load:
-                load.append(new_readmissions(arrived, warehouse.read(SEEN_STAYS), window_days), keyed=True)
+                earlier = _possible_partners(warehouse.read(SEEN_STAYS), arrived, window_days)
+                load.append(new_readmissions(arrived, earlier, window_days), keyed=True)
         if warehouse.table(SEEN_STAYS).version().position < position:
             with run.loading(SEEN_STAYS, position) as load:
                 load.append(arrived, keyed=True)
