@@ -106,6 +106,15 @@ def test_an_interrupted_batch_can_be_applied_again(warehouse, apply, lost):
     assert rows(warehouse.read(MEDICAL_ENCOUNTERS).where("event_id = 1"), "admit_date") == [(day(70),)]
 
 
+def test_an_event_that_moves_again_after_an_interrupted_batch_is_stored_once(warehouse, apply):
+    apply(change(1, event(1, admit=40)))
+    with outage_before_publishing(warehouse, MEDICAL_ENCOUNTERS), pytest.raises(Outage):
+        apply(change(2, event(1, admit=70)), change(3, event(2), deleted=True))
+    apply(change(4, event(1, admit=100)))
+    stored = rows(warehouse.read(MEDICAL_ENCOUNTERS), "event_id", "admit_date")
+    assert stored == [(1, day(100)), (3, day(40)), (4, day(70))]
+
+
 def test_a_report_without_a_fact_table_survives_losing_its_first_batch(spark, warehouse):
     sources = sources_of(spark, medical_events=[event(1, admit=0, cost=1)])
     with warehouse.start_run().loading(schemas.COST_SUMMARY) as load:
@@ -134,6 +143,17 @@ def test_a_report_that_missed_several_batches_catches_up_in_one_step(spark, ware
     assert rows(pairs.read().where("readmit_event_id = 1")) == untouched
 
 
+def test_a_change_that_breaks_a_report_can_be_corrected_by_the_next_batch(spark, warehouse):
+    sources, tables = sources_of(spark, medical_events=EVENTS), [MEDICAL_ENCOUNTERS, schemas.COST_SUMMARY]
+    refresh_all(sources, warehouse.start_run(), tables)
+    follower = analytics_follower(sources, warehouse, tables)
+    with pytest.raises(Exception, match="avg_length_of_stay holds a value that does not fit"):
+        follower.apply(table(spark, EVENT_CHANGES, [change(1, event(1, 1, 40, 40_000, 1))]))
+    follower.apply(table(spark, EVENT_CHANGES, [change(2, event(1, 1, 40, 44, 1))]))
+    summary = rows(warehouse.read(schemas.COST_SUMMARY), "summary_period", "total_cost", "avg_length_of_stay")
+    assert summary == [(day(0), 2, None), (day(31), 1, 4)]
+
+
 def test_changes_need_a_loaded_table_and_sound_lookups(spark, warehouse):
     with pytest.raises(LookupError, match="needs a full refresh"):
         analytics_follower(sources_of(spark), warehouse)

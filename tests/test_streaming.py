@@ -6,15 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Outage, assert_matches_sql, side_by_side
+from tests.support import Outage, assert_matches_sql, settings, side_by_side
 from wardmill.plans.equivalent_sql import CURRENT_ENCOUNTERS
 from wardmill.plans.incremental import analytics_follower, cost_summary_follower
 from wardmill.plans.refresh import refresh_all
+from wardmill.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import COST_SUMMARY, EVENT_CHANGES, MEDICAL_ENCOUNTERS, MEDICAL_EVENTS, STAGED_EVENTS
 from wardmill.sources.warehouse import Warehouse
 from wardmill.streaming import alerts, changes, monitors
 from wardmill.streaming import equivalent_sql as sql
+from wardmill.streaming.replays import replay
 from wardmill.streaming.runner import read_stream
 
 
@@ -107,3 +109,12 @@ def test_a_restart_neither_loses_nor_doubles_rows(drained, awkward_dir, start):
     batches_after_restart, stored = drained(start)
     assert batches_after_restart == [0, 1]
     assert_matches_sql(stored.drop("summary_id"), STREAMS[start][-1], awkward_dir)
+
+
+def test_small_state_is_not_spread_over_all_shuffle_partitions(spark, warehouse, awkward_dir):
+    sources = Sources.in_folder(spark, awkward_dir)
+    with settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        query = emergency_volume(replay(sources, MEDICAL_EVENTS, warehouse, MEDICAL_EVENTS, 1), sources, warehouse)
+        assert shuffle_partitions(spark) == 5000
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == monitors.STATE_PARTITIONS

@@ -1,3 +1,7 @@
 """Hospital encounter loads, checks and reports on PySpark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.columns import ColumnOrName, as_column
 from wardmill.operators.lookup import build_side, lookup
 from wardmill.operators.skew import HeavyKeys, heavy_keys
-from wardmill.session import heavy_key_rows
+from wardmill.session import heavy_key_rows, shuffle_partitions
 from wardmill.sources.scratch import materialize
 
 # Comparing this many rows each with each is quick. It makes a key crowded, and is the side of a tile.
@@ -57,6 +57,15 @@ def points_in_ranges(
     return near.where(F.col(point_day).between(first_day, last_day)).drop("_bin")
 
 
+def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join on all shuffle partitions, for when far more rows come out than go in.
+
+    Spark sizes tasks by their input, and would give such a join to a few of them.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    return left.repartition(partitions, *on).join(right.repartition(partitions, *on).hint("merge"), on)
+
+
 def _join_in_tiles(left: DataFrame, right: DataFrame, on: list[str], is_crowded: Column) -> DataFrame:
     """An inner join that splits both sides of a crowded group into parts, and joins each two parts apart.
 
@@ -79,7 +88,7 @@ def _join_in_tiles(left: DataFrame, right: DataFrame, on: list[str], is_crowded:
         )
 
     tile = ["_left", "_right"]
-    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), on + tile).drop(*tile)
+    return expanding_join(tiled(left, "_left", "_right"), tiled(right, "_right", "_left"), on + tile).drop(*tile)
 
 
 def _pairable_rows(rows: DataFrame) -> int:

@@ -6,6 +6,7 @@ remembers deletes too, so late and replayed changes drop out here.
 
 Each table then catches up with the journal, and publishes the number of the entry that it has reached
 together with its rows. After a stop at any point, the next call carries on with the tables that are behind.
+They take in all their missing entries at once, so a change that made one fail can be corrected by a later batch.
 """
 
 from __future__ import annotations
@@ -87,8 +88,7 @@ Update = Callable[[Load, Delta], None]
 class ChangeFollower:
     """Applies batches of event changes to one table, and then to any reports that are derived from it.
 
-    ``known_events`` gives ``event_id``, ``patient_id`` and ``admit_date`` of the events as the tables hold
-    them now.
+    ``known_events`` gives ``event_id``, ``patient_id`` and ``admit_date`` of the events as that table holds them.
     """
 
     warehouse: Warehouse
@@ -102,7 +102,6 @@ class ChangeFollower:
         """Apply one batch. Its borders, its order among others and repeated rows do not matter."""
         run = self.warehouse.start_run(batch_id)
         if self._position(self.table):
-            self._catch_up(run)
             self._extend_journal(run, changes)
         else:
             self._restart_journal(run, changes)

@@ -205,7 +205,8 @@ def run_recent_period_reload(
 ) -> DataFrame:
     """Store the specialty crosstab, then reload only the months from ``since`` on with the changes applied.
 
-    Returns the stored crosstab; ``load_number`` tells which of the two loads wrote a row.
+    ``since`` should be the first day of a month. Returns the stored crosstab, in which ``load_number`` tells which
+    of the two loads wrote a row.
     """
     sources = Sources.in_folder(spark, source_dir)
     warehouse = Warehouse(spark, target)

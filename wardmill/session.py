@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A key with at least this many rows is spread over several tasks in joins and windows.
 HEAVY_KEY_ROWS = "spark.wardmill.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 500_000
@@ -40,7 +42,7 @@ def heavy_key_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

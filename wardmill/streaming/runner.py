@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardmill.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from wardmill.sources.extracts import READ_OPTIONS
 from wardmill.sources.scratch import scratch_scope
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.warehouse import Warehouse
 
+_changing_partitions = Lock()
+
 
 def read_stream(
     spark: SparkSession,
@@ -48,3 +53,18 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", warehouse.location("checkpoints", table.name)).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the state partitions of a stream that starts in the block.
+
+    A stream fixes them for good at the session's shuffle partitions, which are sized for far larger data.
+    """
+    with _changing_partitions:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, at_most))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
