@@ -29,12 +29,18 @@ from wardmill.streaming.runner import read_stream
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _JOB_PREFIX = "run_"
+_JOB_PACKAGES = ("identity", "models", "plans", "quality", "reports", "staging", "streaming")
 _ANALYTICS_BY_NAME = {spec.name: spec for spec in ANALYTICS_TABLES}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ``run_<name>(spark, source_dir)`` function of the library, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(wardmill.__path__, "wardmill.")]
+    """Every ``run_<name>(spark, source_dir)`` function on the hospital's tables, by name."""
+    packages = [importlib.import_module(f"wardmill.{name}") for name in _JOB_PACKAGES]
+    modules = [
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
     return {
         name.removeprefix(_JOB_PREFIX): job
         for module in modules

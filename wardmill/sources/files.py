@@ -1,4 +1,4 @@
-"""Folders and small text files on whatever file system Spark is set up to reach."""
+"""Folders and small files on whatever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ class Folder:
         self._path = self._hadoop_path(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme spelled out, as a program outside Spark needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,11 +42,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with all its content at once. An existing file is never replaced."""
         draft = self._hadoop_path(self._path, f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):
