@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from wardmill.llm import chat, decontamination, html_extraction, mixing, neighbours, simhash, suffix_tree, warc
 from wardmill.llm.corpus import in_fold, read_table
 from wardmill.llm.token_counts import length_histogram
+from wardmill.llm.toxicity import Lexicon, fit_lexicon, toxicity_scores
 from wardmill.llm.vocabularies import Vocabulary
 from wardmill.sources.scratch import scratch_folder
 
+# The fold that is held out from learning, and the number of folds.
+_LANGUAGE_MODEL_TEST_FOLD = 2, 7
+_TOXICITY_TEST_FOLD = 2, 4
+
 
 def run_chat_formatting(spark: SparkSession, source_dir: str) -> DataFrame:
     """The conversations as training texts with loss masks."""
@@ -51,7 +56,7 @@ def run_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all documents with a suffix tree learned from six sevenths of them."""
-    docs, held_out = read_table(spark, source_dir, "documents"), in_fold(2, 7)
+    docs, held_out = read_table(spark, source_dir, "documents"), in_fold(*_LANGUAGE_MODEL_TEST_FOLD)
     scores = suffix_tree.score_documents(docs, suffix_tree.train_suffix_tree(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
@@ -72,3 +77,15 @@ def run_nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
     embeddings = read_table(spark, source_dir, "embeddings")
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def learned_lexicon(docs: DataFrame, source_dir: str) -> Lexicon:
+    """A toxicity lexicon from three quarters of the folder's labels. The rest is held out to measure it."""
+    return fit_lexicon(docs, read_table(docs.sparkSession, source_dir, "labels").where(~in_fold(*_TOXICITY_TEST_FOLD)))
+
+
+def run_toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score all documents for toxicity, with a lexicon learned from the labels that are not held out."""
+    docs = read_table(spark, source_dir, "documents")
+    scores = toxicity_scores(docs, learned_lexicon(docs, source_dir), threshold=0.3)
+    return scores.select("doc_id", in_fold(*_TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
