@@ -42,6 +42,9 @@ _TERM_CERTAINTY = 10.0
 _MIN_ODDS_RATIO = 3.0
 _MIN_EXCEPTION_TEXTS = 3
 
+# However many of the labels are toxic, a text without any term scores at most about 0.12.
+_MAX_BIAS = -2.0
+
 _SIGNATURE_WORDS = 5
 
 
@@ -139,7 +142,7 @@ def fit_lexicon(
     features, prior = np.column_stack([np.ones(len(density)), density]), np.array([Lexicon.bias, Lexicon.slope])
     bias, slope = fit_logistic(features, is_toxic, importance / importance.mean(), prior=prior, stiffness=0.05).tolist()
     weights = {term: _weight(*counts, share) for term, counts in sorted(texts_with.items())}
-    return Lexicon(weights, candidates.exceptions, bias, slope)
+    return Lexicon(weights, candidates.exceptions, min(bias, _MAX_BIAS), slope)
 
 
 def _example(text: bytes) -> tuple[str, int, int]:
