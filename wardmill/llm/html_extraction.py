@@ -31,17 +31,18 @@ from wardmill.sources.scratch import materialize
 PRIOR_WEIGHTS = {
     "bias": -3.4,
     "log_words": 0.6,
-    "link_share": -7.0,
+    "link_share": -8.0,
     "ends_sentence": 0.4,
     "is_paragraph": 0.4,
     "is_title": 2.5,
-    "in_densest_container": 3.5,
+    "in_densest_container": 4.5,
     "marked_content": 3.0,
     "marked_boilerplate": -20.0,
 }
 _MARKS = ("marked_content", "marked_boilerplate")
 
-# The cost, in log odds, of separating neighbouring blocks that are siblings, and of separating a parent's blocks.
+# The cost, in log odds, of separating neighbouring blocks, which falls with the square of their distance in the DOM,
+# and of separating a block from the previous one under the same parent, whatever lies between them.
 ADJACENCY_COST = 1.2
 SIBLING_COST = 0.8
 
@@ -60,6 +61,10 @@ _BOILERPLATE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 _HEADER_WORDS = frozenset(["header"])
 _WORD = re.compile("[a-z]+")
+_APPENDIX_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related (?:posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 
 
@@ -84,10 +89,10 @@ def _totals(values: Sequence[float]) -> Callable[[Element], float]:
     return lambda element: sums[element.end] - sums[element.start]
 
 
-def _boilerplate(blocks: list[Block], words: Mapping[Element, set[str]]) -> set[Element]:
-    """The elements that are marked as boilerplate or lie in one that is.
+def _marked_boilerplate(blocks: list[Block], words: Mapping[Element, set[str]]) -> list[bool]:
+    """Whether each block lies in an element marked as boilerplate, or under a heading that announces comments.
 
-    The mark does not count on a wrapper around the whole layout, nor on the header of the article itself.
+    A mark does not count on a wrapper around the whole layout, nor on the header of the article itself.
     """
     prose = _totals([len(block.text) * (1 - block.link_share) for block in blocks])
     titles = _totals([block.element.tag == "h1" for block in blocks])
@@ -104,7 +109,13 @@ def _boilerplate(blocks: list[Block], words: Mapping[Element, set[str]]) -> set[
         is_wrapper = holds_article or (main and element.holds(main.start) and element.depth < main.depth)
         if element.parent in marked or (marks and not is_wrapper):
             marked.add(element)
-    return marked
+
+    verdicts, appendix_end = [], 0
+    for number, block in enumerate(blocks):
+        if block.element.tag in ("h2", "h3", "h4") and _APPENDIX_HEADING.fullmatch(block.text):
+            appendix_end = max(appendix_end, block.element.parent.end)
+        verdicts.append(block.element in marked or number < appendix_end)
+    return verdicts
 
 
 def _containers(elements: list[Element]) -> dict[Element, Element]:
@@ -119,8 +130,8 @@ def _containers(elements: list[Element]) -> dict[Element, Element]:
 def block_features(blocks: list[Block], elements: list[Element]) -> np.ndarray:
     """A row for each block and a column for each of ``PRIOR_WEIGHTS``."""
     words = {element: _marking_words(element) for element in elements}
-    boilerplate = _boilerplate(blocks, words)
-    sizes = [0 if block.element in boilerplate else len(block.text) * (1 - block.link_share) for block in blocks]
+    is_marked = _marked_boilerplate(blocks, words)
+    sizes = [0 if marked else len(block.text) * (1 - block.link_share) for block, marked in zip(blocks, is_marked)]
     prose = _totals(sizes)
     titles = _totals([size > 0 and block.element.tag == "h1" for block, size in zip(blocks, sizes)])
 
@@ -154,7 +165,7 @@ def block_features(blocks: list[Block], elements: list[Element]) -> np.ndarray:
             number == title,
             number in dense,
             rank if content.holds(number) or number == title else -rank,
-            block.element in boilerplate,
+            is_marked[number],
         )
         for number, block in enumerate(blocks)
     ]
@@ -165,9 +176,11 @@ def _smoothness_edges(blocks: list[Block], elements: list[Element]) -> Iterator[
     container = _containers(elements)
     last_in: dict[Element, int] = {}
     for number, block in enumerate(blocks):
+        parent = container[block.element]
         if number:
-            yield number - 1, number, round(_UNITS * ADJACENCY_COST / max(block.steps - 1, 1) ** 2)
-        if (parent := container[block.element]) in last_in:
+            distance = 1 if last_in.get(parent) == number - 1 else max(block.steps - 1, 2)
+            yield number - 1, number, round(_UNITS * ADJACENCY_COST / distance**2)
+        if parent in last_in:
             yield last_in[parent], number, round(_UNITS * SIBLING_COST)
         last_in[parent] = number
 

@@ -110,7 +110,8 @@ class _Page:
         has_content = tag not in _VOID and not (rest.endswith("/") and tag != "a")
         if tag not in _INLINE and tag not in _UNSEEN:
             self._end_block()
-            while tag != "br" and (self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ())):
+            interrupts = tag != "br" and not (self._unseen and self._unseen[0] in _UNSEEN)
+            while interrupts and (self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ())):
                 self.close(self._current.tag)
             if has_content:
                 self._current = Element(tag, attributes, self._current, self._current.depth + 1, len(self.blocks))
