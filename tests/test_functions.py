@@ -60,6 +60,13 @@ def test_a_payload_is_exactly_one_json_object(spark):
     assert_maps(spark, text.parse_json_object("value"), good | dict.fromkeys(bad))
 
 
+def test_json_numbers_stay_as_written_and_nothing_may_follow_the_object(spark):
+    written = {"a": "12345678.0", "b": "1.50", "c": "-1e3", "d": "[1.50,true]", "e": 'say "1.50", 2}'}
+    good = {'{"a": 12345678.0, "b":1.50 , "c": -1e3, "d": [1.50, true], "e": "say \\"1.50\\", 2}"}': written}
+    bad = ['{"mrn":"A"}]{}', '{"mrn":"A"},{}]{}', '{"a": 012}', '{"a": 1.}', '{"a": 1 2}', "{1: 2}", "7"]
+    assert_maps(spark, text.parse_json_object("value"), good | dict.fromkeys(bad))
+
+
 def test_identifiers_keep_only_ascii_letters_and_digits(spark):
     names = {" Ear, Nose & 2 ": "ear_nose_2", "MÉD": "m_d", "\N{KELVIN SIGN}": "none", "": "none"}
     assert_maps(spark, text.identifier("value", "none"), names)

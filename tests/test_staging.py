@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import json
 
-from tests.support import day, event, hour, line, rows, table, values
+import pytest
+
+from tests.support import day, event, hour, line, rows, table, values, write_tables
 from wardmill.sources.schemas import CODE_SPELLINGS, MEDICAL_EVENTS, PATIENT_FEED, PATIENTS, STAGED_EVENTS
 from wardmill.staging.cleansing import CLEANSED_EVENTS, UNUSABLE_LINES, load_staging
 from wardmill.staging.deliveries import ACCEPTED_LINES, REJECTED_LINES, gate_deliveries
 from wardmill.staging.lines import clean_dates
 from wardmill.staging.merge import merge_events
-from wardmill.staging.registrations import INVALID_MESSAGES, append_new_patients, upsert_patients
+from wardmill.staging.registrations import (
+    INVALID_MESSAGES,
+    append_new_patients,
+    run_patient_append,
+    run_patient_upsert,
+    upsert_patients,
+)
 
 
 def feed(spark, *messages):
@@ -97,3 +105,15 @@ def test_a_late_message_only_fills_what_no_newer_one_named(spark, warehouse):
     upsert_patients(warehouse.start_run(), feed(spark, (2, 7, {"zip_code": None})))
     upsert_patients(warehouse.start_run(), feed(spark, (1, 7, {"zip_code": "00002", "mrn": 8})))
     assert rows(warehouse.read(PATIENTS), "mrn", "zip_code", "gender", "created_at") == [("8", None, "F", None)]
+
+
+@pytest.mark.parametrize("job", [run_patient_append, run_patient_upsert])
+def test_numbers_in_payloads_are_stored_as_written(spark, tmp_path, job):
+    payloads = ['{"mrn": 12345678.0}', '{"mrn": 1.50}', '{"mrn": 1e3}', '{"zip_code": 12345678.5}', '{"mrn":"A"}]{}']
+    messages = [
+        {"message_id": key, "received_at": hour(key), "patient_id": key, "payload": payload}
+        for key, payload in enumerate(payloads)
+    ]
+    stored = job(spark, write_tables(tmp_path, {"patient_feed": messages}))
+    expected = [(0, "12345678.0", None), (1, "1.50", None), (2, "1e3", None), (3, None, "12345678.5")]
+    assert rows(stored, "patient_id", "mrn", "zip_code") == expected

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Everything up to the next number that is a JSON value, skipping strings, and then that number.
+_UP_TO_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+# A word that no sender can know.
+_MARK = uuid.uuid4().hex
+
 
 def tidy(text: ColumnOrName) -> Column:
     """Text without its outer spaces; null if nothing remains."""
@@ -50,12 +59,16 @@ def parse_decimal(text: ColumnOrName, target: DecimalType) -> Column:
 def parse_json_object(text: ColumnOrName) -> Column:
     """The fields of one JSON object as a map to their text, which keeps explicit nulls apart from omissions.
 
-    Spark stops reading at the end of the first value. Reading the text as the only element of an array
-    makes it notice whatever follows the object.
+    Spark would print numbers anew, turning 1.50 into 1.5, so they pass through it as marked strings. It also stops
+    reading at the end of the first value; only if it gets as far as a sentinel behind the text was that all of it.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
-    ends_as_object = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return F.when((F.size(values) == 1) & ends_as_object, F.get(values, 0))
+    protected = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    wrapped = F.concat(F.lit("["), protected, F.lit(f',{{"{_MARK}":null}}]'))
+    values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    is_one_object = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _MARK)
+    marked_number = f'"?{_MARK}([^"]*)"?'
+    fields = F.when(is_one_object, F.get(values, 0))
+    return F.transform_values(fields, lambda _, value: F.regexp_replace(value, marked_number, "$1"))
 
 
 def identifier(text: ColumnOrName, fallback: str) -> Column:
