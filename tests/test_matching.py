@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
 from tests.support import day, rows, table
-from wardmill.identity.matching import BLOCKING_FIELDS, match_registrations, run_registration_matching
+from wardmill.identity.matching import match_registrations, run_registration_matching
 from wardmill.sources.schemas import PATIENTS
 
 PEOPLE = 3000
@@ -32,6 +33,8 @@ def registrations():
         }
         for key in range(PEOPLE)
     ]
+    # Two strangers who were given one number.
+    people[-1]["mrn"] = people[-2]["mrn"]
     mishaps = [
         lambda person: {"mrn": word(), "last_name": person["last_name"][:-1]},
         lambda person: {"mrn": None, "first_name": "X" + person["first_name"][1:]},
@@ -56,11 +59,31 @@ def test_planted_repeats_are_matched_and_strangers_are_not(spark):
 
 
 def test_a_shared_stand_in_number_neither_explodes_nor_matches(spark, as_if_large):
-    people = [{**person, "mrn": "TEMP"} if person["patient_id"] % 3 == 0 else person for person in registrations()]
+    people = [{**person, "mrn": "X-0"} if person["patient_id"] % 3 == 0 else person for person in registrations()]
     scored = match_registrations(table(spark, PATIENTS, people[:PEOPLE]))
-    assert PEOPLE // 3 - 1 <= scored.count() < PEOPLE * len(BLOCKING_FIELDS)
+    assert scored.count() < PEOPLE // 100
     assert scored.where("decision = 'match'").isEmpty()
 
 
+def test_three_mistyped_entries_give_three_pairs_beside_a_stranger_of_their_block(spark):
+    shared = {"date_of_birth": day(-9000), "zip_code": "12345", "gender": "F"}
+    names = [("Q-777", "Olga", "Stranger"), ("M-1234567", "Maria", "Novak")]
+    names += [("M-1234568", "Marja", "Nowak"), ("M-1234569", "Naria", "Novac")]
+    entries = [
+        {"patient_id": key, "mrn": mrn, "first_name": first, "last_name": last, **shared}
+        for key, (mrn, first, last) in enumerate(names, 9000)
+    ]
+    scored = match_registrations(table(spark, PATIENTS, registrations() + entries))
+    matched = rows(scored.where("decision = 'match' AND patient_id >= 9000"), "patient_id", "other_patient_id")
+    assert matched == [(9001, 9002), (9001, 9003), (9002, 9003)]
+
+
+def test_a_large_block_is_scored_in_full_and_equal_records_only_against_their_first(spark, as_if_large):
+    household = {"first_name": "Kim", "last_name": "Lee", "zip_code": "12345"}
+    people = [{"patient_id": key, "date_of_birth": day(-400 * min(key, 49)), **household} for key in range(150)]
+    pairs = rows(match_registrations(table(spark, PATIENTS, people)), "patient_id", "other_patient_id")
+    assert pairs == [*combinations(range(50), 2), *((49, key) for key in range(50, 150))]
+
+
 def test_no_registrations_give_no_pairs(spark, empty_dir):
     assert run_registration_matching(spark, empty_dir).isEmpty()

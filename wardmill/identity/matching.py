@@ -7,8 +7,9 @@ measured on random pairs, and the rates within one person are learnt from the ca
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import permutations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import all_of
 from wardmill.functions.text import tidy
-from wardmill.identity.clusters import links_to_first
+from wardmill.operators.groups import with_group_totals
 from wardmill.operators.lookup import lookup
+from wardmill.operators.ranges import crowded_keys, expanding_join, join_in_tiles
 from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
 from wardmill.sources.scratch import materialize
@@ -28,20 +30,20 @@ TYPO_EDITS = {"mrn": 1, "first_name": 2, "last_name": 2, "date_of_birth": 1, "ge
 AGREEMENT_LEVELS = ("same", "close", "different", "missing")
 _SAME, _CLOSE, _DIFFERENT, _MISSING = range(len(AGREEMENT_LEVELS))
 
-# Registrations are candidates if they agree in all fields of one of these sets. The narrow sets keep two
-# entries of a person together in a large population, and the wide ones let up to three fields be wrong.
-_PERSONAL_FIELDS = ("first_name", "last_name", "date_of_birth", "zip_code")
-BLOCKING_FIELDS = (
-    ("mrn",),
-    _PERSONAL_FIELDS,
-    *combinations(_PERSONAL_FIELDS, 3),
-    ("first_name", "date_of_birth"),
-    ("last_name", "date_of_birth"),
-    ("zip_code", "date_of_birth"),
-)
-
-# What registration desks enter when they do not know the date of birth.
-PLACEHOLDER_BIRTH_DATE = "1900-01-01"
+_NAMES_AND_ZIP = ("first_name", "last_name", "zip_code")
+# One slip leaves either the first or the last this many characters of a value as they were.
+_END_LENGTH = 2
+
+# What registration desks enter when they do not know, as lower-case letters and digits. It counts as missing.
+STAND_INS = {
+    "mrn": ("unknown", "none", "temp"),
+    "first_name": ("unknown", "unidentified", "baby"),
+    "last_name": ("unknown", "unidentified"),
+    "date_of_birth": ("19000101",),
+    "zip_code": ("00000", "99999"),
+}
+# A record number under which this many different birth dates are registered is a stand-in too.
+STAND_IN_BIRTH_DATES = 20
 
 MATCH_PROBABILITY = 0.95
 REVIEW_PROBABILITY = 0.2
@@ -51,7 +53,7 @@ REVIEW_PROBABILITY = 0.2
 _PRIOR_RATES = np.array([0.8, 0.1, 0.1])
 _PRIOR_REPEAT_SHARE = 0.01
 _PRIOR_PAIRS = 10
-_LEARNING_STEPS = 50
+_SETTLED_BITS = 1e-6
 _REGISTRATIONS_PER_SHUFFLED_DECK = 10_000
 
 
@@ -63,13 +65,18 @@ class MatchWeights:
     by_field: dict[str, list[float]]
 
 
-def match_registrations(patients: DataFrame) -> DataFrame:
+def match_registrations(
+    patients: DataFrame,
+    stand_ins: Mapping[str, Collection[str]] = STAND_INS,
+    stand_in_birth_dates: int = STAND_IN_BIRTH_DATES,
+) -> DataFrame:
     """Candidate pairs with the agreement of each field, a ``match_probability`` and a ``decision``.
 
-    Each registration is paired with the first one of each of its blocks, never with all of them, so the
-    number of pairs grows with the registrations and not with the square of the largest block.
+    Every two different records that share one of the ``_blocking_keys`` are scored, however many share it.
+    Registrations that are the same in all fields are paired with the first of them, which stands for them towards
+    all others. Stand-in values are missing, so they neither make candidates nor count as evidence.
     """
-    records = materialize(_comparable(patients))
+    records = materialize(_comparable(patients, stand_ins, stand_in_birth_dates))
     candidates = materialize(_candidate_pairs(records))
     population = records.count()
     candidate_patterns, stranger_patterns = concurrently(
@@ -95,23 +102,67 @@ def match_registrations(patients: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(patients: DataFrame) -> DataFrame:
+def _comparable(patients: DataFrame, stand_ins: Mapping[str, Collection[str]], stand_in_birth_dates: int) -> DataFrame:
     """Each field as lower-case letters and digits only, null where it says nothing."""
-    born = F.col("date_of_birth").cast("string")
-    known = patients.withColumn("date_of_birth", F.when(born != PLACEHOLDER_BIRTH_DATE, born))
-    fields = [tidy(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")).alias(name) for name in TYPO_EDITS]
-    return known.select("patient_id", F.struct(*fields).alias("record"))
 
+    def folded(name: str) -> Column:
+        value = tidy(F.regexp_replace(F.lower(F.col(name).cast("string")), r"[^\p{L}\p{N}]", ""))
+        return F.when(~value.isin(list(stand_ins.get(name, ()))), value).alias(name)
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    def block(names: tuple[str, ...]) -> Column:
-        values = [F.col("record")[name] for name in names]
-        return F.when(all_of(value.isNotNull() for value in values), F.xxhash64(*values))
+    fields = materialize(patients.select("patient_id", *map(folded, TYPO_EDITS)))
+    births = fields.groupBy("mrn").agg(F.count_distinct("date_of_birth").alias("births"))
+    pooled = materialize(births.where(F.col("births") >= stand_in_birth_dates))
+    known = lookup(fields, pooled, "mrn", spread_by="patient_id")
+    known = known.withColumn("mrn", F.when(F.isnull("births"), F.col("mrn")))
+    return known.select("patient_id", F.struct(*TYPO_EDITS).alias("record"))
+
+
+def _blocking_keys() -> Column:
+    """Hashes of which two entries of one person very likely share one, and two strangers hardly ever.
+
+    They are the record number; both names with the zip code; the birth date with the record number less any one
+    character; and the birth date with one of the names and the zip code in full and either end of another.
+    """
+    record = F.col("record")
 
-    pairs = materialize(links_to_first(records, [block(names) for names in BLOCKING_FIELDS]).distinct())
-    firsts = records.toDF("first_patient_id", "other")
-    both = lookup(pairs, firsts, "first_patient_id", how="inner", spread_by="patient_id")
-    return both.join(records, "patient_id").select(*pairs.columns, *_agreements())
+    def key(kind: str, *values: Column) -> Column:
+        return F.when(all_of(value.isNotNull() for value in values), F.xxhash64(F.lit(kind), *values))
+
+    def shortened(place: Column) -> Column:
+        return key("near mrn", record.date_of_birth, F.overlay(record.mrn, F.lit(""), place, F.lit(1)))
+
+    fixed = [
+        key("mrn", record.mrn),
+        key("names and zip", *[record[name] for name in _NAMES_AND_ZIP]),
+        *[
+            key(f"{whole} {part} {side}", record.date_of_birth, record[whole], end(record[part], F.lit(_END_LENGTH)))
+            for whole, part in permutations(_NAMES_AND_ZIP, 2)
+            for side, end in (("start", F.left), ("end", F.right))
+        ],
+    ]
+    places = F.sequence(F.lit(1), F.coalesce(F.length(record.mrn), F.lit(0)) + 1)
+    return F.array_distinct(F.array_compact(F.concat(F.array(*fixed), F.transform(places, shortened))))
+
+
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    grouped = with_group_totals(records, ["record"], {"first_patient_id": F.min("patient_id")})
+    keyed = materialize(grouped.select("first_patient_id", "patient_id", _blocking_keys().alias("keys")))
+    is_first = F.col("first_patient_id") == F.col("patient_id")
+    copies = keyed.where(~is_first & (F.size("keys") > 0)).drop("keys")
+
+    members = keyed.where(is_first).select("patient_id", F.explode("keys").alias("key"))
+    shared = materialize(with_group_totals(members, ["key"], {"size": F.count("*")}).where("size > 1").drop("size"))
+    firsts, crowded = shared.withColumnRenamed("patient_id", "first_patient_id"), crowded_keys(shared, "key")
+    if crowded:
+        met = join_in_tiles(firsts, shared, ["key"], crowded.contain(["key"]))
+    else:
+        met = expanding_join(firsts, shared, ["key"])
+    pairs = materialize(met.where("first_patient_id < patient_id").drop("key").distinct().unionByName(copies))
+
+    others = records.toDF("first_patient_id", "other")
+    both = lookup(pairs, others, "first_patient_id", how="inner", spread_by="patient_id")
+    both = lookup(both, records, "patient_id", how="inner", spread_by="first_patient_id", keys_like=pairs)
+    return both.select(*pairs.columns, *_agreements())
 
 
 def _stranger_pairs(records: DataFrame, population: int) -> DataFrame:
@@ -152,10 +203,11 @@ def learn_weights(candidates: np.ndarray, strangers: np.ndarray, population: int
     between_strangers = rates(strangers[:, :-1], strangers[:, -1], smoothing=0.5)
     within_person = np.tile(_PRIOR_RATES, (len(TYPO_EDITS), 1))
     matches = population * _PRIOR_REPEAT_SHARE
-    for _ in range(_LEARNING_STEPS):
+    log_odds, previous = np.zeros(len(patterns)), None
+    while previous is None or not np.allclose(log_odds, previous, rtol=0, atol=_SETTLED_BITS):
         prior = np.log2((matches + 1) / (population * (population - 1) / 2 + 1))
         weights = np.pad(np.log2(within_person / between_strangers), ((0, 0), (0, 1)))
-        log_odds = prior + weights[np.arange(len(TYPO_EDITS)), patterns].sum(axis=1)
+        log_odds, previous = prior + weights[np.arange(len(TYPO_EDITS)), patterns].sum(axis=1), log_odds
         matching_pairs = pairs / (1 + np.exp2(-log_odds))
         matches = matching_pairs.sum()
         within_person = rates(patterns, matching_pairs, smoothing=_PRIOR_RATES * _PRIOR_PAIRS)

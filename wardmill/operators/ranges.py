@@ -51,7 +51,7 @@ def points_in_ranges(
     ranges = ranges.where(first_day <= last_day).withColumn("_bin", bins)
     points = points.withColumn("_bin", bin_of(point_day))
     if crowded:
-        near = _join_in_tiles(ranges, points, [key, "_bin"], is_crowded)
+        near = join_in_tiles(ranges, points, [key, "_bin"], is_crowded)
     else:
         near = ranges.join(build_side(points), [key, "_bin"])
     return near.where(F.col(point_day).between(first_day, last_day)).drop("_bin")
@@ -66,7 +66,7 @@ def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFram
     return left.repartition(partitions, *on).join(right.repartition(partitions, *on).hint("merge"), on)
 
 
-def _join_in_tiles(left: DataFrame, right: DataFrame, on: list[str], is_crowded: Column) -> DataFrame:
+def join_in_tiles(left: DataFrame, right: DataFrame, on: list[str], is_crowded: Column) -> DataFrame:
     """An inner join that splits both sides of a crowded group into parts, and joins each two parts apart.
 
     Crowded rows without a partner are left out before the shuffle.
