@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from decimal import Decimal
 from functools import partial
 from random import Random
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import day, event, frame, rows, run_sql, sources_of, values
 from wardmill.models import forecast, missing_costs, readmission_risk, segments, standardized_rates, stay_length
 from wardmill.models.registry import MODEL_RUNS, latest_model
+from wardmill.models.regression import FitSettings, NotConverged, fit_linear
 from wardmill.reports.equivalent_sql import STAYS, WAITS
 from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
@@ -144,6 +147,39 @@ def test_equal_patients_share_a_segment(spark):
     assert values(segments.segment_patients(use), "segment") == [0] * 9
 
 
+def test_two_tight_clumps_of_different_patients_fill_all_segments(spark):
+    costs = [Decimal(100 if key % 2 else 20_000) + Decimal(key) / 100 for key in range(600)]
+    sources = sources_of(spark, medical_events=[event(key, key, cost=cost) for key, cost in enumerate(costs)])
+    patients = segments.segment_patients(segments.patient_use(sources.medical_events, sources.admission_types))
+    segment, score = np.array(rows(patients, "segment", "total_cost_score")).T
+    centres = np.array([score[segment == key].mean() for key in range(5)])
+    assert set(segment) == set(range(5))
+    assert (np.abs(score[:, None] - centres).argmin(axis=1) == segment).mean() >= 0.95
+
+
+def test_regressions_stop_on_their_tolerance_or_say_that_they_did_not(spark, fitted):
+    for name in ("risk", "predicted_stay", "estimated_cost"):
+        assert 0 < recorded_quality(fitted[name][1])["iterations"] < FitSettings().max_iterations
+    examples = frame(spark, kind=list("aabbbcd"), size=[1.0, 2.0, 9.0, 8.0, 7.0, 30.0, 4.0])
+    with pytest.raises(NotConverged, match="after 1 iterations"):
+        fit_linear(examples, ["kind"], F.col("size"), FitSettings(max_iterations=1))
+
+
+def test_one_more_day_of_history_hardly_moves_a_seasonal_forecast(spark):
+    truth = {offset: round(200 + 80 * math.sin(2 * math.pi * offset / 365.25)) for offset in range(-500, 28)}
+    actual, repeated = (np.array([truth[offset] for offset in days]) for days in (range(28), [*range(-7, 0)] * 4))
+
+    def predicted(history):
+        known = range(-history, 0)
+        daily = frame(spark, specialty=["a"] * history, day=[*map(day, known)], admissions=[*map(truth.get, known)])
+        result = rows(forecast.forecast_admissions(daily, day(0)), "forecast_date", "forecast_admissions")
+        return np.array([admissions for _, admissions in result])
+
+    shorter, longer = predicted(499), predicted(500)
+    assert shorter == pytest.approx(longer, rel=1e-3)
+    assert all(((guess - actual) ** 2).sum() < 0.8 * ((repeated - actual) ** 2).sum() for guess in (shorter, longer))
+
+
 def test_the_forecast_beats_repeating_the_last_week(fitted, source_dir):
     stored, warehouse = fitted["forecast_admissions"]
     result = stored.toPandas()
@@ -180,7 +216,8 @@ def test_standardized_rates_find_real_differences_and_doubt_small_caseloads(spar
     scored = frame(spark, event_id=range(len(stays)), physician_id=keys, risk=risks, readmitted=outcomes)
     rates = {row.physician_id: row for row in standardized_rates.standardized_rates(scored).collect()}
 
-    assert [rates[key].performance for key in (20, 21, 22, 23)] == ["worse", "better", "no_different", "too_few_cases"]
+    assert [rates[key].performance for key in (20, 21, 22, 23)] == ["worse", "better", "no_different", "no_different"]
+    assert [key for key, row in rates.items() if row.is_small_caseload] == [23]
     assert sum(rates[key].performance != "no_different" for key in range(20)) <= 2
     assert rates[23].overall_rate < rates[23].standardized_rate < rates[20].standardized_rate
     assert all(row.lower_bound < row.standardized_rate < row.upper_bound for row in rates.values())

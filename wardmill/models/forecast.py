@@ -7,15 +7,14 @@ specialties thus borrow the pattern that their own few admissions could not show
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmill.functions.columns import clamp
 from wardmill.functions.dates import days_between
 from wardmill.functions.money import or_zero
 from wardmill.models.registry import record_model
@@ -44,10 +43,16 @@ ADMISSION_FORECAST = TableSpec(
 _YEAR_DAYS = 365.25
 _WEEKDAYS = range(7)
 _SEASONAL_HARMONICS = 3
-# Growth and season can only be told apart, and carried forward, with this many days of history.
-_DAYS_FOR_SEASONS = 500
-# Growth is followed from this many years before the last day of history to this many after it.
-_TREND_YEARS = (-10, 1)
+
+# Growth is followed for this many years to either side of the last day of history, and is flat beyond.
+TREND_YEARS = 10
+
+# How large the parts of the pattern tend to be, in logarithms, beside the noise of one day. A part is shrunk towards
+# 0 by the ratio of the two, so a short history gives a nearly flat pattern and a longer one gradually more shape.
+_DAY_NOISE = 0.1
+_WEEKDAY_SIZE = 1.0
+_GROWTH_SIZE = 0.2
+_SEASON_SIZE = 0.1
 
 # The age in days at which a day counts half, for each of the three parts.
 _PATTERN_HALF_LIFE = 730
@@ -66,14 +71,20 @@ def daily_admissions(events: DataFrame, physicians: DataFrame) -> DataFrame:
     )
 
 
-def forecast_admissions(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast each specialty for the days from ``start``, using only the ``daily_admissions`` before it."""
+def forecast_admissions(
+    daily: DataFrame, start: date, days: int = HORIZON_DAYS, trend_years: float = TREND_YEARS
+) -> DataFrame:
+    """Forecast each specialty for the days from ``start``, using only the ``daily_admissions`` before it.
+
+    The model is the same however long the history. ``trend_years`` keeps a date that was mistyped into another
+    century from levering the growth.
+    """
     history = daily.where(F.col("day") < start)
     if history.isEmpty():
         return ADMISSION_FORECAST.empty(daily.sparkSession).drop("actual_admissions", LOAD_TIMESTAMP.name)
 
     end = start + timedelta(days - 1)
-    pattern = _calendar_pattern(history, end)
+    pattern = _calendar_pattern(history, end, trend_years)
     past_pattern = pattern.where(F.col("day") < start).agg(*_faded_sums("pattern", start)).first()
     weekday_shares = [part / sum(past_pattern["by_weekday"]) for part in past_pattern["by_weekday"]]
 
@@ -102,28 +113,35 @@ def _faded_sums(value: str, start: date) -> list[Column]:
     return [recent.alias("recent"), F.array(*by_weekday).alias("by_weekday")]
 
 
-def _calendar_pattern(history: DataFrame, end: date) -> DataFrame:
+def _calendar_pattern(history: DataFrame, end: date, trend_years: float) -> DataFrame:
     """The hospital's expected admissions, as ``pattern``, on each day from the first of history through ``end``.
 
-    Days weigh by their admissions, so that a few mistyped into a distant year do not bend the trend.
+    It is a ridge regression of the logarithm on one total per calendar day. Days weigh by their admissions, so that
+    a few mistyped into a distant year do not bend the trend.
     """
-    totals = history.groupBy("day").agg(F.sum("admissions").alias("admissions"))
-    first_day, last_day, busy_days = totals.agg(F.min("day"), F.max("day"), F.count("*")).first()
-
-    terms = [(F.weekday("day") == day).cast(DOUBLE) for day in _WEEKDAYS[1:]]
-    if busy_days >= _DAYS_FOR_SEASONS:
-        years = days_between(F.lit(last_day), "day") / _YEAR_DAYS
-        angles = [years * (2 * math.pi * cycles) for cycles in range(1, _SEASONAL_HARMONICS + 1)]
-        terms += [clamp(years, *_TREND_YEARS), *map(F.sin, angles), *map(F.cos, angles)]
-    features = array_to_vector(F.array(*terms)).alias("features")
-
-    weight = _faded("admissions", last_day, _PATTERN_HALF_LIFE).alias("weight")
-    examples = totals.select(features, F.log("admissions").alias("label"), weight)
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6).fit(examples)
-
-    offsets = history.sparkSession.range((end - first_day).days + 1)
-    calendar = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"))
-    return model.transform(calendar.select("day", features)).select("day", F.exp("prediction").alias("pattern"))
+    totals = sorted(history.groupBy("day").agg(F.sum("admissions")).collect())
+    first_day, last_day = totals[0][0], totals[-1][0]
+    ordinals, admissions = np.array([(day.toordinal(), count) for day, count in totals], float).T
+    cycles = np.arange(1, _SEASONAL_HARMONICS + 1)
+    sizes = [math.inf, *[_WEEKDAY_SIZE] * len(_WEEKDAYS), _GROWTH_SIZE, *np.tile(_SEASON_SIZE / cycles, 2)]
+
+    def terms(days: np.ndarray) -> np.ndarray:
+        years = (days - last_day.toordinal()) / _YEAR_DAYS
+        angles = 2 * math.pi * np.outer(years, cycles)
+        weekdays = days[:, None] % len(_WEEKDAYS) == _WEEKDAYS
+        growth = years.clip(-trend_years, trend_years)
+        return np.column_stack([np.ones(len(days)), weekdays, growth, np.sin(angles), np.cos(angles)])
+
+    typical_day = np.average(admissions, weights=admissions)
+    weights = admissions / typical_day * 0.5 ** ((last_day.toordinal() - ordinals) / _PATTERN_HALF_LIFE)
+    weighted = terms(ordinals).T * weights
+    penalty = np.diag((_DAY_NOISE / np.array(sizes)) ** 2)
+    effects = np.linalg.solve(weighted @ terms(ordinals) + penalty, weighted @ np.log(admissions))
+
+    pattern = np.exp(terms(np.arange(first_day.toordinal(), end.toordinal() + 1)) @ effects)
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(pattern.tolist())), "array<double>")).alias("offset", "pattern")
+    calendar = history.sparkSession.range(1, numPartitions=1).select(listed)
+    return calendar.select(F.date_add(F.lit(first_day), F.col("offset")).alias("day"), "pattern")
 
 
 def backtest(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from wardmill.functions.columns import clamp
 from wardmill.functions.money import MONEY
 from wardmill.models.registry import record_model
-from wardmill.models.regression import band, category, error_against_median, fit_linear
+from wardmill.models.regression import (
+    DEFAULT_SETTINGS,
+    FitSettings,
+    FittedModel,
+    band,
+    category,
+    error_against_median,
+    fit_linear,
+)
 from wardmill.models.stay_length import ADMISSION_FEATURES, admission_examples
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import DOUBLE, LOAD_TIMESTAMP, MEDICAL_EVENTS, TEXT
@@ -59,9 +67,9 @@ def finished_stay_examples(
     )
 
 
-def fit_cost_model(examples: DataFrame) -> PipelineModel:
+def fit_cost_model(examples: DataFrame, settings: FitSettings = DEFAULT_SETTINGS) -> FittedModel:
     """Features multiply a cost rather than add to it, so the model works on its logarithm."""
-    return fit_linear(examples.where(F.col("total_cost") > 0), COST_FEATURES, F.log("total_cost"))
+    return fit_linear(examples.where(F.col("total_cost") > 0), COST_FEATURES, F.log("total_cost"), settings)
 
 
 def estimate_costs(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from wardmill.functions.labels import diagnosis_category
 from wardmill.functions.money import or_zero
 from wardmill.models.registry import record_model
-from wardmill.models.regression import age_decade, band, category, fit_logistic, predicted_chance
+from wardmill.models.regression import (
+    DEFAULT_SETTINGS,
+    FitSettings,
+    FittedModel,
+    age_decade,
+    band,
+    category,
+    fit_logistic,
+    predicted_chance,
+)
 from wardmill.operators.lookup import lookup
 from wardmill.operators.temporal import by_day, with_day_number
 from wardmill.plans.encounters import labelled
@@ -84,8 +93,8 @@ def _earlier_admissions(events: DataFrame) -> DataFrame:
     )
 
 
-def fit_risk_model(examples: DataFrame) -> PipelineModel:
-    return fit_logistic(examples, RISK_FEATURES, "readmitted")
+def fit_risk_model(examples: DataFrame, settings: FitSettings = DEFAULT_SETTINGS) -> FittedModel:
+    return fit_logistic(examples, RISK_FEATURES, "readmitted", settings)
 
 
 def score_discharges(model: PipelineModel, examples: DataFrame) -> DataFrame:

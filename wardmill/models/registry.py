@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from wardmill.models.regression import FittedModel
 from wardmill.sources.schemas import DOUBLE, LOAD_TIMESTAMP, TEXT
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Run, Warehouse
@@ -30,15 +31,17 @@ MODEL_RUNS = TableSpec(
 
 
 def record_model(
-    run: Run, name: str, quality: Mapping[str, float | None], model: PipelineModel | None = None
+    run: Run, name: str, quality: Mapping[str, float | None], model: FittedModel | None = None
 ) -> None:
     """Note a model's quality figures and, if it is given, store it as the one to score with from now on."""
+    if model is not None:
+        quality = {**quality, "iterations": float(model.iterations)}
     logger.info("%s: %s", name, dict(quality))
     with run.loading(MODEL_RUNS) as load:
         location = None
         if model is not None:
             location = f"{run.warehouse.location(MODEL_RUNS.layer, name)}/{run.load_time:%Y%m%dT%H%M%S%f}"
-            model.save(location)
+            PipelineModel(model.stages).save(location)
         figures = F.map_from_arrays(F.lit(list(quality)), F.lit(list(quality.values())))
         entry = run.warehouse.spark.range(1, numPartitions=1).withColumns(
             {

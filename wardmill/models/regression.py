@@ -7,9 +7,11 @@ then iterates over a table bounded by the feature combinations rather than by th
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -20,9 +22,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.columns import ColumnOrName, as_column
 from wardmill.sources.scratch import materialize
 
-HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 30
-TOLERANCE = 1e-4
+logger = logging.getLogger(__name__)
 
 # The ridge penalty, as a number of examples without any effect that each feature value starts out with.
 LINEAR_SHRINKAGE = 3.0
@@ -32,6 +32,33 @@ LOGISTIC_SHRINKAGE = 10.0
 _STARTER_WEIGHT = 1e-6
 
 
+@dataclass(frozen=True)
+class FitSettings:
+    """Feature values that hash to the same one of the ``hashed_features`` share an effect, so have many more of these.
+
+    A fit ends when a step improves it by less than the ``tolerance``. One that has not by ``max_iterations`` fails.
+    """
+
+    hashed_features: int = 2**15
+    tolerance: float = 1e-4
+    max_iterations: int = 1000
+
+
+DEFAULT_SETTINGS = FitSettings()
+
+
+class NotConverged(Exception):
+    """The optimizer reached its limit of iterations before its tolerance."""
+
+
+class FittedModel(PipelineModel):
+    """A model that knows how many ``iterations`` it took."""
+
+    def __init__(self, stages: list[Transformer], iterations: int):
+        super().__init__(stages)
+        self.iterations = iterations
+
+
 def category(value: ColumnOrName) -> Column:
     """A feature whose every value, null included, has an effect of its own."""
     return F.coalesce(as_column(value).cast("string"), F.lit("none"))
@@ -48,18 +75,22 @@ def age_decade() -> Column:
     return category(F.when(age.between(0, 109), F.floor(age / 10)))
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) -> PipelineModel:
+def fit_linear(
+    examples: DataFrame, features: Sequence[str], target: Column, settings: FitSettings = DEFAULT_SETTINGS
+) -> FittedModel:
     """A least-squares model of ``target``; its ``transform`` adds ``prediction``."""
     cells = examples.groupBy(*features).agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    return _fit(LinearRegression(solver="l-bfgs"), cells, features, LINEAR_SHRINKAGE, starter_labels=[0.0])
+    return _fit(LinearRegression(solver="l-bfgs"), cells, features, LINEAR_SHRINKAGE, settings, starter_labels=[0.0])
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: ColumnOrName) -> PipelineModel:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], outcome: ColumnOrName, settings: FitSettings = DEFAULT_SETTINGS
+) -> FittedModel:
     """A model of the chance that ``outcome`` is true; read it with ``predicted_chance`` after ``transform``."""
     label = as_column(outcome).cast("double").alias("label")
     cells = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
     regression = LogisticRegression(family="binomial")
-    return _fit(regression, cells, features, LOGISTIC_SHRINKAGE, starter_labels=[0.0, 1.0])
+    return _fit(regression, cells, features, LOGISTIC_SHRINKAGE, settings, starter_labels=[0.0, 1.0])
 
 
 def predicted_chance() -> Column:
@@ -85,8 +116,9 @@ def _fit(
     cells: DataFrame,
     features: Sequence[str],
     shrinkage: float,
+    settings: FitSettings,
     starter_labels: list[float],
-) -> PipelineModel:
+) -> FittedModel:
     starters = cells.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(starter_labels)).alias("label"), F.lit(_STARTER_WEIGHT).alias("weight")
     )
@@ -96,13 +128,17 @@ def _fit(
         weightCol="weight",
         regParam=shrinkage / max(examples, 1.0),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=settings.hashed_features)
     model = Pipeline(stages=[hasher, regression]).fit(training)
+    iterations = model.stages[-1].summary.totalIterations
+    if iterations >= settings.max_iterations:
+        raise NotConverged(f"the fit on {', '.join(features)} was still improving after {iterations} iterations")
+    logger.info("the fit on %s converged in %d iterations", ", ".join(features), iterations)
 
     # The training summary holds the session, which Spark 4.1 fails to send to tasks once it has observed a
     # write. Scoring does not need the summary.
     model.stages[-1]._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
-    return model
+    return FittedModel(model.stages, iterations)

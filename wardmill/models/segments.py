@@ -2,11 +2,14 @@
 
 k-means needs many restarts to avoid a poor local optimum, and each would take many passes over the patients.
 So one pass sums the patients up in a grid of bounded size, the restarts run on that, and the best centres are
-then refined on the patients themselves, which takes few passes from so close a start.
+then refined on the patients themselves, which takes few passes from so close a start. The grid only
+seeds: a centre that it cannot supply, or that loses all its patients, starts from the farthest patient instead.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,8 @@ _AXES = tuple(f"{name}_score" for name in MEASURES)
 _CELL_WIDTH = 0.5
 _OUTERMOST_CELL = 8
 _RESTARTS = 20
-_MAX_PASSES = 100
-# Centres have settled when none moves further than this many standard deviations in a pass.
-_SETTLED = 0.01
+# Centres have settled when none moves further in a pass than this share of the distance between the closest two.
+_SETTLED = 0.005
 _ROUNDING_NOISE = 1e-12
 
 SEGMENT_PROFILES = TableSpec(
@@ -72,9 +74,11 @@ def segment_patients(use: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
         return points.withColumn("segment", F.lit(0))
 
     centres = _best_centres(cell_means, cell_sizes, segments, seed)
-    for _ in range(_MAX_PASSES):
-        previous, (centres, _) = centres, _group_means(points, [_nearest_centre(centres)])
-        if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
+    while True:
+        previous = _filled_up(points, centres, segments)
+        centres, _ = _group_means(points, [_nearest_centre(previous)])
+        gaps = [np.linalg.norm(one - other) for one, other in combinations(centres, 2)]
+        if len(centres) == len(previous) and np.abs(centres - previous).max() <= _SETTLED * min(gaps, default=1):
             break
     return points.withColumn("segment", _nearest_centre(centres[np.argsort(centres.sum(axis=1))]))
 
@@ -106,33 +110,41 @@ def _group_means(points: DataFrame, group: list[Column]) -> tuple[np.ndarray, np
     return table[:, len(group) : -1], table[:, -1]
 
 
+def _distances(centres: np.ndarray) -> Column:
+    """A point's squared distance from each centre."""
+    squares = (" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, at)) for at in centres.tolist())
+    return F.expr(f"array({', '.join(squares)})")
+
+
 def _nearest_centre(centres: np.ndarray) -> Column:
-    """A point's own squared length is the same for every centre, so it is left out of the distances."""
-    distances = F.array(
-        *[
-            sum((F.col(axis) * (-2 * value) for axis, value in zip(_AXES, centre, strict=True)), F.lit(length))
-            for centre, length in zip(centres.tolist(), (centres**2).sum(axis=1).tolist(), strict=True)
-        ]
-    )
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast(INT)
 
 
+def _filled_up(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    """Add the point farthest from all centres as one more, until there are enough or every point has its own."""
+    while len(centres) < count:
+        distance, *farthest = points.agg(F.max(F.struct(F.array_min(_distances(centres)), *_AXES))).first()[0]
+        if distance <= _ROUNDING_NOISE**2:
+            break
+        centres = np.vstack([centres, farthest])
+    return centres
+
+
 def _best_centres(cells: np.ndarray, sizes: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Weighted k-means on the grid, restarted from random cells."""
-    if len(cells) <= count:
-        return cells
+    """Weighted k-means on the grid, restarted from random cells and run until it stops improving."""
     random = np.random.default_rng(seed)
 
     def attempt() -> tuple[float, np.ndarray]:
-        centres = random.choice(cells, count, replace=False, p=sizes / sizes.sum())
-        for _ in range(_MAX_PASSES):
+        centres = random.choice(cells, min(count, len(cells)), replace=False, p=sizes / sizes.sum())
+        previous = np.inf
+        while True:
             distances = ((cells[:, None] - centres) ** 2).sum(axis=2)
-            previous, nearest = centres.copy(), distances.argmin(axis=1)
+            if (spread := sizes @ distances.min(axis=1)) >= previous:
+                return spread, centres
+            previous, nearest = spread, distances.argmin(axis=1)
             for index in np.unique(nearest):
                 centres[index] = np.average(cells, axis=0, weights=sizes * (nearest == index))
-            if np.allclose(centres, previous):
-                break
-        return sizes @ distances.min(axis=1), centres
 
     return min((attempt() for _ in range(_RESTARTS)), key=lambda result: result[0])[1]
 

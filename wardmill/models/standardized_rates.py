@@ -17,20 +17,20 @@ from wardmill.functions.dates import is_reversed
 from wardmill.functions.labels import DIED
 from wardmill.functions.money import ratio
 from wardmill.models.readmission_risk import CASE_MIX_FEATURES, discharge_examples
-from wardmill.models.regression import fit_logistic, predicted_chance
+from wardmill.models.regression import DEFAULT_SETTINGS, FitSettings, fit_logistic, predicted_chance
 from wardmill.operators.lookup import lookup
 from wardmill.plans.encounters import physician_labels, with_physician_defaults
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import BIGINT, DOUBLE, LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS, TEXT
+from wardmill.sources.schemas import BIGINT, DOUBLE, FLAG, LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS, TEXT
 from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse
 
 CONFIDENCE = 0.95
-# Below this many discharges a physician's rate is reported but not classed.
-MIN_DISCHARGES = 25
-# The widest spread of log odds between physicians that is believed when the data says next to nothing.
-_MAX_VARIANCE = 1.0
+# Below this many discharges, which payers take as the least to judge by, a physician is flagged as a small caseload.
+SMALL_CASELOAD = 25
+# The spread of log odds between physicians that is assumed when there are not two to compare.
+_VAGUE_VARIANCE = 1.0
 
 STANDARDIZED_RATES = TableSpec(
     "analytics",
@@ -46,6 +46,7 @@ STANDARDIZED_RATES = TableSpec(
         Field("lower_bound", DOUBLE),
         Field("upper_bound", DOUBLE),
         Field("performance", TEXT),
+        Field("is_small_caseload", FLAG),
         LOAD_TIMESTAMP,
     ),
     key=("physician_id",),
@@ -53,7 +54,11 @@ STANDARDIZED_RATES = TableSpec(
 
 
 def expected_risks(
-    events: DataFrame, patients: DataFrame, admission_types: DataFrame, discharge_types: DataFrame
+    events: DataFrame,
+    patients: DataFrame,
+    admission_types: DataFrame,
+    discharge_types: DataFrame,
+    settings: FitSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The case-mix ``risk`` of each stay that could be readmitted: followed up in full and not a death."""
     examples = discharge_examples(events, patients, admission_types, discharge_types)
@@ -62,7 +67,7 @@ def expected_risks(
     survived = lookup(followed_up, fatal_types, "discharge_type_id", how="left_anti", keys_like=events)
     outcomes = ["event_id", "physician_id", "readmitted"]
     stays = materialize(survived.select(*outcomes, *CASE_MIX_FEATURES))
-    model = fit_logistic(stays, CASE_MIX_FEATURES, "readmitted")
+    model = fit_logistic(stays, CASE_MIX_FEATURES, "readmitted", settings)
     return model.transform(stays).select(*outcomes, predicted_chance().alias("risk"))
 
 
@@ -70,6 +75,7 @@ def standardized_rates(risks: DataFrame, confidence: float = CONFIDENCE) -> Data
     """Per physician, the overall rate times predicted over expected readmissions, with its interval.
 
     Expected readmissions come from the case mix alone; predicted ones add the physician's shrunken effect.
+    Only the interval decides the ``performance``, whatever the size of the caseload.
     """
     stays = materialize(risks.where(F.isnotnull("physician_id")))
     risk = F.col("risk")
@@ -91,8 +97,8 @@ def standardized_rates(risks: DataFrame, confidence: float = CONFIDENCE) -> Data
     )
 
     def rate_at(effect: Column) -> Column:
-        raised = risk * F.exp(effect)
-        return F.least(overall_rate * ratio(F.sum(raised / (raised + 1 - risk)), F.sum(risk)), F.lit(1.0))
+        predicted = ratio(risk, risk + (1 - risk) * F.exp(-effect))
+        return F.least(overall_rate * ratio(F.sum(predicted), F.sum(risk)), F.lit(1.0))
 
     effect, margin = F.col("effect"), F.col("margin")
     rates = (
@@ -104,12 +110,7 @@ def standardized_rates(risks: DataFrame, confidence: float = CONFIDENCE) -> Data
             rate_at(effect + margin).alias("upper_bound"),
         )
     )
-    performance = (
-        F.when(F.col("discharges") < MIN_DISCHARGES, "too_few_cases")
-        .when(effect - margin > 0, "worse")
-        .when(effect + margin < 0, "better")
-        .otherwise("no_different")
-    )
+    performance = F.when(effect - margin > 0, "worse").when(effect + margin < 0, "better").otherwise("no_different")
     return caseloads.join(effects, "physician_id").join(rates, "physician_id").select(
         "physician_id",
         "discharges",
@@ -121,6 +122,7 @@ def standardized_rates(risks: DataFrame, confidence: float = CONFIDENCE) -> Data
         "lower_bound",
         "upper_bound",
         performance.alias("performance"),
+        (F.col("discharges") < SMALL_CASELOAD).alias("is_small_caseload"),
     )
 
 
@@ -139,10 +141,9 @@ def _population(caseloads: DataFrame) -> tuple[float, float]:
         F.sum(information) - ratio(F.sum(information**2), F.sum(information)),
     ).first()
     if freedom < 1 or not effective_information:
-        return overall_rate or 0.0, _MAX_VARIANCE
+        return overall_rate or 0.0, _VAGUE_VARIANCE
     excess = scatter - freedom
-    variance = (excess + math.sqrt(excess**2 + 4 * freedom)) / (2 * effective_information)
-    return overall_rate, min(variance, _MAX_VARIANCE)
+    return overall_rate, (excess + math.sqrt(excess**2 + 4 * freedom)) / (2 * effective_information)
 
 
 def run_standardized_rates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.labels import diagnosis_category
 from wardmill.models.registry import record_model
-from wardmill.models.regression import age_decade, error_against_median, fit_linear
+from wardmill.models.regression import (
+    DEFAULT_SETTINGS,
+    FitSettings,
+    FittedModel,
+    age_decade,
+    error_against_median,
+    fit_linear,
+)
 from wardmill.plans.encounters import labelled
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import DOUBLE, LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS
@@ -39,10 +46,10 @@ def admission_examples(
     return stays.withColumns({"category": diagnosis_category(), "age_decade": age_decade()})
 
 
-def fit_stay_model(examples: DataFrame) -> PipelineModel:
+def fit_stay_model(examples: DataFrame, settings: FitSettings = DEFAULT_SETTINGS) -> FittedModel:
     """Stays have a long tail, so the model works on their logarithm and predicts a typical stay, not a mean."""
     finished = examples.where(F.col("length_of_stay") >= 0)
-    return fit_linear(finished, ADMISSION_FEATURES, F.log1p("length_of_stay"))
+    return fit_linear(finished, ADMISSION_FEATURES, F.log1p("length_of_stay"), settings)
 
 
 def predict_stays(model: PipelineModel, examples: DataFrame) -> DataFrame:
