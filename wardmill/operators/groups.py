@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmill.functions.columns import all_of
-from wardmill.operators.skew import heavy_keys
+from wardmill.operators.skew import heavy_keys, input_bytes
+from wardmill.sources.scratch import materialize
+
+# The stored size up to which a summary is broadcast. One row per heavy key or partition is far less.
+_SUMMARY_BYTES = 32 * 2**20
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str], *totals: Column) -> DataFrame:
@@ -55,7 +59,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Broadcast a summary, whose size the caller has bounded, back to its rows. Null keys match."""
+    """Join a summary back to its rows; null keys match. It is measured first, and broadcast only if it is small."""
     renamed = {name: f"_summary_{name}" for name in keys}
     same_group = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    return rows.join(F.broadcast(summary.withColumnsRenamed(renamed)), same_group).drop(*renamed.values())
+    summary = materialize(summary.withColumnsRenamed(renamed))
+    summary = F.broadcast(summary) if input_bytes(summary) <= _SUMMARY_BYTES else summary
+    return rows.join(summary, same_group).drop(*renamed.values())

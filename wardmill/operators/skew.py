@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,25 @@ class HeavyKeys:
 def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HeavyKeys:
     """The keys, null included, with about ``min_rows`` rows or more, from a sample of the key columns."""
     min_rows = min_rows or heavy_key_rows(rows.sparkSession)
-    if rows.isStreaming or input_bytes(rows) < min_rows * _STORED_ROW_BYTES:
+    if rows.isStreaming or (size := input_bytes(rows)) < min_rows * _STORED_ROW_BYTES:
         return HeavyKeys()
-    fraction = min(1.0, _SAMPLE_HITS / min_rows)
-    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    keyed = rows.select(*keys)
+    return _sampled(_Question(keyed, keyed.semanticHash(), size), min_rows)
+
+
+@dataclass(frozen=True)
+class _Question:
+    """Equal for the same key columns of the same input, which one job often asks about several times."""
+
+    keyed: DataFrame = field(compare=False)
+    plan_hash: int
+    input_bytes: int
+
+
+@lru_cache(maxsize=32)
+def _sampled(question: _Question, min_rows: int) -> HeavyKeys:
+    keyed, fraction = question.keyed, min(1.0, _SAMPLE_HITS / min_rows)
+    hits = keyed.sample(fraction, seed=0).groupBy(F.xxhash64(*keyed.columns).alias("hash")).count()
     heaviest = hits.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
     return HeavyKeys(tuple(row["hash"] for row in heaviest.take(MAX_HEAVY_KEYS)))
 

@@ -10,9 +10,11 @@ from pyspark.sql.types import BinaryType
 
 from wardmill.functions.dates import month_of
 from wardmill.functions.money import MONEY, from_units, to_cents
+from wardmill.operators.lookup import build_side
 from wardmill.plans.encounters import labelled
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import BIGINT, DATE, LOAD_TIMESTAMP, TEXT
+from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse
 
@@ -113,7 +115,7 @@ def heavy_ids(
         .withColumn("counter", F.pmod(F.hash("id_value"), F.lit(one_in * _COUNTERS_PER_HEAVY_ID)))
     )
     heavy_counters = ids.groupBy("column", "counter").count().where(is_heavy)
-    suspects = ids.join(F.broadcast(heavy_counters), ["column", "counter"], "left_semi")
+    suspects = ids.join(build_side(materialize(heavy_counters)), ["column", "counter"], "left_semi")
     return (
         suspects.groupBy("column", "id_value")
         .count()
