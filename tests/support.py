@@ -14,9 +14,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardmill.plans.refresh import refreshed
 from wardmill.session import HEAVY_KEY_ROWS
 from wardmill.sources import schemas
 from wardmill.sources.inputs import Sources
+from wardmill.sources.warehouse import Warehouse
 
 INPUT_TABLES = (*schemas.SOURCE_TABLES, *schemas.FEEDS, schemas.CODE_SPELLINGS, schemas.FISCAL_PERIODS)
 
@@ -127,6 +129,17 @@ def assert_matches_sql(result, sql, source_dir):
     assert rows(result) == expected
 
 
+def assert_equals_full_refresh(warehouse, sources):
+    """Read through a new handle, so that only what was published counts."""
+    stored, fresh = Warehouse(warehouse.spark, warehouse.root), refreshed(warehouse.spark, sources, None)
+    for spec in schemas.ANALYTICS_TABLES:
+        columns = [name for name in spec.public_columns if name != spec.surrogate_id]
+        assert rows(stored.read(spec), *columns) == rows(fresh.read(spec), *columns), spec.name
+        if spec.surrogate_id:
+            ids = values(stored.read(spec), spec.surrogate_id)
+            assert len(set(ids)) == len(ids)
+
+
 @contextmanager
 def settings(spark, changed):
     before = {name: spark.conf.get(name, None) for name in changed}

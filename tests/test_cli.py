@@ -23,6 +23,14 @@ def test_a_day_of_loads_from_the_command_line(spark, tmp_path, capsys):
     assert main(["sql", *target, "SELECT sum(total_cost) FROM cost_summary"]) == 0
     assert "37.00" in capsys.readouterr().out
 
+    assert main(["apply-lookup-changes", *target, "--patients", f"{source}/patient_feed.parquet"]) == 0
+    assert main(["merge-patients", *target]) == main(["publish-reports", *target]) == 0
+    assert main(["audit", *target, "--output", str(tmp_path / "audit")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "audit")))[2] == ("medical_encounters", 2, 1, 0, 1, 1, False)
+    capsys.readouterr()
+    assert main(["sql", *target, "SELECT sum(total_cost) FROM cohort_activity"]) == 0
+    assert "37.00" in capsys.readouterr().out
+
     assert main(["load-sources", "--source", source, *target]) == 1
     assert "Load rejected. medical_events: repeated key event_id" in capsys.readouterr().err
 

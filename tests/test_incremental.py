@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import (
     Outage,
+    assert_equals_full_refresh,
     assert_matches_sql,
     change,
     day,
@@ -12,6 +13,7 @@ from tests.support import (
     outage_before_publishing,
     physician,
     rows,
+    settings,
     sources_of,
     table,
     values,
@@ -19,7 +21,7 @@ from tests.support import (
 from wardmill.plans import equivalent_sql as sql
 from wardmill.plans.changes import arrival_batches
 from wardmill.plans.incremental import ANALYTICS_JOURNAL, analytics_follower, cost_summary_follower
-from wardmill.plans.refresh import SURROGATE_IDS, load_cost_summary, refresh_all
+from wardmill.plans.refresh import load_cost_summary, refresh_all
 from wardmill.plans.restatement import STALE_MONTHS, restate_encounters, upsert_physicians
 from wardmill.plans.summaries import with_summary_labels
 from wardmill.sources import schemas
@@ -59,8 +61,8 @@ def test_batches_in_reverse_order_with_an_outage_equal_a_full_refresh(spark, war
     analytics_follower(sources, restarted).apply(earlier)
     for spec, expected in FULLY_REFRESHED.items():
         assert_matches_sql(restarted.read(spec).drop("summary_id", "readmission_id"), expected, awkward_dir)
-    for spec, (name, _) in SURROGATE_IDS.items():
-        ids = values(restarted.read(spec), name)
+    for spec in (schemas.COST_SUMMARY, schemas.READMISSION_ANALYSIS):
+        ids = values(restarted.read(spec), spec.surrogate_id)
         assert len(ids) == len(set(ids))
 
 
@@ -162,14 +164,47 @@ def test_changes_need_a_loaded_table_and_sound_lookups(spark, warehouse):
         analytics_follower(sources_of(spark, physicians=[physician(1), physician(1)]), warehouse)
 
 
-def test_changes_still_win_after_a_full_reload(spark, warehouse, apply):
+def test_changes_still_win_after_a_full_reload_from_older_sources(spark, warehouse, apply):
     apply(change(5, event(1, admit=70, cost=5)))
     reloaded = sources_of(spark, medical_events=[event(1, admit=40, cost=4)])
-    refresh_all(reloaded, warehouse.start_run(), [MEDICAL_ENCOUNTERS])
+    refresh_all(reloaded, warehouse.start_run(), [MEDICAL_ENCOUNTERS], through_change=2)
     apply(change(3, event(1, admit=0, cost=3)))
     assert rows(warehouse.read(MEDICAL_ENCOUNTERS), "admit_date", "total_cost") == [(day(70), 5)]
 
 
+@pytest.mark.parametrize(("through_change", "second_cost", "journalled"), [(None, 98, []), (5, 7, [7])])
+def test_a_refresh_retires_the_changes_that_its_sources_include(
+    spark, warehouse, apply, through_change, second_cost, journalled
+):
+    apply(change(5, event(1, cost=5)), change(7, event(2, cost=7)))
+    reloaded = sources_of(spark, medical_events=[event(1, cost=99), event(2, cost=98)])
+    refresh_all(reloaded, warehouse.start_run(), [MEDICAL_ENCOUNTERS], through_change=through_change)
+    assert rows(warehouse.read(MEDICAL_ENCOUNTERS), "event_id", "total_cost") == [(1, 99), (2, second_cost)]
+    assert values(warehouse.read(ANALYTICS_JOURNAL), "change_id") == journalled
+
+    apply(change(8, event(3, cost=8)), change(3, event(1, cost=3)), change(6, event(2, cost=6)))
+    assert rows(warehouse.read(MEDICAL_ENCOUNTERS), "event_id", "total_cost") == [(1, 99), (2, second_cost), (3, 8)]
+
+
+def test_a_batch_rewrites_only_the_files_that_hold_an_outdated_row(spark, warehouse):
+    events = {key: event(key, key // 2, 5 * (key % 2) + 1, 5 * (key % 2) + 2, cost=1) for key in range(200)}
+    sources = sources_of(spark, medical_events=events.values())
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        refresh_all(sources, warehouse.start_run())
+    large_tables = (MEDICAL_ENCOUNTERS, schemas.FIRST_VISITS, schemas.READMISSION_ANALYSIS)
+    assert all(len(warehouse.read(spec).inputFiles()) >= 10 for spec in large_tables)
+
+    def files_replaced(change_id, changed):
+        before = {spec: set(warehouse.read(spec).inputFiles()) for spec in large_tables}
+        events[changed["event_id"]] = changed
+        analytics_follower(sources, warehouse).apply(table(spark, EVENT_CHANGES, [change(change_id, changed)]))
+        return [len(before[spec] - set(warehouse.read(spec).inputFiles())) for spec in large_tables]
+
+    assert files_replaced(1, event(1000, 7, 20, 21, cost=3)) == [0, 0, 0]
+    assert files_replaced(2, event(100, 50, 0, 3, cost=2)) == [1, 1, 1]
+    assert_equals_full_refresh(warehouse, sources_of(spark, medical_events=events.values()))
+
+
 def test_restating_physicians_rewrites_only_the_months_whose_labels_change(spark, warehouse):
     events = [event(key, admit=31 * key, physician_id=key) for key in range(3)]
     sources = sources_of(spark, medical_events=events, physicians=[physician(0, "Surgery"), physician(1)])

@@ -1,13 +1,30 @@
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
-from tests.support import Outage, day, event, outage_before_publishing, physician, rows, sources_of, values
+from tests.support import (
+    Outage,
+    assert_equals_full_refresh,
+    change,
+    day,
+    event,
+    outage_before_publishing,
+    physician,
+    rows,
+    sources_of,
+    table,
+    values,
+)
+from wardmill.plans.incremental import analytics_follower
+from wardmill.plans.readmissions import numbered_readmissions, readmissions
 from wardmill.plans.refresh import control_totals, encounter_layout, refresh_all
 from wardmill.sources.constraints import LoadRejected
 from wardmill.sources.schemas import (
     ANALYTICS_TABLES,
     COST_SUMMARY,
+    EVENT_CHANGES,
     MEDICAL_ENCOUNTERS,
     READMISSION_ANALYSIS,
     SPECIALTY_COUNTS,
@@ -84,3 +101,37 @@ def test_only_the_crosstab_keeps_months_that_left_the_sources(spark, warehouse):
         refresh_all(sources, warehouse.start_run(), tables)
     assert values(warehouse.read(COST_SUMMARY), "summary_period") == [day(31)]
     assert values(warehouse.read(SPECIALTY_COUNTS), "report_period") == [day(0), day(31)]
+
+
+def test_a_refresh_resumed_on_changed_sources_keeps_the_state_that_it_began_with(spark, warehouse):
+    began_with = sources_of(spark, medical_events=[{**stay, "diagnosis_code": "OLD"} for stay in EVENTS])
+    warehouse.create_tables(ANALYTICS_TABLES)
+    with outage_before_publishing(warehouse, READMISSION_ANALYSIS), pytest.raises(Outage):
+        refresh_all(began_with, warehouse.resume_run("monday"))
+    changed = sources_of(spark, medical_events=[{**EVENTS[0], "diagnosis_code": "NEW"}])
+    refresh_all(changed, warehouse.resume_run("monday"))
+    assert rows(warehouse.read(READMISSION_ANALYSIS), "initial_diagnosis", "readmit_diagnosis") == [("OLD", "OLD")]
+    assert_equals_full_refresh(warehouse, began_with)
+
+
+def test_pairs_are_numbered_without_gaps_and_without_a_copy_of_them(spark, any_plan):
+    random = Random(1)
+    stays = [event(key, min(key % 9, 3), random.randrange(90), random.choice([None, *range(90)])) for key in range(150)]
+    stays = sources_of(spark, medical_events=stays).medical_events
+    pairs, plain = numbered_readmissions(stays), readmissions(stays)
+    assert rows(pairs, *plain.columns) == rows(plain)
+    assert values(pairs, "readmission_id") == list(range(1, plain.count() + 1))
+    assert spark.read.parquet(*pairs.inputFiles()).count() < plain.count() / 4
+
+
+def test_a_wider_total_takes_a_trillion_and_stays_wide(spark, warehouse):
+    sources = sources_of(spark, medical_events=[event(key, cost=8 * 10**9) for key in range(125)])
+    tables = [MEDICAL_ENCOUNTERS, COST_SUMMARY]
+    with pytest.raises(Exception, match="total_cost holds a value that does not fit"):
+        refresh_all(sources, warehouse.start_run(), tables)
+    refresh_all(sources, warehouse.start_run(), tables, total_digits=22)
+    assert values(warehouse.read(COST_SUMMARY), "total_cost") == [10**12]
+
+    reopened = Warehouse(spark, warehouse.root)
+    analytics_follower(sources, reopened, tables).apply(table(spark, EVENT_CHANGES, [change(1, event(999, cost=1))]))
+    assert values(reopened.read(COST_SUMMARY), "total_cost") == [10**12 + 1]

@@ -10,18 +10,24 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 import wardmill
+from wardmill.identity.merges import merge_registrations
 from wardmill.plans.incremental import analytics_follower
 from wardmill.plans.refresh import control_totals, refresh_all
+from wardmill.plans.restatement import apply_lookup_changes
 from wardmill.plans.source_layer import load_source_layer, row_counts
+from wardmill.quality.staleness import reconcile_warehouse
+from wardmill.quality.warehouse_audit import audit_warehouse
+from wardmill.reports.publishing import REPORTING_TABLES, publish_reports, report_totals
 from wardmill.session import build_session
 from wardmill.sources.constraints import LoadRejected
 from wardmill.sources.extracts import READ_OPTIONS, read_extract, write_extract
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import ANALYTICS_TABLES, EVENT_CHANGES, SOURCE_TABLES
+from wardmill.sources.schemas import ANALYTICS_TABLES, EVENT_CHANGES, PATIENT_FEED, PHYSICIAN_CHANGES, SOURCE_TABLES
 from wardmill.sources.warehouse import Warehouse
 from wardmill.streaming.changes import follow_changes
 from wardmill.streaming.runner import read_stream
@@ -61,7 +67,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.target)
     run = warehouse.resume_run(options.run_id) if options.run_id else warehouse.start_run()
     tables = [_ANALYTICS_BY_NAME[name] for name in options.tables]
-    refresh_all(_sources(warehouse, options), run, tables, one_by_one=options.one_by_one)
+    settings = {name: getattr(options, name) for name in ("one_by_one", "through_change", "total_digits")}
+    refresh_all(_sources(warehouse, options), run, tables, **settings)
     return control_totals(warehouse)
 
 
@@ -82,10 +89,44 @@ def _stream_changes(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return control_totals(warehouse)
 
 
+def _apply_lookup_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Carry physician changes and patient messages through the analytics tables."""
+    warehouse = Warehouse(spark, options.target)
+    feeds = [
+        read_extract(spark, spec, path, options.format) if path else spec.empty(spark)
+        for spec, path in ((PHYSICIAN_CHANGES, options.physicians), (PATIENT_FEED, options.patients))
+    ]
+    apply_lookup_changes(warehouse.start_run(), _sources(warehouse, options), *feeds)
+    return control_totals(warehouse)
+
+
+def _merge_patients(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move the encounters of repeat registrations to each person's master registration."""
+    warehouse = Warehouse(spark, options.target)
+    merge_registrations(warehouse.start_run(), _sources(warehouse, options))
+    return control_totals(warehouse)
+
+
+def _publish_reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the reporting layer from the stored analytics tables."""
+    warehouse = Warehouse(spark, options.target)
+    publish_reports(warehouse.start_run())
+    return report_totals(warehouse)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare the analytics tables with the sources, without writing to either."""
+    warehouse = Warehouse(spark, options.target)
+    sources = _sources(warehouse, options)
+    if options.by_month:
+        return reconcile_warehouse(warehouse, sources.medical_events)
+    return audit_warehouse(warehouse, sources)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Query the stored source and analytics tables, and load_audit, with Spark SQL."""
+    """Query the stored source, analytics and reporting tables, and load_audit, with Spark SQL."""
     warehouse = Warehouse(spark, options.target)
-    warehouse.register_views((*SOURCE_TABLES, *ANALYTICS_TABLES))
+    warehouse.register_views((*SOURCE_TABLES, *ANALYTICS_TABLES, *REPORTING_TABLES))
     warehouse.audit.read().createOrReplaceTempView("load_audit")
     return spark.sql(options.query)
 
@@ -138,6 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--tables", nargs="+", choices=_ANALYTICS_BY_NAME, default=list(_ANALYTICS_BY_NAME))
     refresh.add_argument("--run-id", help="give the same id again to finish a refresh that stopped")
     refresh.add_argument("--one-by-one", action="store_true", help="stop at the first report that fails")
+    refresh.add_argument(
+        "--through-change", type=int, help="the last change_id that the sources include (default: all applied so far)"
+    )
+    refresh.add_argument("--total-digits", type=int, help="widen cost_summary.total_cost to up to 38 digits")
 
     apply_changes = load_command("apply-changes", _apply_changes)
     apply_changes.add_argument("--changes", required=True, help="a file or folder of event changes")
@@ -148,6 +193,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running and look at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
 
+    lookups = load_command("apply-lookup-changes", _apply_lookup_changes)
+    lookups.add_argument("--physicians", help="a file or folder of physician changes")
+    lookups.add_argument("--patients", help="a file or folder of patient messages")
+
+    load_command("merge-patients", _merge_patients)
+    command("publish-reports", _publish_reports)
+    audit = load_command("audit", _audit)
+    audit.add_argument("--by-month", action="store_true", help="only reconcile the monthly reports' totals")
     command("sql", _sql).add_argument("query")
 
     names = commands.add_parser("job", help=_summary(_job)).add_subparsers(required=True, metavar="NAME")
@@ -155,7 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         added = names.add_parser(name, help=_summary(job), description=inspect.getdoc(job), parents=[output])
         added.add_argument("--source", required=True, help="a folder of input tables")
         for setting in _settings(job):
-            parse = date.fromisoformat if isinstance(setting.default, date) else str
+            declared = get_type_hints(job)[setting.name]
+            parse = {date: date.fromisoformat, int: int}.get((*get_args(declared), declared)[0], str)
             flag = f"--{setting.name.replace('_', '-')}"
             added.add_argument(flag, type=parse, default=setting.default, help="default: %(default)s")
         added.set_defaults(action=_job, job=job)

@@ -18,7 +18,12 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    """Built as a balanced tree, since a chain of some hundred conditions would overflow Spark's stack."""
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardmill.functions.columns import ColumnOrName, as_column
+from wardmill.functions.columns import ColumnOrName, any_of, as_column
 
 
 def month_of(day: ColumnOrName) -> Column:
@@ -51,8 +52,8 @@ def within_days(gap: ColumnOrName, days: int) -> Column:
 
 
 def in_months(day: ColumnOrName, months: Collection[date]) -> Column:
-    """Whether a day lies in one of the months. The outer bounds let a Parquet scan skip row groups."""
-    if not months:
-        return F.lit(False)
-    span = as_column(day).between(F.lit(min(months)), F.last_day(F.lit(max(months))))
-    return span & month_of(day).isin(*months)
+    """Whether a day lies in one of the months. It is put as ranges, which let a Parquet scan skip row groups."""
+    numbered = enumerate(sorted(months))
+    runs = groupby(numbered, key=lambda entry: entry[1].year * 12 + entry[1].month - entry[0])
+    spans = ([month for _, month in run] for _, run in runs)
+    return any_of(as_column(day).between(F.lit(span[0]), F.last_day(F.lit(span[-1]))) for span in spans)

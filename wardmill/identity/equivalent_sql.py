@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wardmill.plans.equivalent_sql import first_visits, labelled, readmissions
 from wardmill.reports.equivalent_sql import NEXT_ADMISSIONS, next_admissions
 
 IDENTITY_CLUSTERS = """
@@ -28,3 +29,20 @@ WITH person_events AS (
 SELECT * RENAME (patient_id AS master_patient_id)
 FROM ({next_admissions("person_events")}) ANTI JOIN ({NEXT_ADMISSIONS}) USING (initial_event_id)
 """
+
+MERGED_PATIENTS = f"""
+WITH merged AS MATERIALIZED (
+    SELECT e.* REPLACE (coalesce(master_patient_id, e.patient_id) AS patient_id),
+           master_patient_id <> e.patient_id AS is_moved
+    FROM medical_events e LEFT JOIN ({IDENTITY_CLUSTERS}) c ON c.patient_id = e.patient_id
+)
+SELECT patient_id, first_visit_date, first_physician_id, youngest_age, encounter_count, moved_encounters,
+       coalesce(pairs, 0) AS readmission_pairs
+FROM ({first_visits("merged")})
+JOIN (
+    SELECT patient_id, min(patient_age) AS youngest_age, count(*) AS encounter_count,
+           count(*) FILTER (is_moved) AS moved_encounters
+    FROM {labelled("merged")} GROUP BY 1
+) USING (patient_id)
+LEFT JOIN (SELECT patient_id, count(*) AS pairs FROM ({readmissions("merged")}) GROUP BY 1) USING (patient_id)
+"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 from wardmill.operators.skew import fits_in_memory, heavy_keys
 from wardmill.session import shuffle_partitions
 
+# Up to so many ids go into a scan's filter, where they let Parquet skip row groups and pages.
+LISTED_IDS = 500
+
 
 def build_side(table: DataFrame) -> DataFrame:
     """Mark the right side of a join, which must have no heavy key, for the cheapest join that its size allows.
@@ -57,3 +62,27 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(build_side(copies), [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class IdSet:
+    """The ids in a one-column table that is cheap to read, for finding their rows in a large one.
+
+    A few ids are pushed into the scan, and more are joined. The rows found are the same.
+    """
+
+    ids: DataFrame
+    at_most: int
+
+    @cached_property
+    def _listed(self) -> str:
+        return ", ".join(f"{value}L" for (value,) in set(self.ids.dropna().collect())) or "NULL"
+
+    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
+        """Leave out those of the other ids' rows that a scan can skip."""
+        return rows.where(f"{column} IN ({self._listed})") if self.at_most <= LISTED_IDS else rows
+
+    def rows_in(self, rows: DataFrame, column: str, spread_by: str = "event_id") -> DataFrame:
+        if self.at_most <= LISTED_IDS:
+            return self.narrow(rows, column)
+        return lookup(rows, self.ids.toDF(column).distinct(), column, how="left_semi", spread_by=spread_by)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.money import or_zero
 from wardmill.operators.groups import join_summary
 from wardmill.operators.skew import heavy_keys
+from wardmill.session import shuffle_partitions
 from wardmill.sources.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its low bits; the rest is the partition.
@@ -112,7 +113,21 @@ def numbered(rows: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFr
     slice_index = F.shiftright("_place", _POSITION_BITS).cast("int")
     position = F.col("_place").bitwiseAND(2**_POSITION_BITS - 1)
 
-    rows_per_slice = dict(placed.groupBy(slice_index).count().collect())
-    sizes = (rows_per_slice.get(index, 0) for index in range(max(rows_per_slice, default=0)))
-    first_numbers = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=1)))), "array<bigint>")
-    return placed.select((F.get(first_numbers, slice_index) + position).alias(name), *rows.columns)
+    return placed.select((_first_number(placed, slice_index, F.lit(1)) + position).alias(name), *rows.columns)
+
+
+def with_number_ranges(rows: DataFrame, name: str, size: Column, row_id: str) -> DataFrame:
+    """Reserve ``size`` numbers for each row and add the first of them. Together they run from 1 without gaps.
+
+    The rows are read twice, and ``row_id`` must tell them apart.
+    """
+    bucket = F.pmod(F.hash(row_id), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    so_far = Window.partitionBy(bucket).orderBy(row_id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(name, _first_number(rows, bucket, size) + F.sum(size).over(so_far) - size)
+
+
+def _first_number(rows: DataFrame, part: Column, size: Column) -> Column:
+    """One more than the total size of all earlier parts, of which there are about as many as partitions."""
+    totals = dict(rows.groupBy(part).agg(F.sum(size)).collect())
+    sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    return F.get(F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=1)))), "array<bigint>"), part)

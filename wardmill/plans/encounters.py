@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import length_of_stay, years_between
 from wardmill.functions.labels import NOT_DISCHARGED, UNASSIGNED, age_group, full_name, or_unknown
 from wardmill.operators.lookup import lookup
 from wardmill.sources.inputs import Sources
-from wardmill.sources.schemas import LOAD_TIMESTAMP, MEDICAL_ENCOUNTERS
+from wardmill.sources.schemas import MEDICAL_ENCOUNTERS
 
-ENCOUNTER_COLUMNS = [field.name for field in MEDICAL_ENCOUNTERS.fields if field != LOAD_TIMESTAMP]
+ENCOUNTER_COLUMNS = MEDICAL_ENCOUNTERS.public_columns
 
 
 def encounters(
@@ -52,9 +52,8 @@ def labelled(
     # The lookups that may need a shuffle come first, while the rows are still narrow.
     if patients is not None:
         births = patients.select("patient_id", "date_of_birth")
-        age = years_between("date_of_birth", "admit_date")
         rows = lookup(rows, births, "patient_id", keys_like=plain_events)
-        rows = rows.withColumns({"patient_age": age, "age_group": age_group(age)}).drop("date_of_birth")
+        rows = rows.withColumns(age_labels()).drop("date_of_birth")
     if physicians is not None:
         rows = lookup(rows, physician_labels(physicians), "physician_id", keys_like=plain_events)
         rows = with_physician_defaults(rows)
@@ -73,6 +72,12 @@ def labelled(
     return rows.withColumn("length_of_stay", length_of_stay())
 
 
+def age_labels() -> dict[str, Column]:
+    """What an encounter shows of its patient's ``date_of_birth``."""
+    age = years_between("date_of_birth", "admit_date")
+    return {"patient_age": age, "age_group": age_group(age)}
+
+
 def physician_labels(physicians: DataFrame) -> DataFrame:
     """What an encounter shows of its physician."""
     return physicians.select(

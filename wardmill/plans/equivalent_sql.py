@@ -112,6 +112,13 @@ def control_totals(events: str = "medical_events") -> str:
     )
 
 
+def with_tables(query: str, **tables: str) -> str:
+    """The query over other rows in place of some input tables. Those may be made from the tables that they replace."""
+    made = ", ".join(f"new_{name} AS MATERIALIZED (FROM {rows})" for name, rows in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM new_{name})" for name in tables)
+    return f"WITH {made} FROM (WITH {renamed} FROM ({query}))"
+
+
 LATEST_EVENT_CHANGES = "(SELECT DISTINCT ON (event_id) * FROM event_changes ORDER BY change_id DESC)"
 
 CURRENT_EVENTS = f"""(
@@ -176,3 +183,22 @@ SELECT event_id, now.physician_id, now.physician_name, now.specialty,
        now.physician_name <> was.physician_name OR now.specialty <> was.specialty AS restated
 FROM {labelled(physicians=CURRENT_PHYSICIANS)} now JOIN {labelled()} was USING (event_id)
 """
+
+LABEL_TOTALS = "\nUNION ALL\n".join(
+    [
+        *(
+            f"""SELECT '{table}' AS table_name, '{name}' AS column_name, coalesce({name}::VARCHAR, 'Unknown') AS label,
+            sum({weight})::BIGINT AS total FROM ({rows}) GROUP BY 3"""
+            for table, rows, weight, names in (
+                ("medical_encounters", ENCOUNTERS, 1, ("physician_name", "specialty", "patient_age", "age_group")),
+                ("first_visits", FIRST_VISITS, 1, ("first_physician", "first_specialty")),
+                ("cost_summary", COST_SUMMARY, "encounter_count", ("specialty",)),
+            )
+            for name in names
+        ),
+        *(
+            f"SELECT 'specialty_counts', '{name}', 'all', coalesce(sum({name}), 0)::BIGINT FROM ({SPECIALTY_COUNTS})"
+            for name in (*NAMED_SPECIALTIES, "other", "total_encounters")
+        ),
+    ]
+)

@@ -1,26 +1,24 @@
-"""Incremental loads: the result of a full refresh, for the work of the months and patients that changed."""
+"""Incremental loads: the result of a full refresh, for the work of the months and patients that changed.
+
+New rows are appended, and of the stored files only those that hold an outdated row are written again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import in_months
-from wardmill.operators.lookup import build_side, lookup
-from wardmill.operators.ordered import numbered
+from wardmill.operators.lookup import IdSet, build_side, lookup
+from wardmill.plans.amendments import current_lookups, under_master_ids
 from wardmill.plans.changes import current_events
-from wardmill.plans.encounters import encounters
-from wardmill.plans.journal import ChangeFollower, Delta, Update, journal_table
-from wardmill.plans.readmissions import new_readmissions, with_diagnoses
-from wardmill.plans.refresh import (
-    SURROGATE_IDS,
-    control_totals,
-    load_cost_summary,
-    load_readmissions,
-    refreshed,
-)
+from wardmill.plans.encounters import labelled
+from wardmill.plans.journal import ANALYTICS_JOURNAL, SOURCE_JOURNAL, ChangeFollower, Delta, Update, journal_table
+from wardmill.plans.readmissions import STAY_COLUMNS, new_readmissions
+from wardmill.plans.refresh import control_totals, load_cost_summary, load_readmissions, refreshed
 from wardmill.plans.source_layer import seed_source_table
 from wardmill.plans.summaries import (
     cost_summary,
@@ -45,9 +43,6 @@ from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.warehouse import Warehouse
 
-SOURCE_JOURNAL = journal_table(MEDICAL_EVENTS.name)
-ANALYTICS_JOURNAL = journal_table(MEDICAL_ENCOUNTERS.name)
-
 
 def source_event_follower(warehouse: Warehouse) -> ChangeFollower:
     """Keeps the stored source events current."""
@@ -56,7 +51,7 @@ def source_event_follower(warehouse: Warehouse) -> ChangeFollower:
         SOURCE_JOURNAL,
         known_events=lambda: warehouse.read(MEDICAL_EVENTS),
         table=MEDICAL_EVENTS,
-        update=lambda load, delta: replace_events(load, delta, delta.upserts()),
+        update=lambda load, delta: delta.swap_events(load, delta.upserts()),
     )
 
 
@@ -65,7 +60,7 @@ def analytics_follower(
 ) -> ChangeFollower:
     """Keeps the fact table, and the reports among ``tables``, current after a full refresh.
 
-    Events are labelled from the lookups as ``sources`` first read them.
+    Each batch looks anew for lookups that the warehouse has amended and for registrations that it has merged.
     """
     fact = warehouse.table(MEDICAL_ENCOUNTERS)
     if not fact.was_loaded():
@@ -73,27 +68,21 @@ def analytics_follower(
     sources.require_keyed(LOOKUP_TABLES)
 
     def update_fact(load: Load, delta: Delta) -> None:
-        replace_events(load, delta, encounters(delta.upserts(), **sources.lookups()))
-
-    def update_cost_summary(load: Load, delta: Delta) -> None:
-        replace_months(load, delta, cost_summary(fact.read_partitions(delta.months)))
+        lookups = current_lookups(sources, warehouse)
+        lookups["patients"] = delta.patients.rows_in(lookups["patients"], "patient_id", spread_by="patient_id")
+        delta.swap_events(load, labelled(delta.upserts(), **lookups))
 
-    def update_specialty_counts(load: Load, delta: Delta) -> None:
-        replace_months(load, delta, specialty_counts(fact.read_partitions(delta.months)))
+    def history(delta: Delta) -> DataFrame:
+        return delta.patients.rows_in(fact.read(), "patient_id")
 
-    def update_first_visits(load: Load, delta: Delta) -> None:
-        replace_first_visits(load, delta, first_visits(delta.of_touched_patients(fact.read())))
-
-    def update_readmissions(load: Load, delta: Delta) -> None:
-        coded = sources.medical_events.select("event_id", "patient_id", "diagnosis_code")
-        diagnoses = delta.of_touched_patients(current_events(coded, warehouse.read(ANALYTICS_JOURNAL)))
-        replace_pairs(load, delta, with_diagnoses(delta.of_touched_patients(fact.read()), diagnoses))
+    def update_monthly(load: Load, delta: Delta) -> None:
+        replace_months(load, delta.months, fact.read_partitions(delta.months))
 
     reports: dict[TableSpec, Update] = {
-        COST_SUMMARY: update_cost_summary,
-        FIRST_VISITS: update_first_visits,
-        READMISSION_ANALYSIS: update_readmissions,
-        SPECIALTY_COUNTS: update_specialty_counts,
+        COST_SUMMARY: update_monthly,
+        FIRST_VISITS: lambda load, delta: replace_patients(load, delta.patients, first_visits(history(delta))),
+        READMISSION_ANALYSIS: lambda load, delta: replace_pairs(load, delta, history(delta)),
+        SPECIALTY_COUNTS: update_monthly,
     }
     return ChangeFollower(
         warehouse,
@@ -102,6 +91,7 @@ def analytics_follower(
         table=MEDICAL_ENCOUNTERS,
         update=update_fact,
         reports={spec: update for spec, update in reports.items() if spec in tables},
+        prepare=lambda changes: under_master_ids(changes, warehouse),
     )
 
 
@@ -109,31 +99,34 @@ def cost_summary_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollo
     """Keeps a cost summary current without a fact table."""
 
     def update(load: Load, delta: Delta, events: DataFrame) -> None:
-        touched = events.where(in_months("admit_date", delta.months))
-        replace_months(load, delta, cost_summary(with_summary_labels(touched, sources)))
+        replace_months(load, delta.months, with_summary_labels(events, sources))
+
+    def in_touched_months(delta: Delta, rows: DataFrame) -> DataFrame:
+        return rows.where(in_months("admit_date", delta.months))
 
     columns = ("discharge_date", "physician_id", "admission_type_id", "total_cost")
-    return _report_follower(sources, warehouse, COST_SUMMARY, columns, update)
+    return _report_follower(sources, warehouse, COST_SUMMARY, columns, in_touched_months, update)
 
 
 def first_visit_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollower:
     """Keeps first visits, with their diagnosis, current without a fact table."""
 
-    def update(load: Load, delta: Delta, events: DataFrame) -> None:
-        history = delta.of_touched_patients(events)
-        replace_first_visits(load, delta, diagnosed_first_visits(history, sources.physicians, sources.admission_types))
+    def update(load: Load, delta: Delta, history: DataFrame) -> None:
+        visits = diagnosed_first_visits(history, sources.physicians, sources.admission_types)
+        replace_patients(load, delta.patients, visits)
 
     columns = ("discharge_date", "physician_id", "admission_type_id", "diagnosis_code")
-    return _report_follower(sources, warehouse, FIRST_VISITS, columns, update)
+    return _report_follower(sources, warehouse, FIRST_VISITS, columns, _of_touched_patients, update)
 
 
 def readmission_follower(sources: Sources, warehouse: Warehouse) -> ChangeFollower:
     """Keeps the readmission pairs current without a fact table."""
+    columns = ("discharge_date", "diagnosis_code")
+    return _report_follower(sources, warehouse, READMISSION_ANALYSIS, columns, _of_touched_patients, replace_pairs)
 
-    def update(load: Load, delta: Delta, events: DataFrame) -> None:
-        replace_pairs(load, delta, delta.of_touched_patients(events))
 
-    return _report_follower(sources, warehouse, READMISSION_ANALYSIS, ("discharge_date", "diagnosis_code"), update)
+def _of_touched_patients(delta: Delta, rows: DataFrame) -> DataFrame:
+    return delta.patients.rows_in(rows, "patient_id")
 
 
 def _report_follower(
@@ -141,48 +134,47 @@ def _report_follower(
     warehouse: Warehouse,
     spec: TableSpec,
     columns: Collection[str],
+    touched: Callable[[Delta, DataFrame], DataFrame],
     update: Callable[[Load, Delta, DataFrame], None],
 ) -> ChangeFollower:
-    """Gives ``update`` the current events as the journal laid over the source events, which are never copied.
+    """Gives ``update`` the ``touched`` current events: the journal laid over the source events, which are not copied.
 
     The source events must therefore stay as they were when the report was first loaded.
     """
-    journal = journal_table(spec.name)
-
-    def events(changes: DataFrame, *further_columns: str) -> DataFrame:
-        loaded = sources.medical_events.select("event_id", "patient_id", "admit_date", *further_columns)
-        return current_events(loaded, changes)
+    journal, placing = journal_table(spec.name), ("event_id", "patient_id", "admit_date")
 
     def reported_events() -> DataFrame:
-        return events(warehouse.read(journal).where(F.col("entry") <= warehouse.table(spec).version().position))
+        taken = warehouse.read(journal).where(F.col("entry") <= warehouse.table(spec).version().position)
+        return current_events(sources.medical_events.select(*placing), taken)
 
     def update_report(load: Load, delta: Delta) -> None:
-        update(load, delta, events(warehouse.read(journal), *columns))
+        loaded, changes = touched(delta, sources.medical_events.select(*placing, *columns)), warehouse.read(journal)
+        # Only events that were ever in the touched part need their changes reduced.
+        concerned = loaded.select("event_id").union(touched(delta, changes).select("event_id"))
+        current = current_events(loaded, materialize(changes.join(build_side(concerned), "event_id", "left_semi")))
+        update(load, delta, touched(delta, current))
 
     return ChangeFollower(warehouse, journal, reported_events, spec, update_report)
 
 
-def replace_events(load: Load, delta: Delta, fresh: DataFrame) -> None:
-    """Swap the changed events in a table kept by admission month. Other months' files are not touched."""
-    kept = delta.without_changed_events(load.table.read_partitions(delta.months))
-    load.replace_partitions(kept.unionByName(load.conform(fresh)), delta.months)
-    load.counts.update(delta.counts)
-
-
-def replace_months(load: Load, delta: Delta, fresh: DataFrame) -> None:
-    """Swap the touched months in a monthly report; a month without fresh rows disappears."""
-    period = load.spec.key[0]
-    kept = load.table.read().where(~in_months(period, delta.months))
-    load.overwrite(kept.unionByName(load.conform(_with_new_ids(load, fresh))), keyed=True)
+def replace_months(load: Load, months: Collection[date], encounters: DataFrame) -> None:
+    """Sum up these months of a monthly report anew from their encounters; a month without any disappears."""
+    if load.table.spec == COST_SUMMARY:
+        fresh = load.with_new_ids(cost_summary(encounters, load.spec.field("total_cost").type))
+    else:
+        fresh = specialty_counts(encounters)
+    kept = load.table.read().where(~in_months(load.spec.key[0], months))
+    load.overwrite(kept.unionByName(load.conform(fresh)), keyed=True)
 
 
-def replace_first_visits(load: Load, delta: Delta, fresh: DataFrame) -> None:
-    """Make the touched patients' rows equal to ``fresh``. Most come out as they were, and those are left alone."""
-    stored = delta.of_touched_patients(load.table.read(), spread_by="patient_id").select(fresh.columns)
+def replace_patients(load: Load, patients: IdSet, fresh: DataFrame) -> None:
+    """Make these patients' rows equal to ``fresh``. Most come out as they were, and those are left alone."""
+    stored = patients.rows_in(load.table.read(), "patient_id", spread_by=load.spec.key[0]).select(fresh.columns)
     both = stored.withColumn("balance", F.lit(-1)).union(fresh.withColumn("balance", F.lit(1)))
     balance = F.col("balance")
     moves = materialize(both.groupBy(fresh.columns).agg(F.sum(balance).alias("balance")).where(balance != 0))
-    _swap_rows(load, "patient_id", outdated=moves.where(balance < 0), fresh=moves.where(balance > 0))
+    among = patients.narrow(load.table.read(), "patient_id")
+    load.replace_keys(moves.where(balance < 0), load.with_new_ids(moves.where(balance > 0)), among)
 
 
 def replace_pairs(load: Load, delta: Delta, stays: DataFrame) -> None:
@@ -190,31 +182,19 @@ def replace_pairs(load: Load, delta: Delta, stays: DataFrame) -> None:
 
     Their other pairs cannot have changed, which spares most of the work on a stand-in id that every batch touches.
     """
-    stored = load.table.read().select("readmission_id", "initial_discharge", *load.spec.key)
-
-    def changed_as(role: str) -> DataFrame:
-        changed = delta.rows.select(F.col("event_id").alias(role))
-        return lookup(stored, changed, role, how="left_semi", spread_by="readmission_id")
-
-    outdated = materialize(changed_as("initial_event_id").unionByName(changed_as("readmit_event_id")))
-    fresh = new_readmissions(delta.upserts(), delta.without_changed_events(stays))
-    _swap_rows(load, "readmission_id", outdated, _with_new_ids(load, fresh))
-
 
-def _swap_rows(load: Load, id_column: str, outdated: DataFrame, fresh: DataFrame) -> None:
-    """Add the fresh rows, and rewrite only the partitions that hold an outdated one."""
-    partitions = outdated.agg(F.collect_set(load.spec.partitioning.expression())).first()[0]
-    kept = load.table.read_partitions(partitions).join(build_side(outdated.select(id_column)), id_column, "left_anti")
-    load.replace_partitions(kept.unionByName(load.conform(fresh)), partitions)
+    def outdated(stored: DataFrame) -> DataFrame:
+        ends = stored.withColumn("event_id", F.explode(F.array(*load.spec.key)))
+        return delta.events.rows_in(delta.patients.narrow(ends, "patient_id"), "event_id", spread_by="readmission_id")
 
+    def swapped(stored: DataFrame) -> DataFrame:
+        for role in load.spec.key:
+            changed = delta.rows.select(F.col("event_id").alias(role))
+            stored = lookup(stored, changed, role, how="left_anti", spread_by="readmission_id")
+        fresh = new_readmissions(delta.upserts(), delta.without_changed_events(stays).select(*STAY_COLUMNS))
+        return stored.unionByName(load.conform(load.with_new_ids(fresh)))
 
-def _with_new_ids(load: Load, rows: DataFrame) -> DataFrame:
-    """Number the rows on from the highest stored surrogate id, if their table has one."""
-    if load.spec not in SURROGATE_IDS:
-        return rows
-    name, order = SURROGATE_IDS[load.spec]
-    highest = F.coalesce(load.table.read().agg(F.max(name)).scalar(), F.lit(0))
-    return numbered(rows, name, order).withColumn(name, F.col(name) + highest)
+    load.rewrite(load.files_holding(outdated) if delta.alters_stored_events else [], swapped)
 
 
 def run_event_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -230,7 +210,7 @@ def run_event_upsert(spark: SparkSession, source_dir: str, target: str | None =
 def run_incremental_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Load all five analytics tables, apply the change log to them and return their control totals."""
     sources = Sources.in_folder(spark, source_dir)
-    warehouse = refreshed(spark, sources, target, ANALYTICS_TABLES)
+    warehouse = refreshed(spark, sources, target)
     analytics_follower(sources, warehouse).apply_backlog(sources.event_changes)
     return control_totals(warehouse)
 

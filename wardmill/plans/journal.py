@@ -7,6 +7,9 @@ remembers deletes too, so late and replayed changes drop out here.
 Each table then catches up with the journal, and publishes the number of the entry that it has reached
 together with its rows. After a stop at any point, the next call carries on with the tables that are behind.
 They take in all their missing entries at once, so a change that made one fail can be corrected by a later batch.
+
+A full refresh notes the last change that its sources include. Changes up to that one leave the journal, and are
+ignored if they arrive again.
 """
 
 from __future__ import annotations
@@ -14,22 +17,25 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import month_of
-from wardmill.operators.lookup import build_side, lookup
+from wardmill.operators.lookup import IdSet, build_side
 from wardmill.plans.changes import arrival_batches, latest_changes
 from wardmill.session import concurrently
 from wardmill.sources.loads import Load
-from wardmill.sources.schemas import BIGINT, DATE, EVENT_CHANGES, MEDICAL_EVENTS, TEXT
+from wardmill.sources.schemas import BIGINT, DATE, EVENT_CHANGES, MEDICAL_ENCOUNTERS, MEDICAL_EVENTS, TEXT
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Run, Warehouse
 
 DEFAULT_BACKLOG_BATCHES = 2
 
+# Stands for the last change that sources include when they are older than the whole change log.
+NO_CHANGES = -(2**63)
+
 
 def journal_table(name: str) -> TableSpec:
     """A journal of its own for each set of tables that is updated together."""
@@ -42,6 +48,15 @@ def journal_table(name: str) -> TableSpec:
     return TableSpec("staging", f"{name}_journal", (*EVENT_CHANGES.fields, *bookkeeping), key=("change_id",))
 
 
+SOURCE_JOURNAL = journal_table(MEDICAL_EVENTS.name)
+ANALYTICS_JOURNAL = journal_table(MEDICAL_ENCOUNTERS.name)
+
+
+def last_included_change(warehouse: Warehouse, spec: TableSpec) -> int:
+    """The last change that the sources included when the table was loaded from them."""
+    return warehouse.table(spec).version().basis.get("change_id", NO_CHANGES)
+
+
 @dataclass(frozen=True)
 class Delta:
     """The journal rows that a table has not seen, the admission months they touch, and what they do."""
@@ -50,6 +65,7 @@ class Delta:
     months: frozenset[date]
     counts: Mapping[str, int]
     entries: int
+    size: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Delta:
@@ -59,13 +75,14 @@ class Delta:
             "updated": was_stored & is_stored,
             "deleted": was_stored & ~is_stored,
         }
-        entries, old_months, new_months, *numbers = rows.agg(
+        size, entries, old_months, new_months, *numbers = rows.agg(
+            F.count("*"),
             F.size(F.collect_set("entry")),
             F.collect_set(month_of("previous_admit_date")),
             F.collect_set(F.when(is_stored, month_of("admit_date"))),
             *[F.count_if(condition) for condition in counts.values()],
         ).first()
-        return cls(rows, frozenset(old_months + new_months), dict(zip(counts, numbers, strict=True)), entries)
+        return cls(rows, frozenset(old_months + new_months), dict(zip(counts, numbers, strict=True)), entries, size)
 
     def upserts(self) -> DataFrame:
         """The events that were inserted or replaced, as they now stand. One entry names an event only once."""
@@ -75,10 +92,27 @@ class Delta:
     def without_changed_events(self, rows: DataFrame) -> DataFrame:
         return rows.join(build_side(self.rows.select("event_id")), "event_id", "left_anti")
 
-    def of_touched_patients(self, rows: DataFrame, spread_by: str = "event_id") -> DataFrame:
-        """The rows of the patients that a changed event belongs or belonged to."""
-        patients = self.rows.select(F.explode(F.array("patient_id", "previous_patient_id")).alias("patient_id"))
-        return lookup(rows, patients.distinct(), "patient_id", how="left_semi", spread_by=spread_by)
+    @property
+    def alters_stored_events(self) -> bool:
+        return bool(self.counts["updated"] or self.counts["deleted"])
+
+    @cached_property
+    def events(self) -> IdSet:
+        return IdSet(self.rows.select("event_id"), self.size)
+
+    @cached_property
+    def patients(self) -> IdSet:
+        """Those that a changed event belongs or belonged to."""
+        return IdSet(self.rows.select(F.explode(F.array("patient_id", "previous_patient_id"))), 2 * self.size)
+
+    def swap_events(self, load: Load, fresh: DataFrame) -> None:
+        """Put the fresh rows in place of the changed events, rewriting only the files that hold one of those."""
+        files = []
+        if self.alters_stored_events:
+            among = load.table.read_partitions(self.months) if load.spec.partitioning else None
+            files = load.files_holding(lambda stored: self.events.rows_in(stored, "event_id"), among)
+        load.rewrite(files, lambda stored: self.without_changed_events(stored).unionByName(load.conform(fresh)))
+        load.counts.update(self.counts)
 
 
 Update = Callable[[Load, Delta], None]
@@ -89,6 +123,7 @@ class ChangeFollower:
     """Applies batches of event changes to one table, and then to any reports that are derived from it.
 
     ``known_events`` gives ``event_id``, ``patient_id`` and ``admit_date`` of the events as that table holds them.
+    ``prepare`` may adjust the changes before they enter the journal.
     """
 
     warehouse: Warehouse
@@ -97,21 +132,28 @@ class ChangeFollower:
     table: TableSpec
     update: Update
     reports: Mapping[TableSpec, Update] | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def apply(self, changes: DataFrame, batch_id: str | None = None) -> None:
         """Apply one batch. Its borders, its order among others and repeated rows do not matter."""
         run = self.warehouse.start_run(batch_id)
+        changes = self._not_in_sources(self.prepare(changes) if self.prepare else changes)
         if self._position(self.table):
             self._extend_journal(run, changes)
         else:
             self._restart_journal(run, changes)
-        self._catch_up(run)
+        self.catch_up(run)
 
     def apply_backlog(self, changes: DataFrame, batches: int = DEFAULT_BACKLOG_BATCHES) -> None:
         """Work through a stored change log in order of arrival."""
         for batch in arrival_batches(changes, batches):
             self.apply(batch)
 
+    def _not_in_sources(self, changes: DataFrame) -> DataFrame:
+        """A change without an id stays, so that the journal rejects it."""
+        included = last_included_change(self.warehouse, self.table)
+        return changes if included == NO_CHANGES else changes.where(f"change_id > {included} OR change_id IS NULL")
+
     def _extend_journal(self, run: Run, changes: DataFrame) -> None:
         with run.loading(self.journal) as load:
             seen = _of_changed_events(load.table.read(), changes).select(
@@ -125,7 +167,7 @@ class ChangeFollower:
     def _restart_journal(self, run: Run, changes: DataFrame) -> None:
         """The table is new or was reloaded from the sources, so all changes so far are applied to it anew."""
         with run.loading(self.journal) as load:
-            changes = load.table.read().select(changes.columns).union(changes)
+            changes = self._not_in_sources(load.table.read()).select(changes.columns).union(changes)
             load.overwrite(self._entry(run, latest_changes(changes, "event_id"), changes), keyed=True)
 
     def _entry(self, run: Run, winners: DataFrame, changes: DataFrame) -> DataFrame:
@@ -138,7 +180,8 @@ class ChangeFollower:
         entry = winners.join(before, "event_id", "left")
         return entry.withColumns({"entry": F.lit(number).cast(BIGINT), "batch_id": F.lit(run.run_id)})
 
-    def _catch_up(self, run: Run) -> None:
+    def catch_up(self, run: Run) -> None:
+        """Bring every table to the end of the journal."""
         journal = self.warehouse.table(self.journal)
         newest = journal.version().number
         updates = {self.table: self.update, **(self.reports or {})}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import days_between, within_days
-from wardmill.operators.lookup import build_side
+from wardmill.operators.ordered import running, with_number_ranges
 from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.operators.skew import HeavyKeys
 from wardmill.operators.temporal import nearest
@@ -36,6 +36,8 @@ _READMIT_COLUMNS = {
     "admit_date": "readmit_date",
     "diagnosis_code": "readmit_diagnosis",
 }
+STAY_COLUMNS = ("patient_id", *_INITIAL_COLUMNS)
+_NUMBERING_COLUMNS = ("window_number", "id_offset")
 
 
 def readmissions(
@@ -43,7 +45,7 @@ def readmissions(
 ) -> DataFrame:
     """Every pair of a discharge and a readmission, with both diagnoses and a flag per entry of ``flag_days``.
 
-    ``stays`` are events, or encounters ``with_diagnoses``.
+    ``stays`` are events, or encounters as they are stored.
     """
     return _pairs(stays, stays, window_days, flag_days, crowded_patients(stays))
 
@@ -59,10 +61,33 @@ def new_readmissions(
     return from_new.union(_pairs(others, new, window_days, flag_days, crowded))
 
 
-def with_diagnoses(encounters: DataFrame, events: DataFrame) -> DataFrame:
-    """The encounters' stays with the diagnosis that only the events hold."""
-    stays = encounters.join(build_side(events.select("event_id", "diagnosis_code")), "event_id", "left")
-    return stays.select("patient_id", *_INITIAL_COLUMNS)
+def numbered_readmissions(stays: DataFrame) -> DataFrame:
+    """The ``readmissions`` with a ``readmission_id`` from 1 without gaps, worked out before any pair is formed.
+
+    Each discharge opens a window, and a patient's windows close in the order in which they opened. An admission
+    therefore pairs with a run of consecutive windows, from those closed so far to those opened so far. It reserves
+    that many ids, and a pair takes the one at its window's place in the run.
+    """
+    step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
+    days = F.array(F.date_add("discharge_date", 1), F.date_add("discharge_date", READMISSION_DAYS + 1), "admit_date")
+    opens, closes, is_admission = (step == index for index in range(3))
+    timeline = running(
+        stays.select(*STAY_COLUMNS, F.posexplode(days).alias("step", "day")).dropna(subset="day"),
+        ["patient_id"],
+        ["day", "step", "event_id"],
+        sums={"opened": opens.cast("long"), "closed": closes.cast("long")},
+        keys_like=stays,
+    )
+    ends = materialize(timeline.where(opens | (is_admission & (opened > closed))).drop("day"))
+    admissions = with_number_ranges(ends.where(is_admission), "first_id", opened - closed, "event_id")
+    pairs = _pairs(
+        ends.where(opens).withColumn("window_number", opened),
+        admissions.withColumn("id_offset", F.col("first_id") - closed - 1),
+        READMISSION_DAYS,
+        FLAG_DAYS,
+        crowded_patients(stays),
+    )
+    return pairs.withColumn("readmission_id", F.col("id_offset") + F.col("window_number")).drop(*_NUMBERING_COLUMNS)
 
 
 def _pairs(
@@ -74,7 +99,7 @@ def _pairs(
 
 def _renamed(stays: DataFrame, names: Mapping[str, str]) -> DataFrame:
     present = [F.col(old).alias(new) for old, new in names.items() if old in stays.columns]
-    return stays.select("patient_id", *present)
+    return stays.select("patient_id", *present, *[name for name in _NUMBERING_COLUMNS if name in stays.columns])
 
 
 def crowded_patients(stays: DataFrame) -> HeavyKeys:

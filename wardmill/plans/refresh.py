@@ -13,8 +13,9 @@ from wardmill.functions.dates import month_of
 from wardmill.functions.money import as_total, cost_total
 from wardmill.operators.ordered import numbered
 from wardmill.plans.changes import current_events
-from wardmill.plans.encounters import encounters, labelled
-from wardmill.plans.readmissions import readmissions, with_diagnoses
+from wardmill.plans.encounters import labelled
+from wardmill.plans.journal import ANALYTICS_JOURNAL, NO_CHANGES, last_included_change
+from wardmill.plans.readmissions import numbered_readmissions
 from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
 from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
@@ -24,6 +25,7 @@ from wardmill.sources.schemas import (
     COST_SUMMARY,
     FIRST_VISITS,
     LOAD_TIMESTAMP,
+    LOOKUP_TABLES,
     MEDICAL_ENCOUNTERS,
     READMISSION_ANALYSIS,
     SOURCE_TABLES,
@@ -33,13 +35,6 @@ from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec, timestamp_literal
 from wardmill.sources.warehouse import Run, Warehouse
 
-# The tables that have a surrogate id: its column, and the order in which rows are numbered. Pairs can far
-# outnumber the events, so they are not shuffled for the sake of an order.
-SURROGATE_IDS = {
-    COST_SUMMARY: ("summary_id", COST_SUMMARY.key),
-    READMISSION_ANALYSIS: ("readmission_id", ()),
-}
-
 
 def refresh_all(
     sources: Sources,
@@ -47,31 +42,36 @@ def refresh_all(
     tables: Collection[TableSpec] = ANALYTICS_TABLES,
     *,
     one_by_one: bool = False,
+    through_change: int | None = None,
+    total_digits: int | None = None,
 ) -> None:
     """Reload the named analytics tables. Each is replaced in one step, or stays as it was if its load fails.
 
     Tables that an earlier attempt at the same run has loaded are skipped. The reports do not depend on each
     other and load side by side; ``one_by_one`` loads them in order and stops at the first failure.
+
+    ``through_change`` is the last ``change_id`` that the sources include. Later changes that the warehouse has taken
+    are laid over them. By default the sources are taken to include every change applied so far.
+    ``total_digits`` widens the cost summary's total, from then on, for groups that cost a trillion or more.
     """
     warehouse = run.warehouse
     warehouse.create_tables(ANALYTICS_TABLES)
     pending = [spec for spec in ANALYTICS_TABLES if spec in tables and not run.has_loaded(spec)]
 
-    # Position 0 tells the incremental jobs that a table has started over from the sources.
+    fact = warehouse.table(MEDICAL_ENCOUNTERS)
     if MEDICAL_ENCOUNTERS in pending:
-        with run.loading(MEDICAL_ENCOUNTERS, position=0) as load:
-            load_medical_encounters(load, sources)
-    stored = warehouse.read(MEDICAL_ENCOUNTERS)
-    report_loads: dict[TableSpec, Callable[[Load], None]] = {
-        COST_SUMMARY: lambda load: load_cost_summary(load, stored),
-        FIRST_VISITS: lambda load: load_first_visits(load, stored),
-        READMISSION_ANALYSIS: lambda load: load_readmissions(load, stored, sources.medical_events),
-        SPECIALTY_COUNTS: lambda load: load_specialty_counts(load, stored),
+        reload_encounters(run, sources, through_change)
+    report_loads: dict[TableSpec, Callable[[Load, DataFrame], None]] = {
+        COST_SUMMARY: partial(load_cost_summary, total_digits=total_digits),
+        FIRST_VISITS: load_first_visits,
+        READMISSION_ANALYSIS: load_readmissions,
+        SPECIALTY_COUNTS: load_specialty_counts,
     }
 
     def reload(spec: TableSpec) -> None:
-        with run.loading(spec, position=0) as load:
-            report_loads[spec](load)
+        with run.loading(spec, fact.version().position) as load:
+            load.note_basis()
+            report_loads[spec](load, fact.read())
 
     reports = [partial(reload, spec) for spec in pending if spec in report_loads]
     if one_by_one:
@@ -81,25 +81,41 @@ def refresh_all(
         concurrently(warehouse.spark, reports)
 
 
-def load_medical_encounters(load: Load, sources: Sources) -> None:
-    """The sources are checked before any join, because a repeated lookup key would multiply events."""
-    sources.require_keyed(SOURCE_TABLES)
-    load.overwrite(encounters(sources.medical_events, **sources.lookups()), keyed=True)
-
-
-def load_cost_summary(load: Load, encounters: DataFrame) -> None:
-    load.overwrite(numbered(cost_summary(encounters), *SURROGATE_IDS[COST_SUMMARY]), keyed=True)
+def reload_encounters(run: Run, sources: Sources, through_change: int | None = None) -> None:
+    """Reload the fact table, and drop the changes that the sources now include from the journal."""
+    warehouse = run.warehouse
+    journal = warehouse.table(ANALYTICS_JOURNAL)
+    has_changes = bool(journal.version().folders)
+    if through_change is None:
+        through_change = last_included_change(warehouse, MEDICAL_ENCOUNTERS)
+        if has_changes:
+            through_change = max(through_change, journal.read().agg(F.max("change_id")).first()[0])
+    later_changes = journal.read().where(F.col("change_id") > through_change)
+
+    with run.loading(MEDICAL_ENCOUNTERS, position=journal.version().number) as load:
+        # The sources are checked before any join, because a repeated lookup key would multiply events.
+        sources.require_keyed(SOURCE_TABLES)
+        events = current_events(sources.medical_events, later_changes) if has_changes else sources.medical_events
+        stored_lookups = {spec.name: warehouse.table(spec).version().number for spec in LOOKUP_TABLES}
+        load.note_basis(change_id=through_change, version=load.table.version().number + 1, **stored_lookups)
+        load.overwrite(labelled(events, **sources.lookups(), keys_like=sources.medical_events), keyed=True)
+    if has_changes:
+        run.overwrite(ANALYTICS_JOURNAL, later_changes)
+
+
+def load_cost_summary(load: Load, encounters: DataFrame, total_digits: int | None = None) -> None:
+    if total_digits:
+        load.widen("total_cost", total_digits)
+    summary = cost_summary(encounters, load.spec.field("total_cost").type)
+    load.overwrite(numbered(summary, COST_SUMMARY.surrogate_id, COST_SUMMARY.key), keyed=True)
 
 
 def load_first_visits(load: Load, encounters: DataFrame) -> None:
     load.overwrite(first_visits(encounters), keyed=True)
 
 
-def load_readmissions(load: Load, stays: DataFrame, diagnoses_from: DataFrame | None = None) -> None:
-    """Encounters get their diagnoses before they are paired, and once for both sides, as pairs can be far more."""
-    if diagnoses_from is not None:
-        stays = materialize(with_diagnoses(stays, diagnoses_from))
-    load.overwrite(numbered(readmissions(stays), *SURROGATE_IDS[READMISSION_ANALYSIS]), keyed=True)
+def load_readmissions(load: Load, stays: DataFrame) -> None:
+    load.overwrite(numbered_readmissions(stays), keyed=True)
 
 
 def load_specialty_counts(load: Load, encounters: DataFrame) -> None:
@@ -145,59 +161,70 @@ def encounter_layout(warehouse: Warehouse) -> DataFrame:
 
 
 def refreshed(
-    spark: SparkSession, sources: Sources, target: str | None, tables: Collection[TableSpec]
+    spark: SparkSession, sources: Sources, target: str | None, tables: Collection[TableSpec] = ANALYTICS_TABLES
 ) -> Warehouse:
-    """The warehouse at ``target`` after a new run has loaded the fact table and the named reports."""
+    """The warehouse at ``target`` with the fact table and the named reports loaded from before the change log."""
     warehouse = Warehouse(spark, target)
-    refresh_all(sources, warehouse.start_run(), {MEDICAL_ENCOUNTERS, *tables})
+    refresh_all(sources, warehouse.start_run(), {MEDICAL_ENCOUNTERS, *tables}, through_change=NO_CHANGES)
     return warehouse
 
 
 def run_daily_refresh(
-    spark: SparkSession, source_dir: str, target: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_id: str | None = None,
+    through_change: int | None = None,
+    total_digits: int | None = None,
 ) -> DataFrame:
     """The scheduler's entry point: rebuild all five analytics tables and return their control totals.
 
-    Pass the same ``run_id`` again to finish a refresh that stopped midway.
+    Pass the same ``run_id`` again to finish a refresh that stopped midway. See ``refresh_all`` for the rest.
     """
     warehouse = Warehouse(spark, target)
     run = warehouse.resume_run(run_id) if run_id else warehouse.start_run()
-    refresh_all(Sources.in_folder(spark, source_dir), run)
+    refresh_all(Sources.in_folder(spark, source_dir), run, through_change=through_change, total_digits=total_digits)
     return control_totals(warehouse)
 
 
-def _reloaded(spark: SparkSession, source_dir: str, target: str | None, spec: TableSpec) -> DataFrame:
-    return refreshed(spark, Sources.in_folder(spark, source_dir), target, [spec]).read(spec)
+def _reloaded(
+    spark: SparkSession, source_dir: str, target: str | None, spec: TableSpec, total_digits: int | None = None
+) -> Warehouse:
+    sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
+    refresh_all(sources, warehouse.start_run(), {MEDICAL_ENCOUNTERS, spec}, total_digits=total_digits)
+    return warehouse
 
 
 def run_encounter_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Reload the fact table and return its stored rows."""
-    return _reloaded(spark, source_dir, target, MEDICAL_ENCOUNTERS)
+    return _reloaded(spark, source_dir, target, MEDICAL_ENCOUNTERS).read(MEDICAL_ENCOUNTERS)
 
 
-def run_cost_summary_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def run_cost_summary_load(
+    spark: SparkSession, source_dir: str, target: str | None = None, total_digits: int | None = None
+) -> DataFrame:
     """Reload the fact table and the cost summary, and return the stored summary."""
-    return _reloaded(spark, source_dir, target, COST_SUMMARY)
+    return _reloaded(spark, source_dir, target, COST_SUMMARY, total_digits).read(COST_SUMMARY)
 
 
 def run_first_visit_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Reload the fact table and the first visits, and return the stored visits."""
-    return _reloaded(spark, source_dir, target, FIRST_VISITS)
+    return _reloaded(spark, source_dir, target, FIRST_VISITS).read(FIRST_VISITS)
 
 
 def run_readmission_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Reload the fact table and the readmission pairs, and return the stored pairs."""
-    return _reloaded(spark, source_dir, target, READMISSION_ANALYSIS)
+    return _reloaded(spark, source_dir, target, READMISSION_ANALYSIS).read(READMISSION_ANALYSIS)
 
 
 def run_specialty_count_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Reload the fact table and the specialty crosstab, and return the stored crosstab."""
-    return _reloaded(spark, source_dir, target, SPECIALTY_COUNTS)
+    return _reloaded(spark, source_dir, target, SPECIALTY_COUNTS).read(SPECIALTY_COUNTS)
 
 
 def run_encounter_layout(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Reload the fact table and describe each stored month."""
-    return encounter_layout(refreshed(spark, Sources.in_folder(spark, source_dir), target, ()))
+    return encounter_layout(_reloaded(spark, source_dir, target, MEDICAL_ENCOUNTERS))
 
 
 def run_recent_period_reload(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from wardmill.plans import equivalent_sql as loads
 from wardmill.plans.encounters import ENCOUNTER_COLUMNS
 from wardmill.plans.equivalent_sql import CURRENT_EVENTS, CURRENT_PHYSICIANS, cost_total, encounters, month_of
-from wardmill.sources.schemas import FEEDS, MEDICAL_EVENTS, PATIENTS, PHYSICIANS, SOURCE_TABLES, TEXT
+from wardmill.sources.schemas import ANALYTICS_TABLES, FEEDS, MEDICAL_EVENTS, PATIENTS, PHYSICIANS, SOURCE_TABLES, TEXT
+from wardmill.staging.equivalent_sql import over_current_sources
 
 _UNION = "\nUNION ALL\n"
 _LOOKUPS = ("patient", "physician", "admission_type", "discharge_type")
@@ -124,3 +126,15 @@ FROM (
 )
 GROUP BY 1
 """
+
+_LOADED = (loads.ENCOUNTERS, loads.COST_SUMMARY, loads.FIRST_VISITS, loads.READMISSIONS, loads.SPECIALTY_COUNTS)
+
+WAREHOUSE_AUDIT = _UNION.join(
+    f"""SELECT '{spec.name}' AS table_name, count(was) AS stored_rows, count(due) AS due_rows,
+           count(*) - stored_rows AS missing_rows, count(*) - due_rows AS surplus_rows,
+           count(*) FILTER (was <> due) AS changed_rows, missing_rows + surplus_rows + changed_rows = 0 AS in_sync
+    FROM (SELECT *, to_json(loaded)::VARCHAR AS was FROM ({rows}) loaded)
+    FULL JOIN (SELECT *, to_json(fresh)::VARCHAR AS due FROM ({over_current_sources(rows)}) fresh)
+    USING ({", ".join(spec.key)})"""
+    for spec, rows in zip(ANALYTICS_TABLES, _LOADED, strict=True)
+)

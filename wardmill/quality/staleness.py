@@ -101,21 +101,27 @@ def reconcile_reports(cost_summary: DataFrame, specialty_counts: DataFrame, even
     return months.withColumns(filled).withColumn("in_balance", in_balance)
 
 
+def reconcile_warehouse(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """``reconcile_reports`` for the reports as they stand in a warehouse, which is only read."""
+    return reconcile_reports(warehouse.read(COST_SUMMARY), warehouse.read(SPECIALTY_COUNTS), events)
+
+
 def run_stale_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which loaded encounters the pending changes make stale, and in which columns."""
     return stale_encounters(Sources.in_folder(spark, source_dir))
 
 
 def run_reconciliation(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Store both monthly reports, and check them against the events with the pending changes applied."""
+    """Check the stored monthly reports against the events with the pending changes applied.
+
+    A report that the target does not hold yet is loaded first. One that it holds is left as it is.
+    """
     sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
-    labelled_events = with_summary_labels(sources.medical_events, sources)
     run = warehouse.start_run()
-    with run.loading(COST_SUMMARY, position=0) as load:
-        load_cost_summary(load, labelled_events)
-    with run.loading(SPECIALTY_COUNTS, position=0) as load:
-        load_specialty_counts(load, labelled_events)
+    for spec, load_report in ((COST_SUMMARY, load_cost_summary), (SPECIALTY_COUNTS, load_specialty_counts)):
+        if not warehouse.table(spec).was_loaded():
+            with run.loading(spec, position=0) as load:
+                load_report(load, with_summary_labels(sources.medical_events, sources))
 
     costs = sources.medical_events.select("event_id", "admit_date", "total_cost")
-    current = current_events(costs, sources.event_changes)
-    return reconcile_reports(warehouse.read(COST_SUMMARY), warehouse.read(SPECIALTY_COUNTS), current)
+    return reconcile_warehouse(warehouse, current_events(costs, sources.event_changes))

@@ -153,6 +153,40 @@ def top_diagnoses(events: DataFrame, physicians: DataFrame, top: int = TOP_DIAGN
     return categories.withColumn("cost_rank", F.rank().over(by_cost)).where(F.col("cost_rank") <= top)
 
 
+def cost_change_drivers(events: DataFrame, physicians: DataFrame) -> DataFrame:
+    """Each specialty's cost against the year before, as three indexes whose product is the whole change.
+
+    ``volume_index`` is the change in encounters. Pricing this year's encounters at last year's mean for their diagnosis
+    category, or at last year's overall mean for a new category, then parts the change in case mix, ``mix_index``, from
+    that in the cost of comparable cases, ``price_index``. An index without anything to divide by is null.
+    """
+    year = ["specialty", "admit_year"]
+    cells = materialize(
+        _costed(events, physicians)
+        .groupBy("specialty", F.year("admit_date").alias("admit_year"), diagnosis_category().alias("category"))
+        .agg(F.count("*").alias("cases"), F.sum("total_cost").alias("cost"))
+    )
+    earlier = cells.withColumn("admit_year", F.col("admit_year") + 1)
+    prices = earlier.select(*year, "category", ratio("cost", "cases").alias("price"))
+    prior = earlier.groupBy(year).agg(F.sum("cases").alias("prior_count"), cost_total("cost").alias("prior_cost"))
+    current = cells.join(prices, [*year, "category"], "left").groupBy(year)
+    years = current.agg(
+        F.sum("cases").alias("encounter_count"),
+        cost_total("cost").alias("total_cost"),
+        or_zero(F.sum(F.col("cases") * F.col("price"))).alias("repriced"),
+        or_zero(F.sum(F.when(F.isnull("price"), F.col("cases")))).alias("new_cases"),
+    ).join(prior, year)
+    prior_mean = ratio("prior_cost", "prior_count")
+    at_prior_prices = F.col("repriced") + F.col("new_cases") * prior_mean
+    return years.select(
+        *year,
+        *("encounter_count", "total_cost", "prior_count", "prior_cost"),
+        ratio("encounter_count", "prior_count").alias("volume_index"),
+        ratio(at_prior_prices, F.col("encounter_count") * prior_mean).alias("mix_index"),
+        ratio("total_cost", at_prior_prices).alias("price_index"),
+    )
+
+
 def run_fiscal_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encounters and cost by fiscal year, quarter and specialty, with subtotals."""
     sources = Sources.in_folder(spark, source_dir)
@@ -180,3 +214,9 @@ def run_top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten costliest diagnosis categories of each specialty and year."""
     sources = Sources.in_folder(spark, source_dir)
     return top_diagnoses(sources.medical_events, sources.physicians)
+
+
+def run_cost_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each specialty's yearly cost change comes from volume, case mix and cost per case."""
+    sources = Sources.in_folder(spark, source_dir)
+    return cost_change_drivers(sources.medical_events, sources.physicians)

@@ -5,7 +5,15 @@ These favour the obvious way over the scalable one, so that they share no tricks
 
 from __future__ import annotations
 
-from wardmill.plans.equivalent_sql import cost_total, exact_mean, labelled, month_of, specialty_crosstab
+from wardmill.plans.equivalent_sql import (
+    CURRENT_EVENTS,
+    cost_total,
+    exact_mean,
+    labelled,
+    month_of,
+    specialty_crosstab,
+    with_tables,
+)
 
 STAYS = labelled()
 
@@ -384,3 +392,37 @@ HEAVY_IDS = "\nUNION ALL\n".join(
     WHERE {name} IS NOT NULL GROUP BY ALL HAVING count(*) * 10000 >= total_rows"""
     for name in ("patient_id", "physician_id")
 )
+
+COST_CHANGE_DRIVERS = f"""
+WITH costed AS (
+    SELECT specialty, year(admit_date)::INT AS admit_year, category, total_cost AS cost
+    FROM {STAYS} WHERE total_cost IS NOT NULL
+), prices AS (
+    SELECT specialty, admit_year + 1 AS admit_year, category, sum(cost)::DOUBLE / count(*) AS price
+    FROM costed GROUP BY ALL
+), earlier AS (
+    SELECT specialty, admit_year + 1 AS admit_year, count(*) AS prior_count, {cost_total("cost")} AS prior_cost,
+           prior_cost::DOUBLE / prior_count AS prior_mean
+    FROM costed GROUP BY 1, 2
+)
+SELECT specialty, admit_year, count(*) AS encounter_count, {cost_total("cost")} AS total_cost, prior_count, prior_cost,
+       encounter_count / prior_count AS volume_index,
+       fsum(coalesce(price, prior_mean)) / nullif(encounter_count * prior_mean, 0) AS mix_index,
+       total_cost::DOUBLE / nullif(fsum(coalesce(price, prior_mean)), 0) AS price_index
+FROM costed JOIN earlier USING (specialty, admit_year) LEFT JOIN prices USING (specialty, admit_year, category)
+GROUP BY specialty, admit_year, prior_count, prior_cost, prior_mean
+"""
+
+PUBLISHED_REPORT_TOTALS = with_tables(
+    "\nUNION ALL\n".join(
+        f"""SELECT '{name}' AS report_name, count(*) AS row_count, coalesce(sum({count}), 0)::BIGINT AS count_total,
+        coalesce(sum({rate}), 0)::DOUBLE AS rate_total FROM ({report})"""
+        for name, report, count, rate in (
+            ("readmission_rates", READMISSION_RATES, "readmitted_30", "rate_7"),
+            ("physician_performance", PHYSICIAN_PERFORMANCE, "patient_count", "readmission_rate"),
+            ("cohort_activity", COHORT_ACTIVITY, "active_patients", "active_share"),
+            ("discharge_outcomes", DISCHARGE_OUTCOMES, "encounter_count", "outcome_share * encounter_count"),
+        )
+    ),
+    medical_events=CURRENT_EVENTS,
+)

@@ -68,5 +68,11 @@ class OwnFolder(Folder):
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
+    def publish_as(self, location: str) -> None:
+        """Give the finished folder its final name, under which nothing may exist yet."""
+        target = self._hadoop_path(location)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(f"{location} was written by another job")
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)

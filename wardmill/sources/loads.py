@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Collection
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wardmill.operators.lookup import build_side
+from wardmill.operators.ordered import numbered
 from wardmill.sources.constraints import LoadRejected, require_keyed, row_rules, violations
 from wardmill.sources.files import OwnFolder
 from wardmill.sources.scratch import materialize
-from wardmill.sources.tables import StoredTable, Version, partition_of
+from wardmill.sources.tables import StoredTable, Version, folder_of
+
+Rewrite = Callable[[DataFrame], DataFrame]
+
+_FILE = "_stored_in"
 
 
 class Load:
@@ -24,13 +31,28 @@ class Load:
 
     def __init__(self, table: StoredTable, run_id: str, load_time: datetime, position: int | None = None):
         self.table = table
-        self.spec = table.spec
         self.rows_written = 0
         self.counts: dict[str, int] = {}
-        self._run_id = run_id
         self._load_time = load_time
-        self._base = table.version()
-        self._position = self._base.position if position is None else position
+        base = table.version()
+        position = base.position if position is None else position
+        self._next = replace(base, number=base.number + 1, run_id=run_id, position=position)
+        self.spec = table.spec.with_digits(base.digits)
+
+    def widen(self, column: str, digits: int) -> None:
+        """Store a decimal column with this precision from now on. Only an ``overwrite`` may follow."""
+        self._next = replace(self._next, digits={**self._next.digits, column: digits})
+        self.spec = self.spec.with_digits(self._next.digits)
+
+    def note_basis(self, **basis: int) -> None:
+        """Mark this as a full load, and note what it is made from."""
+        self._next = replace(self._next, basis={"run_id": self._next.run_id, **basis})
+
+    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+        """Number the rows on from the highest surrogate id so far, if the table has one."""
+        if not (name := self.spec.surrogate_id):
+            return rows
+        return numbered(rows, name).withColumn(name, F.col(name) + self._next.highest_id)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows as the table stores them, with defaults and this load's timestamp where they lack one."""
@@ -38,11 +60,11 @@ class Load:
 
     def overwrite(self, rows: DataFrame, *, keyed: bool = False) -> None:
         """Replace the whole table."""
-        self._store(rows, kept=(), check_key=not keyed)
+        self._store(rows, replace(self._next, folders=(), retired=(), highest_id=0), check_key=not keyed)
 
     def append(self, rows: DataFrame, *, keyed: bool = False) -> None:
         """Add rows. A key that is repeated among them or already stored rejects them all."""
-        self._store(rows, kept=self._base.folders, check_key=not keyed)
+        self._store(rows, self._next, check_key=not keyed)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
@@ -50,41 +72,64 @@ class Load:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows that share a key with the given ones, and keep all others."""
-        if self._base.folders:
+        if self._next.folders:
             given = materialize(self.conform(rows))
-            kept = self.table.read().join(given, list(self.spec.key), "left_anti")
-            self.overwrite(kept.unionByName(given), keyed=True)
+            self.replace_keys(given, given)
             self.counts["upserted"] = given.count()
         else:
             self.overwrite(rows, keyed=True)
             self.counts["upserted"] = self.rows_written
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[date]) -> None:
-        """Drop the named partitions and add the rows, in one step. A partition that gets no rows disappears."""
-        kept = [folder for folder in self._base.folders if partition_of(folder) not in partitions]
-        self._store(rows, kept=kept, check_key=False)
+    def replace_keys(self, outdated: DataFrame, fresh: DataFrame, among: DataFrame | None = None) -> None:
+        """Drop the stored rows that share a key with an ``outdated`` one and add the ``fresh`` ones, in one step."""
+        key = list(self.spec.key)
+        keys = build_side(outdated.select(key))
+        files = self.files_holding(lambda stored: stored.join(keys, key, "left_semi"), among)
+        self.rewrite(files, lambda stored: stored.join(keys, key, "left_anti").unionByName(self.conform(fresh)))
+
+    def files_holding(self, pick: Rewrite, among: DataFrame | None = None) -> list[str]:
+        """The files with a row that ``pick`` lets through. ``among`` narrows the search to a read of the table."""
+        stored = self.table.read() if among is None else among
+        if not stored.inputFiles():
+            return []
+        levels = 3 if self.spec.partitioning else 2
+        located = stored.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -levels))
+        return sorted(file for (file,) in pick(located).select(_FILE).distinct().collect())
+
+    def rewrite(self, files: Collection[str], change: Rewrite) -> None:
+        """Replace these files by what ``change`` makes of their rows. All other files stay as they are."""
+        rows = change(self.table.read_version(replace(self._next, folders=tuple(files), retired=())))
+        retired = (*self._next.retired, *files)
+        emptied = {folder for folder, others in self.table.files_beside(retired).items() if not others}
+        kept = replace(
+            self._next,
+            folders=tuple(folder for folder in self._next.folders if folder not in emptied),
+            retired=tuple(file for file in retired if folder_of(file) not in emptied),
+        )
+        self._store(rows, kept, check_key=False)
 
     def keep(self) -> None:
         """Publish the rows as they are, to record that the table has reached this load's position."""
-        self._publish(self._base.folders)
+        self.table.publish(self._next)
 
-    def _store(self, rows: DataFrame, kept: Sequence[str], check_key: bool) -> None:
+    def _store(self, rows: DataFrame, kept: Version, check_key: bool) -> None:
         staged = OwnFolder(self.table.spark, self.table.data_location)
         try:
-            self.rows_written = self._write(self.conform(rows), staged.location)
+            self.rows_written, highest_id = self._write(self.conform(rows), staged.location)
             if self.spec.partitioning:
-                folders = [*kept, *(f"{staged.name}/{name}" for name in staged.names())]
+                added = [f"{staged.name}/{name}" for name in staged.names()]
             else:
-                folders = [*kept, staged.name] if self.rows_written else kept
+                added = [staged.name] if self.rows_written else []
+            version = replace(kept, folders=(*kept.folders, *added), highest_id=max(kept.highest_id, highest_id))
             if check_key:
-                require_keyed({self.spec: self.table.read_folders(folders).select(*self.spec.key)})
+                require_keyed({self.spec: self.table.read_version(version).select(*self.spec.key)})
         except Exception:
             staged.remove()
             raise
-        self._publish(folders)
+        self.table.publish(version)
 
-    def _write(self, rows: DataFrame, location: str) -> int:
-        """Write the rows in the table's layout and return their number."""
+    def _write(self, rows: DataFrame, location: str) -> tuple[int, int]:
+        """Write the rows in the table's layout, and return their number and their highest surrogate id."""
         partition_by = []
         if layout := self.spec.partitioning:
             rows = rows.withColumn(layout.name, layout.expression())
@@ -96,15 +141,13 @@ class Load:
 
         rules, seen = row_rules(self.spec), Observation()
         breaches = (f"count_if({broken})" for broken in rules.values())
-        rows = rows.observe(seen, F.expr(f"array({', '.join(['count(*)', *breaches])}) AS counts"))
+        figures = ["count(*)", f"coalesce(max({self.spec.surrogate_id or 0}), 0)", *breaches]
+        rows = rows.observe(seen, F.expr(f"array({', '.join(figures)}) AS counts"))
         if order:
             rows = rows.sortWithinPartitions(*order)
         rows.write.mode("append").partitionBy(*partition_by).parquet(location)
 
-        row_count, *breach_counts = seen.get["counts"]
+        row_count, highest_id, *breach_counts = seen.get["counts"]
         if broken_rules := violations(self.spec, rules, breach_counts):
             raise LoadRejected(broken_rules)
-        return row_count
-
-    def _publish(self, folders: Sequence[str]) -> None:
-        self.table.publish(Version(self._base.number + 1, tuple(folders), self._run_id, self._position))
+        return row_count, highest_id

@@ -41,7 +41,7 @@ NAMED_SPECIALTIES = {
     "pediatrics": "Pediatrics",
 }
 
-LOAD_TIMESTAMP = Field("load_timestamp", TIMESTAMP, default=Default.LOAD_TIME)
+LOAD_TIMESTAMP = Field("load_timestamp", TIMESTAMP, default=Default.LOAD_TIME, internal=True)
 RECEIVED_AT = Field("received_at", TIMESTAMP, required=True)
 CHANGE_ID = Field("change_id", BIGINT, required=True)
 BY_ADMIT_MONTH = Partitioning("admit_month", "admit_date", "month")
@@ -221,6 +221,8 @@ MEDICAL_ENCOUNTERS = TableSpec(
         Field("patient_age", INT),
         Field("age_group", TEXT, max_length=20),
         Field("total_cost", MONEY),
+        # The source event's, kept so that the readmission pairs see the same state of the sources as this table.
+        Field("diagnosis_code", TEXT, internal=True),
         LOAD_TIMESTAMP,
     ),
     key=("event_id",),
@@ -244,6 +246,7 @@ COST_SUMMARY = TableSpec(
         LOAD_TIMESTAMP,
     ),
     key=("summary_period", "admission_type", "specialty"),
+    surrogate_id="summary_id",
 )
 
 FIRST_VISITS = TableSpec(
@@ -283,6 +286,7 @@ READMISSION_ANALYSIS = TableSpec(
     ),
     key=("initial_event_id", "readmit_event_id"),
     partitioning=Partitioning("discharge_year", "initial_discharge", "year"),
+    surrogate_id="readmission_id",
 )
 
 SPECIALTY_COUNTS = TableSpec(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from enum import Enum
 from typing import Literal
@@ -28,11 +29,14 @@ def timestamp_literal(moment: datetime) -> Column:
 
 @dataclass(frozen=True)
 class Field:
+    """A column. An ``internal`` one is stored for the loads' own use and left out of what reports read."""
+
     name: str
     type: DataType
     required: bool = False
     max_length: int | None = None
     default: bool | int | Default | None = None
+    internal: bool = False
 
     def parse(self, text: Column) -> Column:
         """The value that the text stands for; null if it does not fit this column exactly."""
@@ -69,7 +73,11 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table. Within a partition, files hold disjoint, sorted ranges of ``cluster_by``."""
+    """A declared table.
+
+    Within a partition, the files of one load hold disjoint, sorted ranges of ``cluster_by``. ``surrogate_id`` names
+    a column in which loads number the rows.
+    """
 
     layer: str
     name: str
@@ -77,11 +85,16 @@ class TableSpec:
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
     cluster_by: tuple[str, ...] = ()
+    surrogate_id: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def public_columns(self) -> list[str]:
+        return [field.name for field in self.fields if not field.internal]
+
     @property
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
@@ -97,6 +110,14 @@ class TableSpec:
     def pick(self, *names: str) -> tuple[Field, ...]:
         return tuple(self.field(name) for name in names)
 
+    def with_digits(self, digits: Mapping[str, int]) -> TableSpec:
+        """The same table with another precision for the named decimal columns."""
+        fields = (
+            replace(field, type=DecimalType(digits[field.name], field.type.scale)) if field.name in digits else field
+            for field in self.fields
+        )
+        return replace(self, fields=tuple(fields))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.type.simpleString()}) AS `{field.name}`" for field in self.fields]
         return spark.range(0).selectExpr(*nulls).limit(0)

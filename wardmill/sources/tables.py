@@ -11,8 +11,9 @@ load, a lost executor or a slow reader cannot meet half a table. A table takes o
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from threading import Lock
 
@@ -29,6 +30,9 @@ class Version:
 
     ``run_id`` names the run that published it and ``position`` how much of an ongoing input it reflects.
     Both become visible together with the rows, which is what lets a restarted job skip finished work.
+
+    ``retired`` lists the files in ``folders`` that later loads have replaced. ``digits`` gives the precision of
+    widened decimal columns, and ``basis`` notes what the last full load was made from.
     """
 
     number: int = 0
@@ -36,6 +40,14 @@ class Version:
     run_id: str | None = None
     position: int = 0
     columns: tuple[str, ...] = ()
+    retired: tuple[str, ...] = ()
+    highest_id: int = 0
+    digits: Mapping[str, int] = field(default_factory=dict)
+    basis: Mapping[str, int | str] = field(default_factory=dict)
+
+
+def folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
 
 
 def partition_of(folder: str) -> date:
@@ -51,7 +63,7 @@ class StoredTable:
         self.data_location = f"{location}/data"
         self._pointers = Folder(spark, f"{location}/versions")
         self._newest = Version()
-        self._listed: tuple[tuple[str, ...], DataFrame] | None = None
+        self._listed: tuple[Version, DataFrame] | None = None
         self._listing = Lock()
 
     def version(self) -> Version:
@@ -81,14 +93,14 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. The result does not change when a later version is published."""
         with self._listing:
-            folders = self.version().folders
-            if self._listed is None or self._listed[0] != folders:
-                self._listed = (folders, self.read_folders(folders))
+            version = self.version()
+            if self._listed is None or self._listed[0] != version:
+                self._listed = (version, self.read_version(version))
             return self._listed[1]
 
     def read_partitions(self, partitions: Collection[date]) -> DataFrame:
         """Some months or years of a partitioned table. The others are not even listed."""
-        return self.read_folders(name for name in self.version().folders if partition_of(name) in partitions)
+        return self._read_some(lambda folder: partition_of(folder) in partitions)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows whose partitioning date lies in the range, both ends included."""
@@ -99,13 +111,31 @@ class StoredTable:
     def read_written_since(self, number: int) -> DataFrame:
         """The rows in files that the version of this number did not have."""
         old = set(self._read_pointer(_pointer_name(number)).folders) if number else set()
-        return self.read_folders(name for name in self.version().folders if name not in old)
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.data_location}/{folder}" for folder in folders]
-        if not paths:
-            return self.spec.empty(self.spark)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+        return self._read_some(lambda folder: folder not in old)
+
+    def _read_some(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        version = self.version()
+        return self.read_version(replace(version, folders=tuple(filter(is_wanted, version.folders))))
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of a version, which need not be published. Its ``folders`` may also name single files."""
+        spec, folders = self.spec.with_digits(version.digits), set(version.folders)
+        thinned = self.files_beside(file for file in version.retired if folder_of(file) in folders)
+        paths = [f"{self.data_location}/{path}" for name in version.folders for path in thinned.get(name, [name])]
+        return self.spark.read.schema(spec.schema).parquet(*paths) if paths else spec.empty(self.spark)
+
+    def files_beside(self, files: Iterable[str]) -> dict[str, list[str]]:
+        """For each folder that holds some of these files, its other ones."""
+        left_out = defaultdict(set)
+        for file in files:
+            left_out[folder_of(file)].add(file)
+        return {
+            folder: sorted({f"{folder}/{name}" for name in self._names_in(folder)} - unwanted)
+            for folder, unwanted in left_out.items()
+        }
+
+    def _names_in(self, folder: str) -> list[str]:
+        return Folder(self.spark, f"{self.data_location}/{folder}").names()
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to expire.
@@ -114,17 +144,13 @@ class StoredTable:
         """
         folders = Folder(self.spark, self.data_location).names()
         if self.spec.partitioning:
-            folders = [
-                f"{write}/{partition}"
-                for write in folders
-                for partition in Folder(self.spark, f"{self.data_location}/{write}").names()
-            ]
+            folders = [f"{write}/{partition}" for write in folders for partition in self._names_in(write)]
         live = set(self.version().folders)
         return [f"{self.data_location}/{folder}" for folder in folders if folder not in live]
 
     def _read_pointer(self, name: str) -> Version:
         fields = json.loads(self._pointers.read_text(name))
-        return Version(**fields | {listed: tuple(fields[listed]) for listed in ("folders", "columns")})
+        return Version(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
 
 
 def _pointer_name(number: int) -> str:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.sources.audit import FAILED, LOAD_AUDIT, LOADED, AuditEntry, AuditLog, utc_now
 from wardmill.sources.loads import Load
-from wardmill.sources.schemas import LOAD_TIMESTAMP
 from wardmill.sources.scratch import scratch_folder, scratch_scope
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.tables import StoredTable
@@ -36,8 +35,8 @@ class Warehouse:
         return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table without their load times."""
-        return self.table(spec).read().drop(LOAD_TIMESTAMP.name)
+        """The rows of a table without their load times and other internal columns."""
+        return self.table(spec).read().drop(*[field.name for field in spec.fields if field.internal])
 
     def create_tables(self, specs: Iterable[TableSpec]) -> None:
         """Create those of the tables that are missing."""
@@ -97,8 +96,8 @@ class Run:
         return load.rows_written
 
     def has_loaded(self, spec: TableSpec) -> bool:
-        """Whether this or an earlier attempt of the run published the table as it is now."""
-        return self.warehouse.table(spec).version().run_id == self.run_id
+        """Whether this or an earlier attempt of the run made the table's last full load, whatever changed it since."""
+        return self.warehouse.table(spec).version().basis.get("run_id") == self.run_id
 
     def _record_failure(self, table: StoredTable, error: Exception) -> None:
         message = f"{type(error).__name__}: {error}".partition("\n\tat ")[0]

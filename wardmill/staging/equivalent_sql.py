@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardmill.plans.equivalent_sql import cost_summary
+from wardmill.plans.equivalent_sql import CURRENT_EVENTS, CURRENT_PHYSICIANS, LABEL_TOTALS, cost_summary, with_tables
 
 _DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP_PATTERN = _DATE_PATTERN + " ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -181,3 +181,12 @@ SELECT patient_id, {_LAST_NAMED}, max(message_id) AS last_message_id
 FROM (SELECT * FROM patients UNION ALL BY NAME SELECT * FROM {_VALID_MESSAGES})
 GROUP BY patient_id
 """
+
+
+def over_current_sources(query: str) -> str:
+    """The query over the events, physicians and patients with all three feeds applied."""
+    patients = f"({UPSERTED_PATIENTS})"
+    return with_tables(query, medical_events=CURRENT_EVENTS, physicians=CURRENT_PHYSICIANS, patients=patients)
+
+
+CURRENT_LABEL_TOTALS = over_current_sources(LABEL_TOTALS)

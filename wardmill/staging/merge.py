@@ -47,7 +47,7 @@ def merge_decisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_events(run: Run, incoming: DataFrame) -> dict[str, int]:
-    """Merge events, one per ``event_id``, rewriting only the months they enter or leave; count the actions."""
+    """Merge events, one per ``event_id``, rewriting only the files that hold an updated one; count the actions."""
     run.overwrite(MERGE_DECISIONS, merge_decisions(run.warehouse.read(MEDICAL_EVENTS), incoming))
     decisions = run.warehouse.read(MERGE_DECISIONS)
     action = F.col("merge_action")
@@ -55,14 +55,11 @@ def merge_events(run: Run, incoming: DataFrame) -> dict[str, int]:
 
     with run.loading(MEDICAL_EVENTS) as load:
         summary = decisions.agg(
-            F.collect_set(F.when(applies, month_of("admit_date"))).alias("new_months"),
             F.collect_set(F.when(applies, month_of("previous_admit_date"))).alias("old_months"),
             *[F.count_if(action == name).alias(name) for name in (INSERTED, UPDATED, IGNORED)],
         ).first()
-        months = {*summary["new_months"], *summary["old_months"]}
-        fresh = decisions.where(applies).select(MEDICAL_EVENTS.columns)
-        kept = load.table.read_partitions(months).join(fresh, "event_id", "left_anti")
-        load.replace_partitions(kept.unionByName(fresh), months)
+        among = load.table.read_partitions(summary["old_months"])
+        load.replace_keys(decisions.where(action == UPDATED), decisions.where(applies), among)
         load.counts.update({name: summary[name] for name in (INSERTED, UPDATED, IGNORED)})
     return load.counts
 

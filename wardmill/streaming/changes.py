@@ -46,8 +46,7 @@ def open_stay_follower(warehouse: Warehouse) -> ChangeFollower:
     """Keeps that list current. Its journal remembers closed stays, so a late admission cannot reopen one."""
 
     def update(load: Load, delta: Delta) -> None:
-        still_open = load.conform(delta.upserts().where(F.isnull("discharge_date")))
-        load.overwrite(delta.without_changed_events(load.table.read()).unionByName(still_open), keyed=True)
+        delta.swap_events(load, delta.upserts().where(F.isnull("discharge_date")))
 
     return ChangeFollower(
         warehouse,
