@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Outage, assert_matches_sql, settings, side_by_side
+from tests.test_against_sql import STREAMING_JOBS
 from wardmill.plans.equivalent_sql import CURRENT_ENCOUNTERS
 from wardmill.plans.incremental import analytics_follower, cost_summary_follower
 from wardmill.plans.refresh import refresh_all
 from wardmill.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import COST_SUMMARY, EVENT_CHANGES, MEDICAL_ENCOUNTERS, MEDICAL_EVENTS, STAGED_EVENTS
+from wardmill.sources.tables import StoredTable
 from wardmill.sources.warehouse import Warehouse
 from wardmill.streaming import alerts, changes, monitors
 from wardmill.streaming import equivalent_sql as sql
@@ -111,6 +113,34 @@ def test_a_restart_neither_loses_nor_doubles_rows(drained, awkward_dir, start):
     assert_matches_sql(stored.drop("summary_id"), STREAMS[start][-1], awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_dir, tmp_path_factory):
+    root, doomed, publish = tmp_path_factory.mktemp("jobs"), set(), StoredTable.publish
+
+    def publish_unless_doomed(table, version):
+        if (version.run_id or "").endswith("stream-1") and table.data_location.startswith(tuple(doomed)):
+            raise Outage("lost the application")
+        publish(table, version)
+
+    def stop_and_resume(job):
+        target = f"{root}/{job.__name__}/"
+        doomed.add(target)
+        with pytest.raises(StreamingQueryException, match="lost the application"):
+            job(spark, awkward_dir, target)
+        doomed.remove(target)
+        return job(spark, awkward_dir, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "publish", publish_unless_doomed)
+        with side_by_side(request, "job", stop_and_resume) as outcome_of:
+            yield outcome_of
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_a_job_stopped_in_its_second_batch_is_finished_by_calling_it_again(resumed, awkward_dir, job):
+    assert_matches_sql(resumed(job), STREAMING_JOBS[job], awkward_dir)
+
+
 def test_small_state_is_not_spread_over_all_shuffle_partitions(spark, warehouse, awkward_dir):
     sources = Sources.in_folder(spark, awkward_dir)
     with settings(spark, {SHUFFLE_PARTITIONS: "5000"}):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardmill.functions.dates import in_months, month_of
 from wardmill.operators.lookup import lookup
 from wardmill.plans.readmissions import REVIEW_DAYS, new_readmissions
 from wardmill.sources.schemas import LOAD_TIMESTAMP, MEDICAL_EVENTS, READMISSION_ANALYSIS
@@ -18,6 +19,7 @@ SEEN_STAYS = TableSpec(
     "alerted_stays",
     MEDICAL_EVENTS.pick("event_id", "patient_id", "admit_date", "discharge_date"),
     key=("event_id",),
+    cluster_by=("admit_date", "event_id"),
 )
 READMISSION_ALERTS = TableSpec(
     "analytics",
@@ -36,10 +38,15 @@ READMISSION_ALERTS = TableSpec(
 
 def _possible_partners(seen: DataFrame, arrived: DataFrame, window_days: int) -> DataFrame:
     """The seen stays that are near the arrived ones in time, which lets Parquet skip the rest, and share a patient."""
-    days = ("admit_date", "discharge_date")
-    first_day, last_day = arrived.agg(F.min(F.least(*days)), F.max(F.greatest(*days))).first()
-    since, until = F.date_sub(F.lit(first_day), window_days), F.date_add(F.lit(last_day), window_days)
-    is_near = F.col("admit_date").between(since, until) | F.col("discharge_date").between(since, until)
+
+    def months_around(day: str, first: int, last: int) -> Column:
+        ends = (month_of(F.date_add(day, days)) for days in (first, last))
+        return F.array_distinct(F.flatten(F.collect_set(F.sequence(*ends, F.expr("INTERVAL 1 MONTH")))))
+
+    discharged, admitted = arrived.agg(
+        months_around("admit_date", -window_days, -1), months_around("discharge_date", 1, window_days)
+    ).first()
+    is_near = in_months("discharge_date", discharged) | in_months("admit_date", admitted)
     return lookup(seen.where(is_near), arrived.select("patient_id").distinct(), "patient_id", how="left_semi")
 
 

@@ -13,7 +13,7 @@ from wardmill.sources.schemas import BIGINT, DATE, LOAD_TIMESTAMP, TEXT
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Warehouse
 from wardmill.staging.lines import CODE_COLUMNS, DATE_COLUMNS, is_unmapped, misfits, missing_required, with_type_ids
-from wardmill.streaming.runner import start_stream, state_partitions
+from wardmill.streaming.runner import start_stream, with_state_partitions
 
 WEEK_DAYS = 7
 
@@ -82,5 +82,5 @@ def keep_counts(
         with warehouse.start_run(f"{table.name}-stream-{batch_id}").loading(table) as load:
             load.upsert(batch)
 
-    with state_partitions(counts.sparkSession, at_most=STATE_PARTITIONS):
-        return start_stream(counts, warehouse, table, store, every, output_mode="update")
+    counts = with_state_partitions(counts, at_most=STATE_PARTITIONS)
+    return start_stream(counts, warehouse, table, store, every, output_mode="update")

@@ -1,4 +1,7 @@
-"""Running a stream over a stored table, to backfill its target or to rehearse it before a feed goes live."""
+"""Running a stream over a stored table, to backfill its target or to rehearse it before a feed goes live.
+
+A job that stopped is finished by calling it again on the same target.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmill.operators.skew import input_bytes
 from wardmill.plans.incremental import analytics_follower, cost_summary_follower
-from wardmill.plans.refresh import control_totals, refresh_all
+from wardmill.plans.refresh import control_totals, refreshed
 from wardmill.session import shuffle_partitions
+from wardmill.sources.files import Folder, OwnFolder
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import (
     ANALYTICS_TABLES,
@@ -37,13 +41,21 @@ def replay(
     """All rows of a stored feed, unchanged, as a stream of several batches for the stream that fills ``table``.
 
     They land in ``inbox/<table>`` in the warehouse, where live files can follow them under the same checkpoint.
-    That folder must not exist yet, so history cannot be replayed into a stream twice.
+    That folder appears whole and is then reused, so history is never replayed into a stream twice.
     """
-    rows, inbox = sources[feed], warehouse.location("inbox", table.name)
-    files_per_batch = input_bytes(rows) // (batches * _SMALLEST_FILE_BYTES)
-    files_per_batch = max(1, min(files_per_batch, shuffle_partitions(warehouse.spark)))
-    rows.repartitionByRange(batches * files_per_batch, _ARRIVAL_ORDER[feed], *feed.key).write.parquet(inbox)
-    return read_stream(warehouse.spark, feed, inbox, files_per_batch=files_per_batch)
+    spark, rows, inbox = warehouse.spark, sources[feed], _inbox(warehouse, table)
+    files_per_batch = max(1, min(input_bytes(rows) // (batches * _SMALLEST_FILE_BYTES), shuffle_partitions(spark)))
+    if not inbox.exists():
+        draft = OwnFolder(spark, warehouse.location("inbox", "_drafts"))
+        in_order = rows.repartitionByRange(batches * files_per_batch, _ARRIVAL_ORDER[feed], *feed.key)
+        in_order.write.mode("append").parquet(draft.location)
+        draft.publish_as(inbox.location)
+    return read_stream(spark, feed, inbox.location, files_per_batch=files_per_batch)
+
+
+def _inbox(warehouse: Warehouse, table: TableSpec) -> Folder:
+    """It is made after a stream's initial load, so where it exists that load must not be repeated."""
+    return Folder(warehouse.spark, warehouse.location("inbox", table.name))
 
 
 def run_refresh_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -60,8 +72,9 @@ def _streamed_into(
     tables: Collection[TableSpec], spark: SparkSession, source_dir: str, target: str | None
 ) -> Warehouse:
     sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
+    if not _inbox(warehouse, MEDICAL_ENCOUNTERS).exists():
+        refreshed(spark, sources, warehouse.root, tables)
     stream = replay(sources, EVENT_CHANGES, warehouse, MEDICAL_ENCOUNTERS)
-    refresh_all(sources, warehouse.start_run(), tables)
     changes.follow_changes(stream, analytics_follower(sources, warehouse, tables)).awaitTermination()
     return warehouse
 
@@ -78,8 +91,9 @@ def run_cost_summary_stream(spark: SparkSession, source_dir: str, target: str |
 def run_open_stay_stream(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """List the open stays, stream the change log into the list and return who is still admitted."""
     sources, warehouse = Sources.in_folder(spark, source_dir), Warehouse(spark, target)
+    if not _inbox(warehouse, changes.OPEN_STAYS).exists():
+        changes.load_open_stays(warehouse.start_run(), sources.medical_events)
     stream = replay(sources, EVENT_CHANGES, warehouse, changes.OPEN_STAYS)
-    changes.load_open_stays(warehouse.start_run(), sources.medical_events)
     changes.follow_changes(stream, changes.open_stay_follower(warehouse)).awaitTermination()
     return warehouse.read(changes.OPEN_STAYS)
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +14,6 @@ from wardmill.sources.scratch import scratch_scope
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.warehouse import Warehouse
 
-_changing_partitions = Lock()
-
 
 def read_stream(
     spark: SparkSession,
@@ -55,16 +52,18 @@ def start_stream(
     return writer.option("checkpointLocation", warehouse.location("checkpoints", table.name)).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the state partitions of a stream that starts in the block.
+def with_state_partitions(stream: DataFrame, at_most: int) -> DataFrame:
+    """The same stream in a session of its own, so that limiting its state partitions affects no other job.
 
-    A stream fixes them for good at the session's shuffle partitions, which are sized for far larger data.
+    A stream fixes them for good at its session's shuffle partitions, which are sized for far larger data.
     """
-    with _changing_partitions:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, at_most))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    shared, own = stream.sparkSession, stream.sparkSession.newSession()
+    for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(SHUFFLE_PARTITIONS, min(shuffle_partitions(shared), at_most))
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
