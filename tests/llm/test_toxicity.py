@@ -15,6 +15,7 @@ from wardmill.llm.lexicon import pattern_of
 from wardmill.llm.toxicity import THRESHOLD, Lexicon, drop_toxic, fit_lexicon, toxicity_scores
 
 LABELS = "doc_id long, toxic int"
+DISGUISES = ["You IDIOTS!", "1d10t", "id!ot", "l0$3r", "1oser", "lоsеr", "ｌｏｓｅｒ", "lo\u200bsér"]
 BY_HAND = Lexicon.of({"idiot*": 1, "loser": 1, "trash": 0.8, "meh": 0.1, "go away": 1}, ["trash can", "idiot proof"])
 
 
@@ -23,9 +24,7 @@ def filler(seed, words):
     return " ".join("".join(draw.choices("bdfkmu", k=4)) for _ in range(words))
 
 
-@pytest.mark.parametrize(
-    "text", ["You IDIOTS!", "1d10t", "id!ot", "l0$3r", "1oser", "lоsеr", "ｌｏｓｅｒ", "lo\u200bsér", "go,\n away", "trash can trash"]
-)
+@pytest.mark.parametrize("text", [*DISGUISES, "go,\n away", "trash can trash"])
 def test_disguises_do_not_hide_a_term(text):
     assert BY_HAND.score(text.encode()) >= THRESHOLD
 
@@ -35,6 +34,12 @@ def test_parts_of_words_exceptions_and_light_terms_pass(text):
     assert BY_HAND.score(text.encode()) < THRESHOLD
 
 
+def test_a_term_with_an_accent_does_not_match_the_word_without_it():
+    lexicon = Lexicon.of({"taré": 1})
+    scores = [lexicon.score(text.encode()) >= THRESHOLD for text in ("TARÉ", "t4re\u0301", "tàré", "tare", "tarè")]
+    assert scores == [True, True, True, False, False]
+
+
 def test_the_score_follows_the_density_over_the_whole_text():
     long = filler(1, 200_000)
     assert BY_HAND.score(f"loser {long}".encode()) < THRESHOLD <= BY_HAND.score(f"{long}{' loser' * 2000}".encode())
@@ -42,7 +47,8 @@ def test_the_score_follows_the_density_over_the_whole_text():
 
 def test_odd_rows_are_scored_and_filtered(spark):
     docs = with_clashing_columns(frame(spark, [(1, None), (2, ""), *[(3, "fine")] * 2, (4, "loser"), (None, "loser")]))
-    assert rows(toxicity_scores(docs, BY_HAND), "doc_id", "predicted") == [(1, 0), (2, 0), (3, 0), (3, 0), (4, 1), (None, 1)]
+    predicted = rows(toxicity_scores(docs, BY_HAND), "doc_id", "predicted")
+    assert predicted == [(1, 0), (2, 0), (3, 0), (3, 0), (4, 1), (None, 1)]
     kept = drop_toxic(docs, BY_HAND)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id") == [(1,), (2,), (3,), (3,)]

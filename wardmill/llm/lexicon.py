@@ -1,14 +1,16 @@
 """A weighted lexicon that sees through disguised spellings, matched with an Aho-Corasick automaton.
 
 A folded text has one space between words and at both ends, so the spaces in a pattern say what it matches:
-``" idiot "`` is that word, ``" idiot"`` any word that starts so, and ``" trash can "`` a phrase.
+``" idiot "`` is that word, ``" idiot"`` any word that starts so, and ``" trash can "`` a phrase. Accents tell
+words apart in many languages, so those of a pattern must be in the text; further ones in the text are a disguise.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 
@@ -43,26 +45,33 @@ _LETTER_OF = {disguise: letter for letter, disguises in _LOOK_ALIKES.items() for
 _INNER_STROKE = re.compile(r"[!|](?<=\w.)(?=\w)")
 
 
-class _Folding(dict):
-    """A translation table that works out each character when it first meets it."""
+class _Translation(dict):
+    """A table for ``str.translate`` that works out each character when it first meets it."""
+
+    def __init__(self, rule: Callable[[str], str]):
+        self._rule = rule
 
     def __missing__(self, code: int) -> str:
-        folded = ""
-        for part in unicodedata.normalize("NFKD", chr(code)):
-            if part in _LETTER_OF or part.isalnum():
-                folded += _LETTER_OF.get(part) or "".join(_LETTER_OF.get(small, small) for small in part.casefold())
-            elif unicodedata.category(part) not in ("Mn", "Mc", "Cf"):
-                folded += " "
-        self[code] = folded
-        return folded
+        return self.setdefault(code, self._rule(chr(code)))
+
+
+def _fold(character: str) -> str:
+    folded = ""
+    for part in unicodedata.normalize("NFKD", character):
+        if part in _LETTER_OF or unicodedata.category(part)[0] in "LNM":
+            folded += _LETTER_OF.get(part) or "".join(_LETTER_OF.get(small, small) for small in part.casefold())
+        elif unicodedata.category(part) != "Cf":
+            folded += " "
+    return "".join(part for part in unicodedata.normalize("NFC", folded) if not unicodedata.combining(part))
 
 
-_FOLDING = _Folding()
+_FOLDED = _Translation(_fold)
+_BARE = _Translation(lambda character: unicodedata.normalize("NFD", character)[0])
 
 
 def folded_words(text: str) -> list[str]:
-    """The words without case, accents, invisible characters or look-alikes."""
-    return _INNER_STROKE.sub("i", text).translate(_FOLDING).split()
+    """The words without case, invisible characters or look-alikes."""
+    return _INNER_STROKE.sub("i", unicodedata.normalize("NFC", text)).translate(_FOLDED).split()
 
 
 def spaced(words: Iterable[str]) -> str:
@@ -80,18 +89,25 @@ class Matcher:
     """Finds terms and exception phrases in one pass over a folded text."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = ()):
-        self._automaton = ahocorasick.Automaton()
+        spellings = defaultdict(list)
         for is_term, patterns in ((True, terms), (False, exceptions)):
             for pattern in patterns:
-                self._automaton.add_word(pattern, (pattern, is_term))
+                spellings[pattern.translate(_BARE)].append((pattern, is_term))
+        self._automaton = ahocorasick.Automaton()
+        for bare, patterns in spellings.items():
+            self._automaton.add_word(bare, patterns)
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> Iterator[tuple[int, str]]:
         """Where each term starts, and the term, unless it lies inside an exception phrase."""
         if not len(self._automaton):
             return
-        matches = self._automaton.iter(folded)
-        found = [(end + 1 - len(pattern), is_term, end, pattern) for end, (pattern, is_term) in matches]
+        bare, found = folded.translate(_BARE), []
+        for last, patterns in self._automaton.iter(bare):
+            for pattern, is_term in patterns:
+                start = last + 1 - len(pattern)
+                if all(wanted in (folded[at], bare[at]) for at, wanted in enumerate(pattern, start)):
+                    found.append((start, is_term, last, pattern))
         excepted_to = -1
         for start, is_term, end, pattern in sorted(found):
             if not is_term:

@@ -38,6 +38,9 @@ _PRIOR_LOG_ODDS = -7.0
 _TERM_LOG_ODDS = 5.0
 _TERM_CERTAINTY = 10.0
 
+# Lighter terms are nearly all chance, and would only add noise.
+_MIN_WEIGHT = 0.1
+
 # A word is a candidate if it raises the odds this much; a phrase is an exception if so many clean texts have it.
 _MIN_ODDS_RATIO = 3.0
 _MIN_EXCEPTION_TEXTS = 3
@@ -50,7 +53,7 @@ _SIGNATURE_WORDS = 5
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``weights`` and ``exceptions`` hold patterns of folded text. The score is ``logistic(bias + slope * density)``."""
+    """``weights`` and ``exceptions`` hold folded patterns. The score is ``logistic(bias + slope * density)``."""
 
     weights: Mapping[str, float]
     exceptions: tuple[str, ...] = ()
@@ -141,7 +144,7 @@ def fit_lexicon(
     importance = np.where(is_toxic, labelled[True] / sampled[True], labelled[False] / sampled[False])
     features, prior = np.column_stack([np.ones(len(density)), density]), np.array([Lexicon.bias, Lexicon.slope])
     bias, slope = fit_logistic(features, is_toxic, importance / importance.mean(), prior=prior, stiffness=0.05).tolist()
-    weights = {term: _weight(*counts, share) for term, counts in sorted(texts_with.items())}
+    weights = {term: weight for term, counts in sorted(texts_with.items()) if (weight := _weight(*counts, share))}
     return Lexicon(weights, candidates.exceptions, min(bias, _MAX_BIAS), slope)
 
 
@@ -208,7 +211,8 @@ def _weight(in_toxic: int, in_clean: int, share: float) -> float:
     if_toxic = _log_beta(in_toxic + toxic_prior, in_clean + clean_prior) - _log_beta(toxic_prior, clean_prior)
     by_chance = in_toxic * math.log(share) + in_clean * math.log(1 - share)
     precision = (in_toxic + toxic_prior) / (in_toxic + in_clean + _TERM_CERTAINTY)
-    return float(logistic(_PRIOR_LOG_ODDS + if_toxic - by_chance)) * max(precision - share, 0) / (1 - share)
+    weight = float(logistic(_PRIOR_LOG_ODDS + if_toxic - by_chance)) * (precision - share) / (1 - share)
+    return weight if weight >= _MIN_WEIGHT else 0.0
 
 
 def _density_without_own_label(
