@@ -108,8 +108,8 @@ def values(result, column):
 def run_sql(sql, source_dir):
     """The column names and sorted rows of DuckDB SQL over a source folder."""
     with duckdb.connect() as database:
-        for spec in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {spec.name} AS FROM '{source_dir}/{spec.name}.parquet'")
+        for file in Path(source_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         result = database.sql(sql)
         return list(result.columns), _in_order(result.fetchall())
 

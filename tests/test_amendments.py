@@ -58,7 +58,8 @@ def test_lookup_changes_reach_all_tables_despite_a_stop_and_label_later_events(s
     physician_changes = [{"change_id": key, "received_at": hour(0), **row} for key, row in enumerate(changed)]
     payloads = {2: '{"date_of_birth": null}', 3: '{"date_of_birth": "2000-05-05"}'}
     messages = [
-        {"message_id": key, "received_at": hour(0), "patient_id": key, "payload": text} for key, text in payloads.items()
+        {"message_id": key, "received_at": hour(0), "patient_id": key, "payload": text}
+        for key, text in payloads.items()
     ]
     feeds = table(spark, schemas.PHYSICIAN_CHANGES, physician_changes), table(spark, schemas.PATIENT_FEED, messages)
     loaded = rows(warehouse.table(MEDICAL_ENCOUNTERS).read().where("event_id = 4"))

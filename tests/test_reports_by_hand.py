@@ -71,6 +71,6 @@ def test_a_return_under_another_registration_is_a_hidden_readmission(spark, even
 
 def test_volume_mix_and_price_multiply_to_the_change_in_cost(spark, events):
     cases = [(-9, "A", 100), (-9, "B", 300), (0, "B", 330), (0, "B", 330), (0, "C", 220)]
-    stays = events(*(event(n, 1, admit, None, cost, diagnosis_code=code) for n, (admit, code, cost) in enumerate(cases)))
+    stays = events(*(event(n, 1, at, None, cost, diagnosis_code=code) for n, (at, code, cost) in enumerate(cases)))
     drivers = rows(cost_change_drivers(stays, PHYSICIANS.empty(spark)))
     assert drivers == [("Unknown", 2024, 3, 880, 2, 400, 1.5, 800 / 600, 880 / 800)]
