@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCS = "doc_id long, text string"
-TABLES = ("benchmark", "conversations", "documents", "embeddings", "labels", "pages")
 
 # Names that the operators use for their own columns, and two that are hard to quote.
 CLASHING = (
@@ -50,12 +48,5 @@ def stored(folder, table, *columns):
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def sql_rows(sql, folder):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return sorted(database.sql(sql).fetchall())
-
-
 def runs_python(rows):
     return bool(re.search("Python|Pandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import ascii_lower, frame, prose, sql_rows, with_clashing_columns
-from tests.support import rows
+from tests.llm.support import ascii_lower, frame, prose, with_clashing_columns
+from tests.support import assert_matches_sql, rows
 from wardmill.llm.decontamination import benchmark_overlap, decontaminate
 from wardmill.llm.equivalent_sql import BENCHMARK_OVERLAP
 from wardmill.llm.jobs import run_benchmark_overlap
@@ -75,7 +75,8 @@ def test_passages_are_cut_out_and_mostly_copied_documents_go(spark):
     )
     cleaned = decontaminate(docs, items, window=4, max_coverage=0.5)
     assert cleaned.columns == docs.columns
-    assert rows(cleaned, "doc_id", "text") == [(2, f"{long} é before it […]\ncomes after."), (3, "what is two"), (4, None)]
+    shortened = f"{long} é before it […]\ncomes after."
+    assert rows(cleaned, "doc_id", "text") == [(2, shortened), (3, "what is two"), (4, None)]
     assert benchmark_overlap(cleaned, items, window=4).where("n_hit > 0").isEmpty()
     assert rows(decontaminate(docs, items, window=4, max_coverage=0), "doc_id") == [(3,), (4,)]
 
@@ -85,8 +86,7 @@ def test_either_table_may_be_empty(spark):
     assert rows(decontaminate(frame(spark, [(1, "a")]), frame(spark, [], ITEMS))) == [(1, "a")]
 
 
-def test_the_job_matches_its_sql(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    expected = sql_rows(BENCHMARK_OVERLAP, folder)
-    assert any(contaminated for *_, contaminated in expected)
-    assert rows(run_benchmark_overlap(spark, folder)) == expected
+def test_the_job_matches_its_sql(spark, corpus_dir):
+    overlap = run_benchmark_overlap(spark, corpus_dir)
+    assert not overlap.where("contaminated").isEmpty()
+    assert_matches_sql(overlap, BENCHMARK_OVERLAP, corpus_dir)

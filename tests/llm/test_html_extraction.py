@@ -25,6 +25,8 @@ STORY = f"Flood {FIRST} No one was hurt {SECOND}"
 BODY = f"<p>{FIRST}</p><p>No one was hurt</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
 REMARK = "<p>I have lived here for forty years and never seen anything like it, and the council did nothing.</p>"
+FRAGMENTS = "< > </ <p <a <div> </div> <svg> <![ <!-- <script> \" ' = / &# 9 x hidden <li>".split()
+HOSTILE = ["<a ", "<!--", "<div>x", "</p>", "<p a='", "<script>", "&#" + "9" * 5000]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily</h1><nav><ul>{LINKS}</ul></nav></header><main><article>
@@ -87,13 +89,13 @@ def test_references_are_decoded_once_and_only_blocks_part_words():
     assert main_text(page.encode()) == "unbroken &lt; é🙂 1 < 2 next end"
 
 
-@given(st.lists(st.sampled_from("< > </ <p <a <div> </div> <svg> <![ <!-- <script> \" ' = / &# 9 x hidden <li>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_crashes_the_extraction(pieces):
     assert isinstance(main_text(" ".join(pieces).encode()), str)
     assert isinstance(main_text("".join(pieces).encode() + b"\xff"), str)
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", "<div>x", "</p>", "<p a='", "<script>", "&#" + "9" * 5000], ids=range(7))
+@pytest.mark.parametrize("piece", HOSTILE, ids=range(len(HOSTILE)))
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     main_text((piece * (150_000 // len(piece))).encode())
@@ -102,7 +104,8 @@ def test_hostile_pages_take_linear_time(piece):
 
 def test_odd_rows(spark):
     long = f"<article>{f'<p>{FIRST}' * 20_000}"
-    pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>Home</nav>"), *[(4, "u", LAYOUTS["table"])] * 2, (None, "u", long)]
+    pages = [(1, None, None), (2, "u", ""), (3, "u", "<nav>Home</nav>"), (None, "u", long)]
+    pages += [(4, "u", LAYOUTS["table"])] * 2
     pages = with_clashing_columns(frame(spark, pages, PAGES))
     whole = " ".join([FIRST] * 20_000)
     assert rows(extract_main_text(pages, fit_block_classifier(pages, sample_blocks=500))) == [

@@ -35,7 +35,8 @@ def assert_meets_targets(usage, records, **how):
         sizes[source] += len(spaced_words(text))
     targets = plain_targets(sizes, **how)
     found = usage.collect()
-    assert Counter(row[:2] for row in found) == Counter((doc_id, len(spaced_words(text))) for doc_id, text, _ in records)
+    measured = Counter((doc_id, len(spaced_words(text))) for doc_id, text, _ in records)
+    assert Counter((row.doc_id, row.size) for row in found) == measured
     for row in found:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         epochs = row.target / max(row.source_size, 1)

@@ -9,13 +9,14 @@ from tests.llm.support import frame, prose, spaced_words, with_clashing_columns
 from tests.support import values
 from wardmill.sources.scratch import materialize
 
+DOCUMENTS = "doc_id long, text string, lang string, source string"
 QUESTION = "Which river runs through the town that stood under water for a week in May?"
 
 
 def write_corpus(spark, folder, texts, labels):
     records = [(doc_id, text, None, [None, "web", "books"][doc_id % 3]) for doc_id, text in texts]
     tables = {
-        "documents": with_clashing_columns(frame(spark, records, "doc_id long, text string, lang string, source string")),
+        "documents": with_clashing_columns(frame(spark, records, DOCUMENTS)),
         "labels": frame(spark, labels, "doc_id long, toxic int"),
         "benchmark": frame(spark, [(1, QUESTION)], "item_id long, text string"),
     }

@@ -26,7 +26,8 @@ def count():
 
 def test_very_long_runs_are_counted_exactly(count):
     ranks = Vocabulary.load()
-    texts = ["Hello world", "<|endoftext|> it's 🙂", " " * 1_100_000 + "a", "the" * 20_000, f"{prose(1, 50)} {'=' * 9000}\n"]
+    texts = ["Hello world", "<|endoftext|> it's 🙂"]
+    texts += [" " * 1_100_000 + "a", "the" * 20_000, f"{prose(1, 50)} {'=' * 9000}\n"]
     assert [ranks.count(text) for text in texts] == [count(text) for text in texts]
     assert ranks.count("Hello world") == 2
 

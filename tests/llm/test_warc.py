@@ -9,8 +9,8 @@ import random
 
 import pytest
 
-from tests.llm.support import frame, sql_rows, with_clashing_columns
-from tests.support import rows
+from tests.llm.support import frame, with_clashing_columns
+from tests.support import assert_matches_sql, rows
 from wardmill.llm.equivalent_sql import ARCHIVED_PAGES
 from wardmill.llm.jobs import run_page_archiving
 from wardmill.llm.warc import page_inventory, read_archives, write_archives
@@ -26,7 +26,8 @@ def member(headers, block=b"abc", end=b"\r\n\r\n"):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1 << 16])
 def test_records_are_framed_by_their_length_whatever_they_hold(chunk_bytes):
-    blocks = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", SOUND, random.Random(1).randbytes(20_000), b"a" * 10**6]
+    blocks = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", SOUND]
+    blocks += [random.Random(1).randbytes(20_000), b"a" * 10**6]
     members = [encode_record({"WARC-Type": "resource"}, block) for block in blocks]
     records = list(read_records(io.BytesIO(b"".join(members)), chunk_bytes))
     assert [(record.payload, record.problem) for record in records] == [(block, None) for block in blocks]
@@ -111,4 +112,4 @@ def test_no_pages_give_no_files(spark, tmp_path):
 
 
 def test_the_job_matches_its_sql(spark, corpus_dir):
-    assert rows(run_page_archiving(spark, corpus_dir)) == sql_rows(ARCHIVED_PAGES, corpus_dir)
+    assert_matches_sql(run_page_archiving(spark, corpus_dir), ARCHIVED_PAGES, corpus_dir)

@@ -6,22 +6,24 @@ WITH texts AS (
     UNION ALL
     SELECT false, item_id, text FROM benchmark
 ), split AS (
-    SELECT is_doc, id, regexp_extract_all(
+    SELECT is_doc, id, row_number() OVER () AS row_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
-), sizes AS (
-    SELECT list(DISTINCT least(len(words), 10)) AS sizes FROM split WHERE NOT is_doc AND len(words) > 0
-), sized AS (
-    SELECT *, unnest(CASE WHEN is_doc THEN (FROM sizes) ELSE [least(len(words), 10)] END) AS size
-    FROM split WHERE len(words) > 0
+), placed AS (
+    SELECT is_doc, id, row_id, least(len(words), 10) AS size,
+           unnest(words) AS word, generate_subscripts(words, 1) AS start
+    FROM split
 ), runs AS (
-    SELECT is_doc, id, size, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
-    FROM sized
+    SELECT *, list(word) OVER (PARTITION BY row_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM placed
+), windows AS (
+    SELECT CAST(id AS VARCHAR) AS item, run, size FROM runs WHERE NOT is_doc AND len(run) = size
+), candidates AS (
+    SELECT id, start, run, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM runs WHERE is_doc
 ), hit_words AS (
-    SELECT d.id, CAST(b.id AS VARCHAR) AS item, unnest(range(d.start, d.start + d.size)) AS place
-    FROM runs d JOIN runs b USING (run) WHERE d.is_doc AND NOT b.is_doc
+    SELECT id, item, unnest(range(start, start + w.size)) AS place
+    FROM candidates c JOIN windows w ON c.run[:c.size] = w.run
 ), hits AS (
     SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS items

@@ -47,7 +47,7 @@ class Mix:
     _pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each row's ``doc_id`` and ``size``, its ``source_size`` and ``target``, the words ``taken`` and ``source``."""
+        """Each row's ``doc_id``, ``size``, ``source_size`` and ``target``, the words ``taken`` and ``source``."""
         taken = self._pieces.groupBy("row").agg(F.sum("piece.taken").alias("taken"))
         return self._sizes.join(taken, "row", "left").select(
             "key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "origin.source"

@@ -76,7 +76,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     docs_cut = F.col("docs_at_least") - fitting
     lost = F.col("tokens_at_least") - fitting * length - docs_cut * limit
     return histogram.withColumn("context_limit", F.explode(answered)).select(
-        limit, docs_cut.alias("docs_cut"), (F.col("total_tokens") - lost).alias("tokens_kept"), lost.alias("tokens_lost")
+        limit,
+        docs_cut.alias("docs_cut"),
+        (F.col("total_tokens") - lost).alias("tokens_kept"),
+        lost.alias("tokens_lost"),
     )
 
 
