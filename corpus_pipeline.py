@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardmill.llm.corpus import read_table
 from wardmill.llm.decontamination import decontaminate
@@ -41,7 +42,8 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words as came in, from sources weighing 1, 2, 3 in turn, as the scheduled pieces of ``Mix.texts``."""
-    return plan_mix(docs, cycled_weights(docs, (1, 2, 3)), share=1.0, max_epochs=3).texts()
+    pieces = plan_mix(docs, cycled_weights(docs, (1, 2, 3)), share=1.0, max_epochs=3).texts()
+    return pieces.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
