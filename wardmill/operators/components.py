@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.operators.groups import with_group_totals
+from wardmill.operators.lookup import lookup
 from wardmill.sources.scratch import materialize
 
 
@@ -25,11 +25,17 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _with_lowest(links: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """Add each node's ``lowest`` neighbour. A root gathers a whole component, so its links never meet in a task."""
+    lowest = materialize(links.groupBy(node).agg(F.min(neighbour).alias("lowest")))
+    return lookup(links, lowest, node, how="inner", spread_by=neighbour)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to the lowest node that it knows."""
     downward = links.select(F.col("high").alias("node"), F.col("low").alias("neighbour"))
     upward = links.select(F.col("low").alias("node"), F.col("high").alias("neighbour"))
-    known = with_group_totals(downward.union(upward), ["node"], {"lowest": F.min("neighbour")})
+    known = _with_lowest(downward.union(upward), "node", "neighbour")
     return known.where(F.col("neighbour") > F.col("node")).select(
         F.col("neighbour").alias("high"),
         F.least("node", "lowest").alias("low"),
@@ -39,7 +45,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's lowest link, and hand its other lower neighbours to that one."""
-    known = with_group_totals(links, ["high"], {"lowest": F.min("low")})
+    known = _with_lowest(links, "high", "low")
     handed_over = F.col("low") != F.col("lowest")
     relinked = known.select(
         F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
