@@ -22,6 +22,7 @@ from wardmill.llm.corpus import attach, row_key, unused_name, utf8
 from wardmill.llm.tasks import per_row
 from wardmill.operators.components import component_roots
 from wardmill.operators.lookup import lookup
+from wardmill.session import shuffle_partitions
 from wardmill.sources.scratch import materialize
 
 BITS = 64
@@ -61,7 +62,9 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ]
     flip, variant = F.col("flip"), F.col("variant")
     ball = F.explode(F.from_json(F.lit(str(flips)), "array<bigint>")).alias("flip")
-    emitted = fingerprints.select("fingerprint").distinct().select("fingerprint", ball)
+    # Spark sizes tasks by their input, and would leave the much larger output to a few of them.
+    spread = fingerprints.select("fingerprint").distinct().repartition(shuffle_partitions(fingerprints.sparkSession))
+    emitted = spread.select("fingerprint", ball)
     variants = emitted.select(flip.bitwiseXOR(F.col("fingerprint")).alias("variant"), flip)
 
     bucket = Window.partitionBy(variant).orderBy(F.bit_count(flip), flip)
