@@ -47,6 +47,13 @@ LAYOUTS = {
     "unmarked remarks": f"""<div><article><h1>Flood</h1>{BODY}</article><div>{REMARK * 6}</div></div>""",
     "remarks under a heading": f"""<div><div><h1>Flood</h1>{BODY}</div>
         <div><h3>12 Comments</h3>{f"<div><b>Kim</b>{REMARK * 2}</div>" * 2}{REMARK * 8}</div></div>""",
+    "flat": f"""<body><div><a href="/">Home</a> | <a href="/a">About</a></div><div>Chairs are on sale today.</div>
+        <h1>Flood</h1>{BODY}<hr><div>© The Daily, which reserves all rights.</div>""",
+    "nested": f"""<div>{LINKS}</div><div><h1>Flood</h1><div><p>{FIRST}<p>No one was hurt</div>
+        <div class="cookieBanner">{REMARK}</div><ul><li>{SECOND}</ul></div><div id="userComments">{REMARK}</div>""",
+    "misleading class": f"""<article class="post comments-open"><h1>Flood</h1>{BODY}</article><aside>{REMARK * 9}""",
+    "teasers": f"""<article><h1>Flood</h1>{BODY}</article>
+        <div>{f'<article><h2><a href="/next">Read on</a></h2>{REMARK}</article>' * 4}</div>""",
     "sections": f"""<div><h1>Flood</h1><section><p>{FIRST}<p>No one was hurt</section><section><p>{SECOND}</section>
         </div><div><a href="/imprint">Imprint</a></div>""",
 }

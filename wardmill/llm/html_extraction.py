@@ -10,16 +10,14 @@ Pages are labelled where they lie, without a shuffle.
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmill.llm.block_features import FEATURES, block_features, containers
 from wardmill.llm.corpus import utf8
 from wardmill.llm.fitting import bounded_sample, fit_logistic
 from wardmill.llm.min_cut import source_side
@@ -29,13 +27,14 @@ from wardmill.sources.scratch import materialize
 
 # The classifier's features, with the log odds that each is believed to add before any page has been seen.
 PRIOR_WEIGHTS = {
-    "bias": -3.4,
+    "bias": -3.8,
     "log_words": 0.6,
     "link_share": -8.0,
     "ends_sentence": 0.4,
     "is_paragraph": 0.4,
     "is_title": 2.5,
-    "in_densest_container": 4.5,
+    "in_main_region": 4.9,
+    "unlike_main_text": -6.0,
     "marked_content": 3.0,
     "marked_boilerplate": -20.0,
 }
@@ -49,131 +48,9 @@ SIBLING_COST = 0.8
 # Capacities are whole numbers of this part of a log odd.
 _UNITS = 100
 
-# Tags, and words in class, id and role attributes, by which sites commonly mark the parts of a page.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    commentlist complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer
-    gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar trending widget widgets""".split()
-)
-_CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
-_HEADER_WORDS = frozenset(["header"])
-_WORD = re.compile("[a-z]+")
-_APPENDIX_HEADING = re.compile(
-    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related (?:posts|stories))[\W\d]*",
-    re.IGNORECASE,
-)
-_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
-
-
-def _marking_words(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = set() if element.tag in ("html", "body") else set(_WORD.findall(_MODIFIER.sub("", names)))
-    return words | {element.tag}
-
-
-def _content_rank(element: Element, words: set[str]) -> float:
-    """How surely the markup calls an element the content."""
-    if element.tag == "article":
-        return 1.0
-    if element.tag == "main" or element.attributes.get("role") == "main":
-        return 0.5
-    return 0.25 if words & _CONTENT_WORDS else 0.0
-
-
-def _totals(values: Sequence[float]) -> Callable[[Element], float]:
-    """Sums of a value of the blocks over any element, in constant time."""
-    sums = list(accumulate(values, initial=0))
-    return lambda element: sums[element.end] - sums[element.start]
-
-
-def _marked_boilerplate(blocks: list[Block], words: Mapping[Element, set[str]]) -> list[bool]:
-    """Whether each block lies in an element marked as boilerplate, or under a heading that announces comments.
-
-    A mark does not count on a wrapper around the whole layout, nor on the header of the article itself.
-    """
-    prose = _totals([len(block.text) * (1 - block.link_share) for block in blocks])
-    titles = _totals([block.element.tag == "h1" for block in blocks])
-    page = next(iter(words))
-    main = next((element for element in words if element.tag == "main" and element.end > element.start), None)
-    marked, in_content = set(), set()
-    for element, names in words.items():
-        marks = names & _BOILERPLATE_WORDS | {element.tag} & _BOILERPLATE_TAGS
-        if element.parent in in_content or _content_rank(element, names):
-            in_content.add(element)
-            if titles(element):
-                marks -= _HEADER_WORDS
-        holds_article = titles(element) and element.end - element.start > 2 and prose(element) > 0.7 * prose(page)
-        is_wrapper = holds_article or (main and element.holds(main.start) and element.depth < main.depth)
-        if element.parent in marked or (marks and not is_wrapper):
-            marked.add(element)
-
-    verdicts, appendix_end = [], 0
-    for number, block in enumerate(blocks):
-        if block.element.tag in ("h2", "h3", "h4") and _APPENDIX_HEADING.fullmatch(block.text):
-            appendix_end = max(appendix_end, block.element.parent.end)
-        verdicts.append(block.element in marked or number < appendix_end)
-    return verdicts
-
-
-def _containers(elements: list[Element]) -> dict[Element, Element]:
-    """For each element, the nearest one from it upwards that holds several blocks."""
-    container = {}
-    for element in elements:
-        is_own = element.end - element.start > 1 or element.tag in ("", "article", "main")
-        container[element] = element if is_own else container[element.parent]
-    return container
-
-
-def block_features(blocks: list[Block], elements: list[Element]) -> np.ndarray:
-    """A row for each block and a column for each of ``PRIOR_WEIGHTS``."""
-    words = {element: _marking_words(element) for element in elements}
-    is_marked = _marked_boilerplate(blocks, words)
-    sizes = [0 if marked else len(block.text) * (1 - block.link_share) for block, marked in zip(blocks, is_marked)]
-    prose = _totals(sizes)
-    titles = _totals([size > 0 and block.element.tag == "h1" for block, size in zip(blocks, sizes)])
-
-    ranks = {element: _content_rank(element, words[element]) for element in elements if prose(element) > 0}
-    content = max(ranks, key=lambda element: (ranks[element], titles(element) > 0, prose(element)), default=elements[0])
-    rank = ranks.get(content, 0.0)
-
-    container = _containers(elements)
-    density = dict.fromkeys(elements, 0.0)
-    for number, (block, size) in enumerate(zip(blocks, sizes)):
-        density[container[block.element]] += size * (1 if content.holds(number) else (1 - rank) ** 4)
-    densest = max(elements, key=lambda element: density[element] * (3 if titles(element) else 1))
-    # An article may be cut into sections of one kind, or have its title one level further out.
-    sections = [
-        element
-        for element in elements
-        if (element.parent, element.tag) == (densest.parent, densest.tag)
-        and element.attributes.get("class") == densest.attributes.get("class")
-        and (element is densest or element.tag == "section" or ranks.get(element))
-    ]
-    dense = {number for section in sections for number in range(section.start, section.end)}
-    title = max((n for n in range(densest.end) if sizes[n] and blocks[n].element.tag == "h1"), default=None)
-
-    features = [
-        (
-            1.0,
-            math.log(2 + block.text.count(" ")),
-            block.link_share**2,
-            block.text.endswith((".", "!", "?", "。", '"', "”")),
-            block.element.tag in ("p", "blockquote", "pre"),
-            number == title,
-            number in dense,
-            rank if content.holds(number) or number == title else -rank,
-            is_marked[number],
-        )
-        for number, block in enumerate(blocks)
-    ]
-    return np.array(features, float).reshape(len(blocks), len(PRIOR_WEIGHTS))
-
 
 def _smoothness_edges(blocks: list[Block], elements: list[Element]) -> Iterator[tuple[int, int, int]]:
-    container = _containers(elements)
+    container = containers(elements)
     last_in: dict[Element, int] = {}
     for number, block in enumerate(blocks):
         parent = container[block.element]
@@ -188,7 +65,7 @@ def _smoothness_edges(blocks: list[Block], elements: list[Element]) -> Iterator[
 def main_text(markup: bytes, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> str:
     """The blocks on the content side of the cut, joined by single spaces."""
     blocks, elements = split_page(markup.decode("utf-8-sig", errors="replace"))
-    log_odds = block_features(blocks, elements) @ [weights[name] for name in PRIOR_WEIGHTS]
+    log_odds = block_features(blocks, elements) @ [weights[name] for name in FEATURES]
     content = source_side(np.rint(_UNITS * log_odds).astype(int).tolist(), _smoothness_edges(blocks, elements))
     return " ".join(blocks[number].text for number in sorted(content))
 
@@ -196,7 +73,7 @@ def main_text(markup: bytes, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> st
 def _marked_blocks(markup: bytes) -> list[tuple[bool, list[float]]]:
     """Training examples: the blocks that their markup labels, with the features that would give the label away at 0."""
     features = block_features(*split_page(markup.decode("utf-8-sig", errors="replace")))
-    columns = [list(PRIOR_WEIGHTS).index(name) for name in _MARKS]
+    columns = [FEATURES.index(name) for name in _MARKS]
     in_article, is_boilerplate = (features[:, columns] == 1).T
     features[:, columns] = 0
     marked = in_article | is_boilerplate
@@ -217,12 +94,12 @@ def fit_block_classifier(
     sampled = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
     blocks = materialize(sampled.select("page_id", F.inline(label(utf8("html")))))
     examples = sorted(bounded_sample(blocks, F.xxhash64(*blocks.columns), sample_blocks).collect())
-    features = np.array([row.features for row in examples]).reshape(-1, len(PRIOR_WEIGHTS))
+    features = np.array([row.features for row in examples]).reshape(-1, len(FEATURES))
     labels = np.array([row.is_content for row in examples], float)
     # A site repeats one template, so the whole sample only weighs as much as a few independent blocks.
     importance = np.full(len(labels), 10 / max(len(labels), 10))
-    fitted = fit_logistic(features, labels, importance, prior=np.array(list(PRIOR_WEIGHTS.values())), stiffness=1.0)
-    return dict(zip(PRIOR_WEIGHTS, fitted.tolist()))
+    prior = np.array([PRIOR_WEIGHTS[name] for name in FEATURES])
+    return dict(zip(FEATURES, fit_logistic(features, labels, importance, prior=prior, stiffness=1.0).tolist()))
 
 
 def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEIGHTS) -> DataFrame:

@@ -23,6 +23,9 @@ _INLINE = frozenset(
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
+# What stands between the links of a menu, and does not count as text of its own.
+_SEPARATORS = " \t\r\n\xa0|/,·•»›>-–—"
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
@@ -31,7 +34,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 
 
@@ -81,7 +84,7 @@ def split_page(markup: str) -> tuple[list[Block], list[Element]]:
 
 
 def _attributes(rest: str) -> dict[str, str]:
-    return {name: "".join(values) for name, *values in _ATTRIBUTE.findall(rest.lower())}
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(rest)}
 
 
 def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
@@ -151,8 +154,9 @@ class _Page:
             return
         pieces, self._pieces = self._pieces, []
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            linked = sum(len(" ".join(piece.split())) for piece, in_link in pieces if in_link)
+            sizes = [(len(piece.strip(_SEPARATORS)), in_link) for piece, in_link in pieces]
+            link_share = sum(size for size, in_link in sizes if in_link) / max(sum(size for size, _ in sizes), 1)
             depth_before = self.blocks[-1].element.depth if self.blocks else 0
             steps = depth_before + self._current.depth - 2 * self._highest
-            self.blocks.append(Block(text, linked / len(text), self._current, steps))
+            self.blocks.append(Block(text, link_share, self._current, steps))
             self._highest = self._current.depth
