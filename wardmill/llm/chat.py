@@ -27,10 +27,13 @@ from wardmill.sources.scratch import materialize
 _ESCAPE = "\\"
 
 
+def _spelled(characters: Iterable[str]) -> str:
+    return "".join(f"\\x{{{ord(character):x}}}" for character in characters)
+
+
 def _any_of(strings: Iterable[str]) -> str:
     """A Java regular expression for these literal strings."""
-    spelled = ("".join(f"\\x{{{ord(character):x}}}" for character in string) for string in sorted(set(strings)))
-    return f"(?:{'|'.join(spelled)})"
+    return f"(?:{'|'.join(map(_spelled, sorted(set(strings))))})"
 
 
 def _escape_before(content: Column, strings: Iterable[str]) -> Column:
@@ -65,7 +68,8 @@ class ChatTemplate:
         return F.concat(F.lit(self.opener), role, F.lit(self.separator), text, F.lit(f"{self.closer}\n"))
 
     def unescape(self, content: Column) -> Column:
-        return F.regexp_replace(content, rf"\\({_any_of(self._escapable)})", "$1")
+        unescaped = F.regexp_replace(content, rf"\\({_any_of(self._escapable)})", "$1")
+        return F.when(content.contains(_ESCAPE), unescaped).otherwise(content)
 
     def parse(self, formatted: Column) -> Column:
         """The turns, as ``role`` and ``text``, up to the first syntax error.
@@ -74,7 +78,8 @@ class ChatTemplate:
         """
 
         def field(barred: Sequence[str]) -> str:
-            return rf"((?:\\{_any_of(self._escapable)}|(?!{_any_of(barred)}).)*+)"
+            ordinary = f"[^{_spelled(sorted(self._escapable))}]++"
+            return rf"((?:{ordinary}|\\{_any_of(self._escapable)}|(?!{_any_of(barred)}).)*+)"
 
         opener, separator, closer = (_any_of([control]) for control in (self.opener, self.separator, self.closer))
         turn = rf"(?s)\G{opener}{field(self._barred_from_roles)}{separator}{field(self._barred_from_texts)}{closer}\n"
@@ -169,39 +174,28 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = HEADINGS) -> Dat
 
     ``turns_sha256`` covers role, newline, text and newline of each of the ``n_turns`` parsed turns. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in pieces, so the
-    parts of a long conversation meet in one row here; all other conversations stay where they are.
+    parts of a long conversation meet in one row here. Of all others only the digests are shuffled.
     """
     text = F.col("text")
     masked = F.transform("loss_spans", lambda span: template.unescape(F.substr(text, span.start + 1, span.length)))
-    spelled = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    conversation = F.struct("conv_id").alias("conversation")
-    parts = formatted.withColumn("turns", template.parse(text)).select(
-        conversation,
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.length(text).cast("long").alias("formatted_chars"),
-        F.array_join(spelled, "").alias("spelled"),
-        F.array_join(masked, "").alias("masked"),
+    spelled = F.transform("parsed", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    keyed = formatted.withColumn("conversation", F.struct("conv_id"))
+    long_ones = materialize(keyed.groupBy("conversation").agg(F.count("*").alias("parts")).where("parts > 1"))
+    parts = (
+        keyed.join(build_side(long_ones), "conversation", "left")
+        .withColumn("parsed", template.parse(text))
+        .withColumns({"turns": F.array_join(spelled, ""), "loss": F.array_join(masked, "")})
     )
 
-    long_ones = build_side(materialize(formatted.groupBy(conversation).count().where("count > 1").drop("count")))
-    joined = (
-        parts.join(long_ones, "conversation", "left_semi")
-        .groupBy("conversation")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
-            *[
-                F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part NULLS LAST)").alias(name)
-                for name in ("spelled", "masked")
-            ],
-        )
-    )
-    whole = parts.join(long_ones, "conversation", "left_anti").drop("part").unionByName(joined)
-    return whole.select(
-        "conversation.conv_id",
-        "n_turns",
-        F.sha2("spelled", 256).alias("turns_sha256"),
-        F.length("masked").cast("long").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
+    def digest(name: str) -> Column:
+        of_whole = F.max(F.when(F.isnull("parts"), F.sha2(name, 256)))
+        joined = F.expr(f"listagg(if(parts > 1, {name}, NULL)) WITHIN GROUP (ORDER BY part NULLS LAST)")
+        return F.coalesce(of_whole, F.sha2(joined, 256)).alias(f"{name}_sha256")
+
+    return parts.groupBy("conv_id").agg(
+        F.sum(F.size("parsed")).alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        F.sum(F.length(text)).alias("formatted_chars"),
     )
