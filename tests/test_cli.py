@@ -23,6 +23,7 @@ def test_a_day_of_loads_from_the_command_line(spark, tmp_path, capsys):
     assert main(["sql", *target, "SELECT sum(total_cost) FROM cost_summary"]) == 0
     assert "37.00" in capsys.readouterr().out
 
+    assert main(["refresh", *target, "--run-id", "tuesday", "--total-digits", "22"]) == 0
     assert main(["apply-lookup-changes", *target, "--patients", f"{source}/patient_feed.parquet"]) == 0
     assert main(["merge-patients", *target]) == main(["publish-reports", *target]) == 0
     assert main(["audit", *target, "--output", str(tmp_path / "audit")]) == 0

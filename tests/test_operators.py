@@ -14,7 +14,7 @@ from wardmill.operators.components import component_roots
 from wardmill.operators.crosstab import crosstab, dynamic_crosstab
 from wardmill.operators.groups import first_per_key, last_per_key, with_group_totals
 from wardmill.operators.lookup import lookup
-from wardmill.operators.ordered import numbered, running
+from wardmill.operators.ordered import in_ranges_like, numbered, running
 from wardmill.operators.quantiles import exact_percentiles
 from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.operators.skew import heavy_keys
@@ -200,3 +200,12 @@ class TestAThirdOfAllRowsOnOneKey:
             )
         assert pairs.count() == 2000 + 1000**2 // days
         assert largest_partition_share(pairs) < 0.1
+
+
+def test_ranges_sampled_from_another_table_are_ordered_and_even(spark):
+    keys = spark.range(150_000).select(F.least(F.col("id") % 100, F.lit(60)).alias("patient_id"), "id")
+    key = F.struct("patient_id", "id")
+    ranged = in_ranges_like(keys.withColumn("label", F.lit("x")), keys, keys.columns)
+    ranges = rows(ranged.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key), F.count("*")))
+    assert len(ranges) == 8 and max(size for *_, size in ranges) < 30_000
+    assert all(earlier[2] < later[1] for earlier, later in zip(ranges, ranges[1:]))

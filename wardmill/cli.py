@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 import wardmill
 from wardmill.identity.merges import merge_registrations
 from wardmill.plans.incremental import analytics_follower
+from wardmill.plans.journal import SOURCE_JOURNAL, highest_change
 from wardmill.plans.refresh import control_totals, refresh_all
 from wardmill.plans.restatement import apply_lookup_changes
 from wardmill.plans.source_layer import load_source_layer, row_counts
@@ -67,6 +68,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.target)
     run = warehouse.resume_run(options.run_id) if options.run_id else warehouse.start_run()
     tables = [_ANALYTICS_BY_NAME[name] for name in options.tables]
+    if options.through_change is None and not options.source:
+        # The stored source layer only includes the changes that were applied to it too.
+        options.through_change = highest_change(warehouse, SOURCE_JOURNAL)
     settings = {name: getattr(options, name) for name in ("one_by_one", "through_change", "total_digits")}
     refresh_all(_sources(warehouse, options), run, tables, **settings)
     return control_totals(warehouse)
@@ -180,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", help="give the same id again to finish a refresh that stopped")
     refresh.add_argument("--one-by-one", action="store_true", help="stop at the first report that fails")
     refresh.add_argument(
-        "--through-change", type=int, help="the last change_id that the sources include (default: all applied so far)"
+        "--through-change", type=int, help="the last change_id that --source includes (default: all applied so far)"
     )
     refresh.add_argument("--total-digits", type=int, help="widen cost_summary.total_cost to up to 38 digits")
 

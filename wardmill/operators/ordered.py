@@ -14,6 +14,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardmill.functions.money import or_zero
 from wardmill.operators.groups import join_summary
@@ -24,6 +25,10 @@ from wardmill.sources.scratch import materialize
 # monotonically_increasing_id() counts the rows of a partition in its low bits; the rest is the partition.
 _POSITION_BITS = 33
 
+# A range has about this many rows at least, and its bounds come from this many sampled ones.
+_RANGE_ROWS = 20_000
+_RANGE_SAMPLES = 30
+
 
 def running(
     rows: DataFrame,
@@ -131,3 +136,20 @@ def _first_number(rows: DataFrame, part: Column, size: Column) -> Column:
     totals = dict(rows.groupBy(part).agg(F.sum(size)).collect())
     sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))
     return F.get(F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=1)))), "array<bigint>"), part)
+
+
+def in_ranges_like(rows: DataFrame, like: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Range partitioning with the bounds sampled from a cheaper table. Spark's own would compute the rows twice."""
+    key, size = F.struct(*order_by), like.count()
+    ranges = min(size // _RANGE_ROWS + 1, shuffle_partitions(rows.sparkSession))
+    sample = like.select(*order_by).dropna().sample(min(ranges * _RANGE_SAMPLES / max(size, 1), 1.0), seed=0)
+    keys = sorted(sample.collect())
+    chosen = [keys[len(keys) * index // ranges].asDict() for index in range(1, ranges) if keys]
+    bounds = F.from_json(F.lit(json.dumps(chosen, default=str)), ArrayType(sample.schema))
+
+    # A binary search for the number of bounds up to each row's key.
+    placed, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for bit in reversed(range(len(chosen).bit_length())):
+        is_beyond = F.get(bounds, found + (2**bit - 1)) <= key
+        placed = placed.withColumn("_range", F.when(is_beyond, found + 2**bit).otherwise(found))
+    return placed.repartitionById(ranges, "_range").drop("_range")

@@ -26,7 +26,7 @@ from wardmill.functions.dates import month_of
 from wardmill.operators.lookup import IdSet, build_side
 from wardmill.plans.changes import arrival_batches, latest_changes
 from wardmill.session import concurrently
-from wardmill.sources.loads import Load
+from wardmill.sources.loads import Load, Rewrite
 from wardmill.sources.schemas import BIGINT, DATE, EVENT_CHANGES, MEDICAL_ENCOUNTERS, MEDICAL_EVENTS, TEXT
 from wardmill.sources.spec import Field, TableSpec
 from wardmill.sources.warehouse import Run, Warehouse
@@ -57,6 +57,12 @@ def last_included_change(warehouse: Warehouse, spec: TableSpec) -> int:
     return warehouse.table(spec).version().basis.get("change_id", NO_CHANGES)
 
 
+def highest_change(warehouse: Warehouse, journal: TableSpec) -> int:
+    if not warehouse.table(journal).version().folders:
+        return NO_CHANGES
+    return warehouse.read(journal).agg(F.max("change_id")).first()[0]
+
+
 @dataclass(frozen=True)
 class Delta:
     """The journal rows that a table has not seen, the admission months they touch, and what they do."""
@@ -156,22 +162,23 @@ class ChangeFollower:
 
     def _extend_journal(self, run: Run, changes: DataFrame) -> None:
         with run.loading(self.journal) as load:
-            seen = _of_changed_events(load.table.read(), changes).select(
+            of_changed_events = _finder(changes)
+            seen = of_changed_events(load.table.read()).select(
                 F.col("event_id").alias("seen_event_id"), F.col("change_id").alias("seen_change_id")
             )
             same_event = F.col("event_id") == F.col("seen_event_id")
             outdated = same_event & (F.col("change_id") <= F.col("seen_change_id"))
             winners = latest_changes(changes, "event_id").join(seen, outdated, "left_anti")
-            load.append(self._entry(run, winners, changes), keyed=True)
+            load.append(self._entry(run, winners, of_changed_events), keyed=True)
 
     def _restart_journal(self, run: Run, changes: DataFrame) -> None:
         """The table is new or was reloaded from the sources, so all changes so far are applied to it anew."""
         with run.loading(self.journal) as load:
             changes = self._not_in_sources(load.table.read()).select(changes.columns).union(changes)
-            load.overwrite(self._entry(run, latest_changes(changes, "event_id"), changes), keyed=True)
+            load.overwrite(self._entry(run, latest_changes(changes, "event_id"), _finder(changes)), keyed=True)
 
-    def _entry(self, run: Run, winners: DataFrame, changes: DataFrame) -> DataFrame:
-        before = _of_changed_events(self.known_events(), changes).select(
+    def _entry(self, run: Run, winners: DataFrame, of_changed_events: Rewrite) -> DataFrame:
+        before = of_changed_events(self.known_events()).select(
             "event_id",
             F.col("patient_id").alias("previous_patient_id"),
             F.col("admit_date").alias("previous_admit_date"),
@@ -207,6 +214,8 @@ class ChangeFollower:
         return self.warehouse.table(spec).version().position
 
 
-def _of_changed_events(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Sends the ids of a small batch to the stored rows, so that these need not be shuffled."""
-    return stored.join(build_side(changes.select("event_id").distinct()), "event_id", "left_semi")
+def _finder(changes: DataFrame) -> Rewrite:
+    """Picks the stored rows of the changed events. Ids rise with time, so for new events Parquet skips all rows."""
+    size, lowest, highest = changes.agg(F.count("*"), F.min("event_id"), F.max("event_id")).first()
+    events, in_span = IdSet(changes.select("event_id"), size), F.col("event_id").between(F.lit(lowest), F.lit(highest))
+    return lambda stored: events.rows_in(stored.where(in_span), "event_id")

@@ -14,7 +14,7 @@ from wardmill.functions.money import as_total, cost_total
 from wardmill.operators.ordered import numbered
 from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import labelled
-from wardmill.plans.journal import ANALYTICS_JOURNAL, NO_CHANGES, last_included_change
+from wardmill.plans.journal import ANALYTICS_JOURNAL, NO_CHANGES, highest_change, last_included_change
 from wardmill.plans.readmissions import numbered_readmissions
 from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
 from wardmill.session import concurrently
@@ -31,7 +31,6 @@ from wardmill.sources.schemas import (
     SOURCE_TABLES,
     SPECIALTY_COUNTS,
 )
-from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec, timestamp_literal
 from wardmill.sources.warehouse import Run, Warehouse
 
@@ -87,9 +86,8 @@ def reload_encounters(run: Run, sources: Sources, through_change: int | None = N
     journal = warehouse.table(ANALYTICS_JOURNAL)
     has_changes = bool(journal.version().folders)
     if through_change is None:
-        through_change = last_included_change(warehouse, MEDICAL_ENCOUNTERS)
-        if has_changes:
-            through_change = max(through_change, journal.read().agg(F.max("change_id")).first()[0])
+        included_before = last_included_change(warehouse, MEDICAL_ENCOUNTERS)
+        through_change = max(included_before, highest_change(warehouse, ANALYTICS_JOURNAL))
     later_changes = journal.read().where(F.col("change_id") > through_change)
 
     with run.loading(MEDICAL_ENCOUNTERS, position=journal.version().number) as load:
@@ -98,7 +96,8 @@ def reload_encounters(run: Run, sources: Sources, through_change: int | None = N
         events = current_events(sources.medical_events, later_changes) if has_changes else sources.medical_events
         stored_lookups = {spec.name: warehouse.table(spec).version().number for spec in LOOKUP_TABLES}
         load.note_basis(change_id=through_change, version=load.table.version().number + 1, **stored_lookups)
-        load.overwrite(labelled(events, **sources.lookups(), keys_like=sources.medical_events), keyed=True)
+        encounters = labelled(events, **sources.lookups(), keys_like=sources.medical_events)
+        load.overwrite(encounters, keyed=True, keys_like=sources.medical_events)
     if has_changes:
         run.overwrite(ANALYTICS_JOURNAL, later_changes)
 

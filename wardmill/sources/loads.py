@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardmill.operators.lookup import build_side
-from wardmill.operators.ordered import numbered
+from wardmill.operators.ordered import in_ranges_like, numbered
 from wardmill.sources.constraints import LoadRejected, require_keyed, row_rules, violations
 from wardmill.sources.files import OwnFolder
 from wardmill.sources.scratch import materialize
@@ -58,9 +58,9 @@ class Load:
         """The rows as the table stores them, with defaults and this load's timestamp where they lack one."""
         return self.spec.conform(rows, self._load_time)
 
-    def overwrite(self, rows: DataFrame, *, keyed: bool = False) -> None:
-        """Replace the whole table."""
-        self._store(rows, replace(self._next, folders=(), retired=(), highest_id=0), check_key=not keyed)
+    def overwrite(self, rows: DataFrame, *, keyed: bool = False, keys_like: DataFrame | None = None) -> None:
+        """Replace the whole table. If the rows are costly, pass the plain table behind them as ``keys_like``."""
+        self._store(rows, replace(self._next, folders=(), retired=(), highest_id=0), not keyed, keys_like)
 
     def append(self, rows: DataFrame, *, keyed: bool = False) -> None:
         """Add rows. A key that is repeated among them or already stored rejects them all."""
@@ -112,10 +112,10 @@ class Load:
         """Publish the rows as they are, to record that the table has reached this load's position."""
         self.table.publish(self._next)
 
-    def _store(self, rows: DataFrame, kept: Version, check_key: bool) -> None:
+    def _store(self, rows: DataFrame, kept: Version, check_key: bool, keys_like: DataFrame | None = None) -> None:
         staged = OwnFolder(self.table.spark, self.table.data_location)
         try:
-            self.rows_written, highest_id = self._write(self.conform(rows), staged.location)
+            self.rows_written, highest_id = self._write(self.conform(rows), staged.location, keys_like)
             if self.spec.partitioning:
                 added = [f"{staged.name}/{name}" for name in staged.names()]
             else:
@@ -128,15 +128,15 @@ class Load:
             raise
         self.table.publish(version)
 
-    def _write(self, rows: DataFrame, location: str) -> tuple[int, int]:
+    def _write(self, rows: DataFrame, location: str, keys_like: DataFrame | None) -> tuple[int, int]:
         """Write the rows in the table's layout, and return their number and their highest surrogate id."""
-        partition_by = []
-        if layout := self.spec.partitioning:
-            rows = rows.withColumn(layout.name, layout.expression())
-            partition_by = [layout.name]
-        order = [*partition_by, *self.spec.cluster_by]
-        if self.spec.cluster_by:
-            # The order ends in the key, so the ranges also split a huge month or patient evenly.
+        layout = self.spec.partitioning
+        partition_by = {layout.name: layout.expression()} if layout else {}
+        rows, order = rows.withColumns(partition_by), [*partition_by, *self.spec.cluster_by]
+        # The order ends in the key, so the ranges also split a huge month or patient evenly.
+        if self.spec.cluster_by and keys_like is not None:
+            rows = in_ranges_like(rows, keys_like.withColumns(partition_by), order)
+        elif self.spec.cluster_by:
             rows = rows.repartitionByRange(*order)
 
         rules, seen = row_rules(self.spec), Observation()
