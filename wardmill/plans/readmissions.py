@@ -71,12 +71,13 @@ def numbered_readmissions(stays: DataFrame) -> DataFrame:
     step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
     days = F.array(F.date_add("discharge_date", 1), F.date_add("discharge_date", READMISSION_DAYS + 1), "admit_date")
     opens, closes, is_admission = (step == index for index in range(3))
+    crowded = crowded_patients(stays)
     timeline = running(
         stays.select(*STAY_COLUMNS, F.posexplode(days).alias("step", "day")).dropna(subset="day"),
         ["patient_id"],
         ["day", "step", "event_id"],
         sums={"opened": opens.cast("long"), "closed": closes.cast("long")},
-        keys_like=stays,
+        keys_like=stays.where(crowded.contain(["patient_id"])),
     )
     ends = materialize(timeline.where(opens | (is_admission & (opened > closed))).drop("day"))
     admissions = with_number_ranges(ends.where(is_admission), "first_id", opened - closed, "event_id")
@@ -85,7 +86,7 @@ def numbered_readmissions(stays: DataFrame) -> DataFrame:
         admissions.withColumn("id_offset", F.col("first_id") - closed - 1),
         READMISSION_DAYS,
         FLAG_DAYS,
-        crowded_patients(stays),
+        crowded,
     )
     return pairs.withColumn("readmission_id", F.col("id_offset") + F.col("window_number")).drop(*_NUMBERING_COLUMNS)
 
