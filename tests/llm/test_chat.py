@@ -45,8 +45,8 @@ def test_a_chat_is_rendered_with_a_mask_over_the_assistant(spark):
 def test_only_what_conflicts_is_escaped(spark):
     written_as = {
         r"C:\dir # 1 < 2": r"C:\dir # 1 < 2",
-        r"C:\dir </turn>": r"C:\dir \</turn>",
-        r"\### a": r"\\\### a",
+        r"C:\dir </turn>": r"C:\dir <\/turn>",
+        r"\### a": r"\\#\## a",
         "ends in \\": "ends in \\\\",
     }
     turns = [(number, 0, "user", text) for number, text in enumerate(written_as)]
@@ -66,6 +66,8 @@ def test_hostile_turns_come_back_exactly(spark, template):
     turns = [(n // 7, n, draw.choice(["assistant", junk()]), junk()) for n in range(700)]
     formatted = format_chats(frame(spark, turns, TURNS), template)
     assert digests_of(formatted, template) == expected_digests(turns)
+    if template in (HEADINGS, CHATML):
+        assert sum(text.count(template.closer) for (text,) in rows(formatted, "text")) == len(turns)
 
 
 def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):

@@ -4,8 +4,9 @@ A conversation becomes one training text, with a loss mask over what the assista
 
     conversation = { opener role separator text closer "\n" }
 
-In a role or a text, a backslash before another one, or before the first character of a control string, stands
-for that character. A bare control string there is a syntax error, so no message can pose as another turn.
+A control string in a role or a text is a syntax error, so no message can pose as another turn. It is written with a
+backslash after its first character, as in ``<\/turn>``, which also hides it from a tokenizer's special tokens. A
+backslash before another one, or before either of the first two characters of a control string, stands for that one.
 
 Each turn is rendered as it is and parsed again. Only if it does not come back identical is it escaped, more
 heavily at each attempt, so that ordinary backslashes in code and formulas reach the model untouched. Everything
@@ -36,8 +37,11 @@ def _any_of(strings: Iterable[str]) -> str:
     return f"(?:{'|'.join(map(_spelled, sorted(set(strings))))})"
 
 
-def _escape_before(content: Column, strings: Iterable[str]) -> Column:
-    return F.regexp_replace(content, f"(?={_any_of(strings)})", r"\\")
+def _escaped(content: Column, strings: Iterable[str]) -> Column:
+    """Put a backslash before the second character of each of these strings, or before its only one."""
+    halves = ((string[:1], string[1:]) if len(string) > 1 else ("", string) for string in sorted(strings))
+    places = (f"(?<={_spelled(head)})(?={_spelled(rest)})" for head, rest in halves)
+    return F.regexp_replace(content, "|".join(places), r"\\")
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ class ChatTemplate:
 
     @property
     def _escapable(self) -> set[str]:
-        return {_ESCAPE, *(control[0] for control in self._barred_from_roles)}
+        return {_ESCAPE, *"".join(control[:2] for control in self._barred_from_roles)}
 
     def render(self, role: Column, text: Column) -> Column:
         return F.concat(F.lit(self.opener), role, F.lit(self.separator), text, F.lit(f"{self.closer}\n"))
@@ -78,7 +82,7 @@ class ChatTemplate:
         """
 
         def field(barred: Sequence[str]) -> str:
-            ordinary = f"[^{_spelled(sorted(self._escapable))}]++"
+            ordinary = f"[^{_spelled(string[0] for string in (_ESCAPE, *barred))}]++"
             return rf"((?:{ordinary}|\\{_any_of(self._escapable)}|(?!{_any_of(barred)}).)*+)"
 
         opener, separator, closer = (_any_of([control]) for control in (self.opener, self.separator, self.closer))
@@ -92,13 +96,13 @@ class ChatTemplate:
     def protect(self, role: Column, text: Column) -> Column:
         """The ``role`` and ``text`` in the least escaped form that survives the round trip, and its ``level``.
 
-        Level 0 escapes nothing, 1 the control strings, 2 also the backslashes, and 3 every character with which a
-        control string could begin. The last always survives.
+        Level 0 escapes nothing, 1 the control strings, 2 also the backslashes, and 3 every character that can be
+        escaped. The last always survives.
         """
 
         def forms(content: Column, barred: Sequence[str]) -> list[Column]:
             conflicts = barred, (*barred, _ESCAPE), self._escapable
-            return [content, *(_escape_before(content, strings) for strings in conflicts)]
+            return [content, *(_escaped(content, strings) for strings in conflicts)]
 
         source = F.array(F.struct(role.alias("role"), text.alias("text")))
         attempts = zip(forms(role, self._barred_from_roles), forms(text, self._barred_from_texts))
@@ -151,13 +155,12 @@ def format_chats(
     end = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     length = F.length(safe.text).cast("long")
     span = F.struct((F.col("end") - len(template.closer) - 1 - length).alias("start"), length.alias("length"))
+    turn = F.struct("end", "rendered", F.struct("role", "text").alias("source"))
     gathered = (
         rendered.withColumn("end", end)
         .groupBy(*part)
         .agg(
-            F.sort_array(F.collect_list(F.struct("end", "rendered", F.struct("role", "text").alias("source")))).alias(
-                "turns"
-            ),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
             F.count_if(safe.level > 0).alias("escaped_turns"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
         )
