@@ -4,7 +4,7 @@ import random
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ascii_lower, frame, prose, with_clashing_columns
@@ -34,6 +34,7 @@ def split(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+@settings(deadline=None, max_examples=500)
 @given(st.lists(WORDS, max_size=5), WORDS, st.integers(1, 5))
 def test_the_automaton_finds_every_window(items, words, window):
     items = list(enumerate(items))

@@ -8,7 +8,7 @@ import time
 from itertools import combinations
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import frame, stored, with_clashing_columns
@@ -59,6 +59,7 @@ LAYOUTS = {
 }
 
 
+@settings(deadline=None, max_examples=500)
 @given(st.data())
 def test_the_cut_is_the_best_labelling(data):
     gains = data.draw(st.lists(st.integers(-9, 9), min_size=2, max_size=7))
@@ -96,6 +97,7 @@ def test_references_are_decoded_once_and_only_blocks_part_words():
     assert main_text(page.encode()) == "unbroken &lt; é🙂 1 < 2 next end"
 
 
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_crashes_the_extraction(pieces):
     assert isinstance(main_text(" ".join(pieces).encode()), str)
