@@ -67,6 +67,21 @@ def test_terms_and_exceptions_are_learned_but_not_the_words_of_a_copied_text(spa
     assert lexicon.score(f"{filler(777, 40)} tr4sh".encode()) >= THRESHOLD
 
 
+def test_of_a_word_and_its_stem_only_the_word_counts():
+    lexicon = Lexicon.of({"idiot*": 1, "idiotic": 0.1})
+    assert lexicon.score(b"idiotic") == Lexicon.of({"idiotic": 0.1}).score(b"idiotic") < lexicon.score(b"idiots")
+
+
+def test_a_stem_is_learned_from_forms_that_each_occur_once_and_spares_its_harmless_form(spark):
+    endings = [f"dunder{filler(n, 1)}" if n % 10 == 0 else "dunderberg" if n % 100 == 1 else "" for n in range(500)]
+    docs = frame(spark, [(n, f"{filler(n, 30)} {ending} {filler(-n, 10)}") for n, ending in enumerate(endings)])
+    lexicon = fit_lexicon(docs, frame(spark, [(n, int(n % 10 == 0)) for n in range(500)], LABELS))
+    assert pattern_of("dunder*") in lexicon.weights and pattern_of("dunderberg") in lexicon.exceptions
+    words = "dunderhead", "dund3rpate", "dunderberg", "redunder"
+    flagged = [lexicon.score(f"{filler(777, 40)} {word}".encode()) >= THRESHOLD for word in words]
+    assert flagged == [True, True, False, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, 1)]])
 def test_too_few_labels_give_an_empty_lexicon_that_rejects_nothing(spark, labels):
     docs = frame(spark, [(1, "one"), (2, "two")])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -45,10 +45,17 @@ _MIN_WEIGHT = 0.1
 _MIN_ODDS_RATIO = 3.0
 _MIN_EXCEPTION_TEXTS = 3
 
+# A stem pools the evidence of a word's inflections and compounds, and so also matches forms that no example had.
+# It must therefore be long enough to mean something, start several words of toxic texts, and raise the odds far more.
+_STEM_LETTERS = range(5, 13)
+_MIN_STEM_FORMS = 3
+_MIN_STEM_ODDS_RATIO = 10.0
+
 # However many of the labels are toxic, a text without any term scores at most about 0.12.
 _MAX_BIAS = -2.0
 
 _SIGNATURE_WORDS = 5
+_MATCHES = "terms map<string, bigint>, patterns array<string>"
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,8 @@ class Lexicon:
         return Matcher(self.weights, self.exceptions)
 
     def terms_in(self, folded: str) -> Counter[str]:
-        return Counter(term for _, term in self.matcher.hits(folded))
+        """Of the terms that start at one place, such as a word and its stem, only the longest counts."""
+        return Counter(dict(self.matcher.hits(folded)).values())
 
     def score(self, text: bytes) -> float:
         words = folded_words(text.decode(errors="replace"))
@@ -110,7 +118,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 def fit_lexicon(
     docs: DataFrame, labels: DataFrame, *, examples_per_class: int = 20_000, max_terms: int = 50_000
 ) -> Lexicon:
-    """Learn terms, weights, exceptions and the curve from the ``toxic`` flags, 0 or 1, of ``labels``.
+    """Learn words and stems, their weights, exceptions and the curve from the ``toxic`` flags, 0 or 1, of ``labels``.
 
     The fit reads at most ``examples_per_class`` toxic and as many clean documents, and keeps at most ``max_terms``
     terms and as many exceptions. Copies count once, and near copies mostly do, or all words of a much-copied toxic
@@ -131,20 +139,20 @@ def fit_lexicon(
 
         candidates = Lexicon(dict.fromkeys(_candidates(examples, share, max_terms), 1.0))
         candidates = replace(candidates, exceptions=_exceptions(examples, candidates, share, max_terms))
-        shared = _shared(docs, candidates)
-        terms_in = per_row(docs.sparkSession, lambda folded: shared.value.terms_in(folded), "map<string, bigint>")
-        matched = materialize(examples.select("toxic", "words", terms_in("folded").alias("terms")))
-        texts_with = {term: counts for term, *counts in _texts_with(matched, F.map_keys("terms")).collect()}
+        match = per_row(docs.sparkSession, partial(_matches, _shared(docs, candidates)), _MATCHES)
+        matched = materialize(examples.select("toxic", "words", match("folded").alias("found")))
+        texts_with = {term: counts for term, *counts in _texts_with(matched, F.col("found.patterns")).collect()}
 
         unbiased = per_row(docs.sparkSession, partial(_density_without_own_label, texts_with, share), "double")
-        densities = matched.select(unbiased("toxic", "words", "terms"), F.col("toxic").cast("double"))
+        densities = matched.select(unbiased("toxic", "words", "found.terms"), F.col("toxic").cast("double"))
         density, is_toxic = np.array(sorted(densities.collect())).T
 
     # Each class weighs as much as it does among all labels.
     importance = np.where(is_toxic, labelled[True] / sampled[True], labelled[False] / sampled[False])
     features, prior = np.column_stack([np.ones(len(density)), density]), np.array([Lexicon.bias, Lexicon.slope])
     bias, slope = fit_logistic(features, is_toxic, importance / importance.mean(), prior=prior, stiffness=0.05).tolist()
-    weights = {term: weight for term, counts in sorted(texts_with.items()) if (weight := _weight(*counts, share))}
+    own = {term: _weight(*counts, share) for term, counts in sorted(texts_with.items())}
+    weights = {term: weight for term in own if (weight := max(map(own.get, _with_stems(term, own))))}
     return Lexicon(weights, candidates.exceptions, min(bias, _MAX_BIAS), slope)
 
 
@@ -173,11 +181,34 @@ def _texts_with(examples: DataFrame, patterns: Column) -> DataFrame:
 
 
 def _candidates(examples: DataFrame, share: float, max_terms: int) -> list[str]:
+    """The patterns of the most telling words and stems. Here a text counts for a stem once for each form in it."""
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    words = _texts_with(examples.where("words > 0"), F.array_distinct(F.split(F.trim("folded"), " ")))
-    telling = words.where((in_toxic > 1) & (in_toxic * (1 - share) >= _MIN_ODDS_RATIO * share * in_clean))
+
+    def telling(counts: DataFrame, odds_ratio: float, shape: str) -> DataFrame:
+        chosen = counts.where((in_toxic > 1) & (in_toxic * (1 - share) >= odds_ratio * share * in_clean))
+        return chosen.select(F.format_string(shape, "pattern").alias("pattern"), in_toxic, in_clean)
+
+    words = materialize(_texts_with(examples.where("words > 0"), F.array_distinct(F.split(F.trim("folded"), " "))))
+    stems = (
+        words.withColumn("letters", F.explode(F.lit(list(_STEM_LETTERS))))
+        .where(F.col("letters") <= F.length("pattern"))
+        .groupBy(F.left("pattern", "letters").alias("pattern"))
+        .agg(*[F.sum(name).alias(name) for name in ("in_toxic", "in_clean")], F.count_if(in_toxic > 0).alias("forms"))
+        .where(F.col("forms") >= _MIN_STEM_FORMS)
+    )
+    patterns = telling(words, _MIN_ODDS_RATIO, " %s ").union(telling(stems, _MIN_STEM_ODDS_RATIO, " %s"))
     surprise = (in_toxic - share * (in_toxic + in_clean)) / F.sqrt(in_toxic + in_clean)
-    return [spaced([row.pattern]) for row in telling.orderBy(surprise.desc(), "pattern").take(max_terms)]
+    return [row.pattern for row in patterns.orderBy(surprise.desc(), "pattern").take(max_terms)]
+
+
+def _with_stems(term: str, known: Container[str]) -> set[str]:
+    """The term and the known stems that it starts with. It weighs as much as the heaviest of them."""
+    return {term, *(stem for letters in _STEM_LETTERS if (stem := term[: 1 + letters]) in known)}
+
+
+def _matches(candidates: Broadcast, folded: str) -> tuple[Counter[str], list[str]]:
+    terms = candidates.value.terms_in(folded)
+    return terms, list({pattern for term in terms for pattern in _with_stems(term, candidates.value.weights)})
 
 
 def _phrases_around_terms(candidates: Broadcast, folded: str) -> list[str]:
@@ -192,7 +223,7 @@ def _phrases_around_terms(candidates: Broadcast, folded: str) -> list[str]:
 
 
 def _exceptions(examples: DataFrame, candidates: Lexicon, share: float, max_phrases: int) -> tuple[str, ...]:
-    """The pairs of a candidate and a neighbouring word that are common in clean texts and no sign of toxic ones."""
+    """What is common in clean texts and no sign of toxic ones: a candidate with a neighbour, or one form of a stem."""
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     around = partial(_phrases_around_terms, _shared(examples, candidates))
     phrases = _texts_with(examples, per_row(examples.sparkSession, around, "array<string>")("folded"))
@@ -220,6 +251,6 @@ def _density_without_own_label(
 ) -> float:
     weight = 0.0
     for term, count in terms:
-        in_toxic, in_clean = texts_with[term]
-        weight += count * _weight(in_toxic - toxic, in_clean - (not toxic), share)
+        seen = map(texts_with.get, _with_stems(term, texts_with))
+        weight += count * max(_weight(in_toxic - toxic, in_clean - (not toxic), share) for in_toxic, in_clean in seen)
     return _density(weight, words)
