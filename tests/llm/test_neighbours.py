@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame, stored, with_clashing_columns
 from tests.support import rows
@@ -63,6 +64,18 @@ def test_a_crowd_of_equal_vectors_is_sliced_and_ties_go_to_the_smaller_id(spark,
     assert rows(search(index, table.where("vec_id < 12"), 5, probes=400)) == brute_force(vectors, range(12), 5)
 
 
+def test_short_lists_share_a_tile_and_a_crowded_one_fills_several(spark):
+    draw = np.random.default_rng(3)
+    vectors = {n: draw.standard_normal(4).tolist() if n % 3 else [1.0, 2.0, 0.5, 0.0] for n in range(600)}
+    table = frame(spark, vectors.items(), VECTORS)
+    index = build_index(table, slice_rows=20, tile_slices=3)
+    tiles = index.slices.groupBy("tile").agg(F.sum(F.size("ids")).alias("rows"), F.collect_set("list").alias("lists"))
+    _, sizes, lists = zip(*tiles.collect())
+    assert sum(sizes) == 600 and max(sizes) < 100 and max(map(len, lists)) > 1
+    found = search(index, table.where("vec_id < 30"), 5, probes=600, group_rows=16)
+    assert rows(found) == brute_force(vectors, range(30), 5)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [-3.0, 1.0], 3: [1e30, 1e-30], 4: [0.0, -2.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]

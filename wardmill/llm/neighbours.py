@@ -2,17 +2,20 @@
 
 Every vector goes to the list of its nearest centroid, and lists are stored in slices of bounded size, so a crowded
 one spreads over many tasks. A query probes its lists in waves, the most promising first: each wave raises the score
-that a candidate must beat, and so lets the scans of the next abandon more. One task meets one slice with a bounded
-group of queries. Only the rotation, the centroids and the sample that measures recall are broadcast.
+that a candidate must beat, and so lets the scans of the next abandon more.
+
+One task meets a tile of a few slices with a bounded group of queries, and a query travels to a tile once, however many
+of its lists it probes. Only the rotation, the centroids and the sample that measures recall are broadcast.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +37,12 @@ _CENTROID_SAMPLES = 16
 
 _VECTORS = {"vec_id": pa.int64(), "vector": pa.list_(pa.float64())}
 _ASSIGNED = pa.schema({**_VECTORS, "list": pa.int64()})
-_ROUTED = pa.schema({**_VECTORS, "floor": pa.float64(), "lists": pa.list_(pa.int64())})
+_VISIT = pa.struct({"first_tile": pa.int64(), "last_tile": pa.int64(), "lists": pa.list_(pa.int64())})
+_ROUTED = pa.schema({**_VECTORS, "floor": pa.float64(), "visits": pa.list_(_VISIT)})
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "list": pa.int64()})
 _SLICES = pa.schema(
     {
-        **dict.fromkeys(("list", "slice"), pa.int64()),
+        **dict.fromkeys(("list", "tile"), pa.int64()),
         **dict.fromkeys(("ids", "earlier_copies"), pa.list_(pa.int64())),
         "vectors": pa.binary(),
         "blocks": pa.list_(pa.binary()),
@@ -58,10 +62,10 @@ class _Lists:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``slices`` has one row for each slice of a list, and ``list_sizes`` the number of ``slices`` of each ``list``."""
+    """``slices`` has one row for each slice of a list, and ``tiles`` the first and the last tile of each list."""
 
     lists: Broadcast
-    list_sizes: DataFrame
+    tiles: np.ndarray
     slices: DataFrame
 
 
@@ -110,11 +114,24 @@ def _k_means(points: np.ndarray, count: int, seed: int) -> np.ndarray:
         centroids[sizes > 0], before = sums[sizes > 0] / sizes[sizes > 0, None], spread
 
 
+def _tiles(list_rows: Sequence[int], tile_rows: int) -> np.ndarray:
+    """Each list's first and last tile. Short lists share one, and a long list has several to itself."""
+    spans, last, room = [], -1, -1
+    for rows in list_rows:
+        first = last
+        if rows > room:
+            first, last, room = last + 1, last + max(math.ceil(rows / tile_rows), 1), tile_rows
+        room -= rows
+        spans.append((first, last))
+    return np.array(spans)
+
+
 def build_index(
     embeddings: DataFrame,
     *,
     sample_rows: int = 32_768,
     slice_rows: int = 2048,
+    tile_slices: int = 8,
     block_dimensions: int = 16,
     seed: int = 0,
 ) -> VectorIndex:
@@ -134,10 +151,19 @@ def build_index(
     lists = spark.sparkContext.broadcast(_Lists(space, _k_means(points, count, seed)))
 
     assigned = per_partition(vectors, partial(_assign, lists), _ASSIGNED)
-    list_sizes = materialize(assigned.groupBy("list").agg(F.ceil(F.count("*") / slice_rows).alias("slices")))
-    sliced = assigned.join(F.broadcast(list_sizes), "list").withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices"))
+    counted = dict(assigned.groupBy("list").count().collect())
+    list_rows = np.array([counted.get(number, 0) for number in range(len(lists.value.centroids))])
+    tiles = _tiles(list_rows, slice_rows * tile_slices)
+    facts = np.arange(len(list_rows)), -(-list_rows // slice_rows), *tiles.T
+    layout = spark.createDataFrame(pa.table(list(facts), names=["list", "slices", "first_tile", "last_tile"]))
+    sliced = (
+        assigned.join(F.broadcast(layout), "list")
+        .withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices"))
+        .withColumn("tile", F.expr("first_tile + slice % (last_tile - first_tile + 1)"))
+        .select(*assigned.columns, "slice", "tile")
+    )
     packed = sliced.groupBy("list", "slice").applyInArrow(lambda rows: _pack(lists, rows), from_arrow_schema(_SLICES))
-    return VectorIndex(lists, list_sizes, materialize(packed))
+    return VectorIndex(lists, tiles, materialize(packed))
 
 
 def _assign(lists: Broadcast, batches: Batches) -> Batches:
@@ -156,7 +182,7 @@ def _pack(lists: Broadcast, rows: pa.Table) -> pa.Table:
         seen[vector] = seen.get(vector, -1) + 1
         earlier_copies.append(seen[vector])
     blocks = [block.tobytes() for block in space.column_blocks(space.place_vectors(vectors))]
-    place = rows["list"][0].as_py(), rows["slice"][0].as_py()
+    place = rows["list"][0].as_py(), rows["tile"][0].as_py()
     packed = *place, rows["vec_id"].to_numpy(), earlier_copies, vectors.tobytes(), blocks
     return pa.table([[value] for value in packed], schema=_SLICES)
 
@@ -170,8 +196,9 @@ def _unpack(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Slice]]:
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return materialize(found.withColumn("rank", rank).where(F.col("rank") <= k))
+    """Each query's ``k`` best, once each: rounding can swap two equally promising lists from one wave to the next."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return materialize(found.withColumn("rank", rank).where(F.col("rank") <= k).distinct())
 
 
 def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float, sample_queries: int = 256) -> int:
@@ -191,13 +218,32 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     return probes
 
 
+@dataclass(frozen=True)
+class _Scanner:
+    """A task's queries. Their ``floors`` rise whenever a slice gives one of them ``k`` results."""
+
+    space: Space
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+    k: int
+    confidence: float
+
+    def scan(self, number: int, part: Slice, asking: np.ndarray) -> Batches:
+        """What the queries at the positions ``asking`` find in a slice of the list with this number."""
+        for start in range(0, len(asking), _ROWS_AT_ONCE):
+            step = asking[start : start + _ROWS_AT_ONCE]
+            ids, vectors, floors = self.ids[step], self.vectors[step], self.floors[step]
+            rows, found, scores = scan_slice(self.space, part, ids, vectors, floors, self.k, self.confidence)
+            last = np.flatnonzero(np.arange(len(rows)) - np.searchsorted(rows, rows) == self.k - 1)
+            self.floors[step[rows[last]]] = scores[last]
+            yield pa.record_batch([ids[rows], found, scores, np.full(len(rows), number)], schema=_FOUND)
+
+
 def _scan_exhaustively(lists: Broadcast, ids: np.ndarray, queries: np.ndarray, k: int, batches: Batches) -> Batches:
-    floors = np.full(len(ids), -np.inf)
+    scanner = _Scanner(lists.value.space, ids, queries, np.full(len(ids), -np.inf), k, math.inf)
     for number, part in (unpacked for batch in batches for unpacked in _unpack(batch)):
-        rows, found, scores = scan_slice(lists.value.space, part, ids, queries, floors, k, math.inf)
-        last = np.flatnonzero(np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1)
-        floors[rows[last]] = scores[last]
-        yield pa.record_batch([ids[rows], found, scores, np.full(len(rows), number)], schema=_FOUND)
+        yield from scanner.scan(number, part, np.arange(len(ids)))
 
 
 def search(
@@ -240,30 +286,32 @@ def search(
 def _wave(index: VectorIndex, queries: DataFrame, turns: slice, *, groups: int, k: int, confidence: float) -> DataFrame:
     """What the queries find above their ``floor`` in the lists that they probe at these turns."""
     lists = index.lists
-    routed = per_partition(queries, partial(_route, lists, turns), _ROUTED)
+    routed = per_partition(queries, partial(_route, lists, index.tiles, turns), _ROUTED)
     probes = (
-        routed.withColumn("list", F.explode("lists"))
-        .join(F.broadcast(index.list_sizes), "list")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select("list", "slice", F.pmod(F.hash("vec_id"), groups).alias("group"), "vec_id", "vector", "floor")
+        routed.select("vec_id", "vector", "floor", F.inline("visits"))
+        .withColumn("tile", F.explode(F.sequence("first_tile", "last_tile")))
+        .select("tile", F.pmod(F.hash("vec_id"), groups).alias("group"), "vec_id", "vector", "floor", "lists")
     )
     copies = index.slices.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def scan(packed: pa.Table, asking: pa.Table) -> pa.Table:
-        space, found = lists.value.space, []
-        for number, part in _unpack(packed):
-            for batch in _in_steps(asking.to_batches()):
-                ids, floors = batch["vec_id"].to_numpy(), batch["floor"].to_numpy()
-                vectors = _matrix(batch["vector"], space.dimensions)
-                rows, others, scores = scan_slice(space, part, ids, vectors, floors, k, confidence)
-                found.append(pa.record_batch([ids[rows], others, scores, np.full(len(rows), number)], schema=_FOUND))
-        return pa.Table.from_batches(found, _FOUND)
+        space, visits = lists.value.space, asking["lists"].combine_chunks()
+        visitors, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+        ids, floors = (np.array(asking[name]) for name in ("vec_id", "floor"))
+        scanner = _Scanner(space, ids, _matrix(asking["vector"], space.dimensions), floors.copy(), k, confidence)
+        found = (scanner.scan(number, part, visitors[visited == number]) for number, part in _unpack(packed))
+        return pa.Table.from_batches(chain.from_iterable(found), _FOUND)
 
-    tile = "list", "slice", "group"
-    return copies.groupBy(*tile).cogroup(probes.groupBy(*tile)).applyInArrow(scan, from_arrow_schema(_FOUND))
+    task = "tile", "group"
+    return copies.groupBy(*task).cogroup(probes.groupBy(*task)).applyInArrow(scan, from_arrow_schema(_FOUND))
 
 
-def _route(lists: Broadcast, turns: slice, batches: Batches) -> Batches:
+def _route(lists: Broadcast, tiles: np.ndarray, turns: slice, batches: Batches) -> Batches:
+    """Add each query's ``visits``: the lists that it probes at these turns, gathered by the tiles that hold them."""
     for batch in _in_steps(batches):
-        probed = lists.value.by_promise(_matrix(batch["vector"], lists.value.space.dimensions))[:, turns]
-        yield pa.record_batch([*batch.columns, list(probed)], schema=_ROUTED)
+        probed = np.sort(lists.value.by_promise(_matrix(batch["vector"], lists.value.space.dimensions))[:, turns])
+        opens_visit = np.diff(tiles[probed, 0], prepend=-1) != 0
+        gathered = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens_visit), probed.size), probed.ravel())
+        visits = pa.StructArray.from_arrays([*tiles[probed[opens_visit]].T, gathered], type=_VISIT)
+        by_query = pa.ListArray.from_arrays(np.append(0, opens_visit.sum(axis=1).cumsum()), visits)
+        yield pa.record_batch([*batch.columns, by_query], schema=_ROUTED)
