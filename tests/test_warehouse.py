@@ -120,6 +120,18 @@ def test_compaction_changes_files_but_not_rows(warehouse):
     assert rows(warehouse.read(PATIENTS)) == before
 
 
+def test_compaction_leaves_whole_months_and_large_files_alone(warehouse):
+    append(warehouse, MEDICAL_EVENTS, [event(1, admit=0), event(2, admit=40)])
+    append(warehouse, MEDICAL_EVENTS, [event(3, admit=41)])
+    stored = warehouse.table(MEDICAL_EVENTS)
+    before, january = rows(stored.read()), stored.read_partitions([day(0)]).inputFiles()
+    assert warehouse.compact(MEDICAL_EVENTS, small_bytes=1) == 0
+    assert [warehouse.compact(MEDICAL_EVENTS) for _ in range(2)] == [2, 0]
+    assert stored.read_partitions([day(0)]).inputFiles() == january
+    assert rows(stored.read()) == before and len(stored.read().inputFiles()) == 2
+    assert warehouse.audit.latest().select("row_count", "counts").collect() == [(2, {"merged_files": 2})]
+
+
 def test_sources_can_be_catalog_tables(spark):
     stored = table(spark, PHYSICIANS, [physician(1)]).withColumn("extra", F.lit(0))
     stored.select(sorted(stored.columns)).createOrReplaceGlobalTempView("physicians")

@@ -62,16 +62,26 @@ class AuditLog:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
+        self._latest: dict[str, str] = {}
 
     def record(self, entry: AuditEntry) -> None:
         line = json.dumps(asdict(entry), default=datetime.isoformat)
         logger.log(logging.INFO if entry.status == LOADED else logging.ERROR, "%s", line)
-        self._folder.add_text(f"{entry.logged_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json", line + "\n")
+        name = f"{entry.logged_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json"
+        self._folder.add_text(name, line + "\n")
+        self._latest[entry.table_name] = f"{self._folder.location}/{name}"
 
     def read(self) -> DataFrame:
-        if not self._folder.exists():
+        return self._entries([self._folder.location] if self._folder.exists() else [])
+
+    def latest(self) -> DataFrame:
+        """The last entry that this handle recorded for each table. The rest of the log is not read."""
+        return self._entries(list(self._latest.values()))
+
+    def _entries(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return LOAD_AUDIT.empty(self._spark)
-        return self._spark.read.schema(LOAD_AUDIT.schema).json(self._folder.location, mode="FAILFAST")
+        return self._spark.read.schema(LOAD_AUDIT.schema).json(paths, mode="FAILFAST")
 
     def attempts(self, run_id: str) -> int:
         """How often the run has been tried so far."""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Folder:
     """A folder named by a path or URI. It need not exist yet."""
@@ -29,7 +31,12 @@ class Folder:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file that Spark would read."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._files.listStatus(self._path)}
+        return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._path, name))

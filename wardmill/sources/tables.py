@@ -102,11 +102,13 @@ class StoredTable:
         """Some months or years of a partitioned table. The others are not even listed."""
         return self._read_some(lambda folder: partition_of(folder) in partitions)
 
-    def read_between(self, first: date, last: date) -> DataFrame:
-        """The rows whose partitioning date lies in the range, both ends included."""
+    def read_between(self, first: date | None, last: date | None) -> DataFrame:
+        """The rows whose partitioning date lies in the range, both ends included. None leaves an end open."""
         layout = self.spec.partitioning
-        periods = [period for period in self.partitions() if layout.period_of(first) <= period <= last]
-        return self.read_partitions(periods).where(F.col(layout.column).between(first, last))
+        earliest, latest = layout.period_of(first or date.min), last or date.max
+        rows = self.read_partitions([period for period in self.partitions() if earliest <= period <= latest])
+        day = F.col(layout.column)
+        return rows.where(day.between(first or day, last or day))
 
     def read_written_since(self, number: int) -> DataFrame:
         """The rows in files that the version of this number did not have."""
@@ -137,6 +139,16 @@ class StoredTable:
     def _names_in(self, folder: str) -> list[str]:
         return Folder(self.spark, f"{self.data_location}/{folder}").names()
 
+    def fragments(self, small_bytes: int) -> list[str]:
+        """The files below this size that have another such file in their partition to be merged with."""
+        version, small = self.version(), defaultdict(list)
+        retired = set(version.retired)
+        for folder in version.folders:
+            for name, size in Folder(self.spark, f"{self.data_location}/{folder}").sizes().items():
+                if size < small_bytes and (file := f"{folder}/{name}") not in retired:
+                    small[partition_of(folder) if self.spec.partitioning else None].append(file)
+        return sorted(file for files in small.values() if len(files) > 1 for file in files)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to expire.
 

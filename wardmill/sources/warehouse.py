@@ -16,6 +16,8 @@ from wardmill.sources.scratch import scratch_folder, scratch_scope
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.tables import StoredTable
 
+SMALL_FILE_BYTES = 8 << 20
+
 
 class Warehouse:
     """Without a ``root``, tables go to a scratch folder that lasts as long as the application."""
@@ -55,10 +57,18 @@ class Warehouse:
         """The next attempt at a run that may have been tried before."""
         return Run(self, run_id, attempt=self.audit.attempts(run_id) + 1)
 
-    def compact(self, spec: TableSpec) -> int:
-        """Rewrite a table that many small appends have split up. Rows and load times stay as they are."""
-        rows = self.table(spec).read()
-        return self.start_run().overwrite(spec, rows if spec.cluster_by else rows.hint("rebalance"))
+    def compact(self, spec: TableSpec, small_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Merge the small files that appends leave behind, and return the number of rows moved.
+
+        Larger files, and partitions with only one small file, are not touched, so the cost follows what was appended
+        rather than the size of the table. Rows, ids and load times stay as they are.
+        """
+        if not (files := self.table(spec).fragments(small_bytes)):
+            return 0
+        with self.start_run().loading(spec) as load:
+            load.counts["merged_files"] = len(files)
+            load.rewrite(files, lambda rows: rows if spec.cluster_by else rows.hint("rebalance"))
+        return load.rows_written
 
 
 @dataclass(frozen=True)
