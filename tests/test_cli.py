@@ -18,8 +18,11 @@ def test_a_day_of_loads_from_the_command_line(spark, tmp_path, capsys):
     assert main(["load-sources", "--source", source, *target]) == 0
     assert main(["refresh", *target, "--run-id", "monday"]) == 0
     assert main(["apply-changes", *target, "--changes", f"{source}/event_changes.parquet"]) == 0
+    assert "inserted -> 1" in capsys.readouterr().out
+    assert main(["compact", *target]) == 0
+    assert "merged_files -> 2" in capsys.readouterr().out
     assert main(["stream-changes", *target, "--inbox", str(inbox)]) == 0
-    capsys.readouterr()
+    assert "updated -> 1" in capsys.readouterr().out
     assert main(["sql", *target, "SELECT sum(total_cost) FROM cost_summary"]) == 0
     assert "37.00" in capsys.readouterr().out
 

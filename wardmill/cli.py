@@ -1,4 +1,7 @@
-"""The command line that a scheduler calls. A load that is rejected ends with exit status 1."""
+"""The command line that a scheduler calls. A load that is rejected ends with exit status 1.
+
+Commands that change a part of the tables show their audit entries. Control totals would cost a scan of everything.
+"""
 
 from __future__ import annotations
 
@@ -17,19 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 import wardmill
 from wardmill.identity.merges import merge_registrations
 from wardmill.plans.incremental import analytics_follower
-from wardmill.plans.journal import SOURCE_JOURNAL, highest_change
+from wardmill.plans.journal import ANALYTICS_JOURNAL, SOURCE_JOURNAL, highest_change
 from wardmill.plans.refresh import control_totals, refresh_all
 from wardmill.plans.restatement import apply_lookup_changes
 from wardmill.plans.source_layer import load_source_layer, row_counts
 from wardmill.quality.staleness import reconcile_warehouse
 from wardmill.quality.warehouse_audit import audit_warehouse
 from wardmill.reports.publishing import REPORTING_TABLES, publish_reports, report_totals
+from wardmill.reports.stored import ENCOUNTER_REPORTS, stored_report
 from wardmill.session import build_session
 from wardmill.sources.constraints import LoadRejected
 from wardmill.sources.extracts import READ_OPTIONS, read_extract, write_extract
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import ANALYTICS_TABLES, EVENT_CHANGES, PATIENT_FEED, PHYSICIAN_CHANGES, SOURCE_TABLES
-from wardmill.sources.warehouse import Warehouse
+from wardmill.sources.warehouse import SMALL_FILE_BYTES, Warehouse
 from wardmill.streaming.changes import follow_changes
 from wardmill.streaming.runner import read_stream
 
@@ -81,7 +85,7 @@ def _apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFram
     warehouse = Warehouse(spark, options.target)
     changes = read_extract(spark, EVENT_CHANGES, options.changes, options.format)
     analytics_follower(_sources(warehouse, options), warehouse).apply(changes, options.batch_id)
-    return control_totals(warehouse)
+    return warehouse.audit.latest()
 
 
 def _stream_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,7 +94,7 @@ def _stream_changes(spark: SparkSession, options: argparse.Namespace) -> DataFra
     changes = read_stream(spark, EVENT_CHANGES, options.inbox, options.format, options.files_per_batch)
     follower = analytics_follower(_sources(warehouse, options), warehouse)
     follow_changes(changes, follower, options.every).awaitTermination()
-    return control_totals(warehouse)
+    return warehouse.audit.latest()
 
 
 def _apply_lookup_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -101,14 +105,14 @@ def _apply_lookup_changes(spark: SparkSession, options: argparse.Namespace) -> D
         for spec, path in ((PHYSICIAN_CHANGES, options.physicians), (PATIENT_FEED, options.patients))
     ]
     apply_lookup_changes(warehouse.start_run(), _sources(warehouse, options), *feeds)
-    return control_totals(warehouse)
+    return warehouse.audit.latest()
 
 
 def _merge_patients(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Move the encounters of repeat registrations to each person's master registration."""
     warehouse = Warehouse(spark, options.target)
     merge_registrations(warehouse.start_run(), _sources(warehouse, options))
-    return control_totals(warehouse)
+    return warehouse.audit.latest()
 
 
 def _publish_reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -118,6 +122,19 @@ def _publish_reports(spark: SparkSession, options: argparse.Namespace) -> DataFr
     return report_totals(warehouse)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Make one report from the stored encounters, with every change applied so far."""
+    return stored_report(Warehouse(spark, options.target), options.name, options.since, options.until)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files that change batches leave in the source and analytics tables and their journals."""
+    warehouse = Warehouse(spark, options.target)
+    for spec in (*SOURCE_TABLES, *ANALYTICS_TABLES, SOURCE_JOURNAL, ANALYTICS_JOURNAL):
+        warehouse.compact(spec, options.small_bytes)
+    return warehouse.audit.latest()
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the analytics tables with the sources, without writing to either."""
     warehouse = Warehouse(spark, options.target)
@@ -203,6 +220,12 @@ def _parser() -> argparse.ArgumentParser:
 
     load_command("merge-patients", _merge_patients)
     command("publish-reports", _publish_reports)
+    report = command("report", _report)
+    report.add_argument("name", choices=sorted(ENCOUNTER_REPORTS), metavar="NAME", help="one of %(choices)s")
+    report.add_argument("--since", type=date.fromisoformat, help="the first day of admission to include")
+    report.add_argument("--until", type=date.fromisoformat, help="the last day of admission to include")
+    compact = command("compact", _compact)
+    compact.add_argument("--small-bytes", type=int, default=SMALL_FILE_BYTES, help="merge files below this size")
     audit = load_command("audit", _audit)
     audit.add_argument("--by-month", action="store_true", help="only reconcile the monthly reports' totals")
     command("sql", _sql).add_argument("query")

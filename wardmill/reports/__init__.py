@@ -1,4 +1,5 @@
 """Reports for finance, quality management and capacity planning.
 
 Each is a function of the source tables that it needs, with a ``run_`` function that reads them from a folder.
+Where a lookup is optional, leave it out to report on encounters, which have its labels already; ``stored`` does so.
 """

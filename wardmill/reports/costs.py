@@ -57,7 +57,7 @@ def fiscal_rollup(events: DataFrame, physicians: DataFrame, fiscal_periods: Data
     return totals.select(grain.alias("grain"), "*", from_units(mean_cents).cast(MONEY).alias("avg_cost"))
 
 
-def cost_trend(events: DataFrame, physicians: DataFrame) -> DataFrame:
+def cost_trend(events: DataFrame, physicians: DataFrame | None = None) -> DataFrame:
     """Each specialty's monthly cost beside the month before, the year before and the last twelve months.
 
     Comparisons go by the calendar, and a month without encounters costs 0.
@@ -81,7 +81,7 @@ def cost_trend(events: DataFrame, physicians: DataFrame) -> DataFrame:
     return compared.withColumn("year_over_year_ratio", ratio("total_cost", "prior_year_cost"))
 
 
-def cost_accrual(events: DataFrame, physicians: DataFrame) -> DataFrame:
+def cost_accrual(events: DataFrame, physicians: DataFrame | None = None) -> DataFrame:
     """Nights and cost by specialty and the month in which they fell, rather than the month of admission.
 
     What is rounded is a stay's cost up to each month's end, so its monthly parts add up to the cent. A stay
@@ -138,7 +138,7 @@ def cost_concentration(events: DataFrame) -> DataFrame:
     return lookup(patients, ranked, "total_cost", spread_by="patient_id").select("patient_id", *ranked.columns)
 
 
-def top_diagnoses(events: DataFrame, physicians: DataFrame, top: int = TOP_DIAGNOSES) -> DataFrame:
+def top_diagnoses(events: DataFrame, physicians: DataFrame | None = None, top: int = TOP_DIAGNOSES) -> DataFrame:
     """The diagnosis categories that cost most in each specialty and year. Ties share a rank and all stay."""
     categories = (
         _costed(events, physicians)
@@ -153,7 +153,7 @@ def top_diagnoses(events: DataFrame, physicians: DataFrame, top: int = TOP_DIAGN
     return categories.withColumn("cost_rank", F.rank().over(by_cost)).where(F.col("cost_rank") <= top)
 
 
-def cost_change_drivers(events: DataFrame, physicians: DataFrame) -> DataFrame:
+def cost_change_drivers(events: DataFrame, physicians: DataFrame | None = None) -> DataFrame:
     """Each specialty's cost against the year before, as three indexes whose product is the whole change.
 
     ``volume_index`` is the change in encounters. Pricing this year's encounters at last year's mean for their diagnosis

@@ -70,7 +70,7 @@ def distinct_patient_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def cost_and_stay_quantiles(
-    events: DataFrame, physicians: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS
+    events: DataFrame, physicians: DataFrame | None = None, percent_points: Sequence[int] = PERCENT_POINTS
 ) -> DataFrame:
     """Estimated quantiles of cost and length of stay per specialty and year; each is a value that occurs."""
     fractions = [point / 100 for point in percent_points]

@@ -22,7 +22,7 @@ from wardmill.sources.warehouse import Run, Warehouse
 _COUNT_PREFIX = "n_"
 
 
-def specialty_pivot(events: DataFrame, physicians: DataFrame) -> DataFrame:
+def specialty_pivot(events: DataFrame, physicians: DataFrame | None = None) -> DataFrame:
     """Encounters per month with a column for every specialty found, such as ``n_internal_medicine``.
 
     Spellings that differ only in case, spacing or punctuation share a column.
@@ -51,7 +51,7 @@ def _pivot_table(columns: Iterable[str]) -> TableSpec:
     return TableSpec("analytics", "specialty_pivot", (period, *counts, LOAD_TIMESTAMP), key=(period.name,))
 
 
-def patient_pivot(events: DataFrame, physicians: DataFrame) -> DataFrame:
+def patient_pivot(events: DataFrame, physicians: DataFrame | None = None) -> DataFrame:
     """The fixed month-by-specialty crosstab, counting distinct patients rather than encounters."""
     stays = labelled(events, physicians=physicians).withColumn("report_period", month_of("admit_date"))
     return crosstab(
