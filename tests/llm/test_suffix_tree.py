@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import ascii_lower, frame, prose, spaced_words, stored, with_clashing_columns
 from tests.support import rows
+from wardmill.llm import key_filter, suffix_tree
 from wardmill.llm.jobs import run_language_model_scores
 from wardmill.llm.suffix_tree import SuffixTreeModel, score_documents, train_suffix_tree
 
@@ -80,6 +81,30 @@ def test_scores_are_those_of_the_plain_model_whatever_is_cached(spark, any_plan,
         assert rows(scores.drop("perplexity")) == [(doc_id, *plain.scores(text)) for doc_id, text in docs]
 
 
+def test_a_context_needs_no_more_occurrences_in_a_large_corpus(spark):
+    phrases = {"red hot iron stove": 20, "ice hot iron tea": 20, "too seldom said": 19}
+    training = [prose(1, 300_000, vocabulary=3), *Counter(phrases).elements()]
+    plain = PlainTree(training, min_count=20, min_divergence=0.05)
+    assert ("red", "hot", "iron") in plain.states and ("seldom",) not in plain.states
+
+    model = train_suffix_tree(frame(spark, enumerate(training)))
+    assert model.contexts.count() == len(plain.states)
+    scores = score_documents(frame(spark, enumerate(phrases)), model)
+    assert rows(scores.drop("perplexity")) == [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(phrases)]
+
+
+def test_full_filters_and_a_join_in_several_passes_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_SLOTS", 1)
+    monkeypatch.setattr(suffix_tree, "_PASS_BYTES", 1)
+    training, docs = [*map(chatter, range(200)), ""], [(0, ""), *((n, chatter(n)) for n in range(300, 330))]
+    plain = PlainTree(training, min_count=10, min_divergence=0.1)
+
+    model = train_suffix_tree(frame(spark, enumerate(training)), min_count=10, min_divergence=0.1)
+    assert model.contexts.count() == len(plain.states)
+    scores = score_documents(frame(spark, docs), model, cached_pairs=0)
+    assert rows(scores.drop("perplexity")) == [(doc_id, *plain.scores(text)) for doc_id, text in docs]
+
+
 def test_a_very_long_text_is_learned_and_scored_whole(spark):
     docs = frame(spark, [(1, prose(1, 600_000, vocabulary=3)), (2, "w0")])
     scores = score_documents(docs, train_suffix_tree(docs, max_depth=1))

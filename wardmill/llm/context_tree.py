@@ -1,20 +1,21 @@
 """The shape of a probabilistic suffix tree, and how a task walks it for many tokens at once.
 
 A symbol is the 64-bit hash of a word. A context is a run of symbols, and its parent is that run without its
-oldest symbol, so the way down from the root reads a token's history backwards.
+oldest symbol, so the way down from the root reads a token's history backwards. A context is known by a hash of its
+run, which a task computes from the text alone, without holding the tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-Context = tuple[int, ...]
-
+# The hash of the empty context.
 ROOT = 0
 CHUNK_TOKENS = 1 << 19
 
@@ -51,30 +52,29 @@ def chunks(documents: Iterable[tuple[int | None, bytes]]) -> Iterator[Chunk]:
         yield Chunk(doc_ids, np.array([len(text) for text in texts]), np.concatenate(texts))
 
 
-class ContextTree:
-    """Contexts under their numbers. With each one the tree must hold its parent, and ``ROOT`` is the empty one."""
-
-    def __init__(self, numbered: Iterable[tuple[int, Sequence[int]]]):
-        number_of = {tuple(context): number for number, context in numbered}
-        inner = {context: number for context, number in number_of.items() if context}
-        self._words = pd.Index(sorted({context[0] for context in inner}), dtype=np.int64)
-        parents = np.array([number_of[context[1:]] for context in inner], np.int64)
-        oldest = self._words.get_indexer(np.array([context[0] for context in inner], np.int64))
-        self._edges = pd.Index(self._edge(parents, oldest))
-        self._children = np.array(list(inner.values()), np.int64)
-
-    def _edge(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return parents * (len(self._words) + 1) + words + 1
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from 0, the places whose history ends in a context of that depth, and those contexts.
-
-        No context reaches back beyond an end, and a chunk closes with one, which its first token wraps around to.
-        """
-        words = self._words.get_indexer(symbols)
-        places, contexts, depth = np.arange(len(symbols)), np.full(len(symbols), ROOT), 0
-        while len(places):
-            yield places, contexts
-            depth += 1
-            edges = self._edges.get_indexer(self._edge(contexts, words.take(places - depth, mode="wrap")))
-            places, contexts = places[edges >= 0], self._children[edges[edges >= 0]]
+def extended(contexts: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
+    """The hash of each context with a symbol appended. A xorshift step (Marsaglia, 2003) makes their order count."""
+    mixed = contexts.view(np.uint64)
+    for shift, bits in ((np.left_shift, 13), (np.right_shift, 7), (np.left_shift, 17)):
+        mixed = mixed ^ shift(mixed, bits)
+    return mixed.view(np.int64) ^ symbols
+
+
+def extended_column(context: Column, symbol: Column | int) -> Column:
+    """The same hash as ``extended``, for the rows of a table."""
+    for shift, bits in ((F.shiftleft, 13), (F.shiftrightunsigned, 7), (F.shiftleft, 17)):
+        context = context.bitwiseXOR(shift(context, bits))
+    return context.bitwiseXOR(symbol)
+
+
+def histories(symbols: np.ndarray, max_depth: int) -> Iterator[np.ndarray]:
+    """For each depth from 0, the hash of the run of so many symbols before each place.
+
+    A chunk closes with an end, which its first token wraps around to. Runs that reach back beyond an end are hashed
+    like any other, but no tree holds them.
+    """
+    contexts = np.full(len(symbols), ROOT, np.int64)
+    yield contexts
+    for _ in range(max_depth):
+        contexts = np.roll(extended(contexts, symbols), 1)
+        yield contexts

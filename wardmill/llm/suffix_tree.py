@@ -10,17 +10,18 @@ from what follows its parent. A token is scored in the state of its longest reta
 and ``backoff`` is the mass that the discounts set free. In logarithms this is a sum along the path from the root to
 s: each context adds its log backoff, and each stored pair of a context and the token adds its ``lift``.
 
-The pairs, and the vocabulary among them, are complete and grow with the corpus, so they stay a distributed table.
-The most frequent ones are also broadcast, which answers most tokens in place and takes the hot keys out of the join
-that answers all the others. Words and pairs are told apart by 64-bit hashes.
+The contexts and the pairs, with the vocabulary among them, are complete and grow with the corpus, so they stay
+distributed tables. The most frequent of both are also broadcast, which answers most tokens in place and takes the hot
+keys out of the join that answers all the others. Bloom filters spare the joins most keys that would find nothing.
+Words, contexts and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,24 +30,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmill.llm.context_tree import END, ROOT, Context, ContextTree, chunks
+from wardmill.llm.context_tree import END, ROOT, chunks, extended, extended_column, histories
 from wardmill.llm.corpus import utf8
-from wardmill.llm.tasks import Batches, each_row, per_partition, to_batches
+from wardmill.llm.key_filter import KeyFilter
+from wardmill.llm.tasks import Batches, each_row, per_partition
 from wardmill.operators.lookup import lookup
-from wardmill.sources.scratch import materialize, release_shuffles
+from wardmill.operators.skew import input_bytes
+from wardmill.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
 
 # A task counts this many tokens by itself before it passes the counts on.
 _TALLY_TOKENS = 1 << 21
 
-_CONTEXTS = pa.schema(
-    {
-        "context": pa.int64(),
-        "symbols": pa.list_(pa.int64()),
-        "count": pa.int64(),
-        **dict.fromkeys(("log_backoff", "divergence"), pa.float64()),
-    }
-)
-_NODES = pa.schema({**dict.fromkeys(("context", "parent", "total"), pa.int64()), "backoff": pa.float64()})
+# The join for uncached keys takes one more pass for every so many bytes of them, up to a number of passes.
+_PASS_BYTES = 1 << 28
+_MAX_PASSES = 4
+
+# A state's backoff is looked up like a pair, with this in place of the symbol.
+_BACKOFF = 0
+
 _COUNTS = pa.schema(dict.fromkeys(("context", "symbol", "count"), pa.int64()))
 _PARTIAL_SCORES = pa.schema(
     {
@@ -81,69 +82,67 @@ def train_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 3,
-    min_share: float = 1e-4,
     min_count: int = 20,
     min_divergence: float = 0.05,
 ) -> SuffixTreeModel:
     """Learn from every token of the documents: their words, as ``symbols_of`` splits them, and one end each.
 
-    A context of up to ``max_depth`` words is examined if it precedes ``min_count`` tokens and ``min_share`` of all,
-    which bounds the tree to ``max_depth / min_share`` states. It is retained if the Kullback-Leibler divergence of
-    its smoothed distribution from its parent's is at least ``min_divergence`` nats, or a longer one needs it.
+    A context of up to ``max_depth`` words is examined if it precedes ``min_count`` tokens, however large the corpus.
+    It is retained if the Kullback-Leibler divergence of its smoothed distribution from its parent's is at least
+    ``min_divergence`` nats, or a longer one needs it.
 
     A null text is empty and so only an end. Repeated rows count each time, and other columns are ignored. Without
     any rows the model is the bare root, under which every token has the probability 1 / (0 + 0 + 1).
     """
-    spark, texts = docs.sparkSession, _texts(docs)
-    count, probability = F.col("count"), F.col("probability")
-    contexts: list[Context] = [()]
+    spark = docs.sparkSession
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        _pruned(_grown(_texts(docs), max_depth, min_count), min_divergence).save(folder)
+    release_shuffles(spark)
+    return SuffixTreeModel.load(spark, folder)
+
 
-    words = _count_followers(texts, contexts, at_least=1)
+@dataclass(frozen=True)
+class _Level:
+    """The examined contexts of one depth, each with its ``parent``, ``total`` and ``backoff``, and their pairs."""
+
+    nodes: DataFrame
+    pairs: DataFrame
+
+
+def _grown(texts: DataFrame, max_depth: int, min_count: int) -> list[_Level]:
+    """The levels from the root down. A frequent pair of one level is a context of the next."""
+    context, parent, symbol, count = map(F.col, ("context", "parent", "symbol", "count"))
+    words = _count_followers(texts, 0, None, at_least=1).withColumn("parent", F.lit(None).cast("long"))
     tokens, vocabulary = words.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
     outcomes = tokens + vocabulary + 1
-    levels = [words.withColumns({"probability": (count + 1) / outcomes, "lift": F.log10(count + 1)})]
-    totals, backoffs, divergences = {ROOT: tokens}, {ROOT: 1 / outcomes}, {ROOT: math.inf}
-
-    for _ in range(max_depth):
-        frequent = levels[-1].where(count >= max(min_count, min_share * tokens))
-        extended = frequent.where((F.col("symbol") != END) | (F.col("context") == ROOT))
-        grown = sorted(((*contexts[row.context], row.symbol), row["count"]) for row in extended.collect())
-        if not grown:
+    root = texts.sparkSession.range(1, numPartitions=1).select(
+        F.lit(ROOT).cast("long").alias("context"),
+        F.lit(None).cast("long").alias("parent"),
+        F.lit(tokens).cast("long").alias("total"),
+        F.lit(1 / outcomes).alias("backoff"),
+    )
+    levels = [_Level(root, words.withColumns({"probability": (count + 1) / outcomes, "lift": F.log10(count + 1)}))]
+
+    for depth in range(1, max_depth + 1):
+        frequent = levels[-1].pairs.where((count >= min_count) & ((symbol != END) | (context == ROOT)))
+        nodes = frequent.select(
+            extended_column(context, symbol).alias("context"),
+            F.coalesce(extended_column(parent, symbol), F.lit(ROOT)).alias("parent"),
+            count.alias("total"),
+        )
+        if nodes.isEmpty():
             break
-        number_of = {context: number for number, context in enumerate(contexts)}
-        nodes = [(number, number_of[context[1:]], n) for number, (context, n) in enumerate(grown, len(contexts))]
-        contexts += [context for context, _ in grown]
-        totals |= {number: total for number, _, total in nodes}
-
-        followers = _count_followers(texts, contexts, at_least=2)
-        kept_mass = dict(followers.groupBy("context").agg(F.sum(count - 1)).collect())
-        backoffs |= {number: 1 - kept_mass.get(number, 0) / total for number, _, total in nodes}
-        level = _smoothed(followers, [(*node, backoffs[node[0]]) for node in nodes], levels[-1])
-        lifted = dict(level.groupBy("context").agg(F.sum(probability * F.col("lift"))).collect())
-        divergences |= {node[0]: math.log(backoffs[node[0]]) + math.log(10) * lifted.get(node[0], 0) for node in nodes}
-        levels.append(level)
-
-    divergent = [context for number, context in enumerate(contexts) if divergences[number] >= min_divergence]
-    retained = {context[start:] for context in divergent for start in range(len(context) + 1)}
-    states = [
-        (number, list(context), totals[number], math.log10(backoffs[number]), divergences[number])
-        for number, context in enumerate(contexts)
-        if context in retained
-    ]
-    tree = _small_table(spark, states, _CONTEXTS)
-    pairs = reduce(DataFrame.unionByName, levels).drop("probability")
-    return SuffixTreeModel(tree, pairs.join(F.broadcast(tree), "context", "left_semi"))
+        followers = _count_followers(texts, depth, KeyFilter.of(nodes, "context"), at_least=2)
+        levels.append(_smoothed(followers, nodes, levels[-1].pairs))
+    return levels
 
 
-def _small_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_batches(to_batches(rows, schema), schema))
-
-
-def _count_followers(texts: DataFrame, contexts: list[Context], at_least: int) -> DataFrame:
-    """How often each ``symbol`` follows each ``context`` of the greatest depth."""
+def _count_followers(texts: DataFrame, depth: int, wanted: KeyFilter | None, at_least: int) -> DataFrame:
+    """How often each ``symbol`` follows each ``context`` of this depth that the filter, if any, lets through."""
     spark = texts.sparkSession
-    tree = spark.sparkContext.broadcast(ContextTree(enumerate(contexts)))
-    tallies = per_partition(texts, partial(_tally_followers, tree, len(contexts[-1])), _COUNTS)
+    release_shuffles(spark)
+    tallies = per_partition(texts, partial(_tally_followers, spark.sparkContext.broadcast(wanted), depth), _COUNTS)
     # The tasks have already summed up their own tokens; repartitioning first spares Spark trying again.
     summed = tallies.repartition("context", "symbol").groupBy("context", "symbol").agg(F.sum("count").alias("count"))
     counts = materialize(summed.where(F.col("count") >= at_least))
@@ -151,18 +150,19 @@ def _count_followers(texts: DataFrame, contexts: list[Context], at_least: int) -
     return counts
 
 
-def _tally_followers(tree: Broadcast, depth: int, batches: Batches) -> Batches:
+def _tally_followers(wanted: Broadcast, depth: int, batches: Batches) -> Batches:
     def tally(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, symbols = map(np.concatenate, zip(*pairs))
-        codes, keys = pd.factorize(contexts ^ symbols)
-        context_of = np.empty_like(keys)
-        context_of[codes] = contexts
-        return pa.record_batch([context_of, keys ^ context_of, np.bincount(codes)], schema=_COUNTS)
+        codes, keys = pd.factorize(extended(contexts, symbols))
+        place_of = np.empty_like(keys)
+        place_of[codes] = np.arange(len(codes))
+        return pa.record_batch([contexts[place_of], symbols[place_of], np.bincount(codes)], schema=_COUNTS)
 
     seen = []
     for chunk in chunks(each_row(batches)):
-        for places, contexts in islice(tree.value.walk(chunk.symbols), depth, depth + 1):
-            seen.append((contexts, chunk.symbols[places]))
+        *_, contexts = histories(chunk.symbols, depth)
+        places = wanted.value.may_hold(contexts) if wanted.value else slice(None)
+        seen.append((contexts[places], chunk.symbols[places]))
         if sum(len(contexts) for contexts, _ in seen) >= _TALLY_TOKENS:
             yield tally(seen)
             seen = []
@@ -170,76 +170,141 @@ def _tally_followers(tree: Broadcast, depth: int, batches: Batches) -> Batches:
         yield tally(seen)
 
 
-def _smoothed(followers: DataFrame, nodes: list[tuple[int, int, int, float]], shallower: DataFrame) -> DataFrame:
-    """Add each pair's ``probability``, and its ``lift``: the log10 of that over what backing off alone would give."""
-    facts = _small_table(followers.sparkSession, nodes, _NODES)
+def _smoothed(followers: DataFrame, nodes: DataFrame, shallower: DataFrame) -> _Level:
+    """Add each pair's ``probability``, and its ``lift``: the log10 of that over what backing off alone would give.
+
+    The join with the nodes drops the followers of any other context that the filter let through.
+    """
+    kept = followers.groupBy("context").agg(F.sum(F.col("count") - 1).alias("kept"))
+    backoff = 1 - F.zeroifnull("kept") / F.col("total")
+    nodes = materialize(nodes.join(kept, "context", "left").select(*nodes.columns, backoff.alias("backoff")))
     inherited = shallower.select(F.col("context").alias("parent"), "symbol", F.col("probability").alias("inherited"))
-    joined = followers.join(F.broadcast(facts), "context").join(inherited, ["parent", "symbol"])
+    joined = lookup(followers, nodes, "context", how="inner", spread_by="symbol").join(inherited, ["parent", "symbol"])
     backed_off = F.col("backoff") * F.col("inherited")
     probability = (F.col("count") - 1) / F.col("total") + backed_off
     lift = F.log10(probability / backed_off)
-    return materialize(joined.select(*followers.columns, probability.alias("probability"), lift.alias("lift")))
+    pairs = joined.select(*followers.columns, "parent", probability.alias("probability"), lift.alias("lift"))
+    return _Level(nodes, materialize(pairs))
+
+
+def _pruned(levels: list[_Level], min_divergence: float) -> SuffixTreeModel:
+    """Keep the divergent contexts and, from the deepest level up, the parents of those kept."""
+    states, needed = [], levels[0].nodes.select("context").limit(0)
+    for depth, level in reversed(list(enumerate(levels))):
+        lifted = level.pairs.groupBy("context").agg(F.sum(F.col("probability") * F.col("lift")).alias("lifted"))
+        divergence = F.log("backoff") + math.log(10) * F.zeroifnull("lifted") if depth else F.lit(math.inf)
+        marks = needed.withColumn("needed", F.lit(True))
+        judged = level.nodes.join(lifted, "context", "left").join(marks, "context", "left")
+        retained = judged.where((divergence >= min_divergence) | F.col("needed")).select(
+            "context",
+            "parent",
+            F.lit(depth).alias("depth"),
+            F.col("total").alias("count"),
+            F.log10("backoff").alias("log_backoff"),
+            divergence.alias("divergence"),
+        )
+        states.append(materialize(retained))
+        needed = states[-1].select(F.col("parent").alias("context")).distinct()
+
+    contexts = reduce(DataFrame.unionByName, states)
+    deeper = [
+        lookup(level.pairs, kept.select("context"), "context", how="left_semi", spread_by="symbol")
+        for level, kept in zip(reversed(levels[1:]), states)
+    ]
+    pairs = reduce(DataFrame.unionByName, deeper, levels[0].pairs)
+    return SuffixTreeModel(contexts, pairs.drop("parent", "probability"))
 
 
 @dataclass(frozen=True)
 class _Cache:
-    """What a task knows of the model: all its states, and the lifts of its most frequent pairs."""
+    """What a task knows of the model: its most frequent terms, and which other states and terms it may have."""
 
-    tree: ContextTree
-    log_backoffs: np.ndarray
+    depth: int
+    root_backoff: float
     keys: pd.Index
-    lifts: np.ndarray
+    terms: np.ndarray
+    all_states: KeyFilter
+    all_keys: KeyFilter
+
 
+def _terms(model: SuffixTreeModel) -> DataFrame:
+    """What a score is summed from, each ``term`` under its ``key``: the lifts, and the log backoffs below the root."""
+    context = F.col("context")
+    lifts = model.pairs.select(extended_column(context, F.col("symbol")), "count", context == ROOT, "lift")
+    inner = model.contexts.where(context != ROOT)
+    backoffs = inner.select(extended_column(context, _BACKOFF), "count", F.lit(False), "log_backoff")
+    return lifts.union(backoffs).toDF("key", "count", "is_word", "term")
 
-def _frequent_pairs(pairs: DataFrame, at_most: int) -> pa.Table:
-    """The pairs above some count, which a histogram of a few hundred steps chooses so that they fit."""
+
+def _frequent_terms(terms: DataFrame, at_most: int) -> pa.Table:
+    """The terms above some count, which a histogram of a few hundred steps chooses so that they fit."""
     step = F.floor(8 * F.log2("count"))
     lowest, size = math.inf, 0
-    for height, rows in sorted(pairs.groupBy(step).count().collect(), reverse=True):
+    for height, rows in sorted(terms.groupBy(step).count().collect(), reverse=True):
         if (size := size + rows) > at_most:
             break
         lowest = height
-    return pairs.where(step >= lowest).select("key", "lift").toArrow()
+    return terms.where(step >= lowest).select("key", "term").toArrow()
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel, *, cached_pairs: int = 1_000_000) -> DataFrame:
     """The log10 probability of each whole text, as ``score`` under the tree and as ``base_score`` under its root.
 
     Also returns ``doc_id``, ``n_tokens`` with the end, ``n_known`` of them seen in training, the model's
-    ``train_tokens`` and the ``perplexity``. At most ``cached_pairs`` are broadcast; the number does not change any
-    result. Null and empty texts are scored as their end. Every row gives one row, whatever its id, other columns are
-    ignored, and no rows give no rows.
+    ``train_tokens`` and the ``perplexity``. At most ``cached_pairs`` pairs and states are broadcast; the number does
+    not change any result. Null and empty texts are scored as their end. Every row gives one row, whatever its id,
+    other columns are ignored, and no rows give no rows.
     """
-    states = model.contexts.collect()
-    pairs = model.pairs.withColumn("key", F.col("context").bitwiseXOR(F.col("symbol")))
-    frequent = _frequent_pairs(pairs, cached_pairs).to_pandas().groupby("key")["lift"].sum()
-    log_backoffs = np.zeros(max(state.context for state in states) + 1)
-    log_backoffs[[state.context for state in states]] = [state.log_backoff for state in states]
-    tree = ContextTree((state.context, state.symbols) for state in states)
-    cache = docs.sparkSession.sparkContext.broadcast(_Cache(tree, log_backoffs, frequent.index, frequent.to_numpy()))
-
-    begun = per_partition(_texts(docs), partial(_score_from_cache, cache), _PARTIAL_SCORES)
+    root, terms = model.contexts.where(F.col("context") == ROOT).first(), _terms(model)
+    (depth,) = model.contexts.agg(F.max("depth")).first()
+    frequent = _frequent_terms(terms, cached_pairs).to_pandas().groupby("key")["term"].sum()
+    filters = KeyFilter.of(model.contexts, "context"), KeyFilter.of(terms, "key")
+    cache = _Cache(depth, root.log_backoff, frequent.index, frequent.to_numpy(), *filters)
+    shared = docs.sparkSession.sparkContext.broadcast(cache)
+
+    begun = per_partition(_texts(docs), partial(_score_from_cache, shared), _PARTIAL_SCORES)
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-    answers = pairs.select("key", (F.col("context") == ROOT).alias("is_word"), "lift")
-    questions = begun.select("row", F.explode("open_keys").alias("key"))
-    answered = lookup(questions, answers, "key", how="inner", spread_by="row")
-    rest = answered.groupBy("row").agg(
-        F.count_if("is_word").alias("more_n_known"),
-        F.sum(F.when(F.col("is_word"), F.col("lift"))).alias("more_base_score"),
-        F.sum("lift").alias("more_score"),
-    )
+    rest = _open_sums(begun, terms.drop("count"))
     known, base, score = (F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_known", "base_score", "score"))
     return begun.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         known.alias("n_known"),
-        F.lit(next(state["count"] for state in states if state.context == ROOT)).cast("long").alias("train_tokens"),
+        F.lit(root["count"]).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
+def _open_sums(begun: DataFrame, terms: DataFrame) -> DataFrame:
+    """What each row's open keys add. Each pass joins its own share of the keys, so fewer shuffle files lie at once."""
+    questions = begun.select("row", F.explode("open_keys").alias("key"))
+    passes, parts = min(_MAX_PASSES, 1 + input_bytes(begun) // _PASS_BYTES), []
+    for number in range(passes):
+        release_shuffles(begun.sparkSession)
+        share = F.pmod("key", F.lit(passes)) == number
+        answered = lookup(questions.where(share), terms.where(share), "key", how="inner", spread_by="row")
+        sums = answered.groupBy("row").agg(
+            F.count_if("is_word").alias("more_n_known"),
+            F.sum(F.when(F.col("is_word"), F.col("term"))).alias("more_base_score"),
+            F.sum("term").alias("more_score"),
+        )
+        parts.append(materialize(sums))
+    partial_sums = reduce(DataFrame.unionByName, parts)
+    return partial_sums.groupBy("row").agg(*[F.sum(name).alias(name) for name in partial_sums.columns[1:]])
+
+
+def _walk(cache: _Cache, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and the keys of terms that may apply to them: first the words, then each depth's backoffs and pairs."""
+    places = np.arange(len(symbols))
+    for depth, contexts in enumerate(histories(symbols, cache.depth)):
+        if depth:
+            places = places[cache.all_states.may_hold(contexts[places])]
+            yield places, extended(contexts[places], _BACKOFF)
+        yield places, extended(contexts[places], symbols[places])
+
+
 def _score_from_cache(shared: Broadcast, batches: Batches) -> Batches:
     """Each document's sums as far as the cache knows them, and the keys that must be looked up in the full table."""
     cache = shared.value
@@ -247,15 +312,17 @@ def _score_from_cache(shared: Broadcast, batches: Batches) -> Batches:
         doc_of = np.repeat(np.arange(len(sizes)), sizes)
         per_doc = partial(np.bincount, minlength=len(sizes))
         found, sums, open_docs, open_keys = [], [], [], []
-        for places, contexts in cache.tree.walk(symbols):
-            docs, keys = doc_of[places], contexts ^ symbols[places]
+        for places, keys in _walk(cache, symbols):
+            possible = cache.all_keys.may_hold(keys)
+            docs, keys = doc_of[places[possible]], keys[possible]
             rows = cache.keys.get_indexer(keys)
             hit = rows >= 0
             found.append(per_doc(docs[hit]))
-            sums.append(per_doc(docs, cache.log_backoffs[contexts]) + per_doc(docs[hit], cache.lifts[rows[hit]]))
+            sums.append(per_doc(docs[hit], cache.terms[rows[hit]]))
             open_docs.append(docs[~hit])
             open_keys.append(keys[~hit])
         docs = np.concatenate(open_docs)
         offsets = np.append(0, per_doc(docs).cumsum()).astype(np.int32)
         by_doc = pa.ListArray.from_arrays(offsets, np.concatenate(open_keys)[docs.argsort(kind="stable")])
-        yield pa.record_batch([doc_ids, sizes, found[0], sums[0], sum(sums), by_doc], schema=_PARTIAL_SCORES)
+        base = sizes * cache.root_backoff + sums[0]
+        yield pa.record_batch([doc_ids, sizes, found[0], base, sum(sums[1:], base), by_doc], schema=_PARTIAL_SCORES)
