@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ascii_lower, frame, prose, spaced_words, stored, with_clashing_columns
@@ -129,3 +132,18 @@ def test_the_tree_beats_the_unigram_model_on_held_out_documents(spark, corpus_di
     held_out = [row for row in scores.values() if row.held_out]
     assert 0.1 < len(held_out) / len(scores) < 0.2
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out)
+
+
+def test_a_task_counts_two_million_different_pairs_in_little_memory():
+    # Made up for the test: running numbers stand for words, so that hardly a pair repeats.
+    texts = [b" ".join(b"%d" % word for word in range(start, start + 1000)) for start in range(0, 2_200_000, 1000)]
+    batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        tallies = suffix_tree._tally_followers(SimpleNamespace(value=None), 1, iter([batch]))
+        counted = sum(tally["count"].to_numpy().sum() for tally in tallies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == 1001 * len(texts)
+    assert peak < 80 << 20

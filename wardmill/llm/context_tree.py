@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 # The hash of the empty context.
 ROOT = 0
-CHUNK_TOKENS = 1 << 19
+
+# A walk holds a few dozen arrays with a number for each token of a chunk.
+CHUNK_TOKENS = 1 << 16
 
 
 def symbols_of(text: bytes) -> np.ndarray:

@@ -38,8 +38,10 @@ from wardmill.operators.lookup import lookup
 from wardmill.operators.skew import input_bytes
 from wardmill.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
 
-# A task counts this many tokens by itself before it passes the counts on.
+# A task counts this many tokens by itself before it passes the counts on. It takes one share of the pairs at a time,
+# so that its hash table and the batch that it hands to Spark stay small.
 _TALLY_TOKENS = 1 << 21
+_TALLY_SHARES = 16
 
 # The join for uncached keys takes one more pass for every so many bytes of them, up to a number of passes.
 _PASS_BYTES = 1 << 28
@@ -153,21 +155,25 @@ def _count_followers(texts: DataFrame, depth: int, wanted: KeyFilter | None, at_
 def _tally_followers(wanted: Broadcast, depth: int, batches: Batches) -> Batches:
     def tally(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, symbols = map(np.concatenate, zip(*pairs))
+        pairs.clear()
         codes, keys = pd.factorize(extended(contexts, symbols))
         place_of = np.empty_like(keys)
         place_of[codes] = np.arange(len(codes))
         return pa.record_batch([contexts[place_of], symbols[place_of], np.bincount(codes)], schema=_COUNTS)
 
-    seen = []
+    shares, held = [[] for _ in range(_TALLY_SHARES)], 0
     for chunk in chunks(each_row(batches)):
         *_, contexts = histories(chunk.symbols, depth)
         places = wanted.value.may_hold(contexts) if wanted.value else slice(None)
-        seen.append((contexts[places], chunk.symbols[places]))
-        if sum(len(contexts) for contexts, _ in seen) >= _TALLY_TOKENS:
-            yield tally(seen)
-            seen = []
-    if seen:
-        yield tally(seen)
+        contexts, symbols = contexts[places], chunk.symbols[places]
+        share_of = extended(contexts, symbols).astype(np.uint8) % _TALLY_SHARES
+        for number, share in enumerate(shares):
+            if len(own := np.flatnonzero(share_of == number)):
+                share.append((contexts[own], symbols[own]))
+        if (held := held + len(symbols)) >= _TALLY_TOKENS:
+            yield from map(tally, filter(None, shares))
+            held = 0
+    yield from map(tally, filter(None, shares))
 
 
 def _smoothed(followers: DataFrame, nodes: DataFrame, shallower: DataFrame) -> _Level:
