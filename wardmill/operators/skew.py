@@ -9,7 +9,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmill.session import heavy_key_rows
+from wardmill.session import heavy_key_rows, shuffle_partitions
 
 # Only the heaviest keys get special treatment. Any other key then holds under a thousandth of the rows.
 MAX_HEAVY_KEYS = 1000
@@ -20,6 +20,12 @@ _SAMPLE_HITS = 50
 # The stored size of a narrow row, to tell from file sizes that an input is too small to hold a heavy key.
 _STORED_ROW_BYTES = 16
 
+# The stored size of the rows that one task sorts or groups. In memory they take up to twenty times as much.
+TASK_BYTES = 16 << 20
+
+# Spark gives at least this size for an input that it cannot measure.
+_UNKNOWN_BYTES = 1 << 60
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -70,6 +76,14 @@ def fits_in_memory(rows: DataFrame, parts: int = 1) -> bool:
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= limit * parts
 
 
+def task_count(rows: DataFrame, shares: int = 1) -> int:
+    """Partitions of at most ``shares`` times ``TASK_BYTES`` of input each, and smaller ones if cores would idle."""
+    spark, size, most = rows.sparkSession, input_bytes(rows), shares * TASK_BYTES
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    return max(size // most + 1, min(16 * size // most + 1, spark.sparkContext.defaultParallelism))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that the rows are computed from; huge where Spark does not know it."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

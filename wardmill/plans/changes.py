@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmill.operators.groups import last_per_key
-from wardmill.operators.lookup import build_side
+from wardmill.operators.lookup import sparse_lookup
 from wardmill.sources.spec import timestamp_literal
 
 
@@ -21,7 +21,7 @@ def current_events(events: DataFrame, changes: DataFrame) -> DataFrame:
     """The events with the changes applied: a delete removes an event, anything else inserts or replaces it."""
     changed = changes.select("event_id").distinct()
     standing = latest_changes(changes.select("change_id", "is_deleted", *events.columns), "event_id")
-    unchanged = events.join(build_side(changed), "event_id", "left_anti")
+    unchanged = sparse_lookup(events, changed, "event_id", how="left_anti")
     return unchanged.unionByName(standing.where(~F.col("is_deleted")).select(events.columns))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import length_of_stay, years_between
 from wardmill.functions.labels import NOT_DISCHARGED, UNASSIGNED, age_group, full_name, or_unknown
 from wardmill.operators.lookup import lookup
+from wardmill.operators.skew import fits_in_memory
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import MEDICAL_ENCOUNTERS
 
@@ -58,20 +61,35 @@ def labelled(
         rows = lookup(rows, physician_labels(physicians), "physician_id", keys_like=plain_events)
         rows = with_physician_defaults(rows)
     if admission_types is not None:
-        types = admission_types.select(
-            "admission_type_id", F.col("admission_type_desc").alias("admission_type"), "is_emergency"
-        )
-        rows = lookup(rows, types, "admission_type_id", keys_like=plain_events)
+        rows = lookup(rows, _admission_labels(admission_types), "admission_type_id", keys_like=plain_events)
         rows = rows.withColumn("admission_type", or_unknown("admission_type")).fillna({"is_emergency": False})
     if discharge_types is not None:
-        types = discharge_types.select(
-            "discharge_type_id", F.col("discharge_type_desc").alias("discharge_type")
-        )
-        rows = lookup(rows, types, "discharge_type_id", keys_like=plain_events)
+        rows = lookup(rows, _discharge_labels(discharge_types), "discharge_type_id", keys_like=plain_events)
         rows = rows.fillna({"discharge_type": NOT_DISCHARGED})
     return rows.withColumn("length_of_stay", length_of_stay())
 
 
+def labelled_around(
+    shuffle: Callable[[DataFrame], DataFrame], events: DataFrame, lookups: Mapping[str, DataFrame], keys_like: DataFrame
+) -> DataFrame:
+    """The ``labelled`` events, in the partitions into which ``shuffle`` puts them while it adds the patients' ages.
+
+    Labels nearly double a row, so all that can be broadcast are added after the shuffle.
+    """
+    shown = {"physicians": physician_labels, "admission_types": _admission_labels, "discharge_types": _discharge_labels}
+    after = {name: lookups[name] for name, labels in shown.items() if fits_in_memory(labels(lookups[name]))}
+    before = {name: lookups[name] for name in shown if name not in after}
+    return labelled(shuffle(labelled(events, **before, keys_like=keys_like)), **after)
+
+
+def _admission_labels(types: DataFrame) -> DataFrame:
+    return types.select("admission_type_id", F.col("admission_type_desc").alias("admission_type"), "is_emergency")
+
+
+def _discharge_labels(types: DataFrame) -> DataFrame:
+    return types.select("discharge_type_id", F.col("discharge_type_desc").alias("discharge_type"))
+
+
 def age_labels() -> dict[str, Column]:
     """What an encounter shows of its patient's ``date_of_birth``."""
     age = years_between("date_of_birth", "admit_date")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import days_between, within_days
@@ -39,6 +39,10 @@ _READMIT_COLUMNS = {
 STAY_COLUMNS = ("patient_id", *_INITIAL_COLUMNS)
 _NUMBERING_COLUMNS = ("window_number", "id_offset")
 
+# The steps of a stay on its patient's timeline, in the order in which they count on one day.
+_OPENS, _CLOSES, _ADMITS = range(3)
+_TIMELINE_ORDER = ("day", "step", "event_id")
+
 
 def readmissions(
     stays: DataFrame, window_days: int = READMISSION_DAYS, flag_days: Sequence[int] = FLAG_DAYS
@@ -50,6 +54,12 @@ def readmissions(
     return _pairs(stays, stays, window_days, flag_days, crowded_patients(stays))
 
 
+def grouped_readmissions(stays: DataFrame) -> DataFrame:
+    """The ``readmissions`` of patients who are not crowded. Stays that are partitioned by patient are not shuffled."""
+    histories = _histories(stays.select(*STAY_COLUMNS), ["patient_id"])
+    return _unfolded(histories).drop(*_NUMBERING_COLUMNS)
+
+
 def new_readmissions(
     new: DataFrame, others: DataFrame, window_days: int = READMISSION_DAYS, flag_days: Sequence[int] = FLAG_DAYS
 ) -> DataFrame:
@@ -91,10 +101,55 @@ def numbered_readmissions(stays: DataFrame) -> DataFrame:
     return pairs.withColumn("readmission_id", F.col("id_offset") + F.col("window_number")).drop(*_NUMBERING_COLUMNS)
 
 
+def _timeline(stays: DataFrame) -> DataFrame:
+    """A row for each ``step`` of a stay: the ``day`` on which its window opens, closes, and it is admitted."""
+    days = F.array(F.date_add("discharge_date", 1), F.date_add("discharge_date", READMISSION_DAYS + 1), "admit_date")
+    return stays.select("*", F.posexplode(days).alias("step", "day")).dropna(subset=["patient_id", "day"])
+
+
+def _histories(stays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per readmitted patient: their ``windows`` in order, their ``admissions`` in any, and how many ``pairs``.
+
+    ``keys`` end in the patient. The pairs are numbered from 1 within each value of the first key.
+    """
+    step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
+    so_far = Window.unboundedPreceding, Window.currentRow
+    of_patient = Window.partitionBy(*keys).orderBy(*_TIMELINE_ORDER).rowsBetween(*so_far)
+    of_first_key = Window.partitionBy(keys[0]).orderBy(*keys[1:], *_TIMELINE_ORDER).rowsBetween(*so_far)
+    counts = {"opened": F.count_if(step == _OPENS), "closed": F.count_if(step == _CLOSES)}
+    pairs = F.sum(F.when(step == _ADMITS, opened - closed))
+    ends = (
+        _timeline(stays)
+        .withColumns({name: count.over(of_patient) for name, count in counts.items()})
+        .where((step == _OPENS) | ((step == _ADMITS) & (opened > closed)))
+        .withColumn("id_offset", pairs.over(of_first_key) - opened)
+    )
+    window = F.struct(opened.alias("window_number"), *[F.col(old).alias(new) for old, new in _INITIAL_COLUMNS.items()])
+    admission = F.struct(opened, closed, "id_offset", *[F.col(old).alias(new) for old, new in _READMIT_COLUMNS.items()])
+    histories = ends.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(step == _OPENS, window))).alias("windows"),
+        F.collect_list(F.when(step == _ADMITS, admission)).alias("admissions"),
+        pairs.alias("pairs"),
+    )
+    return histories.where(F.col("pairs") > 0)
+
+
+def _unfolded(histories: DataFrame) -> DataFrame:
+    opened, closed = F.col("opened").cast("int"), F.col("closed").cast("int")
+    admissions = histories.select("*", F.inline("admissions"))
+    pairs = admissions.select("*", F.inline(F.slice("windows", closed + 1, opened - closed)))
+    pairs = pairs.drop("windows", "admissions", "pairs", "opened", "closed")
+    return _flagged(pairs.withColumn("days_to_readmit", days_between("initial_discharge", "readmit_date")), FLAG_DAYS)
+
+
 def _pairs(
     first: DataFrame, second: DataFrame, window_days: int, flag_days: Sequence[int], crowded: HeavyKeys
 ) -> DataFrame:
     pairs = followups(_renamed(first, _INITIAL_COLUMNS), _renamed(second, _READMIT_COLUMNS), window_days, crowded)
+    return _flagged(pairs, flag_days)
+
+
+def _flagged(pairs: DataFrame, flag_days: Sequence[int]) -> DataFrame:
     return pairs.withColumns({f"is_{days}_day_readmit": within_days("days_to_readmit", days) for days in flag_days})
 
 

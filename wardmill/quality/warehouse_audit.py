@@ -9,15 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wardmill.functions.columns import all_of
+from wardmill.functions.money import or_zero
+from wardmill.operators.buckets import Buckets
+from wardmill.operators.lookup import lookup
+from wardmill.operators.skew import HeavyKeys, fits_in_memory
 from wardmill.plans.amendments import under_master_ids
 from wardmill.plans.changes import current_events, current_physicians
-from wardmill.plans.encounters import ENCOUNTER_COLUMNS, labelled
-from wardmill.plans.readmissions import readmissions
+from wardmill.plans.encounters import (
+    ENCOUNTER_COLUMNS,
+    labelled,
+    labelled_around,
+    physician_labels,
+    with_physician_defaults,
+)
+from wardmill.plans.readmissions import crowded_patients, grouped_readmissions, readmissions
 from wardmill.plans.refresh import refreshed
 from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
 from wardmill.sources import schemas
 from wardmill.sources.inputs import Sources
-from wardmill.sources.scratch import materialize
 from wardmill.sources.spec import TableSpec
 from wardmill.sources.warehouse import Warehouse
 from wardmill.staging.registrations import current_patients
@@ -42,31 +51,79 @@ def audit_warehouse(warehouse: Warehouse, sources: Sources) -> DataFrame:
     has merged are due under their master. Nothing is written to the warehouse or the sources.
     """
     events = under_master_ids(sources.medical_events, warehouse)
-    encounters = materialize(labelled(events, **sources.lookups()).select(*ENCOUNTER_COLUMNS, "diagnosis_code"))
-    due = {
-        schemas.MEDICAL_ENCOUNTERS: encounters,
-        schemas.COST_SUMMARY: cost_summary(encounters, _ANY_TOTAL),
-        schemas.FIRST_VISITS: first_visits(encounters),
-        schemas.READMISSION_ANALYSIS: readmissions(encounters),
-        schemas.SPECIALTY_COUNTS: specialty_counts(encounters),
+    buckets = Buckets.fitting(events, "patient_id")
+
+    def by_patient(rows: DataFrame) -> DataFrame:
+        return labelled(buckets.deal(rows), patients=sources.patients, keys_like=events)
+
+    encounters = labelled_around(by_patient, events, sources.lookups(), events)
+    encounters = buckets.store(encounters.select(*ENCOUNTER_COLUMNS, "diagnosis_code"))
+    fact, costs, visits, pairs, counts = (
+        warehouse.read(spec).select([name for name in spec.public_columns if name != spec.surrogate_id])
+        for spec in schemas.ANALYTICS_TABLES
+    )
+    crowded = HeavyKeys(crowded_patients(encounters).hashes + crowded_patients(fact).hashes)
+    tallies = {
+        schemas.MEDICAL_ENCOUNTERS: _tallied_encounters(fact, encounters, sources.physicians, buckets),
+        schemas.COST_SUMMARY: _tallied(costs, cost_summary(encounters, _ANY_TOTAL)),
+        schemas.FIRST_VISITS: _tallied(buckets.deal(visits), first_visits(encounters)),
+        schemas.READMISSION_ANALYSIS: _tallied_pairs(pairs, encounters, crowded, buckets),
+        schemas.SPECIALTY_COUNTS: _tallied(counts, specialty_counts(encounters)),
     }
-    return reduce(DataFrame.union, (_compared(spec, warehouse.read(spec), rows) for spec, rows in due.items()))
+    return reduce(DataFrame.union, (_compared(spec, tally) for spec, tally in tallies.items()))
+
+
+def _tallied(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """How often each row is ``stored`` and ``due``. Sides that lie in the same buckets need no shuffle for this."""
+    names, is_stored = stored.columns, F.col("is_stored")
+    both = stored.withColumn("is_stored", F.lit(True)).union(due.select(*names, F.lit(False)))
+    return both.groupBy(names).agg(F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("due"))
+
 
+def _tallied_encounters(stored: DataFrame, due: DataFrame, physicians: DataFrame, buckets: Buckets) -> DataFrame:
+    """Physicians' labels that can be broadcast are compared where the rows lie, so that only the verdict travels."""
+    labels = physician_labels(physicians)
+    if fits_in_memory(labels):
+        held = {name: f"stored_{name}" for name in labels.columns[1:]}
+        both = with_physician_defaults(lookup(stored.withColumnsRenamed(held), labels, "physician_id"))
+        agree = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in held.items())
+        stored = both.withColumn("has_due_labels", agree).drop(*held, *held.values())
+        due = due.withColumn("has_due_labels", F.lit(True))
+        # A row with other labels differs whatever else it holds.
+        values = [name for name in stored.columns if name not in ("event_id", "patient_id", "has_due_labels")]
+        stored = stored.withColumns({name: F.when(F.col("has_due_labels"), F.col(name)) for name in values})
+    return _tallied(buckets.deal(stored), due)
 
-def _compared(spec: TableSpec, stored: DataFrame, due: DataFrame) -> DataFrame:
-    names = [name for name in spec.public_columns if name not in (*spec.key, spec.surrogate_id)]
-    values = F.struct(*names)
-    stored, due = stored.select(*spec.key, values.alias("stored")), due.select(*spec.key, values.alias("due"))
-    is_paired = F.isnotnull("stored") & F.isnotnull("due")
-    is_same = is_paired & all_of(F.col("stored")[name].eqNullSafe(F.col("due")[name]) for name in names)
-    return stored.join(due, list(spec.key), "full").agg(
+
+def _tallied_pairs(stored: DataFrame, encounters: DataFrame, crowded: HeavyKeys, buckets: Buckets) -> DataFrame:
+    """A crowded patient has too many pairs for one bucket, so those are formed and compared by many tasks."""
+    if not buckets:
+        return _tallied(stored, readmissions(encounters))
+    is_crowded = crowded.contain(["patient_id"])
+    tally = _tallied(buckets.deal(stored.where(~is_crowded)), grouped_readmissions(encounters.where(~is_crowded)))
+    if not crowded:
+        return tally
+    return tally.union(_tallied(stored.where(is_crowded), readmissions(encounters.where(is_crowded))))
+
+
+def _compared(spec: TableSpec, tally: DataFrame) -> DataFrame:
+    """Equal rows cancel out. Of the others only the keys are shuffled: one that is left on both sides has changed."""
+    stored, due, same = F.col("stored"), F.col("due"), F.col("same")
+    per_key = tally.groupBy(*[F.when(stored != due, F.col(name)) for name in spec.key]).agg(
+        F.sum(stored).alias("stored"), F.sum(due).alias("due"), F.sum(F.least(stored, due)).alias("same")
+    )
+    paired = F.least(stored, due)
+    counts = {
+        "stored_rows": stored,
+        "due_rows": due,
+        "missing_rows": due - paired,
+        "surplus_rows": stored - paired,
+        "changed_rows": paired - same,
+    }
+    return per_key.agg(
         F.lit(spec.name).alias("table_name"),
-        F.count("stored").alias("stored_rows"),
-        F.count("due").alias("due_rows"),
-        F.count_if(F.isnull("stored")).alias("missing_rows"),
-        F.count_if(F.isnull("due")).alias("surplus_rows"),
-        F.count_if(is_paired & ~is_same).alias("changed_rows"),
-        (F.count_if(~is_same) == 0).alias("in_sync"),
+        *[or_zero(F.sum(count)).alias(name) for name, count in counts.items()],
+        (F.count_if(F.greatest(stored, due) > same) == 0).alias("in_sync"),
     )
 
 
