@@ -10,6 +10,7 @@ from tests.shuffles import moved, shuffles_of, shuffles_of_writes
 from tests.support import change, day, event, physician, rows, settings, write_tables
 from wardmill.operators import lookup, sieve
 from wardmill.plans.refresh import refreshed
+from wardmill.plans.restatement import restate_encounters
 from wardmill.quality.warehouse_audit import audit_warehouse, current_sources
 from wardmill.sources import schemas
 from wardmill.sources.inputs import Sources
@@ -92,3 +93,12 @@ def test_the_audit_moves_each_side_once(spark, sources, loaded):
         ("readmission_analysis", pairs, pairs - 1, 3, 4, 2, False),
     ]
     assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize(("threshold", "most"), [("10m", 0), ("-1", EVENTS // 10)])
+def test_restating_moves_only_the_relabelled_encounters(spark, sources, loaded, threshold, most):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}), shuffles_of_writes() as shuffles:
+        restate_encounters(loaded.start_run(), sources.physician_changes)
+    assert moved(shuffles, "total_cost") <= most
+    due = [(key, "Oncology" if key % 50 == 8 else "Surgery") for key in range(EVENTS)]
+    assert sorted(rows(loaded.read(schemas.MEDICAL_ENCOUNTERS), "event_id", "specialty")) == due
