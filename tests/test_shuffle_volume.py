@@ -12,6 +12,7 @@ from wardmill.operators import lookup, sieve
 from wardmill.plans.refresh import refreshed
 from wardmill.plans.restatement import restate_encounters
 from wardmill.quality.warehouse_audit import audit_warehouse, current_sources
+from wardmill.reports.publishing import REPORTING_TABLES, publish_reports
 from wardmill.sources import schemas
 from wardmill.sources.inputs import Sources
 from wardmill.sources.warehouse import Warehouse
@@ -102,3 +103,11 @@ def test_restating_moves_only_the_relabelled_encounters(spark, sources, loaded,
     assert moved(shuffles, "total_cost") <= most
     due = [(key, "Oncology" if key % 50 == 8 else "Surgery") for key in range(EVENTS)]
     assert sorted(rows(loaded.read(schemas.MEDICAL_ENCOUNTERS), "event_id", "specialty")) == due
+
+
+def test_the_published_reports_share_one_shuffle_by_patient(loaded):
+    with shuffles_of_writes() as shuffles:
+        publish_reports(loaded.start_run())
+    assert moved(shuffles, "patient_id") == EVENTS
+    for spec, report in REPORTING_TABLES.items():
+        assert rows(loaded.read(spec)) == rows(report(loaded.read(schemas.MEDICAL_ENCOUNTERS)), *spec.public_columns)
