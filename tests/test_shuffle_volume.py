@@ -111,3 +111,10 @@ def test_the_published_reports_share_one_shuffle_by_patient(loaded):
     assert moved(shuffles, "patient_id") == EVENTS
     for spec, report in REPORTING_TABLES.items():
         assert rows(loaded.read(spec)) == rows(report(loaded.read(schemas.MEDICAL_ENCOUNTERS)), *spec.public_columns)
+
+
+def test_finding_the_rows_of_many_ids_moves_hardly_any_others(spark):
+    stored, ids = spark.range(20_000).selectExpr("id AS event_id", "-id AS value"), spark.range(0, 20_000, 20)
+    found = lookup.IdSet(ids, 1000).rows_in(stored, "event_id")
+    assert rows(found, "event_id") == rows(ids)
+    assert moved(shuffles_of(found), "value") < 1300

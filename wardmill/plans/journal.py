@@ -15,7 +15,7 @@ ignored if they arrive again.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
@@ -199,7 +199,8 @@ class ChangeFollower:
         }
 
         def advance(spec: TableSpec) -> None:
-            delta = deltas[behind[spec]]
+            # Each load takes a copy, because what a delta works out on the way lies in that load's scratch folders.
+            delta = replace(deltas[behind[spec]])
             with run.loading(spec, position=newest) as load:
                 if delta.months:
                     updates[spec](load, delta)
