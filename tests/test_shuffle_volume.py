@@ -9,8 +9,11 @@ import pytest
 from tests.shuffles import moved, shuffles_of, shuffles_of_writes
 from tests.support import change, day, event, physician, rows, settings, write_tables
 from wardmill.operators import lookup, sieve
+from wardmill.plans.incremental import analytics_follower
+from wardmill.plans.readmissions import readmissions
 from wardmill.plans.refresh import refreshed
 from wardmill.plans.restatement import restate_encounters
+from wardmill.plans.summaries import first_visits
 from wardmill.quality.warehouse_audit import audit_warehouse, current_sources
 from wardmill.reports.publishing import REPORTING_TABLES, publish_reports
 from wardmill.sources import schemas
@@ -118,3 +121,15 @@ def test_finding_the_rows_of_many_ids_moves_hardly_any_others(spark):
     found = lookup.IdSet(ids, 1000).rows_in(stored, "event_id")
     assert rows(found, "event_id") == rows(ids)
     assert moved(shuffles_of(found), "value") < 1300
+
+
+def test_a_batch_moves_only_the_visits_and_pairs_near_its_changes(sources, loaded, monkeypatch):
+    analytics_follower(sources, loaded, []).apply(sources.event_changes)
+    monkeypatch.setattr(lookup, "LISTED_IDS", 0)
+    reports = {schemas.FIRST_VISITS: first_visits, schemas.READMISSION_ANALYSIS: readmissions}
+    with shuffles_of_writes() as shuffles:
+        analytics_follower(sources, loaded, reports).catch_up(loaded.start_run())
+    assert max(shuffle.rows for shuffle in shuffles) <= PATIENTS
+    for spec, report in reports.items():
+        due = report(loaded.table(schemas.MEDICAL_ENCOUNTERS).read())
+        assert rows(loaded.read(spec), *due.columns) == rows(due)
