@@ -7,7 +7,8 @@ from shutil import copytree
 import pytest
 
 from tests.shuffles import moved, shuffles_of, shuffles_of_writes
-from tests.support import change, day, event, physician, rows, settings, write_tables
+from tests.support import change, day, event, frame, physician, rows, settings, write_tables
+from wardmill.identity.merges import _move_encounters
 from wardmill.operators import lookup, sieve
 from wardmill.plans.incremental import analytics_follower
 from wardmill.plans.readmissions import readmissions
@@ -133,3 +134,11 @@ def test_a_batch_moves_only_the_visits_and_pairs_near_its_changes(sources, loade
     for spec, report in reports.items():
         due = report(loaded.table(schemas.MEDICAL_ENCOUNTERS).read())
         assert rows(loaded.read(spec), *due.columns) == rows(due)
+
+
+def test_a_merge_moves_only_the_encounters_of_repeat_registrations(spark, sources, loaded):
+    with shuffles_of_writes() as shuffles:
+        _move_encounters(loaded.start_run(), frame(spark, patient_id=[1], master_patient_id=[0]), sources.patients)
+    assert moved(shuffles, "total_cost") < EVENTS / 10
+    due = [(key, 0 if key % PATIENTS == 1 else key % PATIENTS) for key in range(EVENTS)]
+    assert sorted(rows(loaded.read(schemas.MEDICAL_ENCOUNTERS), "event_id", "patient_id")) == due

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.money import or_zero
 from wardmill.identity.clusters import repeat_registrations
 from wardmill.operators.components import component_roots
-from wardmill.operators.lookup import IdSet, lookup
+from wardmill.operators.lookup import IdSet, lookup, sparse_lookup
 from wardmill.plans.amendments import PATIENT_MERGES, current_lookups, has_merges, refresh_number
 from wardmill.plans.encounters import age_labels
 from wardmill.plans.incremental import analytics_follower, replace_patients
@@ -73,15 +73,19 @@ def _move_encounters(run: Run, merges: DataFrame, patients: DataFrame) -> None:
     values = {name: F.when(is_moved, value).otherwise(F.col(name)) for name, value in moved.items()}
     with run.loading(MEDICAL_ENCOUNTERS) as load:
         masters = materialize(lookup(merges, births, "master_patient_id", spread_by="patient_id"))
-        files = load.files_holding(lambda stored: lookup(stored, masters, "patient_id", how="left_semi"))
-        load.rewrite(files, lambda stored: lookup(stored, masters, "patient_id").withColumns(values))
+        repeats = masters.select("patient_id")
+        files = load.files_holding(
+            lambda stored: sparse_lookup(stored, repeats, "patient_id", how="left_semi", spread_by="event_id")
+        )
+        load.rewrite(files, lambda stored: lookup(stored, masters, "patient_id").withColumns(values), only=repeats)
 
 
 def merged_patients(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Each stored patient's first visit, youngest age, and counts of encounters, moved ``events`` and readmissions."""
     stays = warehouse.read(MEDICAL_ENCOUNTERS).groupBy("patient_id")
     stays = stays.agg(F.min("patient_age").alias("youngest_age"), F.count("*").alias("encounter_count"))
-    moved = lookup(events, warehouse.read(PATIENT_MERGES), "patient_id", how="inner").groupBy("master_patient_id")
+    moved = sparse_lookup(events, warehouse.read(PATIENT_MERGES), "patient_id", how="inner", spread_by="event_id")
+    moved = moved.groupBy("master_patient_id")
     pairs = warehouse.read(READMISSION_ANALYSIS).groupBy("patient_id")
     result = warehouse.read(FIRST_VISITS).select("patient_id", "first_visit_date", "first_physician_id")
     result = result.join(stays, "patient_id")

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardmill.operators.lookup import build_side
+from wardmill.operators.lookup import build_side, sparse_lookup
 from wardmill.operators.ordered import in_ranges_like, numbered
 from wardmill.operators.sieve import Sieve
 from wardmill.operators.skew import fits_in_memory
@@ -91,9 +91,13 @@ class Load:
     def replace_keys(self, outdated: DataFrame, fresh: DataFrame, among: DataFrame | None = None) -> None:
         """Drop the stored rows that share a key with an ``outdated`` one and add the ``fresh`` ones, in one step."""
         key = list(self.spec.key)
-        keys = build_side(outdated.select(key))
-        files = self.files_holding(lambda stored: stored.join(keys, key, "left_semi"), among)
-        self.rewrite(files, lambda stored: stored.join(keys, key, "left_anti").unionByName(self.conform(fresh)))
+        keys = outdated.select(key)
+
+        def swapped(stored: DataFrame) -> DataFrame:
+            return stored.join(build_side(keys), key, "left_anti").unionByName(self.conform(fresh))
+
+        files = self.files_holding(lambda stored: sparse_lookup(stored, keys, key, how="left_semi"), among)
+        self.rewrite(files, swapped, only=keys)
 
     def files_holding(self, pick: Rewrite, among: DataFrame | None = None) -> list[str]:
         """The files with a row that ``pick`` lets through. ``among`` narrows the search to a read of the table."""
