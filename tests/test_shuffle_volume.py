@@ -7,16 +7,17 @@ from shutil import copytree
 import pytest
 
 from tests.shuffles import moved, shuffles_of, shuffles_of_writes
-from tests.support import change, day, event, frame, physician, rows, settings, write_tables
+from tests.support import change, day, event, frame, physician, rows, settings, table, values, write_tables
 from wardmill.identity.merges import _move_encounters
-from wardmill.operators import lookup, sieve
+from wardmill.operators import lookup, sieve, skew
 from wardmill.plans.incremental import analytics_follower
-from wardmill.plans.readmissions import readmissions
+from wardmill.plans.readmissions import numbered_readmissions, readmissions
 from wardmill.plans.refresh import refreshed
 from wardmill.plans.restatement import restate_encounters
 from wardmill.plans.summaries import first_visits
 from wardmill.quality.warehouse_audit import audit_warehouse, current_sources
 from wardmill.reports.publishing import REPORTING_TABLES, publish_reports
+from wardmill.session import HEAVY_KEY_ROWS
 from wardmill.sources import schemas
 from wardmill.sources.inputs import Sources
 from wardmill.sources.warehouse import Warehouse
@@ -142,3 +143,20 @@ def test_a_merge_moves_only_the_encounters_of_repeat_registrations(spark, source
     assert moved(shuffles, "total_cost") < EVENTS / 10
     due = [(key, 0 if key % PATIENTS == 1 else key % PATIENTS) for key in range(EVENTS)]
     assert sorted(rows(loaded.read(schemas.MEDICAL_ENCOUNTERS), "event_id", "patient_id")) == due
+
+
+def test_numbering_pairs_moves_each_stay_once(sources, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 200_000)
+    with shuffles_of_writes() as shuffles:
+        pairs = numbered_readmissions(sources.medical_events)
+    assert moved(shuffles + shuffles_of(pairs)) == EVENTS
+    assert sorted(values(pairs, "readmission_id")) == list(range(1, 17 * PATIENTS + 1))
+
+
+def test_crowded_and_ordinary_patients_share_one_run_of_pair_ids(spark):
+    crowd = [event(-key, -1, key, key + key % 5 - 2) for key in range(1, 60)]
+    stays = table(spark, schemas.MEDICAL_EVENTS, [*crowd, *map(stay, range(0, EVENTS, 20))])
+    with settings(spark, {HEAVY_KEY_ROWS: "20"}):
+        pairs, plain = numbered_readmissions(stays), readmissions(stays)
+    assert rows(pairs, *plain.columns) == rows(plain)
+    assert sorted(values(pairs, "readmission_id")) == list(range(1, plain.count() + 1))

@@ -118,7 +118,7 @@ def numbered(rows: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFr
     slice_index = F.shiftright("_place", _POSITION_BITS).cast("int")
     position = F.col("_place").bitwiseAND(2**_POSITION_BITS - 1)
 
-    return placed.select((_first_number(placed, slice_index, F.lit(1)) + position).alias(name), *rows.columns)
+    return placed.select((first_number(placed, slice_index, F.lit(1)) + position).alias(name), *rows.columns)
 
 
 def with_number_ranges(rows: DataFrame, name: str, size: Column, row_id: str) -> DataFrame:
@@ -128,10 +128,10 @@ def with_number_ranges(rows: DataFrame, name: str, size: Column, row_id: str) ->
     """
     bucket = F.pmod(F.hash(row_id), F.lit(4 * shuffle_partitions(rows.sparkSession)))
     so_far = Window.partitionBy(bucket).orderBy(row_id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn(name, _first_number(rows, bucket, size) + F.sum(size).over(so_far) - size)
+    return rows.withColumn(name, first_number(rows, bucket, size) + F.sum(size).over(so_far) - size)
 
 
-def _first_number(rows: DataFrame, part: Column, size: Column) -> Column:
+def first_number(rows: DataFrame, part: Column, size: Column) -> Column:
     """One more than the total size of all earlier parts, of which there are about as many as partitions."""
     totals = dict(rows.groupBy(part).agg(F.sum(size)).collect())
     sizes = (totals.get(index, 0) for index in range(max(totals, default=0)))

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import days_between, within_days
-from wardmill.operators.ordered import running, with_number_ranges
+from wardmill.operators.ordered import first_number, running, with_number_ranges
 from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.operators.sieve import Sieve
-from wardmill.operators.skew import HeavyKeys, fits_in_memory
+from wardmill.operators.skew import HeavyKeys, fits_in_memory, task_count
 from wardmill.operators.temporal import nearest
 from wardmill.sources.inputs import Sources
 from wardmill.sources.scratch import materialize
@@ -99,28 +99,43 @@ def numbered_readmissions(stays: DataFrame) -> DataFrame:
     Each discharge opens a window, and a patient's windows close in the order in which they opened. An admission
     therefore pairs with a run of consecutive windows, from those closed so far to those opened so far. It reserves
     that many ids, and a pair takes the one at its window's place in the run.
+
+    An ordinary patient's windows fit into one row, from which the pairs are read off, so their stays are shuffled
+    only once. Those of crowded patients are joined by many tasks.
     """
+    crowded, parts, part = crowded_patients(stays), task_count(stays), F.col("part")
+    stays, is_crowded = stays.select(*STAY_COLUMNS), crowded.contain(["patient_id"])
+    ordinary = stays.where(~is_crowded).withColumn("part", F.pmod(F.hash("patient_id"), F.lit(parts)))
+    histories = materialize(_histories(ordinary.repartitionById(parts, part), ["part", "patient_id"]))
+    pairs = _unfolded(histories.withColumn("first_id", first_number(histories, part, F.col("pairs"))).drop("part"))
+    if crowded:
+        (taken,) = histories.agg(F.sum("pairs")).first()
+        others = _crowded_pairs(stays.where(is_crowded), crowded)
+        pairs = pairs.unionByName(others.withColumn("first_id", F.lit((taken or 0) + 1)))
+    number = F.col("first_id") - 1 + F.col("id_offset") + F.col("window_number")
+    return pairs.withColumn("readmission_id", number).drop("first_id", *_NUMBERING_COLUMNS)
+
+
+def _crowded_pairs(stays: DataFrame, crowded: HeavyKeys) -> DataFrame:
+    """The pairs, for which ``id_offset`` plus ``window_number`` runs from 1."""
     step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
-    days = F.array(F.date_add("discharge_date", 1), F.date_add("discharge_date", READMISSION_DAYS + 1), "admit_date")
-    opens, closes, is_admission = (step == index for index in range(3))
-    crowded = crowded_patients(stays)
+    opens, closes, is_admission = step == _OPENS, step == _CLOSES, step == _ADMITS
     timeline = running(
-        stays.select(*STAY_COLUMNS, F.posexplode(days).alias("step", "day")).dropna(subset="day"),
+        _timeline(stays),
         ["patient_id"],
-        ["day", "step", "event_id"],
+        _TIMELINE_ORDER,
         sums={"opened": opens.cast("long"), "closed": closes.cast("long")},
-        keys_like=stays.where(crowded.contain(["patient_id"])),
+        keys_like=stays,
     )
     ends = materialize(timeline.where(opens | (is_admission & (opened > closed))).drop("day"))
     admissions = with_number_ranges(ends.where(is_admission), "first_id", opened - closed, "event_id")
-    pairs = _pairs(
+    return _pairs(
         ends.where(opens).withColumn("window_number", opened),
         admissions.withColumn("id_offset", F.col("first_id") - closed - 1),
         READMISSION_DAYS,
         FLAG_DAYS,
         crowded,
     )
-    return pairs.withColumn("readmission_id", F.col("id_offset") + F.col("window_number")).drop(*_NUMBERING_COLUMNS)
 
 
 def _timeline(stays: DataFrame) -> DataFrame:
