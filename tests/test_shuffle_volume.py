@@ -7,7 +7,7 @@ from shutil import copytree
 import pytest
 
 from tests.shuffles import moved, shuffles_of, shuffles_of_writes
-from tests.support import change, day, event, frame, physician, rows, settings, table, values, write_tables
+from tests.support import change, day, event, frame, line, physician, rows, settings, table, values, write_tables
 from wardmill.identity.merges import _move_encounters
 from wardmill.operators import lookup, sieve, skew
 from wardmill.plans.incremental import analytics_follower
@@ -21,6 +21,7 @@ from wardmill.session import HEAVY_KEY_ROWS
 from wardmill.sources import schemas
 from wardmill.sources.inputs import Sources
 from wardmill.sources.warehouse import Warehouse
+from wardmill.staging.merge import merge_decisions, run_staged_event_merge
 
 EVENTS, PATIENTS = 2000, 200
 UNBROADCAST = {
@@ -45,6 +46,7 @@ def source_dir(tmp_path_factory):
         "physicians": [physician(key, "Surgery") for key in range(50)],
         "event_changes": [change(1, stay(5, later=9)), change(2, stay(906), deleted=True), change(3, stay(EVENTS + 7))],
         "physician_changes": [change(1, physician(8, "Oncology"))],
+        "staged_events": [line(5), line(EVENTS)],
     }
     return write_tables(tmp_path_factory.mktemp("volume"), records)
 
@@ -160,3 +162,11 @@ def test_crowded_and_ordinary_patients_share_one_run_of_pair_ids(spark):
         pairs, plain = numbered_readmissions(stays), readmissions(stays)
     assert rows(pairs, *plain.columns) == rows(plain)
     assert sorted(values(pairs, "readmission_id")) == list(range(1, plain.count() + 1))
+
+
+def test_merging_staged_events_leaves_the_untouched_ones_where_they_lie(spark, sources, source_dir):
+    merged = run_staged_event_merge(spark, source_dir)
+    assert moved(shuffles_of(merged)) < EVENTS / 10
+    assert rows(merged.groupBy("merge_action").count()) == [("ignored", 1), ("inserted", 1), ("untouched", EVENTS - 1)]
+    incoming = table(spark, schemas.MEDICAL_EVENTS, [stay(5), stay(EVENTS)])
+    assert moved(shuffles_of(merge_decisions(sources.medical_events, incoming))) < EVENTS / 10

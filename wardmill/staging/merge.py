@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import month_of
+from wardmill.operators.lookup import sparse_lookup
 from wardmill.plans.source_layer import seed_source_table
 from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
@@ -32,7 +33,7 @@ def merge_decisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A known event is only updated by a version that is provably newer, and keeps its ``created_at``.
     """
-    named = stored.join(incoming.select("event_id"), "event_id", "left_semi")
+    named = sparse_lookup(stored, incoming.select("event_id"), "event_id", how="left_semi")
     known = named.select("event_id", F.struct("admit_date", "created_at", "updated_at").alias("old"))
     is_new = F.isnull("old")
     is_newer = F.coalesce(F.col("updated_at") > F.col("old.updated_at"), F.isnotnull("updated_at"))
@@ -77,5 +78,5 @@ def run_staged_event_merge(spark: SparkSession, source_dir: str, target: str | N
     )
     merge_events(run, warehouse.read(CLEANSED_EVENTS))
     actions = warehouse.read(MERGE_DECISIONS).select("event_id", "merge_action")
-    merged = warehouse.read(MEDICAL_EVENTS).join(actions, "event_id", "left")
+    merged = sparse_lookup(warehouse.read(MEDICAL_EVENTS), actions, "event_id")
     return merged.fillna({"merge_action": UNTOUCHED})
