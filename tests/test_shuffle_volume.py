@@ -10,6 +10,8 @@ from tests.shuffles import moved, shuffles_of, shuffles_of_writes
 from tests.support import change, day, event, frame, line, physician, rows, settings, table, values, write_tables
 from wardmill.identity.merges import _move_encounters
 from wardmill.operators import lookup, sieve, skew
+from wardmill.plans.changes import current_events
+from wardmill.plans.encounters import encounters
 from wardmill.plans.incremental import analytics_follower
 from wardmill.plans.readmissions import numbered_readmissions, readmissions
 from wardmill.plans.refresh import refreshed
@@ -170,3 +172,11 @@ def test_merging_staged_events_leaves_the_untouched_ones_where_they_lie(spark, s
     assert rows(merged.groupBy("merge_action").count()) == [("ignored", 1), ("inserted", 1), ("untouched", EVENTS - 1)]
     incoming = table(spark, schemas.MEDICAL_EVENTS, [stay(5), stay(EVENTS)])
     assert moved(shuffles_of(merge_decisions(sources.medical_events, incoming))) < EVENTS / 10
+
+
+def test_a_batch_copies_unchanged_encounters_without_a_shuffle(sources, loaded):
+    with shuffles_of_writes() as shuffles:
+        analytics_follower(sources, loaded, []).apply(sources.event_changes)
+    assert moved(shuffles, "total_cost") < EVENTS / 10
+    due = encounters(current_events(sources.medical_events, sources.event_changes), **sources.lookups())
+    assert rows(loaded.read(schemas.MEDICAL_ENCOUNTERS)) == rows(due)

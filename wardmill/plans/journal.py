@@ -117,7 +117,11 @@ class Delta:
         if self.alters_stored_events:
             among = load.table.read_partitions(self.months) if load.spec.partitioning else None
             files = load.files_holding(lambda stored: self.events.rows_in(stored, "event_id"), among)
-        load.rewrite(files, lambda stored: self.without_changed_events(stored).unionByName(load.conform(fresh)))
+        load.rewrite(
+            files,
+            lambda stored: self.without_changed_events(stored).unionByName(load.conform(fresh)),
+            only=self.rows.select("event_id"),
+        )
         load.counts.update(self.counts)
 
 
