@@ -180,3 +180,17 @@ def test_a_batch_copies_unchanged_encounters_without_a_shuffle(sources, loaded):
     assert moved(shuffles, "total_cost") < EVENTS / 10
     due = encounters(current_events(sources.medical_events, sources.event_changes), **sources.lookups())
     assert rows(loaded.read(schemas.MEDICAL_ENCOUNTERS)) == rows(due)
+
+
+@pytest.mark.parametrize("registered", [PATIENTS - 9, 100_000])
+def test_the_fact_table_takes_one_shuffle_without_labels(spark, sources, registered, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", 4000)
+    patients = spark.range(registered).selectExpr("id AS patient_id", "DATE'2000-01-01' - int(id) AS date_of_birth")
+    # Half of the events belong to one patient, who therefore spans several ranges.
+    events = sources.medical_events.replace(list(range(50, 150)), 99, "patient_id")
+    skewed = sources.replacing(patients=patients, medical_events=events)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), shuffles_of_writes() as shuffles:
+        warehouse = refreshed(spark, skewed, None, [])
+    (shuffle,) = (shuffle for shuffle in shuffles if "total_cost" in shuffle.columns)
+    assert shuffle.partitions > 2 and not shuffle.columns & {"physician_name", "admission_type", "age_group"}
+    assert rows(warehouse.read(schemas.MEDICAL_ENCOUNTERS)) == rows(encounters(events, **skewed.lookups()))

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from wardmill.functions.money import or_zero
 from wardmill.operators.groups import join_summary
-from wardmill.operators.skew import heavy_keys
+from wardmill.operators.skew import heavy_keys, task_count
 from wardmill.session import shuffle_partitions
 from wardmill.sources.scratch import materialize
 
@@ -29,6 +29,9 @@ _POSITION_BITS = 33
 _RANGE_ROWS = 20_000
 _RANGE_SAMPLES = 30
 
+# Ranges become files, which should not be too many, so a range may be as large as this many ordinary tasks.
+_RANGE_SHARES = 2
+
 
 def running(
     rows: DataFrame,
@@ -140,16 +143,45 @@ def first_number(rows: DataFrame, part: Column, size: Column) -> Column:
 
 def in_ranges_like(rows: DataFrame, like: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Range partitioning with the bounds sampled from a cheaper table. Spark's own would compute the rows twice."""
-    key, size = F.struct(*order_by), like.count()
-    ranges = min(size // _RANGE_ROWS + 1, shuffle_partitions(rows.sparkSession))
-    sample = like.select(*order_by).dropna().sample(min(ranges * _RANGE_SAMPLES / max(size, 1), 1.0), seed=0)
-    keys = sorted(sample.collect())
-    chosen = [keys[len(keys) * index // ranges].asDict() for index in range(1, ranges) if keys]
-    bounds = F.from_json(F.lit(json.dumps(chosen, default=str)), ArrayType(sample.schema))
-
-    # A binary search for the number of bounds up to each row's key.
-    placed, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
-    for bit in reversed(range(len(chosen).bit_length())):
-        is_beyond = F.get(bounds, found + (2**bit - 1)) <= key
-        placed = placed.withColumn("_range", F.when(is_beyond, found + 2**bit).otherwise(found))
+    size = like.count()
+    ranges = max(min(size // _RANGE_ROWS + 1, shuffle_partitions(rows.sparkSession)), task_count(like, _RANGE_SHARES))
+    placed = _Bounds.sampled(like.select(*order_by), size, ranges).place(rows, F.struct(*order_by), "_range")
     return placed.repartitionById(ranges, "_range").drop("_range")
+
+
+def joined_in_ranges(rows: DataFrame, table: DataFrame, like: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Partition by ranges of ``key`` and the bigint ``row_id``, and look the key up in ``table``, in one shuffle.
+
+    A key with many rows spans several ranges, each of which gets a copy of its table row.
+    """
+    ranges = task_count(like, _RANGE_SHARES)
+    bounds = _Bounds.sampled(like.select(key, row_id), like.count(), ranges)
+    for name, extreme in (("_first", -(2**63)), ("_last", 2**63 - 1)):
+        table = bounds.place(table, F.struct(key, F.lit(extreme).alias(row_id)), name)
+    copies = table.withColumn("_range", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
+    placed = bounds.place(rows, F.struct(key, row_id), "_range")
+    placed, copies = (side.repartitionById(ranges, "_range") for side in (placed, copies))
+    return placed.join(copies.hint("merge"), [key, "_range"], "left").drop("_range")
+
+
+@dataclass(frozen=True)
+class _Bounds:
+    """The sorted keys at which a new range begins."""
+
+    keys: Column
+    count: int
+
+    @classmethod
+    def sampled(cls, keys: DataFrame, size: int, ranges: int) -> _Bounds:
+        sample = keys.dropna().sample(min(ranges * _RANGE_SAMPLES / max(size, 1), 1.0), seed=0)
+        found = sorted(sample.collect())
+        chosen = [found[len(found) * index // ranges].asDict() for index in range(1, ranges) if found]
+        return cls(F.from_json(F.lit(json.dumps(chosen, default=str)), ArrayType(sample.schema)), len(chosen))
+
+    def place(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """A binary search for the number of bounds up to each row's key."""
+        placed, found = rows.withColumn(name, F.lit(0)), F.col(name)
+        for bit in reversed(range(self.count.bit_length())):
+            is_beyond = F.get(self.keys, found + (2**bit - 1)) <= key
+            placed = placed.withColumn(name, F.when(is_beyond, found + 2**bit).otherwise(found))
+        return placed

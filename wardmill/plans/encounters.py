@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.dates import length_of_stay, years_between
 from wardmill.functions.labels import NOT_DISCHARGED, UNASSIGNED, age_group, full_name, or_unknown
 from wardmill.operators.lookup import lookup
+from wardmill.operators.ordered import in_ranges_like, joined_in_ranges
 from wardmill.operators.skew import fits_in_memory
 from wardmill.sources.inputs import Sources
 from wardmill.sources.schemas import MEDICAL_ENCOUNTERS
@@ -69,6 +70,26 @@ def labelled(
     return rows.withColumn("length_of_stay", length_of_stay())
 
 
+def arranged_encounters(events: DataFrame, lookups: Mapping[str, DataFrame], keys_like: DataFrame) -> DataFrame:
+    """The ``labelled`` events, partitioned so that the tasks hold disjoint ranges of each month's patients.
+
+    Ranges follow the months if the birth dates can be broadcast, which gives the fewest files. Otherwise they follow
+    the patients, so that the shuffle that arranges the events also brings them their birth dates.
+    """
+    births, layout = lookups["patients"].select("patient_id", "date_of_birth"), MEDICAL_ENCOUNTERS.partitioning
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        rows, like = (side.withColumn(layout.name, layout.expression()) for side in (rows, keys_like))
+        ranged = in_ranges_like(rows, like, [layout.name, *MEDICAL_ENCOUNTERS.cluster_by])
+        return labelled(ranged.drop(layout.name), patients=births)
+
+    def by_patient(rows: DataFrame) -> DataFrame:
+        joined = joined_in_ranges(rows, births, keys_like, *MEDICAL_ENCOUNTERS.cluster_by)
+        return joined.withColumns(age_labels()).drop("date_of_birth")
+
+    return labelled_around(by_month if fits_in_memory(births) else by_patient, events, lookups, keys_like)
+
+
 def labelled_around(
     shuffle: Callable[[DataFrame], DataFrame], events: DataFrame, lookups: Mapping[str, DataFrame], keys_like: DataFrame
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from wardmill.functions.dates import month_of
 from wardmill.functions.money import as_total, cost_total
 from wardmill.operators.ordered import numbered
 from wardmill.plans.changes import current_events
-from wardmill.plans.encounters import labelled
+from wardmill.plans.encounters import arranged_encounters, labelled
 from wardmill.plans.journal import ANALYTICS_JOURNAL, NO_CHANGES, highest_change, last_included_change
 from wardmill.plans.readmissions import numbered_readmissions
 from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
@@ -96,8 +96,8 @@ def reload_encounters(run: Run, sources: Sources, through_change: int | None = N
         events = current_events(sources.medical_events, later_changes) if has_changes else sources.medical_events
         stored_lookups = {spec.name: warehouse.table(spec).version().number for spec in LOOKUP_TABLES}
         load.note_basis(change_id=through_change, version=load.table.version().number + 1, **stored_lookups)
-        encounters = labelled(events, **sources.lookups(), keys_like=sources.medical_events)
-        load.overwrite(encounters, keyed=True, keys_like=sources.medical_events)
+        encounters = arranged_encounters(events, sources.lookups(), keys_like=sources.medical_events)
+        load.overwrite(encounters, keyed=True, arranged=True)
     if has_changes:
         run.overwrite(ANALYTICS_JOURNAL, later_changes)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardmill.operators.lookup import build_side, sparse_lookup
-from wardmill.operators.ordered import in_ranges_like, numbered
+from wardmill.operators.ordered import numbered
 from wardmill.operators.sieve import Sieve
 from wardmill.operators.skew import fits_in_memory
 from wardmill.sources.constraints import LoadRejected, require_keyed, row_rules, violations
@@ -65,9 +65,9 @@ class Load:
         """The rows as the table stores them, with defaults and this load's timestamp where they lack one."""
         return self.spec.conform(rows, self._load_time)
 
-    def overwrite(self, rows: DataFrame, *, keyed: bool = False, keys_like: DataFrame | None = None) -> None:
-        """Replace the whole table. If the rows are costly, pass the plain table behind them as ``keys_like``."""
-        rows = self._arranged(rows, keys_like)
+    def overwrite(self, rows: DataFrame, *, keyed: bool = False, arranged: bool = False) -> None:
+        """Replace the whole table. Rows that come ``arranged`` in the ranges of its layout are not shuffled again."""
+        rows = self.conform(rows) if arranged else self._arranged(rows)
         self._store(rows, replace(self._next, folders=(), retired=(), highest_id=0), not keyed)
 
     def append(self, rows: DataFrame, *, keyed: bool = False) -> None:
@@ -138,12 +138,9 @@ class Load:
         """Publish the rows as they are, to record that the table has reached this load's position."""
         self.table.publish(self._next)
 
-    def _arranged(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as the table stores them, each in the task that writes its range."""
         rows, periods = self.conform(rows), self._periods()
-        if self.spec.cluster_by and keys_like is not None:
-            order = [*periods, *self.spec.cluster_by]
-            return in_ranges_like(rows.withColumns(periods), keys_like.withColumns(periods), order).drop(*periods)
         # The order ends in the key, so the ranges also split a huge month or patient evenly.
         return rows.repartitionByRange(*periods.values(), *self.spec.cluster_by) if self.spec.cluster_by else rows
 
