@@ -14,7 +14,7 @@ from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import encounters
 from wardmill.plans.incremental import analytics_follower
 from wardmill.plans.readmissions import numbered_readmissions, readmissions
-from wardmill.plans.refresh import refreshed
+from wardmill.plans.refresh import load_first_visits, refreshed
 from wardmill.plans.restatement import restate_encounters
 from wardmill.plans.summaries import first_visits
 from wardmill.quality.warehouse_audit import audit_warehouse, current_sources
@@ -194,3 +194,11 @@ def test_the_fact_table_takes_one_shuffle_without_labels(spark, sources, registe
     (shuffle,) = (shuffle for shuffle in shuffles if "total_cost" in shuffle.columns)
     assert shuffle.partitions > 2 and not shuffle.columns & {"physician_name", "admission_type", "age_group"}
     assert rows(warehouse.read(schemas.MEDICAL_ENCOUNTERS)) == rows(encounters(events, **skewed.lookups()))
+
+
+def test_first_visits_move_the_labels_of_first_days_only(loaded):
+    fact = loaded.read(schemas.MEDICAL_ENCOUNTERS)
+    with shuffles_of_writes() as shuffles, loaded.start_run().loading(schemas.FIRST_VISITS) as load:
+        load_first_visits(load, fact)
+    assert sum(shuffle.rows for shuffle in shuffles if len(shuffle.columns) > 2) < 1.1 * PATIENTS
+    assert rows(loaded.read(schemas.FIRST_VISITS)) == rows(first_visits(fact))

@@ -16,7 +16,7 @@ from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import arranged_encounters, labelled
 from wardmill.plans.journal import ANALYTICS_JOURNAL, NO_CHANGES, highest_change, last_included_change
 from wardmill.plans.readmissions import numbered_readmissions
-from wardmill.plans.summaries import cost_summary, first_visits, specialty_counts
+from wardmill.plans.summaries import cost_summary, first_day_candidates, first_visits, specialty_counts
 from wardmill.session import concurrently
 from wardmill.sources.inputs import Sources
 from wardmill.sources.loads import Load
@@ -110,7 +110,7 @@ def load_cost_summary(load: Load, encounters: DataFrame, total_digits: int | Non
 
 
 def load_first_visits(load: Load, encounters: DataFrame) -> None:
-    load.overwrite(first_visits(encounters), keyed=True)
+    load.overwrite(first_visits(first_day_candidates(encounters)), keyed=True)
 
 
 def load_readmissions(load: Load, stays: DataFrame) -> None:
