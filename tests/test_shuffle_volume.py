@@ -18,6 +18,7 @@ from wardmill.plans.refresh import load_first_visits, refreshed
 from wardmill.plans.restatement import restate_encounters
 from wardmill.plans.summaries import first_visits
 from wardmill.quality.warehouse_audit import audit_warehouse, current_sources
+from wardmill.reports.patients import care_episodes
 from wardmill.reports.publishing import REPORTING_TABLES, publish_reports
 from wardmill.session import HEAVY_KEY_ROWS
 from wardmill.sources import schemas
@@ -202,3 +203,9 @@ def test_first_visits_move_the_labels_of_first_days_only(loaded):
         load_first_visits(load, fact)
     assert sum(shuffle.rows for shuffle in shuffles if len(shuffle.columns) > 2) < 1.1 * PATIENTS
     assert rows(loaded.read(schemas.FIRST_VISITS)) == rows(first_visits(fact))
+
+
+def test_episodes_take_one_shuffle_with_more_tasks_for_more_input(sources, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_BYTES", skew.input_bytes(sources.medical_events) // 40)
+    (shuffle,) = shuffles_of(care_episodes(sources.medical_events))
+    assert shuffle.rows == EVENTS and shuffle.partitions >= 40

@@ -1,6 +1,6 @@
 """Reports with a line per patient, visit or episode.
 
-A window over a patient only ever runs on one row per day, or through ``running``. A stand-in id that holds a
+A window over a heavy patient only ever runs on one row per day, or through ``running``. A stand-in id that holds a
 large share of all events therefore costs no more than the calendar is long.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardmill.functions.dates import days_between, nights
 from wardmill.functions.money import as_total, cost_total, or_zero
 from wardmill.operators.ordered import running
+from wardmill.operators.skew import heavy_keys, task_count
 from wardmill.operators.temporal import by_day, with_day_number
 from wardmill.plans.encounters import labelled
 from wardmill.plans.readmissions import is_readmitted, with_next_admission
@@ -95,18 +96,33 @@ def care_episodes(events: DataFrame) -> DataFrame:
 
     An open or reversed stay covers only its day of admission.
     """
-    daily = events.groupBy("patient_id", "admit_date").agg(
-        F.max(F.greatest("admit_date", "discharge_date")).alias("covered_until"),
-        F.count("*").alias("encounters"),
-        F.min("event_id").alias("first_event_id"),
-        F.sum("total_cost").alias("total_cost"),
-        F.bool_or(F.isnull("discharge_date")).alias("has_open_stay"),
+    stays = events.select(
+        "patient_id",
+        "admit_date",
+        F.greatest("admit_date", "discharge_date").alias("covered_until"),
+        F.lit(1).alias("encounters"),
+        F.col("event_id").alias("first_event_id"),
+        "total_cost",
+        F.isnull("discharge_date").alias("has_open_stay"),
     )
+    # Most patients have one stay a day at most, so only heavy ones gain from being summed up by day.
+    if heavy := heavy_keys(events, ["patient_id"]):
+        is_heavy = heavy.contain(["patient_id"])
+        daily = stays.where(is_heavy).groupBy("patient_id", "admit_date").agg(
+            F.max("covered_until"),
+            F.count("*"),
+            F.min("first_event_id"),
+            F.sum("total_cost"),
+            F.bool_or("has_open_stay"),
+        )
+        stays = stays.where(~is_heavy).union(daily)
     in_order = Window.partitionBy("patient_id").orderBy("admit_date")
     covered_before = F.max("covered_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.coalesce(F.col("admit_date") <= covered_before, F.lit(False))
+    first_of_day = F.min("first_event_id").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        daily.withColumn("starts_episode", F.when(~continues, F.col("admit_date")))
+        stays.repartition(task_count(events), "patient_id")
+        .withColumns({"starts_episode": F.when(~continues, F.col("admit_date")), "first_event_id": first_of_day})
         .withColumn("episode_start", F.max("starts_episode").over(in_order))
         .groupBy("patient_id", "episode_start")
         .agg(
