@@ -12,7 +12,7 @@ from wardmill.identity.merges import _move_encounters
 from wardmill.operators import lookup, sieve, skew
 from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import encounters
-from wardmill.plans.incremental import analytics_follower
+from wardmill.plans.incremental import analytics_follower, run_event_upsert
 from wardmill.plans.readmissions import numbered_readmissions, readmissions
 from wardmill.plans.refresh import load_first_visits, refreshed
 from wardmill.plans.restatement import restate_encounters
@@ -209,3 +209,10 @@ def test_episodes_take_one_shuffle_with_more_tasks_for_more_input(sources, monke
     monkeypatch.setattr(skew, "TASK_BYTES", skew.input_bytes(sources.medical_events) // 40)
     (shuffle,) = shuffles_of(care_episodes(sources.medical_events))
     assert shuffle.rows == EVENTS and shuffle.partitions >= 40
+
+
+def test_only_changed_events_are_moved_to_meet_their_last_change(spark, source_dir):
+    upserted = run_event_upsert(spark, source_dir)
+    assert moved(shuffles_of(upserted)) < EVENTS / 10
+    last_changes = dict(rows(upserted, "event_id", "last_change_id"))
+    assert last_changes == dict.fromkeys(set(range(EVENTS)) - {906}) | {5: 1, EVENTS + 7: 3}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardmill.functions.columns import any_of
 from wardmill.functions.dates import in_months
-from wardmill.operators.lookup import IdSet, build_side, lookup
+from wardmill.operators.lookup import IdSet, build_side, lookup, sparse_lookup
 from wardmill.plans.amendments import current_lookups, under_master_ids
 from wardmill.plans.changes import current_events
 from wardmill.plans.encounters import labelled
@@ -213,7 +213,7 @@ def run_event_upsert(spark: SparkSession, source_dir: str, target: str | None =
     source_event_follower(warehouse).apply_backlog(sources.event_changes)
     journal = warehouse.read(SOURCE_JOURNAL)
     last_changes = journal.groupBy("event_id").agg(F.max("change_id").alias("last_change_id"))
-    return warehouse.read(MEDICAL_EVENTS).join(last_changes, "event_id", "left")
+    return sparse_lookup(warehouse.read(MEDICAL_EVENTS), last_changes, "event_id")
 
 
 def run_incremental_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
