@@ -154,7 +154,9 @@ def test_numbering_pairs_moves_each_stay_once(sources, monkeypatch):
     monkeypatch.setattr(skew, "TASK_BYTES", 200_000)
     with shuffles_of_writes() as shuffles:
         pairs = numbered_readmissions(sources.medical_events)
-    assert moved(shuffles + shuffles_of(pairs)) == EVENTS
+    shuffles += shuffles_of(pairs)
+    assert moved(shuffles, "admit_date") == EVENTS
+    assert moved(shuffles) == EVENTS + 2 * (EVENTS - PATIENTS)
     assert sorted(values(pairs, "readmission_id")) == list(range(1, 17 * PATIENTS + 1))
 
 

@@ -7,12 +7,14 @@ was entered before its admission can therefore count as its own readmission.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardmill.functions.dates import days_between, within_days
-from wardmill.operators.ordered import first_number, running, with_number_ranges
+from wardmill.operators.buckets import Buckets
+from wardmill.operators.ordered import running, with_number_ranges
 from wardmill.operators.ranges import crowded_keys, points_in_ranges
 from wardmill.operators.sieve import Sieve
 from wardmill.operators.skew import HeavyKeys, fits_in_memory, task_count
@@ -57,8 +59,7 @@ def readmissions(
 
 def grouped_readmissions(stays: DataFrame) -> DataFrame:
     """The ``readmissions`` of patients who are not crowded. Stays that are partitioned by patient are not shuffled."""
-    histories = _histories(stays.select(*STAY_COLUMNS), ["patient_id"])
-    return _unfolded(histories).drop(*_NUMBERING_COLUMNS)
+    return _unfolded(_histories(stays.select(*STAY_COLUMNS)))
 
 
 def new_readmissions(
@@ -101,23 +102,46 @@ def numbered_readmissions(stays: DataFrame) -> DataFrame:
     that many ids, and a pair takes the one at its window's place in the run.
 
     An ordinary patient's windows fit into one row, from which the pairs are read off, so their stays are shuffled
-    only once. Those of crowded patients are joined by many tasks.
+    only once; then only the admissions' ids travel. The stays of crowded patients are joined by many tasks.
     """
-    crowded, parts, part = crowded_patients(stays), task_count(stays), F.col("part")
+    crowded, step, opened, closed = crowded_patients(stays), F.col("step"), F.col("opened"), F.col("closed")
+    buckets = Buckets("patient_id", 0 if fits_in_memory(stays) else task_count(stays))
     stays, is_crowded = stays.select(*STAY_COLUMNS), crowded.contain(["patient_id"])
-    ordinary = stays.where(~is_crowded).withColumn("part", F.pmod(F.hash("patient_id"), F.lit(parts)))
-    histories = materialize(_histories(ordinary.repartitionById(parts, part), ["part", "patient_id"]))
-    pairs = _unfolded(histories.withColumn("first_id", first_number(histories, part, F.col("pairs"))).drop("part"))
+    histories = buckets.store(_histories(buckets.deal(stays.where(~is_crowded))))
+    admissions = histories.select("patient_id", F.inline("admissions"))
+    admissions = admissions.select("patient_id", F.col("readmit_event_id").alias("event_id"), "pairs")
+    reserve = partial(with_number_ranges, name="first_id", size=F.col("pairs"), row_id="event_id")
     if crowded:
-        (taken,) = histories.agg(F.sum("pairs")).first()
-        others = _crowded_pairs(stays.where(is_crowded), crowded)
-        pairs = pairs.unionByName(others.withColumn("first_id", F.lit((taken or 0) + 1)))
-    number = F.col("first_id") - 1 + F.col("id_offset") + F.col("window_number")
-    return pairs.withColumn("readmission_id", number).drop("first_id", *_NUMBERING_COLUMNS)
-
-
-def _crowded_pairs(stays: DataFrame, crowded: HeavyKeys) -> DataFrame:
-    """The pairs, for which ``id_offset`` plus ``window_number`` runs from 1."""
+        ends = _crowded_ends(stays.where(is_crowded))
+        others = ends.where(step == _ADMITS).withColumn("pairs", opened - closed)
+        reserved = materialize(reserve(admissions.unionByName(others, allowMissingColumns=True)))
+        joined = _pairs(
+            ends.where(step == _OPENS).withColumn("window_number", opened),
+            reserved.where(is_crowded).withColumn("id_offset", F.col("first_id") - closed - 1),
+            READMISSION_DAYS,
+            FLAG_DAYS,
+            crowded,
+        )
+        pairs = _unfolded(_with_id_offsets(histories, reserved.where(~is_crowded), buckets)).unionByName(joined)
+    else:
+        pairs = _unfolded(_with_id_offsets(histories, reserve(admissions), buckets))
+    return pairs.withColumn("readmission_id", F.col("id_offset") + F.col("window_number")).drop(*_NUMBERING_COLUMNS)
+
+
+def _with_id_offsets(histories: DataFrame, reserved: DataFrame, buckets: Buckets) -> DataFrame:
+    """Hand each admission its reserved ids. Both sides list a patient's admissions in the same order."""
+
+    def with_offset(admission: Column, ids: Column) -> Column:
+        return admission.withField("id_offset", ids["first_id"] - admission["closed"] - 1)
+
+    in_order = F.sort_array(F.collect_list(F.struct("event_id", "pairs", "first_id")))
+    per_patient = buckets.deal(reserved).groupBy("patient_id").agg(in_order.alias("ids"))
+    joined = histories.join(per_patient.hint("merge"), "patient_id")
+    return joined.withColumn("admissions", F.zip_with("admissions", "ids", with_offset)).drop("ids")
+
+
+def _crowded_ends(stays: DataFrame) -> DataFrame:
+    """The openings of windows and the admissions that fall into any, with how many have ``opened`` and ``closed``."""
     step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
     opens, closes, is_admission = step == _OPENS, step == _CLOSES, step == _ADMITS
     timeline = running(
@@ -127,15 +151,7 @@ def _crowded_pairs(stays: DataFrame, crowded: HeavyKeys) -> DataFrame:
         sums={"opened": opens.cast("long"), "closed": closes.cast("long")},
         keys_like=stays,
     )
-    ends = materialize(timeline.where(opens | (is_admission & (opened > closed))).drop("day"))
-    admissions = with_number_ranges(ends.where(is_admission), "first_id", opened - closed, "event_id")
-    return _pairs(
-        ends.where(opens).withColumn("window_number", opened),
-        admissions.withColumn("id_offset", F.col("first_id") - closed - 1),
-        READMISSION_DAYS,
-        FLAG_DAYS,
-        crowded,
-    )
+    return materialize(timeline.where(opens | (is_admission & (opened > closed))).drop("day"))
 
 
 def _timeline(stays: DataFrame) -> DataFrame:
@@ -144,38 +160,27 @@ def _timeline(stays: DataFrame) -> DataFrame:
     return stays.select("*", F.posexplode(days).alias("step", "day")).dropna(subset=["patient_id", "day"])
 
 
-def _histories(stays: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per readmitted patient: their ``windows`` in order, their ``admissions`` in any, and how many ``pairs``.
-
-    ``keys`` end in the patient. The pairs are numbered from 1 within each value of the first key.
-    """
+def _histories(stays: DataFrame) -> DataFrame:
+    """A row per readmitted patient: their ``windows`` in order, and by id the ``admissions`` that fall into any."""
     step, opened, closed = F.col("step"), F.col("opened"), F.col("closed")
-    so_far = Window.unboundedPreceding, Window.currentRow
-    of_patient = Window.partitionBy(*keys).orderBy(*_TIMELINE_ORDER).rowsBetween(*so_far)
-    of_first_key = Window.partitionBy(keys[0]).orderBy(*keys[1:], *_TIMELINE_ORDER).rowsBetween(*so_far)
-    counts = {"opened": F.count_if(step == _OPENS), "closed": F.count_if(step == _CLOSES)}
-    pairs = F.sum(F.when(step == _ADMITS, opened - closed))
-    ends = (
-        _timeline(stays)
-        .withColumns({name: count.over(of_patient) for name, count in counts.items()})
-        .where((step == _OPENS) | ((step == _ADMITS) & (opened > closed)))
-        .withColumn("id_offset", pairs.over(of_first_key) - opened)
-    )
+    in_order = Window.partitionBy("patient_id").orderBy(*_TIMELINE_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {"opened": F.count_if(step == _OPENS).over(so_far), "closed": F.count_if(step == _CLOSES).over(so_far)}
+    ends = _timeline(stays).withColumns(counts).where((step == _OPENS) | ((step == _ADMITS) & (opened > closed)))
     window = F.struct(opened.alias("window_number"), *[F.col(old).alias(new) for old, new in _INITIAL_COLUMNS.items()])
-    admission = F.struct(opened, closed, "id_offset", *[F.col(old).alias(new) for old, new in _READMIT_COLUMNS.items()])
-    histories = ends.groupBy(*keys).agg(
+    readmit_id, *details = (F.col(old).alias(new) for old, new in _READMIT_COLUMNS.items())
+    admission = F.struct(readmit_id, (opened - closed).alias("pairs"), closed, *details)
+    histories = ends.groupBy("patient_id").agg(
         F.sort_array(F.collect_list(F.when(step == _OPENS, window))).alias("windows"),
-        F.collect_list(F.when(step == _ADMITS, admission)).alias("admissions"),
-        pairs.alias("pairs"),
+        F.sort_array(F.collect_list(F.when(step == _ADMITS, admission))).alias("admissions"),
     )
-    return histories.where(F.col("pairs") > 0)
+    return histories.where(F.size("admissions") > 0)
 
 
 def _unfolded(histories: DataFrame) -> DataFrame:
-    opened, closed = F.col("opened").cast("int"), F.col("closed").cast("int")
-    admissions = histories.select("*", F.inline("admissions"))
-    pairs = admissions.select("*", F.inline(F.slice("windows", closed + 1, opened - closed)))
-    pairs = pairs.drop("windows", "admissions", "pairs", "opened", "closed")
+    its_windows = F.slice("windows", F.col("closed").cast("int") + 1, F.col("pairs").cast("int"))
+    pairs = histories.select("*", F.inline("admissions")).select("*", F.inline(its_windows))
+    pairs = pairs.drop("windows", "admissions", "pairs", "closed")
     return _flagged(pairs.withColumn("days_to_readmit", days_between("initial_discharge", "readmit_date")), FLAG_DAYS)
 
 
