@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ascii_lower, frame, prose, spaced_words, stored, with_clashing_columns
-from tests.support import rows
-from wardmill.llm import key_filter, suffix_tree
+from tests.shuffles import moved, shuffles_of_writes
+from tests.support import rows, settings
+from wardmill.llm import context_tree, key_filter, suffix_tree
 from wardmill.llm.jobs import run_language_model_scores
 from wardmill.llm.suffix_tree import SuffixTreeModel, score_documents, train_suffix_tree
 
@@ -147,3 +148,29 @@ def test_a_task_counts_two_million_different_pairs_in_little_memory():
         tracemalloc.stop()
     assert counted == 1001 * len(texts)
     assert peak < 80 << 20
+
+
+def test_tokens_that_the_cache_cannot_score_are_not_shuffled_as_a_row_each(spark, as_if_large, monkeypatch):
+    training = [*map(chatter, range(200))]
+    docs = [(n, " ".join(training[n : n + 100])) for n in range(10)]
+    plain = PlainTree(training, min_count=10, min_divergence=0.1)
+    model = train_suffix_tree(frame(spark, enumerate(training)), min_count=10, min_divergence=0.1)
+
+    monkeypatch.setattr("wardmill.operators.skew.TASK_BYTES", 1024)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), shuffles_of_writes() as shuffles:
+        scores = score_documents(frame(spark, docs), model, cached_pairs=0)
+    assert rows(scores.drop("perplexity")) == [(doc_id, *plain.scores(text)) for doc_id, text in docs]
+    assert moved(shuffles) < sum(len(tokens(text)) for _, text in docs) / 10
+
+
+def test_two_words_share_a_symbol_only_if_they_are_equal():
+    # Made up for the test: words of every length that differ in one character, some of which only look like space.
+    odd = "xXy.Éé\x00\x08\x0e\x1f\x85\xa0"
+    words = ["x" * before + other + "x" * after for before in range(70) for after in (0, 1, 9) for other in odd]
+    texts = ["", *(space.join(words) for space in " \t\n\v\f\r"), " ", ". .", ""]
+    chunks = list(context_tree.chunks(enumerate(text.encode() for text in texts)))
+    assert [size for chunk in chunks for size in chunk.sizes] == [len(tokens(text)) for text in texts]
+
+    symbols = [symbol for chunk in chunks for symbol in chunk.symbols]
+    expected = [token for text in texts for token in tokens(text)]
+    assert len(set(zip(expected, symbols, strict=True))) == len(set(expected)) == len(set(symbols))

@@ -18,18 +18,54 @@ from pyspark.sql import functions as F
 # The hash of the empty context.
 ROOT = 0
 
+# Ends a text, and is no word's symbol. As the oldest symbol of a context it stands for the start of one.
+END = int(np.uint64(xxhash.xxh3_64_intdigest(b" ")).view(np.int64))
+
 # A walk holds a few dozen arrays with a number for each token of a chunk.
-CHUNK_TOKENS = 1 << 16
+CHUNK_BYTES = 1 << 18
+
+# Words up to this length are hashed all together, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD_BYTES = 48
+
+# Follows each text of a chunk, as a word that keeps the place of its end.
+_END_MARK = b" . "
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64 (Steele, Lea and Flood, 2014), which maps no two numbers to the same."""
+    for bits, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers = (numbers ^ (numbers >> bits)) * np.uint64(factor)
+    return numbers ^ (numbers >> 31)
+
+
+def _word_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each of these words. The text must go on for seven bytes after the last."""
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1)
 
+    def piece(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[places] << (64 - 8 * np.minimum(left, 8)).view(np.uint64)
 
-def symbols_of(text: bytes) -> np.ndarray:
-    """The words between ASCII white space, with A to Z in lower case, and then the end, which is the empty word."""
-    words = [*text.lower().split(), b""]
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    hashes = _scrambled(piece(starts, lengths) + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    words = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[words] = _scrambled(hashes[words] ^ piece(starts[words] + done, lengths[words] - done))
+        words = words[lengths[words] > done + 8]
+    spans = zip(starts[words].tolist(), lengths[words].tolist())
+    hashes[words] = np.fromiter((xxhash.xxh3_64_intdigest(text[at : at + size]) for at, size in spans), np.uint64)
+    return hashes.view(np.int64)
 
 
-# Ends a text. As the oldest symbol of a context it stands for the start of one.
-END = int(symbols_of(b"")[0])
+def symbols_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of symbols, and all of them: words between ASCII white space, A to Z lowered, and the end."""
+    joined = (b" " + _END_MARK.join([*texts, b" " * 7])).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts = edges[::2] + 1
+    symbols = _word_hashes(joined, starts, edges[1::2] - edges[::2])
+    ends = starts.searchsorted(np.cumsum([len(text) + len(_END_MARK) for text in texts]))
+    symbols[ends - 1] = END
+    return np.diff(ends, prepend=0), symbols
 
 
 class Chunk(NamedTuple):
@@ -41,17 +77,17 @@ class Chunk(NamedTuple):
 
 
 def chunks(documents: Iterable[tuple[int | None, bytes]]) -> Iterator[Chunk]:
-    """About ``CHUNK_TOKENS`` tokens at a time."""
+    """About ``CHUNK_BYTES`` of text at a time."""
     documents = iter(documents)
     while True:
         doc_ids, texts, size = [], [], 0
-        while size < CHUNK_TOKENS and (document := next(documents, None)):
+        while size < CHUNK_BYTES and (document := next(documents, None)):
             doc_ids.append(document[0])
-            texts.append(symbols_of(document[1]))
-            size += len(texts[-1])
+            texts.append(document[1])
+            size += len(texts[-1]) + len(_END_MARK)
         if not texts:
             return
-        yield Chunk(doc_ids, np.array([len(text) for text in texts]), np.concatenate(texts))
+        yield Chunk(doc_ids, *symbols_of(texts))
 
 
 def extended(contexts: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmill.sources.scratch import materialize, scratch_scope
+
 # Slots of 64 bits, so at most 16 MB.
 MAX_SLOTS = 1 << 21
 
@@ -33,7 +35,10 @@ class KeyFilter:
         slots = np.zeros(min(MAX_SLOTS, 1 << (rows.count() // 2).bit_length()), np.int64)
         bits = [F.call_function("shiftleft", F.lit(1).cast("long"), part(shift, 64)) for shift in _BIT_SHIFTS]
         all_bits = F.bit_or(reduce(lambda some, bit: some.bitwiseOR(bit), bits))
-        filled = rows.groupBy(part(_SLOT_SHIFT, len(slots)).alias("slot")).agg(all_bits.alias("bits")).toArrow()
+        filled = rows.groupBy(part(_SLOT_SHIFT, len(slots)).alias("slot")).agg(all_bits.alias("bits"))
+        # A plan that is collected directly holds on to its shuffle files well into the next step.
+        with scratch_scope():
+            filled = materialize(filled).toArrow()
         slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
         return cls(slots)
 

@@ -12,30 +12,34 @@ s: each context adds its log backoff, and each stored pair of a context and the
 
 The contexts and the pairs, with the vocabulary among them, are complete and grow with the corpus, so they stay
 distributed tables. The most frequent of both are also broadcast, which answers most tokens in place and takes the hot
-keys out of the join that answers all the others. Bloom filters spare the joins most keys that would find nothing.
-Words, contexts and pairs are told apart by 64-bit hashes.
+keys out of the shuffle that answers all the others. Bloom filters spare the shuffles most keys that would find nothing.
+Whatever is shuffled for each token travels in packs, and for a large corpus one share of the keys at a time.
+Words, contexts, pairs and scored rows are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmill.llm.context_tree import END, ROOT, chunks, extended, extended_column, histories
+from wardmill.llm.context_tree import END, ROOT, Chunk, chunks, extended, extended_column, histories
 from wardmill.llm.corpus import utf8
 from wardmill.llm.key_filter import KeyFilter
+from wardmill.llm.packs import PACKS, Records, by_shard, gathered, shard_count, unpacked
 from wardmill.llm.tasks import Batches, each_row, per_partition
 from wardmill.operators.lookup import lookup
-from wardmill.operators.skew import input_bytes
+from wardmill.operators.skew import input_bytes, task_count
 from wardmill.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
 
 # A task counts this many tokens by itself before it passes the counts on. It takes one share of the pairs at a time,
@@ -43,21 +47,43 @@ from wardmill.sources.scratch import materialize, release_shuffles, scratch_fold
 _TALLY_TOKENS = 1 << 21
 _TALLY_SHARES = 16
 
-# The join for uncached keys takes one more pass for every so many bytes of them, up to a number of passes.
+# The corpus is read once more for every so many bytes that are to be shuffled, up to a number of passes.
 _PASS_BYTES = 1 << 28
 _MAX_PASSES = 4
 
-# A state's backoff is looked up like a pair, with this in place of the symbol.
-_BACKOFF = 0
+# The task that answers for a shard of the terms holds at most about this many.
+_SHARD_TERMS = 1 << 20
 
-_COUNTS = pa.schema(dict.fromkeys(("context", "symbol", "count"), pa.int64()))
-_PARTIAL_SCORES = pa.schema(
-    {
-        **dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64()),
-        **dict.fromkeys(("base_score", "score"), pa.float64()),
-        "open_keys": pa.list_(pa.int64()),
-    }
-)
+# A scoring task passes on the sums and open keys of so many chunks together.
+_PACKED_CHUNKS = 32
+
+_COUNTS = Records(pa.schema(dict.fromkeys(("context", "symbol", "count"), pa.int64())), keys=2, hash_of=extended)
+
+# A shard is read in the order of these kinds, so its terms come before the questions.
+_SCORES = dict.fromkeys(("base_score", "score"), pa.float64())
+_TERMS = Records(pa.schema({"key": pa.int64(), **_SCORES}), kind=0)
+_QUESTIONS = Records(pa.schema(dict.fromkeys(("key", "row"), pa.int64())), kind=1)
+_SUMS = Records(pa.schema({**dict.fromkeys(("row", "copies", "n_tokens", "n_known"), pa.int64()), **_SCORES}), kind=2)
+
+
+class _Pass(NamedTuple):
+    """One of several passes, each for its own share of the keys, so that fewer shuffle files lie on disk at once."""
+
+    number: int = 0
+    passes: int = 1
+
+    @property
+    def bounds(self) -> tuple[int, int]:
+        """The first and the last hash of its share."""
+        first, beyond = ((number << 64) // self.passes - (1 << 63) for number in (self.number, self.number + 1))
+        return first, beyond - 1
+
+    def takes(self, hashes: np.ndarray) -> np.ndarray:
+        first, last = self.bounds
+        return (hashes >= first) & (hashes <= last)
+
+
+_ONLY_PASS = _Pass()
 
 
 @dataclass(frozen=True)
@@ -73,11 +99,14 @@ class SuffixTreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SuffixTreeModel:
-        return cls(spark.read.parquet(f"{folder}/contexts"), spark.read.parquet(f"{folder}/pairs"))
+        model = cls(spark.read.parquet(f"{folder}/contexts"), spark.read.parquet(f"{folder}/pairs"))
+        if "newest" not in model.contexts.columns:
+            raise ValueError(f"the model in {folder} hashes words in another way and must be trained again")
+        return model
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), utf8("text"))
+    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
 
 
 def train_suffix_tree(
@@ -99,7 +128,7 @@ def train_suffix_tree(
     spark = docs.sparkSession
     folder = scratch_folder(spark)
     with scratch_scope():
-        _pruned(_grown(_texts(docs), max_depth, min_count), min_divergence).save(folder)
+        _save_pruned(_grown(_texts(docs), max_depth, min_count), min_divergence, folder)
     release_shuffles(spark)
     return SuffixTreeModel.load(spark, folder)
 
@@ -115,12 +144,14 @@ class _Level:
 def _grown(texts: DataFrame, max_depth: int, min_count: int) -> list[_Level]:
     """The levels from the root down. A frequent pair of one level is a context of the next."""
     context, parent, symbol, count = map(F.col, ("context", "parent", "symbol", "count"))
-    words = _count_followers(texts, 0, None, at_least=1).withColumn("parent", F.lit(None).cast("long"))
+    words = _count_followers(texts, 0, None, at_least=1, passes=1, tasks=task_count(texts))
+    words = words.withColumn("parent", F.lit(None).cast("long"))
     tokens, vocabulary = words.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
     outcomes = tokens + vocabulary + 1
     root = texts.sparkSession.range(1, numPartitions=1).select(
         F.lit(ROOT).cast("long").alias("context"),
         F.lit(None).cast("long").alias("parent"),
+        F.lit(None).cast("long").alias("newest"),
         F.lit(tokens).cast("long").alias("total"),
         F.lit(1 / outcomes).alias("backoff"),
     )
@@ -131,126 +162,175 @@ def _grown(texts: DataFrame, max_depth: int, min_count: int) -> list[_Level]:
         nodes = frequent.select(
             extended_column(context, symbol).alias("context"),
             F.coalesce(extended_column(parent, symbol), F.lit(ROOT)).alias("parent"),
+            symbol.alias("newest"),
             count.alias("total"),
         )
-        if nodes.isEmpty():
+        (places,) = nodes.agg(F.sum("total")).first()
+        if not places:
             break
-        followers = _count_followers(texts, depth, KeyFilter.of(nodes, "context"), at_least=2)
-        levels.append(_smoothed(followers, nodes, levels[-1].pairs))
+        # A tally is mostly its two hashes. In a large corpus, no pass takes more than half of the tokens.
+        passes = min(math.ceil(2 * places / tokens), 1 + 16 * places // _PASS_BYTES)
+        tasks, folder = math.ceil(places / passes / _TALLY_TOKENS), scratch_folder(texts.sparkSession)
+        with scratch_scope():
+            wanted = KeyFilter.of(nodes, "context")
+            followers = _count_followers(texts, depth, wanted, at_least=2, passes=passes, tasks=tasks)
+            levels.append(_smoothed(followers, nodes, levels[-1].pairs, folder))
     return levels
 
 
-def _count_followers(texts: DataFrame, depth: int, wanted: KeyFilter | None, at_least: int) -> DataFrame:
+def _count_followers(
+    texts: DataFrame, depth: int, wanted: KeyFilter | None, *, at_least: int, passes: int, tasks: int
+) -> DataFrame:
     """How often each ``symbol`` follows each ``context`` of this depth that the filter, if any, lets through."""
-    spark = texts.sparkSession
-    release_shuffles(spark)
-    tallies = per_partition(texts, partial(_tally_followers, spark.sparkContext.broadcast(wanted), depth), _COUNTS)
-    # The tasks have already summed up their own tokens; repartitioning first spares Spark trying again.
-    summed = tallies.repartition("context", "symbol").groupBy("context", "symbol").agg(F.sum("count").alias("count"))
-    counts = materialize(summed.where(F.col("count") >= at_least))
+    spark, shards, parts = texts.sparkSession, shard_count(tasks), []
+    shared = spark.sparkContext.broadcast(wanted)
+    for number in range(passes):
+        release_shuffles(spark)
+        tallies = per_partition(texts, partial(_packed_tallies, shared, depth, _Pass(number, passes), shards), PACKS)
+        parts.append(materialize(_COUNTS.totals(tallies, shards).where(F.col("count") >= at_least)))
     release_shuffles(spark)
-    return counts
+    return reduce(DataFrame.unionByName, parts)
+
 
+def _packed_tallies(wanted: Broadcast, depth: int, this_pass: _Pass, shards: int, batches: Batches) -> Batches:
+    return _COUNTS.packed(shards, _tally_followers(wanted, depth, batches, this_pass))
 
-def _tally_followers(wanted: Broadcast, depth: int, batches: Batches) -> Batches:
+
+def _tally_followers(wanted: Broadcast, depth: int, batches: Batches, this_pass: _Pass = _ONLY_PASS) -> Batches:
     def tally(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, symbols = map(np.concatenate, zip(*pairs))
         pairs.clear()
-        codes, keys = pd.factorize(extended(contexts, symbols))
-        place_of = np.empty_like(keys)
-        place_of[codes] = np.arange(len(codes))
-        return pa.record_batch([contexts[place_of], symbols[place_of], np.bincount(codes)], schema=_COUNTS)
+        return _COUNTS.summed(_COUNTS.of(contexts, symbols, np.ones_like(symbols)))
 
     shares, held = [[] for _ in range(_TALLY_SHARES)], 0
-    for chunk in chunks(each_row(batches)):
-        *_, contexts = histories(chunk.symbols, depth)
-        places = wanted.value.may_hold(contexts) if wanted.value else slice(None)
-        contexts, symbols = contexts[places], chunk.symbols[places]
-        share_of = extended(contexts, symbols).astype(np.uint8) % _TALLY_SHARES
-        for number, share in enumerate(shares):
-            if len(own := np.flatnonzero(share_of == number)):
+    for _, _, symbols in chunks(each_row(batches)):
+        *_, contexts = histories(symbols, depth)
+        keys = extended(contexts, symbols)
+        places = np.flatnonzero(this_pass.takes(keys))
+        if wanted.value:
+            places = places[wanted.value.may_hold(contexts[places])]
+        share_of = keys[places].astype(np.uint8) % _TALLY_SHARES
+        bounds = np.bincount(share_of, minlength=_TALLY_SHARES).cumsum()
+        for share, own in zip(shares, np.split(places[share_of.argsort(kind="stable")], bounds)):
+            if len(own):
                 share.append((contexts[own], symbols[own]))
-        if (held := held + len(symbols)) >= _TALLY_TOKENS:
+        if (held := held + len(places)) >= _TALLY_TOKENS:
             yield from map(tally, filter(None, shares))
             held = 0
     yield from map(tally, filter(None, shares))
 
 
-def _smoothed(followers: DataFrame, nodes: DataFrame, shallower: DataFrame) -> _Level:
+def _stored(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    release_shuffles(rows.sparkSession)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _smoothed(followers: DataFrame, nodes: DataFrame, shallower: DataFrame, folder: str) -> _Level:
     """Add each pair's ``probability``, and its ``lift``: the log10 of that over what backing off alone would give.
 
-    The join with the nodes drops the followers of any other context that the filter let through.
+    The join with the nodes drops the followers of any other context that the filter let through. The folder keeps
+    what the two are computed from, because that repeats from pair to pair and so takes less room.
     """
     kept = followers.groupBy("context").agg(F.sum(F.col("count") - 1).alias("kept"))
     backoff = 1 - F.zeroifnull("kept") / F.col("total")
-    nodes = materialize(nodes.join(kept, "context", "left").select(*nodes.columns, backoff.alias("backoff")))
+    nodes = nodes.join(kept, "context", "left").select(*nodes.columns, backoff.alias("backoff"))
+    nodes = _stored(nodes, f"{folder}/nodes")
     inherited = shallower.select(F.col("context").alias("parent"), "symbol", F.col("probability").alias("inherited"))
-    joined = lookup(followers, nodes, "context", how="inner", spread_by="symbol").join(inherited, ["parent", "symbol"])
+    joined = lookup(followers, nodes.drop("newest"), "context", how="inner", spread_by="symbol")
+    joined = _stored(joined.join(inherited, ["parent", "symbol"]), f"{folder}/pairs")
     backed_off = F.col("backoff") * F.col("inherited")
     probability = (F.col("count") - 1) / F.col("total") + backed_off
     lift = F.log10(probability / backed_off)
     pairs = joined.select(*followers.columns, "parent", probability.alias("probability"), lift.alias("lift"))
-    return _Level(nodes, materialize(pairs))
+    return _Level(nodes, pairs)
 
 
-def _pruned(levels: list[_Level], min_divergence: float) -> SuffixTreeModel:
+def _save_pruned(levels: list[_Level], min_divergence: float, folder: str) -> None:
     """Keep the divergent contexts and, from the deepest level up, the parents of those kept."""
     states, needed = [], levels[0].nodes.select("context").limit(0)
     for depth, level in reversed(list(enumerate(levels))):
-        lifted = level.pairs.groupBy("context").agg(F.sum(F.col("probability") * F.col("lift")).alias("lifted"))
-        divergence = F.log("backoff") + math.log(10) * F.zeroifnull("lifted") if depth else F.lit(math.inf)
-        marks = needed.withColumn("needed", F.lit(True))
-        judged = level.nodes.join(lifted, "context", "left").join(marks, "context", "left")
-        retained = judged.where((divergence >= min_divergence) | F.col("needed")).select(
+        judged, divergence, pairs = level.nodes, F.lit(math.inf), level.pairs.drop("parent", "probability")
+        if depth:
+            lifted = level.pairs.groupBy("context").agg(F.sum(F.col("probability") * F.col("lift")).alias("lifted"))
+            divergence = F.log("backoff") + math.log(10) * F.zeroifnull("lifted")
+            marks = needed.withColumn("needed", F.lit(True))
+            judged = judged.join(lifted, "context", "left").join(marks, "context", "left")
+            judged = judged.where((divergence >= min_divergence) | F.col("needed"))
+        retained = judged.select(
             "context",
             "parent",
             F.lit(depth).alias("depth"),
             F.col("total").alias("count"),
             F.log10("backoff").alias("log_backoff"),
             divergence.alias("divergence"),
+            "newest",
         )
         states.append(materialize(retained))
         needed = states[-1].select(F.col("parent").alias("context")).distinct()
+        release_shuffles(pairs.sparkSession)
+        if depth:
+            pairs = lookup(pairs, states[-1].select("context"), "context", how="left_semi", spread_by="symbol")
+        pairs.write.parquet(f"{folder}/pairs", mode="append")
+    reduce(DataFrame.unionByName, states).write.parquet(f"{folder}/contexts")
 
-    contexts = reduce(DataFrame.unionByName, states)
-    deeper = [
-        lookup(level.pairs, kept.select("context"), "context", how="left_semi", spread_by="symbol")
-        for level, kept in zip(reversed(levels[1:]), states)
-    ]
-    pairs = reduce(DataFrame.unionByName, deeper, levels[0].pairs)
-    return SuffixTreeModel(contexts, pairs.drop("parent", "probability"))
+
+@dataclass(frozen=True)
+class _Terms:
+    """Some of the model's terms, as a task holds them."""
+
+    keys: pd.Index
+    base_score: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def of(cls, batches: Iterable[pa.RecordBatch]) -> _Terms:
+        summed = _TERMS.summed(pa.concat_batches([_TERMS.of([], [], []), *batches]))
+        keys, *scores = (column.to_numpy() for column in summed.columns)
+        return cls(pd.Index(keys), *scores)
+
+    def answer(self, keys: np.ndarray, docs: np.ndarray, n_docs: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """What the keys add to each document's known words and two scores, and the places of those not found."""
+        found = self.keys.get_indexer(keys)
+        hits = np.flatnonzero(found >= 0)
+        docs, terms = docs[hits], found[hits]
+        base, per_doc = self.base_score[terms], partial(np.bincount, docs, minlength=n_docs)
+        known = per_doc(base > 0).astype(np.int64)
+        return [known, per_doc(base), per_doc(self.score[terms])], np.flatnonzero(found < 0)
 
 
 @dataclass(frozen=True)
 class _Cache:
-    """What a task knows of the model: its most frequent terms, and which other states and terms it may have."""
+    """What every task knows of the model: its most frequent terms, and which others it may have."""
 
     depth: int
-    root_backoff: float
-    keys: pd.Index
-    terms: np.ndarray
-    all_states: KeyFilter
+    frequent: _Terms
     all_keys: KeyFilter
 
 
 def _terms(model: SuffixTreeModel) -> DataFrame:
-    """What a score is summed from, each ``term`` under its ``key``: the lifts, and the log backoffs below the root."""
+    """What a run of symbols, with its ``key`` and its ``newest`` symbol, adds to the two scores wherever it occurs.
+
+    As a pair it adds its lift, and as a state the log backoff of the token after it; it has the same ``count`` as
+    both. A text has as many starts as ends, so its end adds the backoff of its first token.
+    """
     context = F.col("context")
-    lifts = model.pairs.select(extended_column(context, F.col("symbol")), "count", context == ROOT, "lift")
-    inner = model.contexts.where(context != ROOT)
-    backoffs = inner.select(extended_column(context, _BACKOFF), "count", F.lit(False), "log_backoff")
-    return lifts.union(backoffs).toDF("key", "count", "is_word", "term")
+    word_lift = F.when(context == ROOT, F.col("lift")).otherwise(0.0)
+    lifts = model.pairs.select(extended_column(context, F.col("symbol")), "symbol", "count", word_lift, "lift")
+    backoffs = model.contexts.where(context != ROOT).select(context, "newest", "count", F.lit(0.0), "log_backoff")
+    return lifts.union(backoffs).toDF("key", "newest", "count", *_SCORES)
 
 
-def _frequent_terms(terms: DataFrame, at_most: int) -> pa.Table:
-    """The terms above some count, which a histogram of a few hundred steps chooses so that they fit."""
+def _split_terms(terms: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame, int]:
+    """The terms above some count, the others, and their number. A histogram chooses the count so that the first fit."""
     step = F.floor(8 * F.log2("count"))
-    lowest, size = math.inf, 0
+    lowest, size, others = math.inf, 0, 0
     for height, rows in sorted(terms.groupBy(step).count().collect(), reverse=True):
         if (size := size + rows) > at_most:
-            break
-        lowest = height
-    return terms.where(step >= lowest).select("key", "term").toArrow()
+            others += rows
+        else:
+            lowest = height
+    return terms.where(step >= lowest), terms.where(step < lowest), others
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel, *, cached_pairs: int = 1_000_000) -> DataFrame:
@@ -259,76 +339,103 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel, *, cached_pairs: in
     Also returns ``doc_id``, ``n_tokens`` with the end, ``n_known`` of them seen in training, the model's
     ``train_tokens`` and the ``perplexity``. At most ``cached_pairs`` pairs and states are broadcast; the number does
     not change any result. Null and empty texts are scored as their end. Every row gives one row, whatever its id,
-    other columns are ignored, and no rows give no rows.
+    other columns are ignored, and no rows give no rows. As in training, the documents are read several times.
     """
-    root, terms = model.contexts.where(F.col("context") == ROOT).first(), _terms(model)
+    spark, terms = docs.sparkSession, _terms(model)
+    root = model.contexts.where(F.col("context") == ROOT).first()
     (depth,) = model.contexts.agg(F.max("depth")).first()
-    frequent = _frequent_terms(terms, cached_pairs).to_pandas().groupby("key")["term"].sum()
-    filters = KeyFilter.of(model.contexts, "context"), KeyFilter.of(terms, "key")
-    cache = _Cache(depth, root.log_backoff, frequent.index, frequent.to_numpy(), *filters)
-    shared = docs.sparkSession.sparkContext.broadcast(cache)
-
-    begun = per_partition(_texts(docs), partial(_score_from_cache, shared), _PARTIAL_SCORES)
-    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-    rest = _open_sums(begun, terms.drop("count"))
-    known, base, score = (F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_known", "base_score", "score"))
-    return begun.join(rest, "row", "left").select(
+    frequent, rare, n_rare = _split_terms(terms, cached_pairs)
+    cached = _Terms.of(frequent.select(_TERMS.schema.names).toArrow().cast(_TERMS.schema).to_batches())
+    shared = spark.sparkContext.broadcast(_Cache(depth, cached, KeyFilter.of(terms, "key")))
+
+    # A row is known by its content, since it may lie elsewhere in each pass. Its copies add to the same sums.
+    texts = _texts(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+    ids = materialize(texts.select("doc_id", "row", F.monotonically_increasing_id().alias("place")))
+    sums = _row_sums(texts.select("row", "text"), shared, rare, n_rare)
+    size, known = (F.expr(f"{name} div copies") for name in ("n_tokens", "n_known"))
+    base, score = (size * root.log_backoff + F.col(name) / F.col("copies") for name in _SCORES)
+    return lookup(ids, sums, "row", spread_by="place").select(
         "doc_id",
-        "n_tokens",
+        size.alias("n_tokens"),
         known.alias("n_known"),
         F.lit(root["count"]).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        F.pow(10.0, -score / size).alias("perplexity"),
     )
 
 
-def _open_sums(begun: DataFrame, terms: DataFrame) -> DataFrame:
-    """What each row's open keys add. Each pass joins its own share of the keys, so fewer shuffle files lie at once."""
-    questions = begun.select("row", F.explode("open_keys").alias("key"))
-    passes, parts = min(_MAX_PASSES, 1 + input_bytes(begun) // _PASS_BYTES), []
-    for number in range(passes):
-        release_shuffles(begun.sparkSession)
-        share = F.pmod("key", F.lit(passes)) == number
-        answered = lookup(questions.where(share), terms.where(share), "key", how="inner", spread_by="row")
-        sums = answered.groupBy("row").agg(
-            F.count_if("is_word").alias("more_n_known"),
-            F.sum(F.when(F.col("is_word"), F.col("term"))).alias("more_base_score"),
-            F.sum("term").alias("more_score"),
-        )
-        parts.append(materialize(sums))
+def _row_sums(texts: DataFrame, cache: Broadcast, rare: DataFrame, n_rare: int) -> DataFrame:
+    """The sums of each row's terms. The keys that the cache leaves open go to the shards of the rare terms."""
+    # The open keys of a large corpus take about twice the room of its stored texts.
+    passes, parts = min(_MAX_PASSES if n_rare else 1, 1 + 2 * input_bytes(texts) // _PASS_BYTES), []
+    shards = shard_count(math.ceil(max(n_rare / _SHARD_TERMS, task_count(texts)) / passes))
+    for this_pass in (_Pass(number, passes) for number in range(passes)):
+        release_shuffles(texts.sparkSession)
+        terms = rare.where(F.col("newest").between(*this_pass.bounds)).select(_TERMS.schema.names)
+        terms = per_partition(terms.coalesce(shards), partial(_packed_terms, shards), PACKS)
+        asked = per_partition(texts, partial(_score_from_cache, cache, this_pass, shards), PACKS)
+        together = by_shard(terms.union(asked), shards).sortWithinPartitions("kind")
+        answers = per_partition(together, partial(_score_from_shard, shards), PACKS)
+        parts.append(materialize(_SUMS.totals(answers, shards)))
+    release_shuffles(texts.sparkSession)
     partial_sums = reduce(DataFrame.unionByName, parts)
     return partial_sums.groupBy("row").agg(*[F.sum(name).alias(name) for name in partial_sums.columns[1:]])
 
 
-def _walk(cache: _Cache, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and the keys of terms that may apply to them: first the words, then each depth's backoffs and pairs."""
-    places = np.arange(len(symbols))
-    for depth, contexts in enumerate(histories(symbols, cache.depth)):
-        if depth:
-            places = places[cache.all_states.may_hold(contexts[places])]
-            yield places, extended(contexts[places], _BACKOFF)
-        yield places, extended(contexts[places], symbols[places])
-
-
-def _score_from_cache(shared: Broadcast, batches: Batches) -> Batches:
-    """Each document's sums as far as the cache knows them, and the keys that must be looked up in the full table."""
-    cache = shared.value
-    for doc_ids, sizes, symbols in chunks(each_row(batches)):
-        doc_of = np.repeat(np.arange(len(sizes)), sizes)
-        per_doc = partial(np.bincount, minlength=len(sizes))
-        found, sums, open_docs, open_keys = [], [], [], []
-        for places, keys in _walk(cache, symbols):
-            possible = cache.all_keys.may_hold(keys)
-            docs, keys = doc_of[places[possible]], keys[possible]
-            rows = cache.keys.get_indexer(keys)
-            hit = rows >= 0
-            found.append(per_doc(docs[hit]))
-            sums.append(per_doc(docs[hit], cache.terms[rows[hit]]))
-            open_docs.append(docs[~hit])
-            open_keys.append(keys[~hit])
-        docs = np.concatenate(open_docs)
-        offsets = np.append(0, per_doc(docs).cumsum()).astype(np.int32)
-        by_doc = pa.ListArray.from_arrays(offsets, np.concatenate(open_keys)[docs.argsort(kind="stable")])
-        base = sizes * cache.root_backoff + sums[0]
-        yield pa.record_batch([doc_ids, sizes, found[0], base, sum(sums[1:], base), by_doc], schema=_PARTIAL_SCORES)
+def _packed_terms(shards: int, batches: Batches) -> Batches:
+    return _TERMS.packed(shards, gathered(batches))
+
+
+def _walk(cache: _Cache, this_pass: _Pass, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places of this pass's symbols where a run ends that may have a term, and its key.
+
+    A run has a term only if it still has one without its oldest symbol.
+    """
+    places = np.flatnonzero(this_pass.takes(symbols))
+    yield places, symbols[places]
+    for depth in range(1, cache.depth + 1):
+        keys = reduce(extended, (symbols.take(places - back, mode="wrap") for back in range(depth, -1, -1)))
+        possible = np.flatnonzero(cache.all_keys.may_hold(keys))
+        places = places[possible]
+        yield places, keys[possible]
+
+
+def _score_from_cache(shared: Broadcast, this_pass: _Pass, shards: int, batches: Batches) -> Batches:
+    """Packs of each row's sums as far as the cache knows them, and of the keys that it must ask a shard for."""
+    begun = (_begun(shared.value, this_pass, chunk) for chunk in chunks(each_row(batches)))
+    while group := list(islice(begun, _PACKED_CHUNKS)):
+        for kind, records in zip((_SUMS, _QUESTIONS), zip(*group)):
+            yield from kind.packed(shards, gathered(records))
+
+
+def _begun(cache: _Cache, this_pass: _Pass, chunk: Chunk) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The chunk's sums and questions. Only the first pass counts its rows and their tokens."""
+    places, keys = map(np.concatenate, zip(*_walk(cache, this_pass, chunk.symbols)))
+    rows = np.array(chunk.doc_ids, np.int64)
+    docs = np.repeat(np.arange(len(rows)), chunk.sizes)[places]
+    sums, left = cache.frequent.answer(keys, docs, len(rows))
+    left, copies = left[docs[left].argsort(kind="stable")], np.full_like(rows, this_pass.number == 0)
+    return _SUMS.of(rows, copies, copies * chunk.sizes, *sums), _QUESTIONS.of(keys[left], rows[docs[left]])
+
+
+def _score_from_shard(shards: int, packs: Batches) -> Batches:
+    """Packs of the sums that answer a shard's questions, and of those that the cache gave. Only the terms are held."""
+
+    def answers() -> Batches:
+        terms = _Terms.of([])
+        for kind, batches in unpacked(packs, _TERMS, _QUESTIONS, _SUMS):
+            if kind is _TERMS:
+                terms = _Terms.of(batches)
+            elif kind is _QUESTIONS:
+                yield from (_answered(terms, questions) for questions in gathered(batches))
+            else:
+                yield from batches
+
+    return _SUMS.packed(shards, gathered(answers()))
+
+
+def _answered(terms: _Terms, questions: pa.RecordBatch) -> pa.RecordBatch:
+    docs, rows = pd.factorize(questions["row"].to_numpy())
+    sums, _ = terms.answer(questions["key"].to_numpy(), docs, len(rows))
+    return _SUMS.of(rows, np.zeros_like(rows), np.zeros_like(rows), *sums).filter(np.any(sums, axis=0))
