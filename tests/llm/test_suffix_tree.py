@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import tracemalloc
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.support import ascii_lower, frame, prose, spaced_words, stored, with_clashing_columns
-from tests.shuffles import moved, shuffles_of_writes
+from tests.shuffles import moved, shuffle_files, shuffles_of_writes
 from tests.support import rows, settings
 from wardmill.llm import context_tree, key_filter, suffix_tree
 from wardmill.llm.jobs import run_language_model_scores
@@ -163,6 +166,55 @@ def test_tokens_that_the_cache_cannot_score_are_not_shuffled_as_a_row_each(spark
     assert moved(shuffles) < sum(len(tokens(text)) for _, text in docs) / 10
 
 
+def test_a_document_has_one_row_of_sums_however_many_passes_score_it(spark, monkeypatch):
+    training, docs = [*map(chatter, range(200))], [(n, chatter(n)) for n in range(300, 330)]
+    docs = [docs[0], *docs, (None, None)]
+    plain = PlainTree(training, min_count=10, min_divergence=0.1)
+    model = train_suffix_tree(frame(spark, enumerate(training)), min_count=10, min_divergence=0.1)
+    write, sums = DataFrameWriter.parquet, []
+
+    def counted_write(writer, location):
+        write(writer, location)
+        if "n_known" in (written := spark.read.parquet(location)).columns:
+            sums.append(written.count())
+
+    monkeypatch.setattr(suffix_tree, "_PASS_BYTES", 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    scores = score_documents(frame(spark, docs), model, cached_pairs=0)
+    assert rows(scores.drop("perplexity")) == [(doc_id, *plain.scores(text)) for doc_id, text in docs]
+    assert sum(sums) == len(set(docs))
+
+
+def test_a_step_frees_its_shuffle_files_without_waiting_for_garbage_collection(spark, monkeypatch):
+    docs = frame(spark, enumerate(map(chatter, range(50))))
+    write, older = DataFrameWriter.parquet, shuffle_files(spark)
+    own_settings = spark.conf.getAll
+
+    def checked_write(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        deadline = time.monotonic() + 20
+        while (left := shuffle_files(spark) - older) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not left
+
+    monkeypatch.setattr(suffix_tree, "_PASS_BYTES", 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    scores = score_documents(docs, train_suffix_tree(docs, max_depth=1), cached_pairs=0)
+    assert spark.conf.getAll == own_settings
+    assert scores.count() == 50
+    kept = docs.repartition(2)
+    kept.collect()
+    assert shuffle_files(spark) - older
+
+
+def test_a_filter_from_several_tasks_holds_all_their_keys_and_few_others(spark):
+    keys = spark.range(200_000, numPartitions=5).selectExpr("xxhash64(id) AS key")
+    held = key_filter.KeyFilter.of(keys, "key")
+    own = keys.toArrow()["key"].to_numpy()
+    assert held.may_hold(own).all()
+    assert held.may_hold(np.invert(own)).mean() < 0.02
+
+
 def test_two_words_share_a_symbol_only_if_they_are_equal():
     # Made up for the test: words of every length that differ in one character, some of which only look like space.
     odd = "xXy.Éé\x00\x08\x0e\x1f\x85\xa0"

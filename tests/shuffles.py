@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from typing import NamedTuple
 from unittest.mock import patch
@@ -54,3 +55,10 @@ def shuffles_of_writes():
 def moved(shuffles, *columns) -> int:
     """The rows in those of the shuffles that carry all these columns."""
     return sum(shuffle.rows for shuffle in shuffles if shuffle.columns.issuperset(columns))
+
+
+def shuffle_files(spark) -> set[str]:
+    """The names of the shuffle files that a local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    names = (name for folder in folders for *_, files in os.walk(folder) for name in files)
+    return {name for name in names if name.startswith("shuffle_")}

@@ -7,13 +7,13 @@ is bounded: with more keys it denies fewer of the others, which costs work and c
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from wardmill.sources.scratch import materialize, scratch_scope
+from wardmill.llm.tasks import Batches, each_row, per_partition, to_batches
 
 # Slots of 64 bits, so at most 16 MB.
 MAX_SLOTS = 1 << 21
@@ -22,6 +22,10 @@ MAX_SLOTS = 1 << 21
 _BIT_SHIFTS = 0, 6, 12
 _SLOT_SHIFT = 18
 
+# Each task fills a filter of its own. They are merged in blocks of so many slots.
+_BLOCK_SLOTS = 1 << 15
+_BLOCKS = pa.schema({"start": pa.int32(), "slots": pa.binary()})
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -29,19 +33,34 @@ class KeyFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> KeyFilter:
-        def part(shift: int, size: int) -> Column:
-            return F.shiftright(column, shift).bitwiseAND(size - 1).cast("int")
-
         slots = np.zeros(min(MAX_SLOTS, 1 << (rows.count() // 2).bit_length()), np.int64)
-        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), part(shift, 64)) for shift in _BIT_SHIFTS]
-        all_bits = F.bit_or(reduce(lambda some, bit: some.bitwiseOR(bit), bits))
-        filled = rows.groupBy(part(_SLOT_SHIFT, len(slots)).alias("slot")).agg(all_bits.alias("bits"))
-        # A plan that is collected directly holds on to its shuffle files well into the next step.
-        with scratch_scope():
-            filled = materialize(filled).toArrow()
-        slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+        keys = rows.select(column).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        blocks = per_partition(keys, partial(_filled, len(slots)), _BLOCKS)
+        for start, block in per_partition(blocks.repartition("start"), _merged, _BLOCKS).collect():
+            slots[start : start + _BLOCK_SLOTS] = np.frombuffer(block, np.int64)
         return cls(slots)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (1 << ((keys >> shift) & 63) for shift in _BIT_SHIFTS))
-        return (self.slots[(keys >> _SLOT_SHIFT) & (len(self.slots) - 1)] & bits) == bits
+        places, bits = _marks(keys, len(self.slots))
+        return (self.slots[places] & bits) == bits
+
+
+def _marks(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's slot among so many, and its bits there."""
+    bits = reduce(np.bitwise_or, (1 << ((keys >> shift) & 63) for shift in _BIT_SHIFTS))
+    return (keys >> _SLOT_SHIFT) & (size - 1), bits
+
+
+def _filled(size: int, batches: Batches) -> Batches:
+    slots = np.zeros(size, np.int64)
+    for keys in batches:
+        np.bitwise_or.at(slots, *_marks(keys[0].to_numpy(), size))
+    starts = range(0, size, _BLOCK_SLOTS)
+    return to_batches(((start, slots[start : start + _BLOCK_SLOTS].tobytes()) for start in starts), _BLOCKS)
+
+
+def _merged(batches: Batches) -> Batches:
+    blocks = {}
+    for start, block in each_row(batches):
+        blocks[start] = blocks.get(start, 0) | np.frombuffer(block, np.int64)
+    return to_batches(((start, block.tobytes()) for start, block in blocks.items()), _BLOCKS)

@@ -82,6 +82,15 @@ class Records:
         """A plain row for each key in the packs, with the sums of the other columns."""
         return per_partition(by_shard(packs, shards), self._add_up, self.schema)
 
+    def subtotals(self, packs: DataFrame, shards: int) -> DataFrame:
+        """The same sums as ``totals``, still in packs, so that more can be added to them."""
+
+        def add_up(own: Batches) -> Batches:
+            for total in self._add_up(own):
+                yield from self.packed(shards, pa.table(total).to_batches(_BATCH_RECORDS))
+
+        return per_partition(by_shard(packs, shards), add_up, PACKS)
+
     def _add_up(self, packs: Batches) -> Batches:
         total = []
         for _, batches in unpacked(packs, self):

@@ -38,9 +38,10 @@ from wardmill.llm.corpus import utf8
 from wardmill.llm.key_filter import KeyFilter
 from wardmill.llm.packs import PACKS, Records, by_shard, gathered, shard_count, unpacked
 from wardmill.llm.tasks import Batches, each_row, per_partition
-from wardmill.operators.lookup import lookup
+from wardmill.operators.lookup import lookup, sparse_lookup
 from wardmill.operators.skew import input_bytes, task_count
-from wardmill.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
+from wardmill.session import temporary_settings
+from wardmill.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # A task counts this many tokens by itself before it passes the counts on. It takes one share of the pairs at a time,
 # so that its hash table and the batch that it hands to Spark stay small.
@@ -57,6 +58,15 @@ _SHARD_TERMS = 1 << 20
 # A scoring task passes on the sums and open keys of so many chunks together.
 _PACKED_CHUNKS = 32
 
+_SETTINGS = {
+    # A step's shuffle files go as it ends. Otherwise they wait for a garbage collection, and the next come on top.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts and packs are long rows, so a full batch of them would make every task grow and copy large buffers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # Pairs are joined without sorting them wherever the partitions turn out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+}
+
 _COUNTS = Records(pa.schema(dict.fromkeys(("context", "symbol", "count"), pa.int64())), keys=2, hash_of=extended)
 
 # A shard is read in the order of these kinds, so its terms come before the questions.
@@ -127,9 +137,8 @@ def train_suffix_tree(
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark)
-    with scratch_scope():
+    with scratch_scope(), temporary_settings(spark, _SETTINGS):
         _save_pruned(_grown(_texts(docs), max_depth, min_count), min_divergence, folder)
-    release_shuffles(spark)
     return SuffixTreeModel.load(spark, folder)
 
 
@@ -165,6 +174,7 @@ def _grown(texts: DataFrame, max_depth: int, min_count: int) -> list[_Level]:
             symbol.alias("newest"),
             count.alias("total"),
         )
+        nodes = materialize(nodes)
         (places,) = nodes.agg(F.sum("total")).first()
         if not places:
             break
@@ -185,10 +195,8 @@ def _count_followers(
     spark, shards, parts = texts.sparkSession, shard_count(tasks), []
     shared = spark.sparkContext.broadcast(wanted)
     for number in range(passes):
-        release_shuffles(spark)
         tallies = per_partition(texts, partial(_packed_tallies, shared, depth, _Pass(number, passes), shards), PACKS)
         parts.append(materialize(_COUNTS.totals(tallies, shards).where(F.col("count") >= at_least)))
-    release_shuffles(spark)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -222,7 +230,6 @@ def _tally_followers(wanted: Broadcast, depth: int, batches: Batches, this_pass:
 
 def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    release_shuffles(rows.sparkSession)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -268,9 +275,9 @@ def _save_pruned(levels: list[_Level], min_divergence: float, folder: str) -> No
         )
         states.append(materialize(retained))
         needed = states[-1].select(F.col("parent").alias("context")).distinct()
-        release_shuffles(pairs.sparkSession)
         if depth:
-            pairs = lookup(pairs, states[-1].select("context"), "context", how="left_semi", spread_by="symbol")
+            dropped = materialize(level.nodes.select("context").join(states[-1], "context", "left_anti"))
+            pairs = sparse_lookup(pairs, dropped, "context", how="left_anti", spread_by="symbol")
         pairs.write.parquet(f"{folder}/pairs", mode="append")
     reduce(DataFrame.unionByName, states).write.parquet(f"{folder}/contexts")
 
@@ -323,14 +330,13 @@ def _terms(model: SuffixTreeModel) -> DataFrame:
 
 def _split_terms(terms: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame, int]:
     """The terms above some count, the others, and their number. A histogram chooses the count so that the first fit."""
-    step = F.floor(8 * F.log2("count"))
-    lowest, size, others = math.inf, 0, 0
-    for height, rows in sorted(terms.groupBy(step).count().collect(), reverse=True):
+    count = F.col("count")
+    steps = terms.groupBy(F.floor(8 * F.log2(count))).agg(F.max(count), F.count("*"))
+    highest_rare, size, others = 0, 0, 0
+    for _, highest, rows in sorted(steps.collect(), reverse=True):
         if (size := size + rows) > at_most:
-            others += rows
-        else:
-            lowest = height
-    return terms.where(step >= lowest), terms.where(step < lowest), others
+            highest_rare, others = max(highest_rare, highest), others + rows
+    return terms.where(count > highest_rare), terms.where(count <= highest_rare), others
 
 
 def score_documents(docs: DataFrame, model: SuffixTreeModel, *, cached_pairs: int = 1_000_000) -> DataFrame:
@@ -342,16 +348,17 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel, *, cached_pairs: in
     other columns are ignored, and no rows give no rows. As in training, the documents are read several times.
     """
     spark, terms = docs.sparkSession, _terms(model)
-    root = model.contexts.where(F.col("context") == ROOT).first()
-    (depth,) = model.contexts.agg(F.max("depth")).first()
-    frequent, rare, n_rare = _split_terms(terms, cached_pairs)
-    cached = _Terms.of(frequent.select(_TERMS.schema.names).toArrow().cast(_TERMS.schema).to_batches())
-    shared = spark.sparkContext.broadcast(_Cache(depth, cached, KeyFilter.of(terms, "key")))
-
-    # A row is known by its content, since it may lie elsewhere in each pass. Its copies add to the same sums.
-    texts = _texts(docs).withColumn("row", F.xxhash64("doc_id", "text"))
-    ids = materialize(texts.select("doc_id", "row", F.monotonically_increasing_id().alias("place")))
-    sums = _row_sums(texts.select("row", "text"), shared, rare, n_rare)
+    with temporary_settings(spark, _SETTINGS):
+        root = model.contexts.where(F.col("context") == ROOT).first()
+        (depth,) = model.contexts.agg(F.max("depth")).first()
+        frequent, rare, n_rare = _split_terms(terms, cached_pairs)
+        cached = _Terms.of(frequent.select(_TERMS.schema.names).toArrow().cast(_TERMS.schema).to_batches())
+        shared = spark.sparkContext.broadcast(_Cache(depth, cached, KeyFilter.of(terms, "key")))
+
+        # A row is known by its content, since it may lie elsewhere in each pass. Its copies add to the same sums.
+        texts = _texts(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+        ids = materialize(texts.select("doc_id", "row", F.monotonically_increasing_id().alias("place")))
+        sums = _row_sums(texts.select("row", "text"), shared, rare, n_rare)
     size, known = (F.expr(f"{name} div copies") for name in ("n_tokens", "n_known"))
     base, score = (size * root.log_backoff + F.col(name) / F.col("copies") for name in _SCORES)
     return lookup(ids, sums, "row", spread_by="place").select(
@@ -366,21 +373,28 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel, *, cached_pairs: in
 
 
 def _row_sums(texts: DataFrame, cache: Broadcast, rare: DataFrame, n_rare: int) -> DataFrame:
-    """The sums of each row's terms. The keys that the cache leaves open go to the shards of the rare terms."""
+    """The sums of each row's terms. The keys that the cache leaves open go to the shards of the rare terms.
+
+    Each pass adds its answers to the sums of the one before, so the last leaves the finished sums.
+    """
     # The open keys of a large corpus take about twice the room of its stored texts.
-    passes, parts = min(_MAX_PASSES if n_rare else 1, 1 + 2 * input_bytes(texts) // _PASS_BYTES), []
+    passes = min(_MAX_PASSES if n_rare else 1, 1 + 2 * input_bytes(texts) // _PASS_BYTES)
     shards = shard_count(math.ceil(max(n_rare / _SHARD_TERMS, task_count(texts)) / passes))
-    for this_pass in (_Pass(number, passes) for number in range(passes)):
-        release_shuffles(texts.sparkSession)
+
+    def answers_of(this_pass: _Pass) -> DataFrame:
         terms = rare.where(F.col("newest").between(*this_pass.bounds)).select(_TERMS.schema.names)
         terms = per_partition(terms.coalesce(shards), partial(_packed_terms, shards), PACKS)
         asked = per_partition(texts, partial(_score_from_cache, cache, this_pass, shards), PACKS)
         together = by_shard(terms.union(asked), shards).sortWithinPartitions("kind")
-        answers = per_partition(together, partial(_score_from_shard, shards), PACKS)
-        parts.append(materialize(_SUMS.totals(answers, shards)))
-    release_shuffles(texts.sparkSession)
-    partial_sums = reduce(DataFrame.unionByName, parts)
-    return partial_sums.groupBy("row").agg(*[F.sum(name).alias(name) for name in partial_sums.columns[1:]])
+        return per_partition(together, partial(_score_from_shard, shards), PACKS)
+
+    def added(earlier: DataFrame, answers: DataFrame) -> DataFrame:
+        return answers.union(materialize(_SUMS.subtotals(earlier, shards)))
+
+    folder = scratch_folder(texts.sparkSession)
+    with scratch_scope():
+        sums = reduce(added, (answers_of(_Pass(number, passes)) for number in range(passes)))
+        return _stored(_SUMS.totals(sums, shards), f"{folder}/sums")
 
 
 def _packed_terms(shards: int, batches: Batches) -> Batches:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -59,12 +58,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now, so that the next step's do not come on top.
-
-    Spark frees them once their plans are garbage, which by itself it only looks for every half hour.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
